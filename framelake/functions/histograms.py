@@ -6,7 +6,7 @@ if either is constant. Scaling a histogram doesn't change it, so it works on raw
 """
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from framelake.functions import pixels
 from framelake.functions.arrow import column_of, list_rows, vectorized
-from framelake.functions.images import per_image
+from framelake.functions.images import STACK_PIXELS, per_image
 
 HUE_BINS = 50
 SATURATION_BINS = 60
@@ -113,30 +113,56 @@ def _correlation(covariances: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     return scores.clip(-1, 1)
 
 
-@cache
-def _bin_tables(hue_bins: int, saturation_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    hue, saturation = pixels.hue_table().astype(np.int32), pixels.saturation_table().astype(np.int32)
-    return (
-        hue * hue_bins // pixels.HUE_LEVELS * saturation_bins,
-        saturation * saturation_bins // pixels.SATURATION_LEVELS,
-    )
+@lru_cache(maxsize=2)
+def _bin_table(hue_bins: int, saturation_bins: int) -> np.ndarray:
+    """The bin of every 24-bit colour code, built once by each worker process."""
+    by_hue = np.arange(pixels.HUE_LEVELS) * hue_bins // pixels.HUE_LEVELS * saturation_bins
+    by_saturation = np.arange(pixels.SATURATION_LEVELS) * saturation_bins // pixels.SATURATION_LEVELS
+    table = np.empty((256, 256, 256), np.uint16)
+    colours = np.empty((256, 256, 3), np.uint8)
+    colours[..., 1], colours[..., 0] = np.mgrid[:256, :256]
+    for red in range(256):
+        colours[..., 2] = red
+        hue, saturation, _ = pixels.hsv(colours)
+        table[red] = by_hue.take(hue) + by_saturation.take(saturation)
+    return table.ravel()
+
+
+def _count_small(stack: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Offsets, bins and counts of many small pictures, from the runs in their sorted bins."""
+    bins = table.take(pixels.colour_codes(stack)).astype(np.int32).reshape(len(stack), -1)
+    bins.sort(axis=1)
+    n_pixels, bins = bins.shape[1], bins.ravel()
+    opens = np.ones(len(bins) + 1, bool)
+    np.not_equal(bins[1:], bins[:-1], out=opens[1:-1])
+    opens[::n_pixels] = True
+    edges = np.flatnonzero(opens)
+    offsets = np.searchsorted(edges, np.arange(len(stack) + 1) * n_pixels)
+    return offsets, bins.take(edges[:-1]), np.diff(edges)
+
+
+def _count_large(stack: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Offsets, bins and counts of a single large picture, tallied a few lines at a time."""
+    (picture,) = stack
+    counts = np.zeros(pixels.HUE_LEVELS * pixels.SATURATION_LEVELS, np.int64)
+    step = max(1, STACK_PIXELS // picture.shape[1])
+    for top in range(0, len(picture), step):
+        tally = np.bincount(table.take(pixels.colour_codes(picture[top : top + step])))
+        counts[: len(tally)] += tally
+    bins = np.flatnonzero(counts)
+    return np.array([0, len(bins)]), bins.astype(np.int32), counts[bins]
 
 
 def histogram(
     image: Column | str = "image", hue_bins: int = HUE_BINS, saturation_bins: int = SATURATION_BINS
 ) -> Column:
     """Count a picture's pixels by hue and saturation, ignoring brightness and alpha."""
+    if not (0 < hue_bins <= pixels.HUE_LEVELS and 0 < saturation_bins <= pixels.SATURATION_LEVELS):
+        raise ValueError("there must be 1 to 180 hue bins and 1 to 256 saturation bins")
 
     def compute(stack):
-        by_hue, by_saturation = _bin_tables(hue_bins, saturation_bins)
-        hue, saturation, _ = pixels.hsv_indexes(stack)
-        bins = (by_hue.take(hue) + by_saturation.take(saturation)).reshape(len(stack), -1)
-        bins.sort(axis=1)
-        opens = np.ones(bins.shape, bool)
-        np.not_equal(bins[:, 1:], bins[:, :-1], out=opens[:, 1:])
-        firsts = np.flatnonzero(opens)
-        offsets = np.searchsorted(firsts, np.arange(len(stack) + 1) * bins.shape[1])
-        fields = bins.ravel().take(firsts), np.diff(firsts, append=bins.size)
+        count = _count_large if len(stack) == 1 else _count_small
+        offsets, *fields = count(stack, _bin_table(hue_bins, saturation_bins))
         lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), field) for field in fields]
         return pa.StructArray.from_arrays(lists, HISTOGRAM.names)
 

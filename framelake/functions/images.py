@@ -18,7 +18,7 @@ CHANNEL_COUNTS = (1, 3, 4)
 THUMBNAIL_SIDE = 16
 
 # Pictures are stacked up to this many pixels, which keeps NumPy's temporaries in cache.
-_STACK_PIXELS = 1 << 15
+STACK_PIXELS = 1 << 16
 
 _PLANES = T.StructType([T.StructField(f"{name}_plane", T.BinaryType()) for name in "hsv"])
 _MASK = (
@@ -72,7 +72,7 @@ def _stacks(images: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         shape = shapes[rows[0]]
         content = fields["data"].take(rows).buffers()[2]
         stack = np.frombuffer(content, np.uint8, len(rows) * shape.prod()).reshape(-1, *shape)
-        step = max(1, _STACK_PIXELS // shape[:2].prod())
+        step = max(1, STACK_PIXELS // shape[:2].prod())
         for start in range(0, len(rows), step):
             yield rows[start : start + step], stack[start : start + step]
 
@@ -99,9 +99,7 @@ def hsv_planes(image: Column | str = "image") -> Column:
     """A struct of 8-bit hue (below 180), saturation and brightness planes; alpha is dropped."""
 
     def compute(stack):
-        hue, saturation, brightness = pixels.hsv_indexes(stack)
-        planes = pixels.hue_table().take(hue), pixels.saturation_table().take(saturation), brightness
-        return pa.StructArray.from_arrays([binary_rows(plane) for plane in planes], _PLANES.names)
+        return pa.StructArray.from_arrays(list(map(binary_rows, pixels.hsv(stack))), _PLANES.names)
 
     return per_image(image, compute, _PLANES)
 

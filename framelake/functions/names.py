@@ -1,6 +1,6 @@
 """Names of the files that the jobs write, derived from the source's ``file_path``."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.arrow import column_of
@@ -40,6 +40,10 @@ def storable(name: Column | str) -> Column:
     return F.when(F.octet_length(safe) > _MAX_NAME_BYTES, shortened).otherwise(safe)
 
 
-def path_in(folder: str, *steps: Column | str) -> Column:
-    """The path below ``folder`` that the given names lead to; it never leaves the folder."""
-    return F.concat_ws("/", F.lit(folder), *map(storable, steps))
+def with_path(rows: DataFrame, name: Column, folder: str, *subfolders: str) -> DataFrame:
+    """Add ``file_name`` and its ``path``, in sub-folders of ``folder`` named by the given columns.
+
+    Whatever the data holds, the path never leaves the folder.
+    """
+    path = F.concat_ws("/", F.lit(folder), *map(storable, [*subfolders, "file_name"]))
+    return rows.withColumn("file_name", name).withColumn("path", path)

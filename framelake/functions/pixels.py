@@ -21,30 +21,41 @@ def _fixed_point_ratio(numerator: np.ndarray, scale: int, denominator: np.ndarra
 
 
 @cache
-def hue_table() -> np.ndarray:
-    """Hue by ``hsv_indexes``' first index. It depends only on the channels' differences."""
+def _hue_table() -> np.ndarray:
+    """Hue by red minus green and blue minus green, on which alone it depends, both from -256."""
     red, blue = np.mgrid[-256:256, -256:256]
     top = np.maximum(np.maximum(red, blue), 0)
     spread = top - np.minimum(np.minimum(red, blue), 0)
     arc = np.select([top == red, top == 0], [-blue, blue - red + 2 * spread], red + 4 * spread)
-    return (_fixed_point_ratio(arc, HUE_LEVELS // 6, spread) % HUE_LEVELS).astype(np.uint8).ravel()
+    return (_fixed_point_ratio(arc, HUE_LEVELS // 6, spread) % HUE_LEVELS).astype(np.uint8)
 
 
 @cache
-def saturation_table() -> np.ndarray:
-    """Saturation by ``hsv_indexes``' second index: the largest and the smallest channel."""
+def _saturation_table() -> np.ndarray:
+    """Saturation by the largest and the smallest channel."""
     top, bottom = np.mgrid[:256, :256]
-    return _fixed_point_ratio(np.maximum(top - bottom, 0), 255, top).astype(np.uint8).ravel()
+    return _fixed_point_ratio(np.maximum(top - bottom, 0), 255, top).astype(np.uint8)
 
 
-def hsv_indexes(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pixel's index into the hue table and the saturation table, and its brightness."""
-    channels = (0, 0, 0) if stack.shape[3] == 1 else (0, 1, 2)
+def hsv(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 8-bit hue, saturation and brightness of every pixel; alpha is dropped."""
+    channels = (0, 0, 0) if stack.shape[-1] == 1 else (0, 1, 2)
     blue, green, red = (stack[..., channel].astype(np.int32) for channel in channels)
     top = np.maximum(np.maximum(blue, green), red)
     bottom = np.minimum(np.minimum(blue, green), red)
     green -= 256
-    return (red - green) * 512 + (blue - green), top * 256 + bottom, top
+    hue = _hue_table().take((red - green) * 512 + (blue - green))
+    return hue, _saturation_table().take(top * 256 + bottom), top
+
+
+def colour_codes(stack: np.ndarray) -> np.ndarray:
+    """Every pixel's colour as the number ``blue + 256 * green + 65536 * red``, in one long row."""
+    channels = stack.shape[-1]
+    if channels == 1:
+        return stack.ravel() * np.uint32(0x010101)
+    # Reading four bytes at each pixel and masking the last is far quicker than three strided reads.
+    padded = np.append(stack, np.uint8(0))
+    return np.ndarray(stack.size // channels, "<u4", padded, strides=channels) & 0xFFFFFF
 
 
 def over_black(stack: np.ndarray) -> np.ndarray:
@@ -54,26 +65,28 @@ def over_black(stack: np.ndarray) -> np.ndarray:
     return ((stack[..., :3].astype(np.uint16) * stack[..., 3:] + 127) // 255).astype(np.uint8)
 
 
-@lru_cache(maxsize=256)
-def _overlaps(source: int, target: int, dtype: type) -> np.ndarray:
-    """How much of each target cell (rows) each source pixel (columns) covers along one axis."""
+@lru_cache(maxsize=64)
+def _overlaps(source: int, target: int, channels: int, dtype: type) -> np.ndarray:
+    """How much of each target value (rows) each source value (columns) covers along one axis."""
     cells = np.arange(target)[:, None] * source
     pixels = np.arange(source) * target
     shared = np.minimum(cells + source, pixels + target) - np.maximum(cells, pixels)
-    return np.maximum(shared, 0).astype(dtype)
+    return np.kron(np.maximum(shared, 0), np.eye(channels)).astype(dtype)
 
 
 def resize(stack: np.ndarray, width: int, height: int) -> np.ndarray:
     """BGR pictures of the given size, averaged by area and rounded half up."""
-    planes = over_black(stack).transpose(0, 3, 1, 2)
-    rows, columns = planes.shape[2:]
+    stack = over_black(stack)
+    n_pictures, rows, columns, channels = stack.shape
     area = rows * columns
-    # The weighted sums are whole numbers, so floats hold them exactly within their mantissa.
-    real, whole = (np.float32, np.int32) if 255 * area < 2**24 else (np.float64, np.int64)
-    narrowed = planes.astype(real, order="C") @ _overlaps(columns, width, real).T
-    sums = (_overlaps(rows, height, real) @ narrowed).astype(whole)
-    means = ((2 * sums + area) // (2 * area)).astype(np.uint8)
-    return np.broadcast_to(means.transpose(0, 2, 3, 1), (len(stack), height, width, 3))
+    # The sums are whole numbers. Below 2**16 summed pixels, float32 holds and divides them exactly.
+    down, across = (np.float32 if n_pixels < 2**16 else np.float64 for n_pixels in (rows, area))
+    lines = _overlaps(rows, height, 1, down) @ stack.reshape(n_pictures, rows, -1).astype(down)
+    sums = lines.reshape(-1, columns * channels) @ _overlaps(columns, width, channels, across).T
+    sums += area // 2
+    sums /= area
+    means = sums.astype(np.uint8).reshape(n_pictures, height, width, channels)
+    return np.broadcast_to(means, (n_pictures, height, width, 3))
 
 
 @cache

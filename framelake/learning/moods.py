@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,3 +61,14 @@ def learn_moods(rows: DataFrame, n_moods: int = N_MOODS) -> tuple[DataFrame, np.
             means = np.array([cluster["mean"] for cluster in clusters])
             to_own_mean = _squared_distances(means)[F.col("cluster_no")]
             return assigned.withColumn("sq_distance", to_own_mean), means
+
+
+def centres_to_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    """One row per mood, with its ``cluster_no`` and its ``centre``."""
+    numbers = np.arange(len(centres), dtype=np.int32)
+    return spark.createDataFrame(pa.table({"cluster_no": numbers, "centre": list_rows(centres)}))
+
+
+def centres_from_table(table: DataFrame) -> np.ndarray:
+    """Read what ``centres_to_table`` gave."""
+    return np.array([mood.centre for mood in table.orderBy("cluster_no").collect()])

@@ -46,7 +46,7 @@ class SceneTagger:
     @classmethod
     def load(cls, path: str) -> Self:
         """Read what ``save`` wrote."""
-        return cls(PipelineModel.load(path) if files.names_in(path) else None)
+        return cls(PipelineModel.load(path) if files.exists(path) else None)
 
     def save(self, path: str) -> None:
         """Store the model in Spark ML's format; an untrained one leaves nothing."""

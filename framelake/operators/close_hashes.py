@@ -34,7 +34,8 @@ def sampled_bands(n_deals: int = 3, bands_per_deal: int = 13, seed: int = 0) ->
     return [cells[band::bands_per_deal] for cells in deals for band in range(bands_per_deal)]
 
 
-def _bucketed(hashes: DataFrame, side: str, bands: Bands) -> DataFrame:
+def bucketed(hashes: DataFrame, bands: Bands) -> DataFrame:
+    """Repeat each ``id`` and ``fp`` for every band, with a ``bucket`` for its cells in that band."""
     buckets = []
     for number, cells in enumerate(bands):
         masks = [0] * N_WORDS
@@ -42,25 +43,21 @@ def _bucketed(hashes: DataFrame, side: str, bands: Bands) -> DataFrame:
             masks[word] |= (-1 if bit == WORD_BITS - 1 else 1) << bit
         words = ", ".join(f"fp[{word}] & {mask}L" for word, mask in enumerate(masks))
         buckets.append(f"xxhash64({number}, {words})")
-    return hashes.selectExpr(
-        f"id AS {side}_id", f"fp AS {side}_fp", f"explode(array({', '.join(buckets)})) AS bucket"
-    )
+    return hashes.selectExpr("id", "fp", f"explode(array({', '.join(buckets)})) AS bucket")
 
 
-def close_links(
-    left: DataFrame, right: DataFrame | None, max_distance: int, bands: Bands | None = None
-) -> DataFrame:
-    """``left_id``, ``right_id`` and ``distance`` of close hashes, once for each band they share.
+def links_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int) -> DataFrame:
+    """``left_id``, ``right_id`` and ``distance`` of close hashes, once per bucket that they share.
 
-    Both sides are materialized tables of ``id`` and ``fp`` with one row per distinct hash.
-    Without ``right``, pairs are sought within ``left`` and have the lower id on the left.
+    Without ``right``, links are sought within ``left`` and have the lower id on the left. The
+    distance is a condition of the join itself, so pairs that fail it never become rows.
     """
-    bands = bands or exact_bands(max_distance)
-    met = tiled_join(
-        _bucketed(left, "left", bands),
-        _bucketed(left if right is None else right, "right", bands),
-        ["bucket"],
+    sides = {"left": left, "right": left if right is None else right}
+    named = (
+        rows.selectExpr("bucket", f"id AS {side}_id", f"fp AS {side}_fp")
+        for side, rows in sides.items()
     )
+    met = tiled_join(*named, ["bucket"])
     if right is None:
         met = met.where("left_id < right_id")
     distance = hash_distance("left_fp", "right_fp").alias("distance")
@@ -70,5 +67,10 @@ def close_links(
 def close_pairs(
     left: DataFrame, right: DataFrame | None, max_distance: int, bands: Bands | None = None
 ) -> DataFrame:
-    """As ``close_links``, with each pair once."""
-    return close_links(left, right, max_distance, bands).distinct()
+    """Each pair of close hashes once, between two tables or, without ``right``, within one.
+
+    Both are materialized tables of ``id`` and ``fp`` with one row per distinct hash.
+    """
+    bands = bands or exact_bands(max_distance)
+    right = None if right is None else bucketed(right, bands)
+    return links_in_buckets(bucketed(left, bands), right, max_distance).distinct()

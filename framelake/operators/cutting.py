@@ -48,14 +48,9 @@ def _sources(videos: DataFrame, sound: bool) -> DataFrame:
     return videos.select("video_id", "file_path", "duration_us", settings.alias("settings"))
 
 
-def _placed(rows: DataFrame, name: Column, folder: str, *subfolders: str) -> DataFrame:
-    path = names.path_in(folder, *subfolders, "file_name")
-    return rows.withColumn("file_name", name).withColumn("path", path).drop("file_path")
-
-
 def _pictures(frames: DataFrame) -> DataFrame:
     """Showable frames for the clip writer, which keeps one per time unless a time is crowded."""
-    rows = kept_frames(frames, "image") if has_hot_key(frames, MOMENT) else showable_frames(frames)
+    rows = kept_frames(frames, "image") if has_hot_key(MOMENT, frames) else showable_frames(frames)
     return rows.selectExpr(*MOMENT, "frame_no AS row_no", "image", "binary(NULL) AS samples")
 
 
@@ -74,11 +69,11 @@ def segment_videos(
     # A slot's first frame also closes the previous filled slot and every empty one in between.
     routes = with_series(filled, "segment", "before", "least(slot, n_slots - 1)")
     routes = routes.withColumn("start_us", F.col("segment") * slot_us)
-    routes = _placed(routes, names.segment_name(), folder, "video_id")
+    routes = names.with_path(routes, names.segment_name(), folder, "video_id")
     rows = (
         _pictures(frames)
         .withColumn("slot", F.expr(f"ts_us div {slot_us}"))
-        .join(small_side(routes), ["video_id", "slot"])
+        .join(small_side(routes.drop("file_path")), ["video_id", "slot"])
         .where("segment = slot OR ts_us = opens_at_us")
     )
     return write_clips(rows, [*SLOT, "file_name"], ["ts_us"])
@@ -93,15 +88,16 @@ def segment_with_audio(
 ) -> DataFrame:
     """Write each slot's own pictures and sound as a segment, so that no row is in two of them."""
     sounds = audio_frames.where("samples IS NOT NULL AND ts_us >= 0")
-    if has_hot_key(audio_frames, ["video_id", "seq"]):
+    if has_hot_key(["video_id", "seq"], audio_frames):
         sounds = sounds.dropDuplicates(["video_id", "seq"])
     sounds = sounds.selectExpr(*MOMENT, "seq AS row_no", "seq AS sound_no", "samples")
     slots = time_slots(_sources(videos, sound=True), slot_us)
+    segments = names.with_path(slots, names.segment_name(), folder, "video_id")
     rows = (
         _pictures(frames)
         .unionByName(sounds, allowMissingColumns=True)
         .withColumn("start_us", slot_start(slot_us))
-        .join(small_side(_placed(slots, names.segment_name(), folder, "video_id")), SLOT)
+        .join(small_side(segments.drop("file_path")), SLOT)
     )
     return write_clips(rows, [*SLOT, "file_name"], ["ts_us", "sound_no"])
 
@@ -120,7 +116,7 @@ def extract_clips(
     """
     row = ["video_id", "is_audio", "row_no"]
     clips = requests.join(_sources(videos, sound=True), "video_id")
-    members = assign_interleaved(timeline, _placed(clips, names.clip_name(), folder, "clip_id"))
+    members = assign_interleaved(timeline, names.with_path(clips, names.clip_name(), folder, "clip_id"))
     members = members.selectExpr(
         *row, "clip_id", "file_name", "path", "settings", "seq", "ts_us", _part()
     )
@@ -140,7 +136,7 @@ def write_previews(
 ) -> DataFrame:
     """Write a silent clip for each range, in a folder for each of its ``key`` columns."""
     clips = ranges.join(_sources(videos, sound=False), "video_id")
-    members = assign_ranges(kept, _placed(clips, names.clip_name(), folder, *key))
+    members = assign_ranges(kept, names.with_path(clips, names.clip_name(), folder, *key))
     members = members.selectExpr(*{*key, *MOMENT}, "frame_no", "path", "settings", _part())
     rows = with_pictures(members, frames).selectExpr("*", "frame_no AS row_no", "binary(NULL) AS samples")
     return write_clips(rows, key, ["ts_us"])
@@ -161,7 +157,7 @@ def export_stills(
     still = [*subfolders, "ts_us"]
     pictures = first_per(spread(with_pictures(chosen, frames), *still), still, ["frame_no"])
     name = names.still_name() if name is None else name
-    return write_stills(_placed(pictures, name, folder, *subfolders))
+    return write_stills(names.with_path(pictures, name, folder, *subfolders))
 
 
 def storyboards(videos: DataFrame, frames: DataFrame, folder: str) -> DataFrame:
@@ -176,7 +172,7 @@ def storyboards(videos: DataFrame, frames: DataFrame, folder: str) -> DataFrame:
     )
     sheets = slots.select(*SLOT, F.size("tiles").alias("n_tiles"), sheet.alias("image"))
     name = F.concat(F.lit("storyboard-"), "start_us", F.lit(".png"))
-    return write_stills(_placed(sheets, name, folder, "video_id"))
+    return write_stills(names.with_path(sheets, name, folder, "video_id"))
 
 
 def _lay_out_tiles(tiles: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from framelake.functions.images import image_fault, is_usable
 from framelake.operators.joins import fetch
 from framelake.operators.ordered import first_per
 
+VIDEO = ["video_id"]
 FRAME = ["video_id", "frame_no"]
 MOMENT = ["video_id", "ts_us"]
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.hashes import HEAVY_EDIT, LIGHT_EDIT, is_blank
-from framelake.operators.close_hashes import close_links, close_pairs, sampled_bands
-from framelake.operators.graph import both_ways, connected_components, greedy_independent_set
+from framelake.operators.close_hashes import close_pairs, sampled_bands
+from framelake.operators.hash_clusters import close_components, stand_ins
 from framelake.operators.hash_sets import set_digests
 from framelake.operators.ordered import first_per
 from framelake.storage.scratch import materialize
@@ -41,8 +41,7 @@ def duplicate_groups(images: DataFrame, max_distance: int = LIGHT_EDIT) -> DataF
     """Each image's group, through chains of close hashes, by its lowest id and its size."""
     images = materialize(images)
     leaders = _leaders(images)
-    components = connected_components(close_links(leaders, None, max_distance))
-    labelled = leaders.join(components, "id", "left")
+    labelled = leaders.join(close_components(leaders, max_distance), "id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
     groups = labelled.groupBy("component").agg(
         F.min("id").alias("group_id"), F.sum("n_images").alias("group_size")
@@ -59,20 +58,12 @@ def pick_distinct(
     Images are preferred by the rising ``preference`` columns, then by lowest id. The stand-in,
     ``kept_id``, is the most preferred kept image within the distance, or the image itself.
     """
-    images = materialize(images.withColumn("rank", F.struct(*preference, "image_id")))
-    best = first_per(images, ["fp"], ["rank"])
-    leaders = materialize(best.selectExpr("fp", "image_id AS id", "rank"))
-    links = both_ways(close_pairs(leaders, None, max_distance))
-    for side in ("left", "right"):
-        ranks = leaders.selectExpr(f"id AS {side}_id", f"rank AS {side}_rank")
-        links = links.join(ranks, f"{side}_id")
-    links = materialize(links.where("left_rank < right_rank").drop("right_rank"))
-
-    kept = greedy_independent_set(leaders.select("id", "rank"), links)
-    offers = links.join(kept.selectExpr("id AS left_id"), "left_id")
-    stand_ins = first_per(offers, ["right_id"], ["left_rank"]).withColumnRenamed("right_id", "id")
-    outcomes = leaders.join(stand_ins, "id", "left").selectExpr(
-        "fp", "nvl(left_id, id) AS kept_id", "nvl(distance, 0) AS distance"
+    images = materialize(images)
+    ranked = images.select("fp", F.struct(*preference, "image_id").alias("id"))
+    leaders = materialize(first_per(ranked, ["fp"], ["id"]))
+    dropped = stand_ins(leaders, max_distance).withColumnRenamed("right_id", "id")
+    outcomes = leaders.join(dropped, "id", "left").selectExpr(
+        "fp", "nvl(left_id, id).image_id AS kept_id", "nvl(distance, 0) AS distance"
     )
     return images.join(outcomes, "fp").selectExpr(
         "image_id", "image_id = kept_id AS kept", "kept_id", "distance"

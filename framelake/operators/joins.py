@@ -1,6 +1,7 @@
 """Ways to bring rows together that stay safe when one key holds a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from framelake.storage.scratch import materialize
 
 BROADCAST_BYTES = 128 << 20
+LISTED_IDS = 10_000
 
 # The most rows of one key, from either side of a join, that are meant to meet in one task.
 TILE_ROWS = 1024
@@ -65,13 +67,28 @@ def tile(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFra
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner equi-join in which no task meets more than a tile of one key (see ``tile``)."""
+    if not has_hot_key(key, left, right):
+        return left.join(right, list(key))
     left, right = tile(left, right, key)
     return left.join(right, [*key, *TILE]).drop(*TILE)
 
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether any key has more rows than fit a tile. Only the key columns are read."""
-    return not rows.groupBy(*key).count().where(f"count > {TILE_ROWS}").isEmpty()
+def has_hot_key(key: Sequence[str], *tables: DataFrame) -> bool:
+    """Whether a key has more rows in the tables than fit a tile. Only the key columns are read."""
+    keys = reduce(DataFrame.union, (table.select(*key) for table in tables))
+    return not keys.groupBy(*key).count().where(f"count > {TILE_ROWS}").isEmpty()
+
+
+def among(ids: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the rows whose integer ``column`` occurs in ``ids``.
+
+    Unlike a join it reaches the Parquet scan, which then skips the row groups of other ids. If
+    there are too many ids to list, it keeps every row.
+    """
+    listed = ids.select(column).dropna().distinct().limit(LISTED_IDS + 1).toArrow()[column]
+    if len(listed) > LISTED_IDS:
+        return F.lit(True)
+    return F.expr(f"{column} IN ({', '.join(f'{n:d}L' for n in listed.to_pylist()) or 'NULL'})")
 
 
 def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -82,7 +99,7 @@ def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
     take an extra shuffle, to be thinned out and tiled.
     """
     wanted = small_side(wanted)
-    if not has_hot_key(source.select(*key).union(wanted.select(*key)), key):
+    if not has_hot_key(key, source, wanted):
         return source.join(wanted, list(key))
     chosen = source.join(wanted, list(key), "left_semi").dropDuplicates(list(key))
-    return tiled_join(chosen, wanted, key)
+    return tiled_join(materialize(chosen), wanted, key)

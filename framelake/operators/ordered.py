@@ -94,13 +94,13 @@ def runs(
 
     A run has ``first_ts_us``, ``last_ts_us``, ``n_rows`` and the largest of each of ``maxima``.
     Every row starts as a run of its own, and ``continues`` says over an ordered window whether a
-    run joins the one before it. Runs are fused within blocks first; after that only each block's
-    first and last run can still grow.
+    run joins the one before it. Runs are fused within blocks first; after that only a block's
+    first run can still join the last run of the block before.
     """
 
-    def fuse(pieces: DataFrame) -> DataFrame:
+    def fuse(pieces: DataFrame, may_join: Column) -> DataFrame:
         window = Window.partitionBy(*key, "_scope").orderBy("first_ts_us")
-        flagged = pieces.withColumn("_opens", F.when(continues(window), 0).otherwise(1))
+        flagged = pieces.withColumn("_opens", F.when(may_join & continues(window), 0).otherwise(1))
         numbered = flagged.withColumn("_run", F.sum("_opens").over(window))
         return numbered.groupBy(*key, "_scope", "_run").agg(
             F.min("first_ts_us").alias("first_ts_us"),
@@ -114,8 +114,8 @@ def runs(
     )
     last_run = F.max("_run").over(Window.partitionBy(*key, "_scope"))
     settled = F.col("_run").between(2, last_run - 1)
-    pieces = fuse(singles).withColumn("_scope", F.when(settled, F.col("_scope")))
-    return fuse(pieces).drop("_scope", "_run")
+    pieces = fuse(singles, F.lit(True)).withColumn("_scope", F.when(settled, F.col("_scope")))
+    return fuse(pieces, F.col("_run") == 1).drop("_scope", "_run")
 
 
 def merge_intervals(

@@ -9,13 +9,14 @@ each bound is given the number of frames before it. A range is then a span of po
 work follows the size of the result, however long the video or open-ended the range.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelake.operators.frames import MOMENT, showable_frames
-from framelake.operators.joins import spread
+from framelake.operators.frames import MOMENT, VIDEO, showable_frames
+from framelake.operators.joins import small_side, spread
 from framelake.operators.ordered import (
     first_per,
     merge_intervals,
@@ -35,10 +36,17 @@ DEFAULT_END_US = 35_000_000
 # Spans meet their frames in pages of this many positions.
 _PAGE = 64
 
-# Widths, in frames, of the nodes whose best rows ``first_in_ranges`` shares between ranges.
+# Widths, in frames, of the nodes whose best rows ``LocatedRanges.best`` shares between ranges.
 _NODE_WIDTHS = (1, 32, 32**2, 32**3, 32**4)
 
 
+def with_range(rows: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """Give every row the same ``start_us`` and ``end_us``."""
+    if start_us >= end_us:
+        raise ValueError(f"start_us {start_us} must lie before end_us {end_us}")
+    return rows.selectExpr("*", f"{start_us:d}L AS start_us", f"{end_us:d}L AS end_us")
+
+
 def time_range(
     frames: DataFrame,
     start_us: int = DEFAULT_START_US,
@@ -46,15 +54,11 @@ def time_range(
     closing: bool = True,
 ) -> DataFrame:
     """The kept frames of the same range in every video, flagged by whether they close it."""
-    if start_us >= end_us:
-        raise ValueError(f"start_us {start_us} must lie before end_us {end_us}")
-    rows = showable_frames(frames).where(f"ts_us >= {start_us}")
-    if not closing:
-        rows = rows.where(f"ts_us < {end_us}")
+    rows = with_range(showable_frames(frames), start_us, end_us)
+    rows = rows.where("ts_us >= start_us" if closing else "ts_us >= start_us AND ts_us < end_us")
     # All times past the end count as one moment, of which the earliest frame is kept.
-    moment = ["video_id", F.least("ts_us", F.lit(end_us))]
-    kept = first_per(rows, moment, ["ts_us", "frame_no"])
-    return kept.withColumn("closing", F.col("ts_us") >= end_us)
+    kept = first_per(rows, ["video_id", F.least("ts_us", "end_us")], ["ts_us", "frame_no"])
+    return kept.selectExpr(*frames.columns, "ts_us >= end_us AS closing")
 
 
 def check_requests(requests: DataFrame, videos: DataFrame) -> DataFrame:
@@ -72,91 +76,104 @@ def valid_requests(requests: DataFrame, videos: DataFrame) -> DataFrame:
     return check_requests(requests, videos).where("reason IS NULL").drop("reason")
 
 
-def _locate(kept: DataFrame, ranges: DataFrame, closing: bool) -> tuple[DataFrame, DataFrame]:
-    """The frames with their ``position``, and the ranges with the ``first`` and ``last`` they hold.
-
-    A range that runs out of frames names the position after the video's last frame.
-    """
-    bounds = ranges.selectExpr("video_id", "explode(array(start_us, end_us)) AS ts_us").distinct()
-    marks = kept.withColumn("is_frame", F.lit(1)).unionByName(
-        bounds.withColumn("is_frame", F.lit(0)), allowMissingColumns=True
-    )
-    marks = with_sum_before(
-        materialize(marks), "position", "is_frame", ["video_id"], ["ts_us", "is_frame"], time_block()
-    )
-    marks = materialize(marks)
-    bounds = marks.where("is_frame = 0")
-    starts = bounds.selectExpr("video_id", "ts_us AS start_us", "position AS first")
-    ends = bounds.selectExpr("video_id", "ts_us AS end_us", f"position - {int(not closing)} AS last")
-    spans = ranges.join(starts, ["video_id", "start_us"]).join(ends, ["video_id", "end_us"])
-    return marks.where("is_frame = 1").drop("is_frame"), spans
-
-
-def assign_ranges(kept: DataFrame, ranges: DataFrame, closing: bool = True) -> DataFrame:
-    """One row per range and frame that it holds, with the columns of both.
+class LocatedRanges:
+    """Ranges as spans of positions among their videos' kept frames.
 
-    ``closing`` flags the frame at or past the range's end; ``offset`` counts its frames from 0.
+    ``frames`` gain their ``position``, and ``spans`` are the ranges with the ``first`` and ``last``
+    position they hold. A span that runs out of frames names the position after the last frame.
     """
-    numbered, spans = _locate(kept, ranges, closing)
-    pages = with_series(spans, "page", f"first div {_PAGE}", f"last div {_PAGE}")
-    return (
-        spread(pages, *pages.columns)
-        .join(numbered.withColumn("page", F.expr(f"position div {_PAGE}")), ["video_id", "page"])
-        .where("position BETWEEN first AND last")
-        .selectExpr("*", "ts_us >= end_us AS closing", "position - first AS offset")
-        .drop("page", "position", "first", "last")
-    )
 
+    def __init__(self, kept: DataFrame, ranges: DataFrame, closing: bool = True):
+        bounds = ranges.selectExpr("video_id", "explode(array(start_us, end_us)) AS ts_us")
+        marks = kept.withColumn("is_frame", F.lit(1)).unionByName(
+            bounds.distinct().withColumn("is_frame", F.lit(0)), allowMissingColumns=True
+        )
+        order = ["ts_us", "is_frame"]
+        marks = materialize(
+            with_sum_before(materialize(marks), "position", "is_frame", VIDEO, order, time_block())
+        )
+        bounds = marks.where("is_frame = 0")
+        last = "position" if closing else "position - 1"
+        starts = bounds.selectExpr("video_id", "ts_us AS start_us", "position AS first")
+        ends = bounds.selectExpr("video_id", "ts_us AS end_us", f"{last} AS last")
+        self.frames = marks.where("is_frame = 1").drop("is_frame")
+        self.spans = ranges.join(starts, [*VIDEO, "start_us"]).join(ends, [*VIDEO, "end_us"])
+
+    def members(self) -> DataFrame:
+        """One row per range and frame that it holds, with the columns of both.
+
+        ``closing`` flags the frame at or past the range's end; ``offset`` counts its frames from 0.
+        """
+        pages = with_series(self.spans, "page", f"first div {_PAGE}", f"last div {_PAGE}")
+        frames = self.frames.withColumn("page", F.expr(f"position div {_PAGE}"))
+        return (
+            spread(pages, *pages.columns)
+            .join(frames, [*VIDEO, "page"])
+            .where("position BETWEEN first AND last")
+            .selectExpr("*", "ts_us >= end_us AS closing", "position - first AS offset")
+            .drop("page", "position", "first", "last")
+        )
+
+    def counted(self) -> DataFrame:
+        """The ranges with their ``n_frames``, which may be 0."""
+        lengths = self.frames.groupBy(*VIDEO).agg(F.count("*").alias("n_kept"))
+        n_frames = F.expr("least(last + 1, nvl(n_kept, 0)) - first")
+        spans = self.spans.join(lengths, VIDEO, "left").withColumn("n_frames", n_frames)
+        return spans.drop("first", "last", "n_kept")
+
+    def best(
+        self,
+        candidates_of: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        order: Sequence[Column | str],
+    ) -> DataFrame:
+        """For each distinct range and ``key``, the first in ``order`` of its frames' candidates.
+
+        The first candidate is found once for each node of a tree over the positions, and a range
+        asks only the few nodes that tile it. Many long ranges over one video therefore don't each
+        visit all of its frames.
+        """
+        node = [*VIDEO, "width", "node"]
+        tiles = with_series(self._node_runs(), "node", "first_node", "last_node")
+        tiles = materialize(tiles.select(*RANGE, "width", "node"))
+        members = (
+            self.frames.selectExpr("*", f"explode(array{_NODE_WIDTHS}) AS width")
+            .withColumn("node", F.expr("position div width"))
+            .join(small_side(tiles.select(*node).distinct()), node)
+        )
+        firsts = first_per(candidates_of(members.drop("position")), [*node, *key], order)
+        offers = spread(tiles, *tiles.columns).join(firsts, node).drop("width", "node")
+        return first_per(offers, [*RANGE, *key], order)
+
+    def _node_runs(self) -> DataFrame:
+        """Per span and width, the runs of nodes that lie in the span while their parents don't."""
+        runs = []
+        for width, wider in zip_longest(_NODE_WIDTHS, _NODE_WIDTHS[1:]):
+            low, high = f"(first + {width - 1}) div {width}", f"(last + 1) div {width}"
+            if wider is None:
+                runs.append((width, low, high))
+            else:
+                gap_low = f"least((first + {wider - 1}) div {wider} * {wider // width}, {high})"
+                gap_high = f"greatest((last + 1) div {wider} * {wider // width}, {gap_low})"
+                runs += [(width, low, gap_low), (width, gap_high, high)]
+        values = ", ".join(f"{width}, {low}, {high} - 1" for width, low, high in runs)
+        stacked = f"stack({len(runs)}, {values}) AS (width, first_node, last_node)"
+        return self.spans.selectExpr(*RANGE, stacked)
 
-def first_in_ranges(
-    kept: DataFrame, ranges: DataFrame, expand, key: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """For each distinct range and ``key``, the first in ``order`` of its frames' expanded rows.
 
-    ``expand`` turns frames into the rows to choose from. The first row is found once for each
-    node of a tree over the positions, and a range asks only the few nodes that tile it, so many
-    long ranges over one video don't each visit all of its frames.
-    """
-    numbered, spans = _locate(kept, ranges.select(*RANGE).distinct(), closing=True)
-    tiles = with_series(_node_runs(spans), "node", "first_node", "last_node")
-    tiles = materialize(tiles.select(*RANGE, "width", "node"))
-    node = ["video_id", "width", "node"]
-    members = numbered.selectExpr("*", f"explode(array{_NODE_WIDTHS}) AS width")
-    members = members.withColumn("node", F.expr("position div width")).join(tiles, node, "left_semi")
-    firsts = first_per(expand(members), [*node, *key], order)
-    chosen = first_per(spread(tiles, *tiles.columns).join(firsts, node), [*RANGE, *key], order)
-    return chosen.drop("width", "node", "position")
-
-
-def _node_runs(spans: DataFrame) -> DataFrame:
-    """Per span and node width, the runs of nodes that lie in the span while their parents don't."""
-    pieces = []
-    for width, wider in zip(_NODE_WIDTHS, [*_NODE_WIDTHS[1:], None]):
-        low, high = f"(first + {width - 1}) div {width}", f"(last + 1) div {width}"
-        if wider is None:
-            pieces.append((width, low, high))
-            continue
-        fan_out = wider // width
-        gap_low = f"least((first + {wider - 1}) div {wider} * {fan_out}, {high})"
-        gap_high = f"greatest((last + 1) div {wider} * {fan_out}, {gap_low})"
-        pieces += [(width, low, gap_low), (width, gap_high, high)]
-    values = ", ".join(f"{width}, {low}, {high} - 1" for width, low, high in pieces)
-    return spans.selectExpr(*RANGE, f"stack({len(pieces)}, {values}) AS (width, first_node, last_node)")
+def assign_ranges(kept: DataFrame, ranges: DataFrame, closing: bool = True) -> DataFrame:
+    """Join kept frames to the ranges that hold them; see ``LocatedRanges.members``."""
+    return LocatedRanges(kept, ranges, closing).members()
 
 
 def merge_requests(requests: DataFrame, kept: DataFrame) -> DataFrame:
     """Merge valid requests that overlap or touch, counting their requests and their frames."""
-    by_start = requests.groupBy("video_id", "start_us").agg(
+    by_start = requests.groupBy(*VIDEO, "start_us").agg(
         F.max("end_us").alias("end_us"), F.count("*").alias("n_requests")
     )
-    stretches = merge_intervals(
-        materialize(by_start), ["video_id"], "start_us", "end_us", "n_requests"
-    )
-    numbered, spans = _locate(kept.select(*MOMENT), materialize(stretches), closing=True)
-    lengths = numbered.groupBy("video_id").agg(F.count("*").alias("n_kept"))
-    return spans.join(lengths, "video_id", "left").selectExpr(
-        *RANGE, "n_requests", "least(last + 1, nvl(n_kept, 0)) - first AS n_frames"
-    )
+    stretches = merge_intervals(materialize(by_start), VIDEO, "start_us", "end_us", "n_requests")
+    counted = LocatedRanges(kept.select(*MOMENT), materialize(stretches)).counted()
+    return counted.select(*RANGE, "n_requests", "n_frames")
 
 
 def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
@@ -171,7 +188,7 @@ def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     )
     rows = materialize(pictures.unionByName(sounds.distinct()))
     order = ["seq", "is_audio", "ts_us"]
-    timed = with_max_before(rows, "before_us", "ts_us", ["video_id"], order, F.expr("seq div 1024"))
+    timed = with_max_before(rows, "before_us", "ts_us", VIDEO, order, F.expr("seq div 1024"))
     return timed.selectExpr(
         *rows.columns,
         "greatest(ts_us, before_us) AS clock_us",

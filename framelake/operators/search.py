@@ -5,7 +5,7 @@ Wherever scores are ranked they are compared at nine decimals, and the earliest
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.hashes import hash_similarity
@@ -13,7 +13,7 @@ from framelake.functions.histograms import grade, histogram, reaches
 from framelake.operators.frames import kept_frames
 from framelake.operators.ordered import first_per, runs, top_per
 from framelake.operators.queries import Queries
-from framelake.operators.ranges import RANGE, first_in_ranges
+from framelake.operators.ranges import RANGE, LocatedRanges
 from framelake.operators.slots import SLOT, SLOT_US, STEP_US, sample_frames, time_slots
 from framelake.storage.scratch import materialize
 
@@ -27,6 +27,11 @@ APPEARANCE_GAP_US = 3_000_000
 SEARCH = ["query_id", "video_id"]
 
 
+def best_first(tie_break: str) -> list[Column | str]:
+    """The order by falling ``similarity`` at nine decimals, and then by ``tie_break``."""
+    return [grade().desc(), tie_break]
+
+
 def scored_frames(frames: DataFrame, queries: Queries, **features) -> DataFrame:
     """The kept frames, ready to be paired with ``queries`` by colour."""
     return kept_frames(frames, colours=queries.colours(histogram()), **features)
@@ -58,12 +63,18 @@ def best_per_slot(
     return best_matches(queries.pair(samples), fallbacks, ["query_id", *SLOT])
 
 
+def best_positive(scored: DataFrame, queries: Queries) -> DataFrame:
+    """Per query and video, the best of the scored frames, if its score is above 0."""
+    scores = queries.pair(scored).where(grade() > 0).select(*SEARCH, "ts_us", "similarity")
+    return first_per(scores, SEARCH[::-1], best_first("ts_us"))
+
+
 def best_per_video(scored: DataFrame, videos: DataFrame, queries: Queries) -> DataFrame:
     """The best scored frame of every video that has a duration, or time 0 if none is above 0."""
-    searched = videos.where("duration_us > 0").select("video_id")
-    fallbacks = queries.pair(searched.selectExpr("video_id", "0L AS ts_us"))
-    scores = queries.pair(scored.join(searched, "video_id")).where(grade() > 0)
-    return best_matches(scores, fallbacks, SEARCH).drop("n_samples")
+    searched = queries.pair(videos.where("duration_us > 0").select("video_id"))
+    return searched.join(best_positive(scored, queries), SEARCH[::-1], "left").selectExpr(
+        *SEARCH, "nvl(ts_us, 0) AS ts_us", "nvl(similarity, 0) AS similarity"
+    )
 
 
 def search_videos(
@@ -92,21 +103,23 @@ def search_every_frame(videos: DataFrame, frames: DataFrame, queries: Queries) -
 
 def search_ranges(ranges: DataFrame, frames: DataFrame, queries: Queries) -> DataFrame:
     """The best frame of each non-empty range per query, or its start if none is above 0."""
-    order = [grade().desc(), "ts_us"]
+
+    def positive_scores(scored):
+        return queries.pair(scored).where(grade() > 0)
+
     scored = scored_frames(frames, queries).drop("frame_no")
-    best = first_in_ranges(scored, ranges, queries.pair, ["query_id"], order)
-    found = grade() > 0
-    return ranges.join(best, RANGE).withColumns(
-        {
-            "ts_us": F.when(found, F.col("ts_us")).otherwise(F.col("start_us")),
-            "similarity": F.when(found, F.col("similarity")).otherwise(0.0),
-        }
+    located = LocatedRanges(scored, ranges.select(*RANGE).distinct())
+    best = located.best(positive_scores, ["query_id"], best_first("ts_us"))
+    searched = queries.pair(located.counted().where("n_frames > 0").drop("n_frames"))
+    matches = searched.join(best, [*RANGE, "query_id"], "left").selectExpr(
+        *RANGE, "query_id", "nvl(ts_us, start_us) AS ts_us", "nvl(similarity, 0) AS similarity"
     )
+    return ranges.join(matches, RANGE)
 
 
 def top_matches(scores: DataFrame, tie_break: str, k: int) -> DataFrame:
     """Each query's ``k`` highest scores with their ``place``; the lowest ``tie_break`` wins."""
-    return top_per(scores, ["query_id"], [grade().desc(), tie_break], k)
+    return top_per(scores, ["query_id"], best_first(tie_break), k)
 
 
 def nearest_by_hash(distances: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framelake.functions.histograms import reaches
 from framelake.operators import cutting, search
 from framelake.operators.frames import MOMENT, kept_frames
+from framelake.operators.joins import among
 from framelake.operators.queries import load_queries
 from framelake.operators.ranges import assign_ranges, check_requests, interleave
 from framelake.operators.shots import key_frames
@@ -19,7 +20,7 @@ _EXTENT = ["first_ts_us", "last_ts_us"]
 def _accept_requests(tables: Library, requests: DataFrame | None, run: OpenRun) -> DataFrame:
     """The valid requests, by default the library's own; the others are set aside."""
     requests = tables["clip_requests"] if requests is None else requests
-    checked = check_requests(requests, tables["videos"])
+    checked = materialize(check_requests(requests, tables["videos"]))
     run.write_alongside("invalid_requests", checked.where("reason IS NOT NULL"))
     return checked.where("reason IS NULL").drop("reason")
 
@@ -56,9 +57,10 @@ def extract_clips(
     Requests that can't be served go to the table ``invalid_requests``.
     """
     tables = Library(spark, library)
-    frames, audio = tables["frames"], tables["audio_frames"]
     with new_run(spark, out) as run:
         valid = _accept_requests(tables, requests, run)
+        requested = among(valid, "video_id")
+        frames, audio = tables["frames"].where(requested), tables["audio_frames"].where(requested)
         timeline = materialize(interleave(kept_frames(frames, "seq"), audio))
         folder = run.path("clips")
         clips = cutting.extract_clips(valid, tables["videos"], timeline, frames, audio, folder)
@@ -76,10 +78,10 @@ def export_frames(
     Requests that can't be served go to the table ``invalid_requests``.
     """
     tables = Library(spark, library)
-    frames = tables["frames"]
     with new_run(spark, out) as run:
-        members = assign_ranges(kept_frames(frames), _accept_requests(tables, requests, run))
-        chosen = members.select("clip_id", *MOMENT, "frame_no")
+        valid = _accept_requests(tables, requests, run)
+        frames = tables["frames"].where(among(valid, "video_id"))
+        chosen = assign_ranges(kept_frames(frames), valid).select("clip_id", *MOMENT, "frame_no")
         stills = cutting.export_stills(chosen, frames, run.path("frames"), ["clip_id"])
         manifest = run.write("manifest", stills)
     return manifest.select(
@@ -122,9 +124,10 @@ def clip_best_matches(
     videos, frames, key = tables["videos"], tables["frames"], search.SEARCH
     queries = load_queries(tables["query_images"])
     scored = materialize(search.scored_frames(frames, queries))
-    kept = scored.drop("colours")
     matches = search.best_per_video(sample_frames(scored, videos), videos, queries)
     matches = materialize(matches.where(reaches(min_score)))
+    matched = among(matches, "video_id")
+    frames, kept = frames.where(matched), scored.where(matched).drop("colours")
     around = matches.selectExpr(*key, f"ts_us - {margin_us} AS start_us", f"ts_us + {margin_us} AS end_us")
     with new_run(spark, out) as run:
         stills = cutting.export_stills(matches.join(kept, MOMENT), frames, run.path("stills"), key)

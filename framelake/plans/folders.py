@@ -11,8 +11,9 @@ from framelake.functions.hashes import hash_similarity
 from framelake.operators import file_cutting
 from framelake.operators.fingerprints import fingerprint_images, unusable_images
 from framelake.operators.queries import load_queries
-from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US
+from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, with_range
 from framelake.operators.slots import SLOT_US, STEP_US
+from framelake.sinks.stills import write_stills
 from framelake.sources import video_files
 from framelake.sources.image_files import ImageFolder
 from framelake.storage.runs import OpenRun, new_run
@@ -62,8 +63,8 @@ def search_folder(
         samples = file_cutting.sample_files(catalogue, step_us, slot_us)
         if save_samples:
             name = names.still_name(prefix="")
-            stills = file_cutting.save_pictures(samples, run.path("samples"), name)
-            run.write_alongside("sample_manifest", stills)
+            stills = names.with_path(samples, name, run.path("samples"), "file_id")
+            run.write_alongside("sample_manifest", write_stills(stills))
         matches = file_cutting.search_samples(samples, catalogue, load_queries(query_images))
         return run.write("matches", matches)
 
@@ -94,7 +95,7 @@ def clip_folder(
 ) -> DataFrame:
     """Cut one stretch, with sound, out of every video file into ``clips/<file_id>``."""
     with new_run(spark, out) as run:
-        ranges = video_files.with_range(_catalogue(video_folder, run), start_us, end_us)
+        ranges = with_range(_catalogue(video_folder, run), start_us, end_us)
         return run.write("manifest", file_cutting.clip_files(ranges, run.path("clips"), closing))
 
 
@@ -109,10 +110,10 @@ def export_folder_frames(
 ) -> DataFrame:
     """Save one stretch of every video file as PNG files in ``frames/<file_id>``."""
     with new_run(spark, out) as run:
-        ranges = video_files.with_range(_catalogue(video_folder, run), start_us, end_us)
+        ranges = with_range(_catalogue(video_folder, run), start_us, end_us)
         pictures = video_files.scan_frames(ranges, closing=closing)
-        stills = file_cutting.save_pictures(pictures, run.path("frames"), names.still_name())
-        return run.write("manifest", stills)
+        stills = names.with_path(pictures, names.still_name(), run.path("frames"), "file_id")
+        return run.write("manifest", write_stills(stills))
 
 
 def decode_image_folder(spark: SparkSession, image_folder: str, out: str | None = None) -> DataFrame:

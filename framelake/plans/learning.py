@@ -7,7 +7,7 @@ from framelake.functions.hashes import HEAVY_EDIT
 from framelake.functions.histograms import colour_profile, histogram, reaches
 from framelake.functions.images import is_usable
 from framelake.learning.evidence import cut_evidence, pair_evidence
-from framelake.learning.moods import N_MOODS, learn_moods
+from framelake.learning.moods import N_MOODS, centres_to_table, learn_moods
 from framelake.learning.projection import N_COMPONENTS, ColourProjection
 from framelake.learning.scenes import SceneTagger, clean_label
 from framelake.learning.verdicts import VerdictModel, is_held_out, quality_report, threshold_curve
@@ -94,8 +94,7 @@ def cluster_samples_by_colour(
     profiles = materialize(samples.select("video_id", "ts_us", colour_profile().alias("profile")))
     assigned, centres = learn_moods(profiles, n_moods)
     with new_run(spark, out) as run:
-        rows = list(enumerate(centres.tolist()))
-        run.write("centres", spark.createDataFrame(rows, "cluster_no int, centre array<double>"))
+        run.write("centres", centres_to_table(spark, centres))
     return assigned.drop("profile")
 
 

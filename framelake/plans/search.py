@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from framelake.functions import names
 from framelake.functions.hashes import average_hash, to_hex
-from framelake.functions.histograms import grade, histogram, histogram_text, reaches
+from framelake.functions.histograms import histogram, histogram_text, reaches
 from framelake.functions.images import is_usable
 from framelake.operators import search
 from framelake.operators.colour import summed_histograms
 from framelake.operators.cutting import export_stills
 from framelake.operators.fingerprints import unusable_images
 from framelake.operators.frames import kept_frames
+from framelake.operators.joins import among
 from framelake.operators.nearest import nearest_by_colour, similar_videos
 from framelake.operators.queries import Queries, load_queries
 from framelake.operators.ranges import valid_requests
@@ -81,8 +82,9 @@ def best_per_slot(spark: SparkSession, library: str) -> DataFrame:
 def top_videos(spark: SparkSession, library: str, *, k: int = 10) -> DataFrame:
     """List the videos that match each query picture best, with the moment in each."""
     tables = Library(spark, library)
-    matches = search.search_videos(tables["videos"], tables["frames"], _queries(tables))
-    top = search.top_matches(matches.where(grade() > 0), "video_id", k)
+    queries = _queries(tables)
+    matches = search.best_positive(_samples(tables, colours=queries.colours(histogram())), queries)
+    top = search.top_matches(matches, "video_id", k)
     return top.select("query_id", "place", "video_id", "ts_us", "similarity")
 
 
@@ -107,7 +109,8 @@ def search_in_clips(spark: SparkSession, library: str) -> DataFrame:
     """Find the best frame of each requested time range for each query picture."""
     tables = Library(spark, library)
     requests = valid_requests(tables["clip_requests"], tables["videos"])
-    matches = search.search_ranges(requests, tables["frames"], _queries(tables))
+    frames = tables["frames"].where(among(tables["clip_requests"], "video_id"))
+    matches = search.search_ranges(requests, frames, _queries(tables))
     return matches.select("query_id", "clip_id", "video_id", "ts_us", "similarity")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from framelake.operators import ranges, shots, slots
 from framelake.operators.frames import classify_frames, kept_frames
+from framelake.operators.joins import among
 from framelake.sources.library import Library
 from framelake.storage.runs import new_run
 
@@ -58,19 +59,22 @@ def time_range(
     return frames.select("video_id", "ts_us", "frame_no", "closing")
 
 
+def _requests_and_their_frames(tables: Library) -> tuple[DataFrame, DataFrame]:
+    requests = tables["clip_requests"]
+    frames = tables["frames"].where(among(requests, "video_id"))
+    return ranges.valid_requests(requests, tables["videos"]), kept_frames(frames)
+
+
 def assign_ranges(spark: SparkSession, library: str) -> DataFrame:
     """List the frames that belong to each valid clip request."""
-    tables = Library(spark, library)
-    requests = ranges.valid_requests(tables["clip_requests"], tables["videos"])
-    members = ranges.assign_ranges(kept_frames(tables["frames"]), requests)
+    requests, kept = _requests_and_their_frames(Library(spark, library))
+    members = ranges.assign_ranges(kept, requests)
     return members.select("clip_id", "ts_us", "video_id", "frame_no", "closing")
 
 
 def merge_clip_requests(spark: SparkSession, library: str) -> DataFrame:
     """Merge overlapping clip requests into stretches, so that popular footage is cut only once."""
-    tables = Library(spark, library)
-    requests = ranges.valid_requests(tables["clip_requests"], tables["videos"])
-    return ranges.merge_requests(requests, kept_frames(tables["frames"]))
+    return ranges.merge_requests(*_requests_and_their_frames(Library(spark, library)))
 
 
 def detect_shots(

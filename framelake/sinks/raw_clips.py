@@ -31,14 +31,12 @@ def write_raw_clips(
     Only these rows are shuffled; the bytes go from file to file. The lazy manifest describes each
     clip as it is read back, and evaluating it writes the files.
     """
-    header = f"to_json(struct({_PICTURE_SETTINGS}, {_AUDIO_SETTINGS if sound else '0 AS audio_channels'}))"
-    clips = frame_spans(ranges, closing).select(
-        *("file_id", "start_us", "end_us", "first", "last"),
-        name.alias("file_name"),
-        names.path_in(folder, "file_id", name).alias("path"),
-        F.expr(header).alias("header"),
-        RawVideo.column(),
+    audio = _AUDIO_SETTINGS if sound else "0 AS audio_channels"
+    header = F.expr(f"to_json(struct({_PICTURE_SETTINGS}, {audio})) AS header")
+    spans = frame_spans(ranges, closing).select(
+        "file_id", "file_path", "start_us", "end_us", "first", "last", header, RawVideo.column()
     )
+    clips = names.with_path(spans, name, folder, "file_id")
     written = with_fields(
         spread(clips, "file_id", "start_us"),
         partial(_cut, sound),

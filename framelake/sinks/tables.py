@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from framelake.operators.joins import small_side
 from framelake.operators.ordered import first_per
+from framelake.storage import files
 from framelake.storage.runs import OpenRun
 from framelake.storage.versions import committed_versions
 
@@ -19,9 +20,10 @@ SNAPSHOT_EVERY = 32
 
 
 def _scan(spark: SparkSession, schema: str, runs: Sequence[str], name: str) -> DataFrame:
-    if not runs:
+    folders = [folder for run in runs if files.exists(folder := f"{run}/{name}")]
+    if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*(f"{run}/{name}" for run in runs))
+    return spark.read.schema(schema).parquet(*folders)
 
 
 class AppendedTable:
@@ -36,7 +38,7 @@ class AppendedTable:
         return _scan(self._spark, self._schema, runs, self._name)
 
     def append(self, run: OpenRun, rows: DataFrame) -> None:
-        """Add rows as part of ``run``. Every batch must call this once."""
+        """Add rows as part of ``run``."""
         run.write_alongside(self._name, rows)
 
 

@@ -56,7 +56,7 @@ def _store(folder: str, suffixes: list[str], location: str, pieces: list[bytes |
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
     """The folder's uploads with the ``path`` of each; None if the folder has no ledger."""
-    if not files.names_in(f"{folder}/{LEDGER}"):
+    if not files.exists(f"{folder}/{LEDGER}"):
         return None
     return with_paths(spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/{LEDGER}"), folder)
 

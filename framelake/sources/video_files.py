@@ -111,13 +111,6 @@ def unreadable_videos(catalogue: DataFrame) -> DataFrame:
     return catalogue.where("status != 'ok'").selectExpr(*uploads.UPLOAD, "status AS reason")
 
 
-def with_range(catalogue: DataFrame, start_us: int, end_us: int) -> DataFrame:
-    """Ask for the same range of every video."""
-    if start_us >= end_us:
-        raise ValueError(f"start_us {start_us} must lie before end_us {end_us}")
-    return catalogue.selectExpr("*", f"{start_us}L AS start_us", f"{end_us}L AS end_us")
-
-
 def frame_spans(videos: DataFrame, closing: bool = True) -> DataFrame:
     """Add the ``first`` and ``last`` picture of each row's range, dropping rows that have none.
 

@@ -92,6 +92,12 @@ def read_bytes(path: str) -> bytes:
         return stream.read()
 
 
+def exists(path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, inner = _resolve(path)
+    return system.get_file_info(inner).type != fs.FileType.NotFound
+
+
 def size_of(path: str) -> int | None:
     """The file's length in bytes, or None if there is no such file."""
     system, inner = _resolve(path)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelake.operators.cutting import extract_clips
 from framelake.operators.frames import kept_frames
+from framelake.operators.joins import among
 from framelake.operators.ranges import check_requests, interleave
 from framelake.sinks.tables import AppendedTable
-from framelake.storage.scratch import materialize
+from framelake.storage.scratch import materialize, scratch_folder
 from framelake.streaming.job import StreamJob
 
 _OUTCOME = """
@@ -16,7 +17,8 @@ _OUTCOME = """
 class ClipService(StreamJob):
     """Cuts each request once and records ``done``, ``empty`` or why it was refused.
 
-    The library's timeline is worked out once per start, and every batch locates its requests in it.
+    The library's timeline is stored once per start. A batch reads only the videos that it asks
+    for, from the timeline and from the pictures and sound alike.
     """
 
     def __init__(
@@ -28,18 +30,23 @@ class ClipService(StreamJob):
         audio_frames: DataFrame,
     ):
         super().__init__(spark, out)
-        self._videos, self._media = videos, (frames, audio_frames)
-        self._timeline = materialize(interleave(kept_frames(frames, "seq"), audio_frames))
+        timeline = interleave(kept_frames(frames, "seq"), audio_frames)
+        folder = scratch_folder(spark, "timeline")
+        timeline.sortWithinPartitions("video_id").write.parquet(folder)
+        self._videos = videos
+        self._media = spark.read.schema(timeline.schema).parquet(folder), frames, audio_frames
         self.outcomes = AppendedTable(spark, self.folder, "outcomes", _OUTCOME)
 
     def transform(self, stream):
         return stream.dropDuplicates(["clip_id"])
 
     def apply(self, batch, run):
-        requests = check_requests(run.write("requests", batch), self._videos)
+        arrived = run.write("requests", batch)
+        requested = among(arrived, "video_id")
+        media = [table.where(requested) for table in self._media]
+        requests = materialize(check_requests(arrived, self._videos))
         valid = requests.where("reason IS NULL").drop("reason")
-        timeline = self._timeline.join(valid.select("video_id").distinct(), "video_id")
-        clips = extract_clips(valid, self._videos, timeline, *self._media, run.path("clips"))
+        clips = extract_clips(valid, self._videos, *media, run.path("clips"))
         outcomes = requests.join(clips, "clip_id", "left").selectExpr(
             "clip_id",
             "nvl(reason, if(path IS NULL, 'empty', 'done')) AS status",

@@ -48,7 +48,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with a ``DataStreamWriter.trigger``; by default, run until all input is done."""
-        writer = self.transform(stream).writeStream.foreachBatch(self._process)
+        writer = self.transform(stream).writeStream.foreachBatch(self.process)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
@@ -64,7 +64,8 @@ class StreamJob(ABC):
         self.start(follow(self.spark, table, schema, files_per_batch)).awaitTermination()
         return self.result()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a transformed batch, unless an earlier attempt already committed it."""
         number = self.initial_runs + batch_id
         if number in committed_versions(self.folder):
             # The effects are in place, but the state store only advances if the batch is run.
