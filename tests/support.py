@@ -1,6 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
+from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from framelake.plans.shared_sql import FRAME_PICTURES, TIMELINE
 from framelake.schemas import TABLES
 
 SECOND = 1_000_000
 RED, GREEN, BLUE = (0, 0, 255), (0, 255, 0), (255, 0, 0)
 BLACK, WHITE = (0, 0, 0), (255, 255, 255)
 
+SAMPLE_HISTOGRAMS = f"""
+    WITH RECURSIVE {TIMELINE}, {FRAME_PICTURES}
+    FROM samples JOIN frame_bins USING (video_id, ts_us)"""
+
 
 def instant(minutes: float = 0) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=float(minutes))
@@ -95,3 +103,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             floats = isinstance(a, float) and isinstance(b, float)
             assert math.isclose(a, b, abs_tol=1e-12) if floats else a == b, (found_row, wanted_row)
     assert len(found) == len(wanted)
+
+
+def dense_histograms(statement: str, library: str, *key: str) -> dict[tuple, np.ndarray]:
+    """The 3000 counts of each key, in key order, from a statement that lists bins."""
+    histograms = defaultdict(lambda: np.zeros(3000))
+    for *ids, bin_no, n in rows_of(run_sql(statement, library), *key, "bin", "n"):
+        histograms[tuple(ids)][bin_no] = n
+    return histograms
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
