@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 from framelake.functions import names
 from framelake.functions.arrow import binary_rows, joined_bytes, vectorized
 from framelake.functions.images import THUMBNAIL_SIDE, bgr_image, thumbnail
-from framelake.operators.frames import MOMENT, kept_frames, showable_frames, with_pictures
+from framelake.operators.frames import (
+    MOMENT,
+    VIDEO,
+    audible,
+    kept_frames,
+    showable_frames,
+    with_pictures,
+)
 from framelake.operators.joins import fetch, has_hot_key, small_side, spread
 from framelake.operators.ordered import first_per
 from framelake.operators.ranges import assign_interleaved, assign_ranges
@@ -31,6 +38,7 @@ from framelake.operators.slots import (
 )
 from framelake.sinks.clips import write_clips
 from framelake.sinks.stills import write_stills
+from framelake.storage.scratch import materialize
 
 # A requested clip is written in parts of this many moments, so no task has to sort a long one.
 PART_LENGTH = 2048
@@ -41,11 +49,14 @@ _PICTURE_SETTINGS = ["width", "height", "frame_rate", "file_format", "video_code
 _AUDIO_SETTINGS = ["audio_channels", "sample_rate", "audio_codec", "audio_bitrate"]
 
 
-def _sources(videos: DataFrame, sound: bool) -> DataFrame:
-    """Each video's path and duration, and the ``settings`` to record with what is cut from it."""
+def _targets(
+    clips: DataFrame, videos: DataFrame, name: Column, folder: str, *subfolders: str, sound: bool
+) -> DataFrame:
+    """Give each clip its ``file_name`` and ``path``, and the ``settings`` of its video."""
     audio = _AUDIO_SETTINGS if sound else [F.lit(0).alias("audio_channels")]
     settings = F.to_json(F.struct(*_PICTURE_SETTINGS, *audio), {"ignoreNullFields": "false"})
-    return videos.select("video_id", "file_path", "duration_us", settings.alias("settings"))
+    sources = videos.select("video_id", "file_path", settings.alias("settings"))
+    return names.with_path(clips.join(sources, VIDEO), name, folder, *subfolders).drop("file_path")
 
 
 def _pictures(frames: DataFrame) -> DataFrame:
@@ -54,29 +65,41 @@ def _pictures(frames: DataFrame) -> DataFrame:
     return rows.selectExpr(*MOMENT, "frame_no AS row_no", "image", "binary(NULL) AS samples")
 
 
+def _segment_targets(videos: DataFrame, folder: str, slot_us: int, sound: bool) -> DataFrame:
+    slots = time_slots(videos, slot_us).select(*SLOT)
+    return _targets(slots, videos, names.segment_name(), folder, "video_id", sound=sound)
+
+
 def segment_videos(
-    videos: DataFrame, frames: DataFrame, folder: str, slot_us: int = SLOT_US
+    videos: DataFrame, frames: DataFrame, folder: str, slot_us: int = SLOT_US, closing: bool = True
 ) -> DataFrame:
-    """Write each slot's frames, through the first one past the slot, as a silent segment."""
+    """Write each slot's frames, by default through the first one past it, as a silent segment."""
+    rows = _pictures(frames).withColumn("start_us", slot_start(slot_us))
+    if closing:
+        routes = small_side(_routes(videos, frames, slot_us))
+        routed = rows.join(routes, SLOT).where("segment_us = start_us OR ts_us = first_ts_us")
+        rows = routed.withColumn("start_us", F.col("segment_us")).select(*rows.columns)
+    targets = _segment_targets(videos, folder, slot_us, sound=False)
+    return write_clips(rows, targets, SLOT, ["ts_us"])
+
+
+def _routes(videos: DataFrame, frames: DataFrame, slot_us: int) -> DataFrame:
+    """For each slot with frames, its first time and the start of every segment that it feeds.
+
+    Besides its own segment, its first frame closes the previous slot with frames and every empty
+    slot in between.
+    """
+    before_us = F.lag("start_us", 1, 0).over(Window.partitionBy(*VIDEO).orderBy("start_us"))
     filled = (
         showable_frames(frames)
-        .groupBy("video_id", F.expr(f"ts_us div {slot_us}").alias("slot"))
-        .agg(F.min("ts_us").alias("opens_at_us"))
-        .withColumn("before", F.lag("slot", 1, 0).over(Window.partitionBy("video_id").orderBy("slot")))
-        .join(_sources(videos, sound=False), "video_id")
-        .withColumn("n_slots", slot_count(slot_us))
-    )
-    # A slot's first frame also closes the previous filled slot and every empty one in between.
-    routes = with_series(filled, "segment", "before", "least(slot, n_slots - 1)")
-    routes = routes.withColumn("start_us", F.col("segment") * slot_us)
-    routes = names.with_path(routes, names.segment_name(), folder, "video_id")
-    rows = (
-        _pictures(frames)
-        .withColumn("slot", F.expr(f"ts_us div {slot_us}"))
-        .join(small_side(routes.drop("file_path")), ["video_id", "slot"])
-        .where("segment = slot OR ts_us = opens_at_us")
+        .groupBy(*VIDEO, slot_start(slot_us).alias("start_us"))
+        .agg(F.min("ts_us").alias("first_ts_us"))
+        .withColumn("before_us", before_us)
+        .join(videos.select(*VIDEO, slot_count(slot_us).alias("n_slots")), VIDEO)
     )
-    return write_clips(rows, [*SLOT, "file_name"], ["ts_us"])
+    last = f"least(start_us div {slot_us}, n_slots - 1)"
+    fed = with_series(filled, "segment", f"before_us div {slot_us}", last)
+    return fed.selectExpr(*SLOT, "first_ts_us", f"segment * {slot_us} AS segment_us")
 
 
 def segment_with_audio(
@@ -87,19 +110,14 @@ def segment_with_audio(
     slot_us: int = SLOT_US,
 ) -> DataFrame:
     """Write each slot's own pictures and sound as a segment, so that no row is in two of them."""
-    sounds = audio_frames.where("samples IS NOT NULL AND ts_us >= 0")
-    if has_hot_key(["video_id", "seq"], audio_frames):
-        sounds = sounds.dropDuplicates(["video_id", "seq"])
+    sounds = audible(audio_frames)
+    if has_hot_key([*VIDEO, "seq"], audio_frames):
+        sounds = sounds.dropDuplicates([*VIDEO, "seq"])
     sounds = sounds.selectExpr(*MOMENT, "seq AS row_no", "seq AS sound_no", "samples")
-    slots = time_slots(_sources(videos, sound=True), slot_us)
-    segments = names.with_path(slots, names.segment_name(), folder, "video_id")
-    rows = (
-        _pictures(frames)
-        .unionByName(sounds, allowMissingColumns=True)
-        .withColumn("start_us", slot_start(slot_us))
-        .join(small_side(segments.drop("file_path")), SLOT)
-    )
-    return write_clips(rows, [*SLOT, "file_name"], ["ts_us", "sound_no"])
+    rows = _pictures(frames).unionByName(sounds, allowMissingColumns=True)
+    rows = rows.withColumn("start_us", slot_start(slot_us))
+    targets = _segment_targets(videos, folder, slot_us, sound=True)
+    return write_clips(rows, targets, SLOT, ["ts_us", "sound_no"])
 
 
 def extract_clips(
@@ -109,21 +127,20 @@ def extract_clips(
     frames: DataFrame,
     audio_frames: DataFrame,
     folder: str,
+    closing: bool = True,
 ) -> DataFrame:
     """Write a clip with sound for each valid request that holds any row of ``timeline``.
 
     ``timeline`` is the materialized ``ranges.interleave`` of the two tables after it.
     """
-    row = ["video_id", "is_audio", "row_no"]
-    clips = requests.join(_sources(videos, sound=True), "video_id")
-    members = assign_interleaved(timeline, names.with_path(clips, names.clip_name(), folder, "clip_id"))
-    members = members.selectExpr(
-        *row, "clip_id", "file_name", "path", "settings", "seq", "ts_us", _part()
-    )
-    pictures = frames.selectExpr("video_id", "false AS is_audio", "frame_no AS row_no", "image")
-    sounds = audio_frames.selectExpr("video_id", "true AS is_audio", "seq AS row_no", "samples")
-    rows = fetch(members, pictures.unionByName(sounds, allowMissingColumns=True), row)
-    return write_clips(rows, ["clip_id", "video_id", "file_name"], ["seq", "is_audio", "ts_us"])
+    key, row = ["clip_id", "video_id"], ["is_audio", "row_no"]
+    members = assign_interleaved(timeline, requests, closing)
+    members, parts = _in_parts(members, key, *row, "seq", "ts_us")
+    pictures = frames.selectExpr(*VIDEO, "false AS is_audio", "frame_no AS row_no", "image")
+    sounds = audio_frames.selectExpr(*VIDEO, "true AS is_audio", "seq AS row_no", "samples")
+    rows = fetch(members, pictures.unionByName(sounds, allowMissingColumns=True), [*VIDEO, *row])
+    targets = _targets(parts, videos, names.clip_name(), folder, "clip_id", sound=True)
+    return write_clips(rows, targets, key, ["seq", "is_audio", "ts_us"])
 
 
 def write_previews(
@@ -134,16 +151,17 @@ def write_previews(
     folder: str,
     key: Sequence[str],
 ) -> DataFrame:
-    """Write a silent clip for each range, in a folder for each of its ``key`` columns."""
-    clips = ranges.join(_sources(videos, sound=False), "video_id")
-    members = assign_ranges(kept, names.with_path(clips, names.clip_name(), folder, *key))
-    members = members.selectExpr(*{*key, *MOMENT}, "frame_no", "path", "settings", _part())
-    rows = with_pictures(members, frames).selectExpr("*", "frame_no AS row_no", "binary(NULL) AS samples")
-    return write_clips(rows, key, ["ts_us"])
+    """Write a silent clip for each range, in folders by its ``key``, which includes the video."""
+    members, parts = _in_parts(assign_ranges(kept, ranges), key, "frame_no", "ts_us")
+    rows = with_pictures(members, frames).withColumnRenamed("frame_no", "row_no")
+    targets = _targets(parts, videos, names.clip_name(), folder, *key, sound=False)
+    return write_clips(rows.selectExpr("*", "binary(NULL) AS samples"), targets, key, ["ts_us"])
 
 
-def _part() -> str:
-    return f"offset div {PART_LENGTH} AS part"
+def _in_parts(members: DataFrame, key: Sequence[str], *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The ranges' members, materialized with the ``part`` that each is in, and all those parts."""
+    members = materialize(members.selectExpr(*key, *columns, f"offset div {PART_LENGTH} AS part"))
+    return members, members.select(*key, "part").distinct()
 
 
 def export_stills(
@@ -155,7 +173,8 @@ def export_stills(
 ) -> DataFrame:
     """Write the frames that ``chosen`` names as PNG files, one per ``subfolders`` and time."""
     still = [*subfolders, "ts_us"]
-    pictures = first_per(spread(with_pictures(chosen, frames), *still), still, ["frame_no"])
+    fetched = with_pictures(materialize(chosen), frames)
+    pictures = first_per(spread(fetched, *still), still, ["frame_no"])
     name = names.still_name() if name is None else name
     return write_stills(names.with_path(pictures, name, folder, *subfolders))
 

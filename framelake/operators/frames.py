@@ -27,6 +27,11 @@ def showable_frames(frames: DataFrame) -> DataFrame:
     return frames.where("ts_us >= 0").where(is_usable())
 
 
+def audible(audio_frames: DataFrame) -> DataFrame:
+    """The audio rows with a time from 0 on and with samples, even empty ones; copies included."""
+    return audio_frames.where("ts_us >= 0 AND samples IS NOT NULL")
+
+
 def kept_frames(frames: DataFrame, *columns: str, **features: Column) -> DataFrame:
     """One row per kept frame: ``video_id``, ``ts_us``, ``frame_no`` and what else is asked for.
 
@@ -38,7 +43,7 @@ def kept_frames(frames: DataFrame, *columns: str, **features: Column) -> DataFra
 
 
 def with_pictures(wanted: DataFrame, frames: DataFrame) -> DataFrame:
-    """Add ``image`` to rows that name a frame. A frame's copies may repeat a row."""
+    """Add ``image`` to materialized rows that name a frame. A frame's copies may repeat a row."""
     return fetch(wanted, frames.select(*FRAME, "image"), FRAME)
 
 

@@ -1,9 +1,11 @@
 """Sets of hashes, held as one row per owner and hash ``fp`` so that no set has to fit a task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framelake.operators.joins import spread, tiled_join
+from framelake.operators.joins import tiled_join
 from framelake.storage.scratch import materialize
 
 # Equally frequent hashes are ordered into this many slices, the grain at which prefixes end.
@@ -12,9 +14,9 @@ _SLICES = 32
 _SLACK = 1e-6
 
 
-def set_digests(members: DataFrame, owner: str) -> DataFrame:
-    """A ``digest`` per owner, of the set's size and 128 bits, that is equal for equal sets."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "fp")) for seed in (1, 2)]
+def set_digests(members: DataFrame, owner: str, content: Sequence[str] = ("fp",)) -> DataFrame:
+    """A ``digest`` per owner, of the set's size and then 128 bits, that is equal for equal sets."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in (1, 2)]
     return members.groupBy(owner).agg(F.array(F.count("*"), *halves).alias("digest"))
 
 
@@ -32,7 +34,7 @@ def shared_members(members: DataFrame, min_overlap: float) -> DataFrame:
     smaller = common.selectExpr("id AS small_id", "fp", "value AS small_value")
     larger = common.selectExpr("id AS large_id", "fp", "value AS large_value")
     return (
-        spread(_candidates(ranked, min_overlap), "small_id", "large_id")
+        _candidates(ranked, min_overlap)
         .join(smaller, "small_id")
         .join(larger, ["large_id", "fp"])
         .selectExpr(

@@ -16,17 +16,21 @@ TILE_ROWS = 1024
 TILE = ("left_tile", "right_tile")
 
 
-def small_side(rows: DataFrame) -> DataFrame:
-    """Materialize a join side and measure it: it is broadcast if small, and shuffled otherwise.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a materialized join side: it is broadcast if small, and shuffled otherwise.
 
     Adaptive execution makes the same choice, but only after it has begun to shuffle a scan on
-    the other side. Use this where that scan carries pixels.
+    the other side. Use this where that scan is heavy.
     """
-    rows = materialize(rows)
     (size,) = rows.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def small_side(rows: DataFrame) -> DataFrame:
+    """Materialize a join side and broadcast it if it turns out small."""
+    return broadcast_if_small(materialize(rows))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,8 +48,8 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
 def tile(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Cut the hot keys of a many-to-many match into a grid of bounded tiles.
 
-    Both sides gain the ``TILE`` columns, and two rows with equal keys share exactly one tile.
-    Each side is evaluated twice, so pass materialized rows.
+    Both sides gain the ``TILE`` columns and are spread by key and tile. Two rows with equal keys
+    share exactly one tile. Each side is evaluated twice, so pass materialized rows.
     """
     sides = left.select(*key, F.lit(True).alias("on_left")).union(right.select(*key, F.lit(False)))
     grids = sides.groupBy(*key).agg(
@@ -56,21 +60,26 @@ def tile(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFra
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.greatest(f"{side}s", F.lit(1)) for side in (own, other))
-        return rows.join(hot, list(key), "left").select(
+        tiled = rows.join(hot, list(key), "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
+        return spread(tiled, *key, *TILE)
 
     return place(left, *TILE), place(right, *reversed(TILE))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which no task meets more than a tile of one key (see ``tile``)."""
-    if not has_hot_key(key, left, right):
-        return left.join(right, list(key))
-    left, right = tile(left, right, key)
-    return left.join(right, [*key, *TILE]).drop(*TILE)
+    """An inner equi-join in which no task meets more than a tile of one key (see ``tile``).
+
+    Its output can dwarf its input, so it is never broadcast or coalesced by input size.
+    """
+    if has_hot_key(key, left, right):
+        (left, right), key = tile(left, right, key), [*key, *TILE]
+    else:
+        left, right = spread(left, *key), spread(right, *key)
+    return left.join(right.hint("merge"), list(key)).drop(*TILE)
 
 
 def has_hot_key(key: Sequence[str], *tables: DataFrame) -> bool:
@@ -92,14 +101,14 @@ def among(ids: DataFrame, column: str) -> Column:
 
 
 def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Attach the heavy columns of ``source`` to narrow rows that were chosen without them.
+    """Attach the heavy columns of ``source`` to materialized rows that were chosen without them.
 
     Source rows with equal keys must be copies. A few copies are let through, because the sink's
     own shuffle drops them for free. Only if a key is hot on either side do the chosen pixels
     take an extra shuffle, to be thinned out and tiled.
     """
-    wanted = small_side(wanted)
+    side = broadcast_if_small(wanted)
     if not has_hot_key(key, source, wanted):
-        return source.join(wanted, list(key))
-    chosen = source.join(wanted, list(key), "left_semi").dropDuplicates(list(key))
+        return source.join(side, list(key))
+    chosen = source.join(side, list(key), "left_semi").dropDuplicates(list(key))
     return tiled_join(materialize(chosen), wanted, key)

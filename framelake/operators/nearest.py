@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from framelake.functions.arrow import list_rows, values_of, vectorized
 from framelake.functions.histograms import N_BINS, Histograms, grade
 from framelake.operators.colour import bin_counts
-from framelake.operators.joins import TILE, spread, tile
+from framelake.operators.joins import TILE, tile
 from framelake.operators.ordered import top_per
 from framelake.storage.scratch import materialize, materialize_counted
 
@@ -51,10 +51,9 @@ def nearest_by_colour(
     def best_of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return _best_pairs(left, right, probe_key, candidate_key, k)
 
-    group = ["cell", *TILE]
     # Renaming gives each side columns of its own, even if both come from the same table.
     visits, members = (
-        spread(side.toDF(*side.columns), *group).groupBy(*group)
+        side.toDF(*side.columns).groupBy("cell", *TILE)
         for side in tile(materialize(visits), members, ["cell"])
     )
     ids = [*probes.select(*probe_key).schema, *candidates.select(*candidate_key).schema]

@@ -15,8 +15,8 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelake.operators.frames import MOMENT, VIDEO, showable_frames
-from framelake.operators.joins import small_side, spread
+from framelake.operators.frames import MOMENT, VIDEO, audible, showable_frames
+from framelake.operators.joins import small_side, tiled_join
 from framelake.operators.ordered import (
     first_per,
     merge_intervals,
@@ -107,8 +107,7 @@ class LocatedRanges:
         pages = with_series(self.spans, "page", f"first div {_PAGE}", f"last div {_PAGE}")
         frames = self.frames.withColumn("page", F.expr(f"position div {_PAGE}"))
         return (
-            spread(pages, *pages.columns)
-            .join(frames, [*VIDEO, "page"])
+            tiled_join(materialize(pages), frames, [*VIDEO, "page"])
             .where("position BETWEEN first AND last")
             .selectExpr("*", "ts_us >= end_us AS closing", "position - first AS offset")
             .drop("page", "position", "first", "last")
@@ -142,7 +141,7 @@ class LocatedRanges:
             .join(small_side(tiles.select(*node).distinct()), node)
         )
         firsts = first_per(candidates_of(members.drop("position")), [*node, *key], order)
-        offers = spread(tiles, *tiles.columns).join(firsts, node).drop("width", "node")
+        offers = tiles.join(firsts, node).drop("width", "node")
         return first_per(offers, [*RANGE, *key], order)
 
     def _node_runs(self) -> DataFrame:
@@ -183,9 +182,7 @@ def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     ``clock_us``, the latest time met so far, does; ``advances`` flags the rows that move it.
     """
     pictures = kept.selectExpr(*MOMENT, "seq", "false AS is_audio", "frame_no AS row_no")
-    sounds = audio_frames.where("samples IS NOT NULL AND ts_us >= 0").selectExpr(
-        *MOMENT, "seq", "true AS is_audio", "seq AS row_no"
-    )
+    sounds = audible(audio_frames).selectExpr(*MOMENT, "seq", "true AS is_audio", "seq AS row_no")
     rows = materialize(pictures.unionByName(sounds.distinct()))
     order = ["seq", "is_audio", "ts_us"]
     timed = with_max_before(rows, "before_us", "ts_us", VIDEO, order, F.expr("seq div 1024"))
@@ -196,14 +193,14 @@ def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     )
 
 
-def assign_interleaved(timeline: DataFrame, ranges: DataFrame) -> DataFrame:
+def assign_interleaved(timeline: DataFrame, ranges: DataFrame, closing: bool = True) -> DataFrame:
     """One row per range and row of a materialized ``interleave`` timeline that it holds.
 
     A range holds the rows timed from its start on, through the first row of either kind at or
     past its end; nothing later in decode order enters. The rows that advance the clock rise in
     time like kept frames do, so ranges are assigned to them and the others follow their clock.
     """
-    ticks = assign_ranges(timeline.where("advances").select(*MOMENT), ranges)
+    ticks = assign_ranges(timeline.where("advances").select(*MOMENT), ranges, closing)
     return (
         ticks.withColumnRenamed("ts_us", "clock_us")
         .join(timeline, ["video_id", "clock_us"])

@@ -4,38 +4,79 @@ A video is described by the set of its kept frames' hashes, without the blank on
 copies if the hashes they share make up at least half of the hashes that either has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash, is_blank
 from framelake.operators.frames import kept_frames
 from framelake.operators.graph import LINK, connected_components, hop_counts
 from framelake.operators.hash_sets import set_digests, shared_members
+from framelake.operators.joins import tiled_join
 from framelake.storage.scratch import materialize
 
 MIN_OVERLAP = 0.5
 
 
-def _pictures(frames: DataFrame) -> DataFrame:
-    """Each video's distinct hashes, with the time at which each first shows as its ``value``."""
-    hashed = kept_frames(frames, fp=average_hash()).where(~is_blank())
-    return hashed.groupBy(F.col("video_id").alias("id"), "fp").agg(F.min("ts_us").alias("value"))
-
-
-def _overlapping(pairs: DataFrame, min_overlap: float) -> DataFrame:
-    measured = pairs.withColumn("overlap", F.expr("n_shared / (n_both - n_shared)"))
-    return measured.where(F.col("overlap") >= min_overlap).drop("n_both")
+class _HashSets:
+    """The videos' sets of hashes, in which *twins*, videos with the same set, are one ``node``.
 
+    Twins have the same links to other videos, so only the one with the lowest id is compared,
+    however often a video was uploaded. With ``timed``, twins also agree in when each hash first
+    shows, which is the member's ``value``.
+    """
 
-def _copies(pictures: DataFrame, min_overlap: float) -> DataFrame:
-    shared = shared_members(materialize(pictures), min_overlap)
-    counted = shared.groupBy(*LINK, "n_both").agg(F.count("*").alias("n_shared"))
-    return _overlapping(counted, min_overlap)
+    def __init__(self, hashed_frames: DataFrame, timed: bool = False):
+        by_hash = hashed_frames.where(~is_blank()).groupBy(F.col("video_id").alias("id"), "fp")
+        members = materialize(by_hash.agg(F.min("ts_us").alias("value")))
+        digests = set_digests(members, "id", ["fp", "value"] if timed else ["fp"])
+        firsts = digests.groupBy("digest").agg(F.min("id").alias("node"))
+        self.nodes = materialize(
+            digests.join(firsts, "digest").selectExpr("id", "node", "digest[0] AS size")
+        )
+        self._members = members.join(self.nodes.where("id != node"), "id", "left_anti")
+
+    def votes(self, min_overlap: float) -> DataFrame:
+        """For pairs of nodes that may be copies, how many shared hashes show each time shift."""
+        shared = shared_members(self._members, min_overlap)
+        shift = F.expr("right_value - left_value AS offset_us")
+        return shared.groupBy(*LINK, "n_both", shift).agg(F.count("*").alias("votes"))
+
+    def among_twins(self) -> DataFrame:
+        """A link from each node that stands for several videos to itself."""
+        repeated = self.nodes.where("id != node").select("node", "size").distinct()
+        return repeated.selectExpr("node AS left_id", "node AS right_id", "size AS n_shared")
+
+    def between_videos(self, links: DataFrame) -> DataFrame:
+        """Turn links of nodes into pairs of videos; ``swapped`` if their order is the other way."""
+        lefts, rights = (
+            self.nodes.selectExpr(f"node AS {side}_id", f"id AS {side}_video")
+            for side in ("left", "right")
+        )
+        pairs = tiled_join(materialize(links.join(lefts, "left_id")), rights, ["right_id"])
+        return pairs.where("left_id != right_id OR left_video < right_video").selectExpr(
+            "least(left_video, right_video) AS left_id",
+            "greatest(left_video, right_video) AS right_id",
+            *links.drop(*LINK).columns,
+            "left_video > right_video AS swapped",
+        )
+
+
+def _copies(votes: DataFrame, min_overlap: float, *aggregates: Column) -> DataFrame:
+    """The pairs that overlap enough, with their shared hashes and their best shift's votes."""
+    return (
+        votes.groupBy(*LINK, "n_both")
+        .agg(F.sum("votes").alias("n_shared"), F.max("votes").alias("votes"), *aggregates)
+        .withColumn("overlap", F.expr("n_shared / (n_both - n_shared)"))
+        .where(F.col("overlap") >= min_overlap)
+    )
 
 
 def duplicate_videos(frames: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Every pair of copies, with its number of shared hashes and its ``overlap``."""
-    return _copies(_pictures(frames), min_overlap)
+    sets = _HashSets(kept_frames(frames, fp=average_hash()))
+    links = _copies(sets.votes(min_overlap), min_overlap).select(*LINK, "n_shared", "overlap")
+    twins = sets.among_twins().withColumn("overlap", F.lit(1.0))
+    return sets.between_videos(links.unionByName(twins)).drop("swapped")
 
 
 def align_duplicates(frames: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
@@ -43,17 +84,18 @@ def align_duplicates(frames: DataFrame, min_overlap: float = MIN_OVERLAP) -> Dat
 
     Ties go to the smallest shift, then to the negative one.
     """
-    votes = (
-        shared_members(materialize(_pictures(frames)), min_overlap)
-        .groupBy(*LINK, "n_both", F.expr("right_value - left_value").alias("offset_us"))
-        .agg(F.count("*").alias("votes"))
-    )
-    elected = votes.groupBy(*LINK, "n_both").agg(
-        F.expr("min_by(offset_us, struct(-votes, abs(offset_us), offset_us)) AS offset_us"),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("n_shared"),
+    sets = _HashSets(kept_frames(frames, fp=average_hash()), timed=True)
+    votes = sets.votes(min_overlap)
+    # The rule for ties is not symmetric, so the shift is elected as seen from either side.
+    elections = [
+        F.expr(f"min_by({shift}, struct(-votes, abs(offset_us), {shift})) AS {name}")
+        for name, shift in (("onward_us", "offset_us"), ("back_us", "-offset_us"))
+    ]
+    links = _copies(votes, min_overlap, *elections).drop("n_both", "overlap")
+    twins = sets.among_twins().selectExpr("*", "n_shared votes", "0L onward_us", "0L back_us")
+    return sets.between_videos(links.unionByName(twins)).selectExpr(
+        *LINK, "if(swapped, back_us, onward_us) AS offset_us", "votes", "n_shared"
     )
-    return _overlapping(elected, min_overlap).drop("overlap")
 
 
 def video_families(
@@ -61,21 +103,17 @@ def video_families(
 ) -> DataFrame:
     """Each catalogued video's family of copies of copies: its original, size and distance.
 
-    The original is the member that was added first. Videos with the very same set of hashes have
-    the same links, so one ``node`` stands for them all and they are never paired with each other.
+    The original is the member that was added first. Twins are never paired with each other.
     """
-    catalogue = videos.selectExpr("video_id AS id", "added_at")
-    pictures = materialize(_pictures(frames).join(catalogue, "id", "left_semi"))
-    digests = set_digests(pictures, "id")
-    nodes = digests.join(digests.groupBy("digest").agg(F.min("id").alias("node")), "digest")
-    members = catalogue.join(nodes, "id", "left").selectExpr("id", "added_at", "nvl(node, id) AS node")
-    members = materialize(members)
-
-    distinct_sets = pictures.join(members.where("id = node"), "id", "left_semi")
-    links = materialize(_copies(distinct_sets, min_overlap).select(*LINK))
-    components = connected_components(links).withColumnRenamed("id", "node")
-    members = members.join(components, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    sets = _HashSets(kept_frames(frames, fp=average_hash()).join(videos, "video_id", "left_semi"))
+    links = materialize(_copies(sets.votes(min_overlap), min_overlap).select(*LINK))
+    members = (
+        videos.selectExpr("video_id AS id", "added_at")
+        .join(sets.nodes, "id", "left")
+        .selectExpr("id", "added_at", "nvl(node, id) AS node")
+        .join(connected_components(links).withColumnRenamed("id", "node"), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
     families = members.groupBy("component").agg(
         F.min(F.struct("added_at", "id", "node")).alias("original"),
         F.count("*").alias("family_size"),

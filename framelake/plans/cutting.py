@@ -26,13 +26,18 @@ def _accept_requests(tables: Library, requests: DataFrame | None, run: OpenRun)
 
 
 def segment_videos(
-    spark: SparkSession, library: str, out: str | None = None, *, slot_us: int = SLOT_US
+    spark: SparkSession,
+    library: str,
+    out: str | None = None,
+    *,
+    slot_us: int = SLOT_US,
+    closing: bool = True,
 ) -> DataFrame:
     """Cut every video into silent segments, ``segments/<video_id>/<start_us>-<name>``."""
     tables = Library(spark, library)
+    videos, frames = tables["videos"], tables["frames"]
     with new_run(spark, out) as run:
-        folder = run.path("segments")
-        segments = cutting.segment_videos(tables["videos"], tables["frames"], folder, slot_us)
+        segments = cutting.segment_videos(videos, frames, run.path("segments"), slot_us, closing)
         manifest = run.write("manifest", segments)
     return manifest.select("video_id", "start_us", "file_name", "n_frames", *_EXTENT, "pixels_md5")
 
@@ -50,7 +55,12 @@ def segment_with_audio(
 
 
 def extract_clips(
-    spark: SparkSession, library: str, out: str | None = None, *, requests: DataFrame | None = None
+    spark: SparkSession,
+    library: str,
+    out: str | None = None,
+    *,
+    requests: DataFrame | None = None,
+    closing: bool = True,
 ) -> DataFrame:
     """Cut each requested range, with sound, into a file in ``clips/<clip_id>``.
 
@@ -62,8 +72,9 @@ def extract_clips(
         requested = among(valid, "video_id")
         frames, audio = tables["frames"].where(requested), tables["audio_frames"].where(requested)
         timeline = materialize(interleave(kept_frames(frames, "seq"), audio))
-        folder = run.path("clips")
-        clips = cutting.extract_clips(valid, tables["videos"], timeline, frames, audio, folder)
+        clips = cutting.extract_clips(
+            valid, tables["videos"], timeline, frames, audio, run.path("clips"), closing
+        )
         manifest = run.write("manifest", clips)
     return manifest.select(
         "clip_id", "video_id", "n_frames", "n_audio", *_EXTENT, "pixels_md5", "sound_md5"
@@ -71,7 +82,12 @@ def extract_clips(
 
 
 def export_frames(
-    spark: SparkSession, library: str, out: str | None = None, *, requests: DataFrame | None = None
+    spark: SparkSession,
+    library: str,
+    out: str | None = None,
+    *,
+    requests: DataFrame | None = None,
+    closing: bool = True,
 ) -> DataFrame:
     """Save every frame of each requested range as a PNG file in ``frames/<clip_id>``.
 
@@ -81,7 +97,8 @@ def export_frames(
     with new_run(spark, out) as run:
         valid = _accept_requests(tables, requests, run)
         frames = tables["frames"].where(among(valid, "video_id"))
-        chosen = assign_ranges(kept_frames(frames), valid).select("clip_id", *MOMENT, "frame_no")
+        members = assign_ranges(kept_frames(frames), valid, closing)
+        chosen = members.select("clip_id", *MOMENT, "frame_no")
         stills = cutting.export_stills(chosen, frames, run.path("frames"), ["clip_id"])
         manifest = run.write("manifest", stills)
     return manifest.select(

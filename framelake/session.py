@@ -21,6 +21,9 @@ DEFAULTS = {
     # A megabyte of compressed pictures is enough work to be worth spreading.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A single frame can be megabytes, so Parquet must not buffer rows by the hundred or thousand.
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "parquet.page.size.row.check.min": "4",
     # Streams remember keys for good, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,6 @@
 """Writing decoded pictures and sound as lossless clip files, and reading them again.
 
-Decoded frames may change size and come at uneven times, so a clip file is a Zstandard-compressed
+Decoded frames may change size and come at uneven times, so a clip file is an LZ4-compressed
 Arrow IPC stream of the rows themselves (``ts_us``, ``image``, ``samples``), with the source's
 settings as JSON in the schema's metadata. A long clip continues in ``<path>.part1``,
 ``<path>.part2`` and so on, each written by a different task.
@@ -30,24 +30,29 @@ _SUMMARY = """
     pixels_md5 string, sound_md5 string"""
 
 
-def write_clips(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def write_clips(
+    rows: DataFrame, targets: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Write one clip per ``key`` and describe each as its files give it back.
 
-    A row has the ``CONTENT`` columns, with either ``image`` or ``samples`` set, its clip's
-    ``path`` and ``settings``, and optionally a ``part`` that counts from 0 along ``order``. Of a
-    clip's rows that tie in ``order``, only the one with the lowest ``row_no`` is written.
+    A row has the ``CONTENT`` columns, with either ``image`` or ``samples`` set, and optionally a
+    ``part`` that counts from 0 along ``order``. Of a clip's rows that tie in ``order``, only the
+    one with the lowest ``row_no`` is written. ``targets`` gives every clip, or every part, the
+    clip's ``path`` and ``settings``; rows without a target and targets without rows are left out.
 
     Pixels are shuffled once and streamed through the writer, so no clip is held in memory. Files
     are written whenever the result is evaluated, so store it; writing a file twice does no harm.
     """
-    file = [*key, "part"] if "part" in rows.columns else list(key)
-    distinct = first_per(spread(rows, *file), [*file, *order], ["row_no"])
-    # The rows already lie by file, so Spark drops this second shuffle; it states what must hold.
-    parts = spread(distinct, *file).sortWithinPartitions(*file, *order)
-    part = "part" if "part" in rows.columns else "0 AS part"
-    parts = parts.selectExpr(*key, "path", part, "settings", *CONTENT)
-    written = parts.mapInArrow(_write_parts, parts.select(*key, "path", "part").schema)
-    clips = spread(written, *key).groupBy(*key, "path").agg(F.count("*").alias("n_parts"))
+    has_parts = "part" in rows.columns
+    file = [*key, "part"] if has_parts else list(key)
+    labels = targets.drop("part", "settings").columns
+    labelled = spread(rows, *file).join(spread(targets, *file).hint("shuffle_hash"), file)
+    distinct = first_per(labelled, [*file, *order], ["row_no"])
+    # The rows already lie by file, so Spark drops this shuffle; it states what the writer needs.
+    ordered = spread(distinct, *file).sortWithinPartitions(*file, *order)
+    parts = ordered.selectExpr(*labels, "part" if has_parts else "0 AS part", "settings", *CONTENT)
+    written = parts.mapInArrow(_write_parts, parts.select(*labels, "part").schema)
+    clips = spread(written, *key).groupBy(*labels).agg(F.count("*").alias("n_parts"))
     return with_fields(clips, _summarize, ["path", "n_parts"], _SUMMARY)
 
 
@@ -84,7 +89,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordB
 
 
 def _write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     for path, group in groupby(_slices(batches), key=itemgetter(0)):
         slices = map(itemgetter(1), group)
         first = next(slices)

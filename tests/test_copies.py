@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from framelake.operators import hash_clusters, image_copies
+from framelake.operators import hash_clusters, image_copies, video_copies
 from framelake.operators.close_hashes import close_pairs, exact_bands, sampled_bands
 from framelake.operators.hash_sets import shared_members
 from framelake.plans import copies, fingerprints_sql
-from tests.support import distance, rows_of, run_sql, stored_rows, table, words
+from tests.awkward_library import scene
+from tests.support import distance, image, rows_of, run_sql, stored_rows, table, words
 
 HASHES = "id bigint, fp array<bigint>"
 
@@ -126,3 +127,12 @@ def test_no_overlapping_pair_of_sets_is_missed(spark, min_overlap):
 def test_stock_footage_in_every_video_pairs_none_of_them(spark):
     rows = [(n, [member], 0) for n in range(1, 60) for member in (0, 1, 2, 100 * n, 100 * n + 1)]
     assert shared_members(table(spark, f"{HASHES}, value bigint", rows), 0.5).isEmpty()
+
+
+def test_twins_share_their_links_and_a_tied_shift_is_negative_from_either_side(spark):
+    reels = {1: [1, 2], 2: [2, 1], 3: [1, 2], 4: [1, 2]}
+    rows = [(v, n, n, n, image(scene(s))) for v, scenes in reels.items() for n, s in enumerate(scenes)]
+    found = video_copies.align_duplicates(table(spark, "frames", rows))
+    assert rows_of(found) == [
+        (a, b, -1, 1, 2) if 2 in (a, b) else (a, b, 0, 2, 2) for a, b in combinations(reels, 2)
+    ]
