@@ -75,6 +75,11 @@ def list_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def with_nulls(values: pa.Array, present: np.ndarray) -> pa.Array:
+    """Put the values, in order, into the rows that are ``present``, and null into the others."""
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
 def values_of(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """A column without nulls as a NumPy array."""
     return batch[name].to_numpy(zero_copy_only=False)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions import pixels
-from framelake.functions.arrow import column_of, list_rows, vectorized
+from framelake.functions.arrow import column_of, list_rows, vectorized, with_nulls
 from framelake.functions.images import STACK_PIXELS, per_image
 
 HUE_BINS = 50
@@ -33,7 +33,9 @@ _FEW_VECTORS = 16
 _BLOCK_ROWS = 256
 
 HISTOGRAM = (
-    T.StructType().add("bins", T.ArrayType(T.IntegerType())).add("counts", T.ArrayType(T.LongType()))
+    T.StructType()
+    .add("bins", T.ArrayType(T.IntegerType()))
+    .add("counts", T.ArrayType(T.LongType()))
 )
 
 
@@ -116,8 +118,9 @@ def _correlation(covariances: np.ndarray, spreads: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def _bin_table(hue_bins: int, saturation_bins: int) -> np.ndarray:
     """The bin of every 24-bit colour code, built once by each worker process."""
-    by_hue = np.arange(pixels.HUE_LEVELS) * hue_bins // pixels.HUE_LEVELS * saturation_bins
-    by_saturation = np.arange(pixels.SATURATION_LEVELS) * saturation_bins // pixels.SATURATION_LEVELS
+    hues, saturations = np.arange(pixels.HUE_LEVELS), np.arange(pixels.SATURATION_LEVELS)
+    by_hue = hues * hue_bins // len(hues) * saturation_bins
+    by_saturation = saturations * saturation_bins // len(saturations)
     table = np.empty((256, 256, 256), np.uint16)
     colours = np.empty((256, 256, 3), np.uint8)
     colours[..., 1], colours[..., 0] = np.mgrid[:256, :256]
@@ -174,19 +177,18 @@ def colour_score(left: Column | str, right: Column | str, n_bins: int = N_BINS)
 
     def correlate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         both = np.logical_and(lefts.is_valid(), rights.is_valid())
-        scores = np.zeros(len(both))
-        sides = (Histograms(side.filter(both), n_bins) for side in (lefts, rights))
-        scores[both] = Histograms.scores_by_row(*sides)
-        return pa.array(scores, mask=~both)
+        mine, theirs = (Histograms(side.filter(both), n_bins) for side in (lefts, rights))
+        return with_nulls(pa.array(mine.scores_by_row(theirs)), both)
 
     return vectorized(correlate, T.DoubleType())(left, right)
 
 
 def colour_scores(column: Column | str, fixed: Histograms) -> Column:
-    """An array of the colour scores of a non-null histogram column against a few fixed ones."""
+    """An array of the colour scores of a histogram column against a few fixed ones."""
 
     def correlate(histograms: pa.Array) -> pa.Array:
-        return list_rows(Histograms(histograms, fixed.n_bins).scores_against(fixed))
+        scores = Histograms(histograms, fixed.n_bins).scores_against(fixed)
+        return with_nulls(list_rows(scores), np.asarray(histograms.is_valid()))
 
     return vectorized(correlate, T.ArrayType(T.DoubleType()))(column)
 

@@ -29,13 +29,17 @@ _MASK = (
 )
 
 
+def has_shape(image: str = "image") -> Column:
+    """Whether the named column claims a positive size and 1, 3 or 4 channels; reads no pixels."""
+    return F.expr(
+        f"{image}.width > 0 AND {image}.height > 0 AND {image}.nchannels IN {CHANNEL_COUNTS}"
+    )
+
+
 def is_usable(image: str = "image") -> Column:
-    """Whether the named column has a positive size, 1, 3 or 4 channels and all of its bytes."""
-    return F.expr(f"""
-        coalesce(
-            {image}.width > 0 AND {image}.height > 0 AND {image}.nchannels IN {CHANNEL_COUNTS}
-            AND length({image}.data) = double({image}.width) * {image}.height * {image}.nchannels,
-            false)""")
+    """Whether the named column has a shape and exactly the bytes for it. It is never null."""
+    n_bytes = f"double({image}.width) * {image}.height * {image}.nchannels"
+    return F.coalesce(has_shape(image) & F.expr(f"length({image}.data) = {n_bytes}"), F.lit(False))
 
 
 def image_fault(image: str = "image") -> Column:

@@ -37,7 +37,8 @@ def cut_evidence(frames: DataFrame) -> DataFrame:
         kept_frames(frames, look=look), "look", ["video_id"], two_before=-2, before=-1, after=1
     ).where("before IS NOT NULL")
     before, now = F.col("before"), F.col("look")
-    steps = [(before, now), (F.coalesce("two_before", before), now), (before, F.coalesce("after", now))]
+    two_before, after = F.coalesce("two_before", before), F.coalesce("after", now)
+    steps = [(before, now), (two_before, now), (before, after)]
     colours = [colour_score(a["histogram"], b["histogram"]) for a, b in steps]
     layouts = [hash_distance(a["fp"], b["fp"]) for a, b in steps]
     described = rows.select(*FRAME, "ts_us", as_features(colours + layouts))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,11 @@ from framelake.functions.histograms import PROFILE_SIZE
 
 N_MOODS = 8
 
+# The clusters are settled once at most this share of rows is nearer to another cluster's mean.
+_SETTLED = 0.02
+# A squared distance below this is float noise.
+_SAME_PROFILE = 1e-24
+
 
 def _squared_distances(centres: np.ndarray) -> Column:
     def measure(profiles: pa.Array) -> pa.Array:
@@ -35,32 +40,34 @@ def assign_moods(rows: DataFrame, centres: np.ndarray) -> DataFrame:
 def learn_moods(rows: DataFrame, n_moods: int = N_MOODS) -> tuple[DataFrame, np.ndarray]:
     """Cluster materialized rows by ``profile``; return them as assigned, and the clusters' means.
 
-    K-means can leave a cluster empty. Its place is then given to the profile that fits worst,
-    until every cluster is in use or every profile is a centre.
+    Spark's k-means can leave a cluster empty, or stop while rows still move. An empty cluster's
+    place is then given to the profile that fits worst, and the centres move until they settle.
     """
     if rows.isEmpty():
         return assign_moods(rows, np.zeros((1, PROFILE_SIZE))), np.zeros((0, PROFILE_SIZE))
     points = rows.select(array_to_vector("profile").alias("features"))
-    centres = np.array(KMeans(k=n_moods, seed=0, maxIter=40, tol=5e-3).fit(points).clusterCenters())
+    centres = np.array(KMeans(k=n_moods, seed=0, tol=0.01).fit(points).clusterCenters())
     while True:
         assigned = assign_moods(rows, centres)
-        clusters = sorted(
-            assigned.groupBy("cluster_no")
-            .agg(
-                Summarizer.mean(array_to_vector("profile")).alias("mean"),
-                F.max(F.struct("sq_distance", "profile")).alias("worst"),
-            )
-            .collect()
-        )
-        worst = max(cluster.worst for cluster in clusters)
-        if len(clusters) < len(centres):
-            centres = centres[[cluster.cluster_no for cluster in clusters]]
-        elif len(centres) < n_moods and worst.sq_distance > 0:
-            centres = np.vstack([centres, worst.profile])
-        else:
-            means = np.array([cluster["mean"] for cluster in clusters])
-            to_own_mean = _squared_distances(means)[F.col("cluster_no")]
-            return assigned.withColumn("sq_distance", to_own_mean), means
+        means, worst = _means_and_worst_fit(assigned)
+        if len(means) < n_moods and worst.sq_distance > _SAME_PROFILE:
+            centres = np.vstack([means, worst.profile])
+            continue
+        if len(means) == len(centres):
+            measured = assigned.withColumn("distances", _squared_distances(means))
+            measured = measured.withColumn("sq_distance", F.expr("distances[cluster_no]"))
+            (moving,) = measured.selectExpr("avg(int(array_min(distances) < sq_distance))").first()
+            if moving <= _SETTLED:
+                return measured.drop("distances"), means
+        centres = means
+
+
+def _means_and_worst_fit(assigned: DataFrame) -> tuple[np.ndarray, Row]:
+    """The mean profile of each cluster in use, and the row farthest from its centre."""
+    mean = Summarizer.mean(array_to_vector("profile"))
+    worst = F.max(F.struct("sq_distance", "profile"))
+    _, means, worsts = zip(*sorted(assigned.groupBy("cluster_no").agg(mean, worst).collect()))
+    return np.array(means), max(worsts)
 
 
 def centres_to_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:

@@ -24,7 +24,7 @@ N_COMPONENTS = 8
 _SPARE_DIRECTIONS = 40
 _MAX_PASSES = 20
 # The iteration stops once a pass raises the captured variance by less than this share.
-_SETTLED = 0.01
+_SETTLED = 0.003
 
 
 @dataclass(frozen=True)

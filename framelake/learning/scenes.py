@@ -18,7 +18,7 @@ _PICTURE_WEIGHT = 8.0
 
 
 def clean_label(label: Column | str) -> Column:
-    """A hand label without padding spaces and with A to Z in lower case; null if nothing is left."""
+    """A hand label without padding spaces and with A to Z in lower case; null if then empty."""
     return F.nullif(F.translate(F.trim(label), _CAPITALS, _CAPITALS.lower()), F.lit(""))
 
 

@@ -39,7 +39,9 @@ class VerdictModel:
         training, n_examples = materialize_counted(
             examples.select(array_to_vector("features").alias("vector"), label)
         )
-        learner = LogisticRegression(featuresCol="vector", family="binomial", regParam=1e-3, tol=1e-4)
+        learner = LogisticRegression(
+            featuresCol="vector", family="binomial", regParam=1e-3, tol=1e-4
+        )
         return cls(learner.fit(training) if n_examples else None)
 
     @classmethod
@@ -58,20 +60,25 @@ class VerdictModel:
             judged = rows.withColumn("probability", F.lit(0.0))
         else:
             judged = self._model.transform(rows.withColumn("vector", array_to_vector("features")))
-            judged = judged.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+            of_yes = vector_to_array("probability")[1]
+            judged = judged.select(*rows.columns, of_yes.alias("probability"))
         return judged.drop("features").withColumn(decision, F.col("probability") >= 0.5)
 
 
 def quality_report(held_out: DataFrame, verdict: str, **deciders: Column) -> DataFrame:
     """The accuracy and the F1 score of each named decision against the held-out verdicts."""
-    calls = [F.struct(F.lit(name).alias("decider"), call.alias("call")) for name, call in deciders.items()]
+    calls = [
+        F.struct(F.lit(name).alias("decider"), call.alias("call"))
+        for name, call in deciders.items()
+    ]
+    f1 = "2 * count_if(call AND truth) / greatest(count_if(call) + count_if(truth), 1)"
     return (
         held_out.select(F.col(verdict).alias("truth"), F.inline(F.array(*calls)))
         .groupBy("decider")
         .agg(
             F.count("*").alias("n_held_out"),
             F.expr("count_if(call = truth) / count(*) AS accuracy"),
-            F.expr("2 * count_if(call AND truth) / greatest(count_if(call) + count_if(truth), 1) AS f1"),
+            F.expr(f1).alias("f1"),
         )
     )
 
@@ -82,7 +89,7 @@ def threshold_curve(pairs: DataFrame, verdict: str) -> DataFrame:
     ``best`` marks the lowest limit with the highest F1 score. The pairs are first counted per
     distance, so the windows see 257 rows whatever the size of the input.
     """
-    limits = pairs.sparkSession.range(N_CELLS + 1, numPartitions=1).selectExpr("int(id) AS distance")
+    limits = pairs.sparkSession.range(N_CELLS + 1).selectExpr("int(id) AS distance")
     counts = (
         pairs.where("distance IS NOT NULL")
         .select("distance", verdict)

@@ -35,7 +35,7 @@ def sampled_bands(n_deals: int = 3, bands_per_deal: int = 13, seed: int = 0) ->
 
 
 def bucketed(hashes: DataFrame, bands: Bands) -> DataFrame:
-    """Repeat each ``id`` and ``fp`` for every band, with a ``bucket`` for its cells in that band."""
+    """Repeat each ``id`` and ``fp`` for every band, with a ``bucket`` for its cells there."""
     buckets = []
     for number, cells in enumerate(bands):
         masks = [0] * N_WORDS

@@ -41,5 +41,5 @@ def bin_shares(histograms: DataFrame, key: Sequence[str]) -> DataFrame:
 def summed_histograms(histograms: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add them up into one ``histogram`` per key, which holds at most one entry per bin."""
     entries = F.sort_array(F.collect_list(F.struct("bin", "n"))).alias("entries")
-    gathered = summed_bins(histograms, key).groupBy(*key).agg(entries)
-    return gathered.selectExpr(*key, "struct(entries.bin AS bins, entries.n AS counts) AS histogram")
+    packed = "struct(entries.bin AS bins, entries.n AS counts) AS histogram"
+    return summed_bins(histograms, key).groupBy(*key).agg(entries).selectExpr(*key, packed)

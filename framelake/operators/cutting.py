@@ -27,15 +27,8 @@ from framelake.operators.frames import (
 from framelake.operators.joins import fetch, has_hot_key, small_side, spread
 from framelake.operators.ordered import first_per
 from framelake.operators.ranges import assign_interleaved, assign_ranges
-from framelake.operators.slots import (
-    SLOT,
-    SLOT_US,
-    sample_frames,
-    slot_count,
-    slot_start,
-    time_slots,
-    with_series,
-)
+from framelake.operators.sampling import describe_samples
+from framelake.operators.slots import SLOT, SLOT_US, slot_count, slot_start, time_slots, with_series
 from framelake.sinks.clips import write_clips
 from framelake.sinks.stills import write_stills
 from framelake.storage.scratch import materialize
@@ -181,7 +174,7 @@ def export_stills(
 
 def storyboards(videos: DataFrame, frames: DataFrame, folder: str) -> DataFrame:
     """Write one sheet per slot with the thumbnails of its samples, of which there are up to 30."""
-    samples = sample_frames(kept_frames(frames, tile=thumbnail()), videos)
+    samples = describe_samples(frames, videos, tile=thumbnail())
     tiles = F.sort_array(F.collect_list(F.struct("sample_no", "tile")))["tile"]
     slots = spread(samples, *SLOT).groupBy(*SLOT).agg(tiles.alias("tiles"))
     sheet = bgr_image(

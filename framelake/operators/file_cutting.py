@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from framelake.functions import names
 from framelake.functions.histograms import histogram
 from framelake.operators.queries import Queries
+from framelake.operators.sampling import STEP_US
 from framelake.operators.search import best_matches
-from framelake.operators.slots import SLOT_US, STEP_US, time_slots
+from framelake.operators.slots import SLOT_US, time_slots
 from framelake.sinks.raw_clips import write_raw_clips
 from framelake.sources.video_files import scan_frames
 
 
 def sample_files(catalogue: DataFrame, step_us: int = STEP_US, slot_us: int = SLOT_US) -> DataFrame:
-    """Decode only the pictures that ``slots.sample_frames`` would take."""
+    """Decode only the pictures that ``sampling.sample_frames`` would take."""
     return scan_frames(time_slots(catalogue, slot_us), step_us, closing=False)
 
 
 def search_samples(samples: DataFrame, catalogue: DataFrame, queries: Queries) -> DataFrame:
-    """The sample of each non-empty file that matches each query best, and the file's sample count."""
+    """The sample of each non-empty file that matches each query best, and its sample count."""
     scored = samples.select("file_id", "ts_us", queries.colours(histogram()).alias("colours"))
     fallbacks = catalogue.where("duration_us > 0").selectExpr("file_id", "0L AS ts_us")
     return best_matches(queries.pair(scored), queries.pair(fallbacks), ["query_id", "file_id"])

@@ -48,7 +48,7 @@ def compare_images(pairs: DataFrame, left: DataFrame, right: DataFrame | None =
 
 
 def match_fingerprints(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two tables on equal hashes. The blank hash, which all flat pictures have, is no match."""
+    """Join two tables on equal hashes. The blank hash of all flat pictures is no match."""
     return tiled_join(*(materialize(side.where(~is_blank())) for side in (left, right)), ["fp"])
 
 
@@ -74,10 +74,9 @@ def distinct_pictures_by_day(frames: DataFrame) -> DataFrame:
 
     Each day is reduced to one mergeable sketch, so the running total windows over days only.
     """
-    days = (
-        kept_frames(frames, decoded_on=utc_date("decoded_at"), picture=F.xxhash64(average_hash()))
-        .groupBy("decoded_on")
-        .agg(F.count("*").alias("n_frames"), F.hll_sketch_agg("picture", _SKETCH_BITS).alias("seen"))
+    kept = kept_frames(frames, decoded_on=utc_date("decoded_at"), look=F.xxhash64(average_hash()))
+    days = kept.groupBy("decoded_on").agg(
+        F.count("*").alias("n_frames"), F.hll_sketch_agg("look", _SKETCH_BITS).alias("seen")
     )
     so_far = F.hll_union_agg("seen").over(Window.orderBy("decoded_on"))
     return days.select(

@@ -23,7 +23,7 @@ CIRCLE = 64
 
 
 def _crowds(hashes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The buckets, with their ``count``, whose pairs cost more than another pass over all hashes."""
+    """The buckets, with their ``count``, whose pairs cost more than a pass over all hashes."""
     limit = max(CIRCLE, math.isqrt(CIRCLE * hashes.count()))
     return buckets.groupBy("bucket").count().where(f"count > {limit}")
 
@@ -44,7 +44,8 @@ def close_components(hashes: DataFrame, max_distance: int) -> DataFrame:
     circles = crowded.withColumn("bucket", circle)
     known = materialize(connected_components(links_in_buckets(circles, None, max_distance)))
     labelled = crowded.select("bucket", "id").join(known, "id")
-    largest = first_per(labelled.groupBy("bucket", "component").count(), ["bucket"], [F.desc("count")])
+    sizes = labelled.groupBy("bucket", "component").count()
+    largest = first_per(sizes, ["bucket"], [F.desc("count")])
     insiders = labelled.join(largest, ["bucket", "component"])
     outsiders = materialize(buckets.join(insiders, ["bucket", "id"], "left_anti"))
     links = links_in_buckets(outsiders, buckets, max_distance).select(*LINK)

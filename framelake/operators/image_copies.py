@@ -96,7 +96,8 @@ def screen(images: DataFrame, records: DataFrame, max_distance: int = LIGHT_EDIT
         .agg(F.sum("n_assets").alias("n_assets"))
     )
     closest = first_per(matches.drop("fp"), ["left_id"], ["distance", "right_id"])
-    verdicts = leaders.selectExpr("fp", "id AS left_id").join(counts, "left_id").join(closest, "left_id")
+    matched = counts.join(closest, "left_id")
+    verdicts = leaders.selectExpr("fp", "id AS left_id").join(matched, "left_id")
     return images.join(verdicts, "fp", "left").selectExpr(
         "image_id", "nvl(n_assets, 0) AS n_assets", "right_id AS hash_id", "asset_id", "distance"
     )

@@ -88,16 +88,29 @@ def has_hot_key(key: Sequence[str], *tables: DataFrame) -> bool:
     return not keys.groupBy(*key).count().where(f"count > {TILE_ROWS}").isEmpty()
 
 
+def _id_list(ids: DataFrame, column: str) -> Column | None:
+    listed = ids.select(column).dropna().distinct().limit(LISTED_IDS + 1).toArrow()[column]
+    if len(listed) > LISTED_IDS:
+        return None
+    return F.expr(f"{column} IN ({', '.join(f'{n:d}L' for n in listed.to_pylist()) or 'NULL'})")
+
+
 def among(ids: DataFrame, column: str) -> Column:
     """A filter that keeps at least the rows whose integer ``column`` occurs in ``ids``.
 
-    Unlike a join it reaches the Parquet scan, which then skips the row groups of other ids. If
-    there are too many ids to list, it keeps every row.
+    Unlike a join it reaches the Parquet scan, which then skips the row groups and pages of other
+    ids. If there are too many ids to list, it keeps every row.
     """
-    listed = ids.select(column).dropna().distinct().limit(LISTED_IDS + 1).toArrow()[column]
-    if len(listed) > LISTED_IDS:
-        return F.lit(True)
-    return F.expr(f"{column} IN ({', '.join(f'{n:d}L' for n in listed.to_pylist()) or 'NULL'})")
+    listed = _id_list(ids, column)
+    return F.lit(True) if listed is None else listed
+
+
+def only_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Exactly those rows: by the filter of ``among``, or by a join if the ids are too many."""
+    listed = _id_list(ids, column)
+    if listed is None:
+        return rows.join(small_side(ids.select(column).distinct()), column, "left_semi")
+    return rows.where(listed)
 
 
 def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

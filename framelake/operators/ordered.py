@@ -36,6 +36,13 @@ def first_per(
     return top_per(rows, key, order, 1).drop("place")
 
 
+def latest_per(rows: DataFrame, key: str, order: Sequence[str], tally: str) -> DataFrame:
+    """The last row of each key in ``order``, with its ``tally`` summed over all rows of the key."""
+    latest = F.max(F.struct(*order, *rows.drop(key, tally, *order).columns)).alias("latest")
+    merged = rows.groupBy(key).agg(latest, F.sum(tally).alias(tally))
+    return merged.select(key, "latest.*", tally)
+
+
 def with_sum_before(
     rows: DataFrame, name: str, value: str, key: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
@@ -63,9 +70,7 @@ def _fold_before(rows, fold, value, key, order, block) -> DataFrame:
     return rows.withColumn("_near", fold(value).over(in_block)).join(carried, [*key, "_block"])
 
 
-def with_neighbours(
-    rows: DataFrame, value: str, key: Sequence[str], **offsets: int
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, value: str, key: Sequence[str], **offsets: int) -> DataFrame:
     """Add ``value`` of the rows at the named offsets in ``ts_us`` order, as in ``before=-1``.
 
     ``value`` must not be null; a neighbour is null beyond the key's first or last row. Rows near
@@ -73,7 +78,7 @@ def with_neighbours(
     """
     reach = max(abs(offset) for offset in offsets.values())
     in_block = Window.partitionBy(*key, time_block()).orderBy("ts_us")
-    inside = (F.lag("ts_us", reach).over(in_block) < F.lead("ts_us", reach).over(in_block))
+    inside = F.lag("ts_us", reach).over(in_block) < F.lead("ts_us", reach).over(in_block)
     near = {name: F.lead(value, offset).over(in_block) for name, offset in offsets.items()}
     in_scope = Window.partitionBy(*key, "_scope").orderBy("ts_us")
     far = {

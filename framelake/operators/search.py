@@ -14,7 +14,8 @@ from framelake.operators.frames import kept_frames
 from framelake.operators.ordered import first_per, runs, top_per
 from framelake.operators.queries import Queries
 from framelake.operators.ranges import RANGE, LocatedRanges
-from framelake.operators.slots import SLOT, SLOT_US, STEP_US, sample_frames, time_slots
+from framelake.operators.sampling import STEP_US, describe_samples, sample_frames
+from framelake.operators.slots import SLOT, SLOT_US, time_slots
 from framelake.storage.scratch import materialize
 
 # From this colour score on, a picture counts as being on screen.
@@ -25,6 +26,8 @@ SHORTLIST_MATCH = 0.8
 APPEARANCE_GAP_US = 3_000_000
 
 SEARCH = ["query_id", "video_id"]
+# The same key for sorting, which is quickest if the first column has many values.
+_BY_VIDEO = ["video_id", "query_id"]
 
 
 def best_first(tie_break: str) -> list[Column | str]:
@@ -32,9 +35,20 @@ def best_first(tie_break: str) -> list[Column | str]:
     return [grade().desc(), tie_break]
 
 
-def scored_frames(frames: DataFrame, queries: Queries, **features) -> DataFrame:
-    """The kept frames, ready to be paired with ``queries`` by colour."""
-    return kept_frames(frames, colours=queries.colours(histogram()), **features)
+def scored_frames(frames: DataFrame, queries: Queries) -> DataFrame:
+    """All kept frames, ready to be paired with ``queries`` by colour."""
+    return kept_frames(frames, colours=queries.colours(histogram()))
+
+
+def scored_samples(
+    frames: DataFrame,
+    videos: DataFrame,
+    queries: Queries,
+    step_us: int = STEP_US,
+    slot_us: int = SLOT_US,
+) -> DataFrame:
+    """The samples, ready to be paired with ``queries`` by colour."""
+    return describe_samples(frames, videos, step_us, slot_us, colours=queries.colours(histogram()))
 
 
 def best_matches(scores: DataFrame, fallbacks: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -63,16 +77,26 @@ def best_per_slot(
     return best_matches(queries.pair(samples), fallbacks, ["query_id", *SLOT])
 
 
+def best_of_slots(slot_matches: DataFrame) -> DataFrame:
+    """Reduce the best matches of slots to each video's best slot, adding up their ``n_samples``."""
+    best = F.min(F.struct(-grade(), "ts_us", "start_us", "similarity")).alias("best")
+    return (
+        slot_matches.groupBy(*SEARCH)
+        .agg(best, F.sum("n_samples").alias("n_samples"))
+        .select(*SEARCH, "best.start_us", "best.ts_us", "best.similarity", "n_samples")
+    )
+
+
 def best_positive(scored: DataFrame, queries: Queries) -> DataFrame:
     """Per query and video, the best of the scored frames, if its score is above 0."""
     scores = queries.pair(scored).where(grade() > 0).select(*SEARCH, "ts_us", "similarity")
-    return first_per(scores, SEARCH[::-1], best_first("ts_us"))
+    return first_per(scores, _BY_VIDEO, best_first("ts_us"))
 
 
 def best_per_video(scored: DataFrame, videos: DataFrame, queries: Queries) -> DataFrame:
     """The best scored frame of every video that has a duration, or time 0 if none is above 0."""
     searched = queries.pair(videos.where("duration_us > 0").select("video_id"))
-    return searched.join(best_positive(scored, queries), SEARCH[::-1], "left").selectExpr(
+    return searched.join(best_positive(scored, queries), _BY_VIDEO, "left").selectExpr(
         *SEARCH, "nvl(ts_us, 0) AS ts_us", "nvl(similarity, 0) AS similarity"
     )
 
@@ -85,7 +109,7 @@ def search_videos(
     slot_us: int = SLOT_US,
 ) -> DataFrame:
     """The sampled moment of each video whose colours match each query best."""
-    samples = sample_frames(scored_frames(frames, queries), videos, step_us, slot_us)
+    samples = scored_samples(frames, videos, queries, step_us, slot_us)
     return best_per_video(samples, videos, queries)
 
 
@@ -124,7 +148,7 @@ def top_matches(scores: DataFrame, tie_break: str, k: int) -> DataFrame:
 
 def nearest_by_hash(distances: DataFrame) -> DataFrame:
     """The earliest moment at the lowest hash distance, per query and video."""
-    nearest = first_per(distances, SEARCH, ["distance", "ts_us"])
+    nearest = first_per(distances, _BY_VIDEO, ["distance", "ts_us"])
     return nearest.select(*SEARCH, "ts_us", "distance", hash_similarity().alias("similarity"))
 
 
@@ -161,5 +185,6 @@ def score_quantiles(
         F.lit(list(permilles)).alias("permille"),
         F.percentile_approx("similarity", shares, accuracy).alias("similarity"),
     )
-    quantiles = sketched.selectExpr("query_id", "n_scores", "inline(arrays_zip(permille, similarity))")
+    each_rank = F.inline(F.arrays_zip("permille", "similarity"))
+    quantiles = sketched.select("query_id", "n_scores", each_rank)
     return quantiles.select("query_id", "permille", "n_scores", "similarity")

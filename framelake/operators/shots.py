@@ -7,7 +7,13 @@ from framelake.functions.hashes import average_hash, is_blank
 from framelake.functions.histograms import colour_score, grade, histogram, reaches
 from framelake.operators.colour import summed_histograms
 from framelake.operators.frames import MOMENT, kept_frames
-from framelake.operators.ordered import first_per, runs, time_block, with_neighbours, with_sum_before
+from framelake.operators.ordered import (
+    first_per,
+    runs,
+    time_block,
+    with_neighbours,
+    with_sum_before,
+)
 from framelake.storage.scratch import materialize
 
 # A frame whose colour score against its predecessor is below this starts a new shot.

@@ -1,18 +1,11 @@
-"""Fixed time slots, the frames sampled within them, and how well frames fill a video's slots."""
+"""Fixed time slots, and how well the decoded frames fill a video's slots."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from framelake.functions.arrow import values_of
 from framelake.operators.frames import kept_frames
 
 SLOT_US = 30_000_000
-STEP_US = 1_000_000
 SLOT = ["video_id", "start_us"]
 
 # Long series are generated in pieces of this many values, so that no row holds a huge array.
@@ -56,55 +49,6 @@ def in_catalogued_slots(rows: DataFrame, videos: DataFrame) -> DataFrame:
     return rows.join(durations, "video_id").where("start_us < duration_us").drop("duration_us")
 
 
-def sample_frames(
-    kept: DataFrame, videos: DataFrame, step_us: int = STEP_US, slot_us: int = SLOT_US
-) -> DataFrame:
-    """Take each slot's first kept frame, then always the first one a step after the last taken.
-
-    Samples therefore drift rather than follow a grid, and start afresh in every slot. The rows
-    keep their columns and gain ``start_us`` and ``sample_no``.
-
-    Each choice depends on the one before, which no window function can express. Slots are
-    therefore sorted by Spark and walked as a stream, so a slot is never held in memory.
-    """
-    slotted = kept.withColumn("start_us", slot_start(slot_us))
-    schema = T.StructType([*slotted.schema, T.StructField("sample_no", T.IntegerType())])
-    samples = (
-        slotted.repartition(*SLOT)
-        .sortWithinPartitions("video_id", "ts_us")
-        .mapInArrow(partial(_walk_slots, step_us=step_us), schema)
-    )
-    return in_catalogued_slots(samples, videos)
-
-
-class Sampler:
-    """The sampling rule over frames that come in order of slot and time, in any portions."""
-
-    def __init__(self, step_us: int = STEP_US):
-        self._step_us = step_us
-        self._slot, self._due_us, self._sample_no = None, 0, 0
-
-    def choose(self, slots: Iterable, times: Iterable[int]) -> tuple[list[int], list[int]]:
-        """Which of the next frames are samples, and the number of each within its slot."""
-        rows, numbers = [], []
-        for row, (slot, ts_us) in enumerate(zip(slots, times)):
-            if slot != self._slot or ts_us >= self._due_us:
-                self._sample_no = self._sample_no + 1 if slot == self._slot else 0
-                self._slot, self._due_us = slot, ts_us + self._step_us
-                rows.append(row)
-                numbers.append(self._sample_no)
-        return rows, numbers
-
-
-def _walk_slots(batches: Iterator[pa.RecordBatch], step_us: int) -> Iterator[pa.RecordBatch]:
-    sampler = Sampler(step_us)
-    for batch in batches:
-        *slots, times = (values_of(batch, name).tolist() for name in (*SLOT, "ts_us"))
-        rows, numbers = sampler.choose(zip(*slots), times)
-        if rows:
-            yield batch.take(rows).append_column("sample_no", pa.array(numbers, pa.int32()))
-
-
 def audit_timelines(videos: DataFrame, frames: DataFrame, slot_us: int = SLOT_US) -> DataFrame:
     """For every video in either table, how far its decoded frames fall short of the catalogue."""
     catalogue = videos.select("video_id", "duration_us")

@@ -12,26 +12,27 @@ from framelake.functions import hashes
 
 # The white space that an imported text may hold: space, tab, line feed, vertical tab, form feed
 # and carriage return.
-_WHITE_SPACE = " \t\n\v\f\r"
+_WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 _ENCODING = """
     CASE WHEN hash_bits IS NOT NULL THEN 'bits'
          WHEN hash_text IS NOT NULL THEN 'text'
-         WHEN hash_packed IS NOT NULL THEN 'packed' END"""
-_N_SYMBOLS = "coalesce(array_size(hash_bits), length(hash_text), length(hash_packed))"
-_HAS_BAD_SYMBOL = """
-    CASE encoding WHEN 'bits' THEN size(array_except(hash_bits, array(0Y, 1Y))) > 0
-                  WHEN 'text' THEN hash_text RLIKE '[^01]' END"""
+         WHEN hash_packed IS NOT NULL THEN 'packed' END AS encoding"""
 
 
-def audit_records(records: DataFrame, n_cells: int = hashes.N_CELLS) -> DataFrame:
-    """Add each record's ``encoding``, ``n_symbols`` and ``reason``, judged exactly as stored."""
+def _judge(records: DataFrame, text: str, n_cells: int) -> DataFrame:
+    n_symbols = f"coalesce(array_size(hash_bits), length({text}), length(hash_packed)) AS n_symbols"
     reason = f"""
         CASE WHEN encoding IS NULL THEN 'missing'
              WHEN n_symbols * if(encoding = 'packed', 8L, 1L) != {n_cells} THEN 'wrong_length'
-             WHEN {_HAS_BAD_SYMBOL} THEN 'bad_symbol' END"""
-    measured = records.selectExpr("*", f"{_ENCODING} AS encoding", f"{_N_SYMBOLS} AS n_symbols")
-    return measured.selectExpr("*", f"{reason} AS reason")
+             WHEN encoding = 'bits' AND size(array_except(hash_bits, array(0Y, 1Y))) > 0
+               OR encoding = 'text' AND {text} RLIKE '[^01]' THEN 'bad_symbol' END AS reason"""
+    return records.selectExpr("*", _ENCODING, n_symbols).selectExpr("*", reason)
+
+
+def audit_records(records: DataFrame, n_cells: int = hashes.N_CELLS) -> DataFrame:
+    """Add each record's ``encoding``, ``n_symbols`` and ``reason``, judged exactly as stored."""
+    return _judge(records, "hash_text", n_cells)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -39,18 +40,14 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Unlike the audit, this lets a text be laid out with white space.
     """
-    stripped = records.withColumns(
-        {"_stored_text": F.col("hash_text"), "hash_text": F.translate("hash_text", _WHITE_SPACE, "")}
-    )
-    text = F.coalesce(F.array_join(F.col("hash_bits").cast("array<string>"), ""), "hash_text")
-    audited = audit_records(stripped).withColumn("hash_text", text)
-    fingerprint = (
-        F.when(F.isnotnull("reason"), None)
-        .when(F.isnull("hash_text"), hashes.from_packed("hash_packed"))
-        .otherwise(hashes.from_text("hash_text"))
+    stripped = records.withColumn("_text", F.regexp_replace("hash_text", _WHITE_SPACE, ""))
+    cells = "nvl(array_join(CAST(hash_bits AS array<string>), ''), _text) AS _cells"
+    judged = _judge(stripped, "_text", hashes.N_CELLS).selectExpr("*", cells)
+    fingerprint = F.coalesce(
+        F.when(F.isnotnull("_cells"), hashes.from_text("_cells")), hashes.from_packed("hash_packed")
     )
-    parsed = audited.withColumns({"fp": fingerprint, "hash_text": F.col("_stored_text")})
-    return parsed.drop("_stored_text", "n_symbols")
+    parsed = judged.withColumn("fp", F.when(F.isnull("reason"), fingerprint))
+    return parsed.drop("_text", "_cells", "n_symbols")
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def with_encodings(fingerprints: DataFrame) -> DataFrame:
-    """Replace ``fp`` by ``hash_packed``, the one-line ``hash_text`` and the 16-line ``hash_grid``."""
+    """Replace ``fp`` by ``hash_packed``, ``hash_text`` and the 16-line ``hash_grid``."""
     encodings = {
         "hash_packed": hashes.to_packed(),
         "hash_text": hashes.to_text(),

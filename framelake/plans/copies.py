@@ -45,7 +45,9 @@ def pick_distinct_images(
     return image_copies.pick_distinct(hashes, ["smallness"], max_distance)
 
 
-def screen_images(spark: SparkSession, library: str, *, max_distance: int = LIGHT_EDIT) -> DataFrame:
+def screen_images(
+    spark: SparkSession, library: str, *, max_distance: int = LIGHT_EDIT
+) -> DataFrame:
     """Check every image against the other archives' hashes, allowing for small edits."""
     records = accepted_records(Library(spark, library)["stored_hashes"])
     return image_copies.screen(_image_hashes(spark, library), records, max_distance)

@@ -60,7 +60,8 @@ VIDEO_FAMILIES = f"""
     WITH RECURSIVE {_VIDEO_COPIES},
     links AS (
         SELECT unnest([left_id, right_id]) AS here, unnest([right_id, left_id]) AS there FROM copies
-        WHERE left_id IN (SELECT video_id FROM videos) AND right_id IN (SELECT video_id FROM videos)),
+        WHERE left_id IN (SELECT video_id FROM videos)
+          AND right_id IN (SELECT video_id FROM videos)),
     reach AS (
         SELECT video_id AS member, video_id FROM videos
         UNION SELECT member, there FROM reach JOIN links ON video_id = here),

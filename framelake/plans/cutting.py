@@ -8,8 +8,9 @@ from framelake.operators.frames import MOMENT, kept_frames
 from framelake.operators.joins import among
 from framelake.operators.queries import load_queries
 from framelake.operators.ranges import assign_ranges, check_requests, interleave
+from framelake.operators.sampling import sample_frames
 from framelake.operators.shots import key_frames
-from framelake.operators.slots import SLOT_US, sample_frames
+from framelake.operators.slots import SLOT_US
 from framelake.sources.library import Library
 from framelake.storage.runs import OpenRun, new_run
 from framelake.storage.scratch import materialize
@@ -145,7 +146,9 @@ def clip_best_matches(
     matches = materialize(matches.where(reaches(min_score)))
     matched = among(matches, "video_id")
     frames, kept = frames.where(matched), scored.where(matched).drop("colours")
-    around = matches.selectExpr(*key, f"ts_us - {margin_us} AS start_us", f"ts_us + {margin_us} AS end_us")
+    around = matches.selectExpr(
+        *key, f"ts_us - {margin_us} AS start_us", f"ts_us + {margin_us} AS end_us"
+    )
     with new_run(spark, out) as run:
         stills = cutting.export_stills(matches.join(kept, MOMENT), frames, run.path("stills"), key)
         stills = stills.selectExpr(*key, "ts_us", "similarity", "path AS still_path")

@@ -39,7 +39,8 @@ REQUESTED_CLIPS = f"""
     WITH RECURSIVE {TIMELINE}, {CLIP_ROWS}
     SELECT clip_id, video_id, count(pixels) AS n_frames, count(sound) AS n_audio,
            min(ts_us) AS first_ts_us, max(ts_us) AS last_ts_us,
-           {joined_md5("pixels", "place")} AS pixels_md5, {joined_md5("sound", "place")} AS sound_md5
+           {joined_md5("pixels", "place")} AS pixels_md5,
+           {joined_md5("sound", "place")} AS sound_md5
     FROM clip_rows GROUP BY ALL"""
 
 EXPORTED_FRAMES = f"""

@@ -35,8 +35,9 @@ def compare_images(
         tables["image_pairs"] if pairs is None else pairs,
         tables["images"] if images is None else images,
     )
+    similarities = compared.select("pair_id", "left_id", "right_id", "similarity")
     with new_run(spark, out) as run:
-        return run.write("similarities", compared.select("pair_id", "left_id", "right_id", "similarity"))
+        return run.write("similarities", similarities)
 
 
 def import_fingerprints(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
@@ -51,8 +52,8 @@ def import_fingerprints(spark: SparkSession, library: str, out: str | None = Non
 def audit_fingerprints(spark: SparkSession, library: str) -> DataFrame:
     """Flag stored hashes with the wrong length or symbols other than 0 and 1, exactly as stored."""
     audited = stored_hashes.audit_records(Library(spark, library)["stored_hashes"])
-    verdicts = audited.selectExpr("hash_id", "encoding", "n_symbols", "reason IS NULL AS valid", "reason")
-    return verdicts.distinct()
+    valid = "reason IS NULL AS valid"
+    return audited.selectExpr("hash_id", "encoding", "n_symbols", valid, "reason").distinct()
 
 
 def export_fingerprints(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
@@ -95,7 +96,9 @@ def approx_distinct_pictures(spark: SparkSession, library: str) -> DataFrame:
     return fingerprints.distinct_pictures_by_day(Library(spark, library)["frames"])
 
 
-def approx_recurring_pictures(spark: SparkSession, library: str, *, one_in: int = 10_000) -> DataFrame:
+def approx_recurring_pictures(
+    spark: SparkSession, library: str, *, one_in: int = 10_000
+) -> DataFrame:
     """Find the pictures that recur most in the footage, such as idents and black screens."""
     recurring = fingerprints.recurring_pictures(Library(spark, library)["frames"], one_in)
     return recurring.select(to_hex().alias("hash_hex"), "n_frames")

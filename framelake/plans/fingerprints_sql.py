@@ -27,7 +27,8 @@ HASH_AUDIT = """
         SELECT DISTINCT hash_id,
                CASE WHEN hash_bits IS NOT NULL THEN 'bits' WHEN hash_text IS NOT NULL THEN 'text'
                     WHEN hash_packed IS NOT NULL THEN 'packed' END AS encoding,
-               coalesce(len(hash_bits), length(hash_text), octet_length(hash_packed))::INT AS n_symbols,
+               coalesce(len(hash_bits), length(hash_text), octet_length(hash_packed))::INT
+                   AS n_symbols,
                CASE WHEN encoding IS NULL THEN 'missing'
                     WHEN n_symbols != if(encoding = 'packed', 32, 256) THEN 'wrong_length'
                     WHEN encoding = 'bits' AND len([c FOR c IN hash_bits IF c IN (0, 1)]) < 256

@@ -12,7 +12,8 @@ from framelake.operators import file_cutting
 from framelake.operators.fingerprints import fingerprint_images, unusable_images
 from framelake.operators.queries import load_queries
 from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, with_range
-from framelake.operators.slots import SLOT_US, STEP_US
+from framelake.operators.sampling import STEP_US
+from framelake.operators.slots import SLOT_US
 from framelake.sinks.stills import write_stills
 from framelake.sources import video_files
 from framelake.sources.image_files import ImageFolder
@@ -116,7 +117,9 @@ def export_folder_frames(
         return run.write("manifest", write_stills(stills))
 
 
-def decode_image_folder(spark: SparkSession, image_folder: str, out: str | None = None) -> DataFrame:
+def decode_image_folder(
+    spark: SparkSession, image_folder: str, out: str | None = None
+) -> DataFrame:
     """Decode every PNG and JPEG file into the table ``images``, and list all files.
 
     The ``file_format`` of a file that doesn't decode completely is ``unreadable``.
@@ -143,7 +146,8 @@ def compare_image_folder(
     """
     folder = ImageFolder(spark, image_folder)
     with new_run(spark, out) as run:
-        hashes = materialize(fingerprint_images(folder.images(), "file_id", "file_path", "file_format"))
+        images = folder.images()
+        hashes = materialize(fingerprint_images(images, "file_id", "file_path", "file_format"))
         run.write_alongside("unreadable", folder.unreadable(hashes))
         if file_format is not None:
             hashes = hashes.where(F.col("file_format") == file_format)

@@ -12,9 +12,9 @@ from framelake.learning.projection import N_COMPONENTS, ColourProjection
 from framelake.learning.scenes import SceneTagger, clean_label
 from framelake.learning.verdicts import VerdictModel, is_held_out, quality_report, threshold_curve
 from framelake.operators.fingerprints import compare_images
-from framelake.operators.frames import FRAME, kept_frames
+from framelake.operators.frames import FRAME
+from framelake.operators.sampling import describe_samples
 from framelake.operators.shots import SAME_SHOT_SCORE
-from framelake.operators.slots import sample_frames
 from framelake.sources.library import Library
 from framelake.storage.runs import new_run
 from framelake.storage.scratch import materialize
@@ -52,7 +52,7 @@ def learn_cut_detector(spark: SparkSession, library: str, out: str | None = None
     """
     tables = Library(spark, library)
     frames = materialize(cut_evidence(tables["frames"]))
-    labels = tables["cut_labels"].where("is_cut IS NOT NULL").selectExpr(*FRAME, "is_cut AS verdict")
+    labels = tables["cut_labels"].selectExpr(*FRAME, "is_cut AS verdict").dropna()
     held_out = is_held_out("frame_no")
     model = VerdictModel.fit(frames.join(labels.where(~held_out), FRAME), "verdict")
     tested = model.judge(frames.join(labels.where(held_out), FRAME), "is_cut")
@@ -90,7 +90,7 @@ def cluster_samples_by_colour(
     Writes the table ``centres``, with which ``learning.moods.assign_moods`` places later frames.
     """
     tables = Library(spark, library)
-    samples = sample_frames(kept_frames(tables["frames"], histogram=histogram()), tables["videos"])
+    samples = describe_samples(tables["frames"], tables["videos"], histogram=histogram())
     profiles = materialize(samples.select("video_id", "ts_us", colour_profile().alias("profile")))
     assigned, centres = learn_moods(profiles, n_moods)
     with new_run(spark, out) as run:

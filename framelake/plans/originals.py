@@ -11,8 +11,9 @@ from framelake.functions import names
 from framelake.functions.histograms import histogram
 from framelake.operators.queries import load_queries
 from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, check_requests, with_range
+from framelake.operators.sampling import STEP_US
 from framelake.operators.search import best_per_video
-from framelake.operators.slots import SLOT_US, STEP_US, time_slots
+from framelake.operators.slots import SLOT_US, time_slots
 from framelake.session import prepare
 from framelake.sinks.recoded_clips import write_recoded_clips
 from framelake.sinks.stills import write_stills

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framelake.functions import images
 from framelake.functions.histograms import HUE_BINS, SATURATION_BINS, histogram
 from framelake.operators.colour import bin_counts, bin_shares, bin_weights
-from framelake.operators.frames import kept_frames
-from framelake.operators.slots import sample_frames
+from framelake.operators.sampling import describe_samples
 from framelake.sources.library import Library
 
 
@@ -16,7 +15,7 @@ def _usable_images(spark: SparkSession, library: str) -> DataFrame:
 
 def hsv_planes(spark: SparkSession, library: str) -> DataFrame:
     """Split every image into its 8-bit hue, saturation and brightness planes."""
-    planes = _usable_images(spark, library).select("image_id", images.hsv_planes().alias("planes"))
+    planes = _usable_images(spark, library).withColumn("planes", images.hsv_planes())
     return planes.select("image_id", "planes.*")
 
 
@@ -41,8 +40,8 @@ def normalize_histogram(spark: SparkSession, library: str) -> DataFrame:
 def video_histograms(spark: SparkSession, library: str) -> DataFrame:
     """Sum each video's sampled frames into one colour signature."""
     tables = Library(spark, library)
-    kept = kept_frames(tables["frames"], histogram=histogram())
-    return bin_shares(sample_frames(kept, tables["videos"]), ["video_id"])
+    samples = describe_samples(tables["frames"], tables["videos"], histogram=histogram())
+    return bin_shares(samples, ["video_id"])
 
 
 def resize_images(
@@ -65,5 +64,5 @@ def grayscale_images(spark: SparkSession, library: str) -> DataFrame:
 
 def binarize_images(spark: SparkSession, library: str) -> DataFrame:
     """Turn every image into a black-and-white mask by its own mean brightness."""
-    masks = _usable_images(spark, library).select("image_id", images.brightness_mask().alias("mask"))
+    masks = _usable_images(spark, library).withColumn("mask", images.brightness_mask())
     return masks.select("image_id", "mask.*")

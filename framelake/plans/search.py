@@ -10,20 +10,20 @@ from framelake.operators import search
 from framelake.operators.colour import summed_histograms
 from framelake.operators.cutting import export_stills
 from framelake.operators.fingerprints import unusable_images
-from framelake.operators.frames import kept_frames
 from framelake.operators.joins import among
 from framelake.operators.nearest import nearest_by_colour, similar_videos
 from framelake.operators.queries import Queries, load_queries
 from framelake.operators.ranges import valid_requests
-from framelake.operators.slots import SLOT_US, STEP_US, sample_frames
+from framelake.operators.sampling import STEP_US, describe_samples
+from framelake.operators.slots import SLOT_US
 from framelake.sinks.frame_index import FrameIndex
 from framelake.sources.library import Library
 from framelake.storage.runs import new_run
-from framelake.storage.scratch import materialize
+from framelake.storage.scratch import materialize, materialize_counted
 
 
 def _samples(tables: Library, **features: Column) -> DataFrame:
-    samples = sample_frames(kept_frames(tables["frames"], **features), tables["videos"])
+    samples = describe_samples(tables["frames"], tables["videos"], **features)
     return samples.select("video_id", "ts_us", *features)
 
 
@@ -54,7 +54,7 @@ def search_videos(
         skipped = videos.where("(duration_us > 0) IS NOT TRUE")
         run.write_alongside("skipped_videos", skipped.selectExpr("*", "'no_duration' AS reason"))
         queries = load_queries(query_images)
-        samples = sample_frames(search.scored_frames(frames, queries), videos, step_us, slot_us)
+        samples = search.scored_samples(frames, videos, queries, step_us, slot_us)
         if save_samples:
             samples = materialize(samples)
             chosen, name = samples.drop("colours"), names.still_name(prefix="")
@@ -75,10 +75,15 @@ def best_per_slot(spark: SparkSession, library: str) -> DataFrame:
     """Give the best-matching moment of every slot for each query picture."""
     tables = Library(spark, library)
     queries, videos = _queries(tables), tables["videos"]
-    samples = sample_frames(search.scored_frames(tables["frames"], queries), videos)
+    samples = search.scored_samples(tables["frames"], videos, queries)
     return search.best_per_slot(samples, videos, queries)
 
 
+def best_per_video(spark: SparkSession, library: str) -> DataFrame:
+    """Name the slot that holds each video's best match, which is the segment to open."""
+    return search.best_of_slots(best_per_slot(spark, library))
+
+
 def top_videos(spark: SparkSession, library: str, *, k: int = 10) -> DataFrame:
     """List the videos that match each query picture best, with the moment in each."""
     tables = Library(spark, library)
@@ -152,6 +157,19 @@ def build_frame_index(spark: SparkSession, library: str, out: str | None = None)
     return index.read().select("video_id", "ts_us", "start_us", "n_pixels", *as_text)
 
 
+def search_frame_index(spark: SparkSession, library: str, *, index: str | None = None) -> DataFrame:
+    """Search as ``search_videos`` does, decoding only the videos that the index doesn't hold yet.
+
+    ``index`` is the folder of a ``FrameIndex``; without one, all videos are new.
+    """
+    tables = Library(spark, library)
+    videos, stored = tables["videos"], FrameIndex(spark, index)
+    new, n_new = materialize_counted(videos.join(stored.videos(), "video_id", "left_anti"))
+    if n_new:
+        stored.update(new, tables["frames"])
+    return stored.search(videos, _queries(tables))
+
+
 def approx_score_quantiles(spark: SparkSession, library: str) -> DataFrame:
     """Estimate how each query's scores are spread, to judge what counts as a real match."""
     return search.score_quantiles(score_frames(spark, library))

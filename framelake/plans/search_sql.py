@@ -25,9 +25,16 @@ BEST_PER_SLOT = f"""
         WINDOW slot AS (PARTITION BY query_id, video_id, start_us)
         QUALIFY row_number() OVER (slot {_BEST_FIRST}, ts_us) = 1)"""
 
+BEST_SLOTS = f"""
+    WITH RECURSIVE {SEARCH}
+    SELECT query_id, video_id, m.ts_us // 30000000 * 30000000 AS start_us, m.ts_us, similarity,
+           count(sample_no) AS n_samples
+    FROM matches m LEFT JOIN samples USING (video_id) GROUP BY ALL"""
+
 TOP_VIDEOS = f"""
     WITH RECURSIVE {SEARCH}
-    SELECT query_id, row_number() OVER (PARTITION BY query_id {_BEST_FIRST}, video_id)::INT AS place,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id {_BEST_FIRST}, video_id)::INT AS place,
            video_id, ts_us, similarity
     FROM matches WHERE similarity > 0 QUALIFY place <= 10"""
 
@@ -91,7 +98,8 @@ _IMAGE_SCORES = colour_scores(
 
 TOP_IMAGES = f"""
     WITH {IMAGE_PICTURES}, {QUERY_PICTURES}, {_IMAGE_SCORES}
-    SELECT query_id, row_number() OVER (PARTITION BY query_id {_BEST_FIRST}, image_id)::INT AS place,
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id {_BEST_FIRST}, image_id)::INT AS place,
            image_id, similarity
     FROM scores QUALIFY place <= 20"""
 

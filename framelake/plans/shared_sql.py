@@ -40,7 +40,8 @@ def pictures(name: str, key: str, rows: str) -> str:
     def channel(number):
         return f"('0x' || substr(pixel, if(n = 1, 1, {2 * number + 1}), 2))::BIGINT"
 
-    gray = f"(2225 * {linear('r')} + 7169 * {linear('g')} + 606 * {linear('b')} + 1285000) // 2570000"
+    luminance = f"2225 * {linear('r')} + 7169 * {linear('g')} + 606 * {linear('b')}"
+    gray = f"({luminance} + 1285000) // 2570000"
     return f"""
     {name}_pixels AS (
         SELECT {key}, w, h, n, i, {channel(0)} AS b, {channel(1)} AS g, {channel(2)} AS r,
@@ -48,7 +49,7 @@ def pictures(name: str, key: str, rows: str) -> str:
         FROM (
             SELECT {key}, image.width::BIGINT AS w, image.height::BIGINT AS h, image.nchannels AS n,
                    unnest(range(image.width * image.height)) AS i,
-                   unnest(regexp_extract_all(hex(image.data), repeat('..', image.nchannels))) AS pixel
+                   unnest(regexp_extract_all(hex(image.data), repeat('..', n))) AS pixel
             FROM {rows} WHERE {usable()})),
     {name}_hsv AS (
         SELECT {key}, i, greatest(b, g, r) AS v, v - least(b, g, r) AS d,
@@ -156,7 +157,8 @@ SEARCH = f"""{TIMELINE}, {FRAME_PICTURES}, {QUERY_PICTURES},
     {_FRAME_SCORES},
     sample_scores AS (FROM frame_scores JOIN samples USING (video_id, ts_us)),
     matches AS (
-        SELECT query_id, video_id, coalesce(ts_us, 0) AS ts_us, coalesce(similarity, 0) AS similarity
+        SELECT query_id, video_id, coalesce(ts_us, 0) AS ts_us,
+               coalesce(similarity, 0) AS similarity
         FROM (SELECT query_id, video_id FROM queries, videos WHERE duration_us > 0)
         LEFT JOIN (
             FROM sample_scores WHERE round(similarity, 9) > 0
@@ -234,7 +236,8 @@ UPLOADS = f"""
                least((ts_us + frame_us)::HUGEINT * sample_rate // 1000000, n_units)::BIGINT AS due,
                if(played < due, sound[unit * played + 1 : unit * due], NULL) AS piece
         FROM (SELECT *, unnest(range(n_frames)) AS frame_no FROM readable)),
-    file_slots AS (SELECT file_id, unnest(range(0, duration_us, 30000000)) AS start_us FROM readable),
+    file_slots AS (
+        SELECT file_id, unnest(range(0, duration_us, 30000000)) AS start_us FROM readable),
     file_segments AS (
         FROM file_slots JOIN file_frames USING (file_id)
         WHERE ts_us >= start_us AND ts_us - frame_us < start_us + 30000000)"""

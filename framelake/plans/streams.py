@@ -3,6 +3,8 @@
 Running one again with the same ``out`` resumes where it stopped.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from framelake import schemas
@@ -25,7 +27,7 @@ def _backfill(job: StreamJob, tables: Library, table: str) -> DataFrame:
 def _backfill_inbox(job_type: type, tables: Library, out: str | None) -> DataFrame:
     """Store the uploaded videos in an upload folder, and run a job over that folder's ledger."""
     out = output_folder(tables.spark, out)
-    inbox = written_once(f"{out}/_inbox", lambda to: uploads.unpack_videos(tables["video_files"], to))
+    inbox = written_once(f"{out}/_inbox", partial(uploads.unpack_videos, tables["video_files"]))
     job = job_type(tables.spark, out, inbox)
     return job.backfill(f"{inbox}/{uploads.LEDGER}", uploads.LEDGER_SCHEMA)
 

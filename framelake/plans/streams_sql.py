@@ -22,7 +22,8 @@ HOURLY_FRAME_COUNTS = f"""
 
 RUNNING_MATCHES = f"""
     WITH RECURSIVE {SEARCH}
-    SELECT matches.*, count(*) AS n_samples FROM matches JOIN samples USING (video_id) GROUP BY ALL"""
+    SELECT matches.*, count(*) AS n_samples
+    FROM matches JOIN samples USING (video_id) GROUP BY ALL"""
 
 _SHOWN_SCORES = colour_scores(
     "scores",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.operators import ranges, shots, slots
+from framelake.operators import ranges, sampling, shots, slots
 from framelake.operators.frames import classify_frames, kept_frames
 from framelake.operators.joins import among
 from framelake.sources.library import Library
@@ -39,11 +39,16 @@ def time_slots(spark: SparkSession, library: str, *, slot_us: int = slots.SLOT_U
 
 
 def sample_frames(
-    spark: SparkSession, library: str, *, step_us: int = slots.STEP_US, slot_us: int = slots.SLOT_US
+    spark: SparkSession,
+    library: str,
+    *,
+    step_us: int = sampling.STEP_US,
+    slot_us: int = slots.SLOT_US,
 ) -> DataFrame:
     """List the frames that a search looks at, about one per second."""
     tables = Library(spark, library)
-    samples = slots.sample_frames(kept_frames(tables["frames"]), tables["videos"], step_us, slot_us)
+    kept = kept_frames(tables["frames"])
+    samples = sampling.sample_frames(kept, tables["videos"], step_us, slot_us)
     return samples.select("video_id", "ts_us", "start_us", "sample_no", "frame_no")
 
 

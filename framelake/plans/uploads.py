@@ -29,17 +29,16 @@ def scan_videos(spark: SparkSession, library: str, out: str | None = None) -> Da
 def scan_frames(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
     """Decode the uploaded videos into timed pictures, and list each with a checksum."""
     frames = folders.decode_folder(spark, _video_folder(spark, library), out)
-    return frames.selectExpr(
-        "file_id", "frame_no", "ts_us", "image.width", "image.height", "md5(image.data) AS pixels_md5"
-    )
+    picture = "image.width", "image.height", "md5(image.data) AS pixels_md5"
+    return frames.selectExpr("file_id", "frame_no", "ts_us", *picture)
 
 
 def scan_av(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
     """Decode the uploaded videos into interleaved pictures and sound, each with a checksum."""
     rows = folders.decode_folder(spark, _video_folder(spark, library), out, sound=True)
-    return rows.selectExpr("*", "nvl(image.data, samples) AS bytes").selectExpr(
-        "file_id", "seq", "kind", "ts_us", "bigint(length(bytes)) AS n_bytes", "md5(bytes) AS bytes_md5"
-    )
+    content = "nvl(image.data, samples)"
+    summary = f"bigint(length({content})) AS n_bytes", f"md5({content}) AS bytes_md5"
+    return rows.selectExpr("file_id", "seq", "kind", "ts_us", *summary)
 
 
 def search_video_files(
@@ -70,8 +69,8 @@ def extract_file_clips(
     """Cut one stretch, with sound, out of every uploaded video."""
     folder = _video_folder(spark, library)
     manifest = folders.clip_folder(spark, folder, out, start_us=start_us, end_us=end_us)
-    extent = "n_frames", "first_ts_us", "last_ts_us"
-    return manifest.select("file_id", "file_name", *extent, "sound_bytes", "pixels_md5", "sound_md5")
+    extent = "n_frames", "first_ts_us", "last_ts_us", "sound_bytes"
+    return manifest.select("file_id", "file_name", *extent, "pixels_md5", "sound_md5")
 
 
 def export_file_frames(

@@ -65,7 +65,8 @@ CLIPS = rf"""
               name || '.output') AS file_name,
            {_EXTENT},
            coalesce(sum(octet_length(heard)), 0)::BIGINT AS sound_bytes,
-           {joined_md5("pixels", "ts_us")} AS pixels_md5, {joined_md5("heard", "ts_us")} AS sound_md5
+           {joined_md5("pixels", "ts_us")} AS pixels_md5,
+           {joined_md5("heard", "ts_us")} AS sound_md5
     FROM (SELECT *, if(ts_us < 35000000, piece, NULL) AS heard FROM file_frames WHERE {_IN_RANGE})
     GROUP BY ALL"""
 

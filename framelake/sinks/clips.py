@@ -57,7 +57,7 @@ def write_clips(
 
 
 def read_clips(manifest: DataFrame) -> DataFrame:
-    """The rows of the clips that a manifest lists by ``path`` and ``n_parts``, numbered by ``seq``."""
+    """The rows, numbered by ``seq``, of the clips that a manifest lists."""
 
     def read(batches):
         for clip in (clip for batch in batches for clip in batch.to_pylist()):
@@ -95,7 +95,7 @@ def _write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(slices)
         settings = {"settings": first["settings"][0].as_py()}
         schema = first.select(CONTENT).schema.with_metadata(settings)
-        with files.create(path) as stream, pa.ipc.new_stream(stream, schema, options=options) as clip:
+        with files.create(path) as file, pa.ipc.new_stream(file, schema, options=options) as clip:
             for rows in chain([first], slices):
                 clip.write_batch(rows.select(CONTENT))
         yield first[:1].drop_columns(["settings", *CONTENT])

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash
 from framelake.functions.histograms import HISTOGRAM, histogram
-from framelake.operators.frames import kept_frames
+from framelake.operators.joins import among
 from framelake.operators.queries import Queries
+from framelake.operators.sampling import describe_samples
 from framelake.operators.search import best_per_video
-from framelake.operators.slots import sample_frames
 from framelake.sinks.tables import AppendedTable, KeyedTable
 from framelake.storage.runs import new_run, output_folder
 from framelake.storage.versions import committed_versions
@@ -36,17 +36,21 @@ class FrameIndex:
     def update(self, videos: DataFrame, frames: DataFrame) -> None:
         """Replace the rows of ``videos``, also of those that no longer have any sample."""
         edition = F.lit(len(committed_versions(self.folder))).alias("edition")
-        kept = kept_frames(
-            frames,
+        samples = describe_samples(
+            frames.where(among(videos, "video_id")),
+            videos,
             n_pixels=F.expr("bigint(image.width) * image.height"),
             histogram=histogram(),
             fp=average_hash(),
-        )
-        samples = sample_frames(kept, videos).drop("frame_no", "sample_no")
+        ).drop("frame_no", "sample_no")
         with new_run(self._spark, self.folder) as run:
             self._samples.append(run, samples.select("*", edition))
             self._editions.upsert(run, videos.select("video_id", edition))
 
+    def videos(self) -> DataFrame:
+        """The ``video_id`` of every indexed video, with or without samples."""
+        return self._editions.read().select("video_id")
+
     def read(self) -> DataFrame:
         """The current samples of all indexed videos."""
         current = self._samples.read().join(self._editions.read(), ["video_id", "edition"])
@@ -54,5 +58,5 @@ class FrameIndex:
 
     def search(self, videos: DataFrame, queries: Queries) -> DataFrame:
         """What ``search_videos`` gives, without reading a single frame."""
-        scored = self.read().select("video_id", "ts_us", queries.colours("histogram").alias("colours"))
-        return best_per_video(scored, videos, queries)
+        colours = queries.colours("histogram").alias("colours")
+        return best_per_video(self.read().select("video_id", "ts_us", colours), videos, queries)

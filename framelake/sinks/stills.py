@@ -57,4 +57,5 @@ def _decode(content: bytes) -> np.ndarray:
     width, height, _, colour_type = struct.unpack_from(">IIBB", content, content.index(b"IHDR") + 4)
     channels = _CHANNELS[colour_type]
     lines = np.frombuffer(zlib.decompress(content[content.index(b"IDAT", 33) + 4 :]), np.uint8)
-    return lines.reshape(height, -1)[:, 1:].reshape(height, width, channels)[..., _SWAPPED[channels]]
+    picture = lines.reshape(height, -1)[:, 1:].reshape(height, width, channels)
+    return picture[..., _SWAPPED[channels]]

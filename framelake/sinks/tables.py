@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch.
 
-Every batch is one numbered run (see ``storage.runs``) that holds its changes to all tables of a job. The
-changes therefore take effect together and exactly once, however often a batch is replayed.
+Every batch is one numbered run (see ``storage.runs``) that holds its changes to all tables of a
+job. The changes therefore take effect together and exactly once, however often it is replayed.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.operators.joins import small_side
+from framelake.operators.joins import only_among
 from framelake.operators.ordered import first_per
 from framelake.storage import files
 from framelake.storage.runs import OpenRun
@@ -43,38 +43,45 @@ class AppendedTable:
 
 
 class KeyedTable:
-    """One current row per key. A batch writes only the rows it changes; reading merges them."""
+    """One current row per key. A batch writes only the rows it changes; reading merges them.
+
+    Files are sorted by a hash of the key's first column, so looking up a batch's keys skips most
+    of what is stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str, key: Sequence[str]):
         self._spark, self._root, self._name, self._key = spark, root, name, list(key)
-        self._schema = f"{schema}, _version int, _removed boolean"
+        self._schema = f"{schema}, _version int, _removed boolean, _lookup bigint"
+        self._lookup = F.xxhash64(key[0]).alias("_lookup")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match ``only`` in its columns, all from the key."""
+        """The current rows, or just those whose first key column has a value found in ``only``."""
         runs = list(committed_versions(self._root).values())
         runs = runs[(len(runs) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
         versions = _scan(self._spark, self._schema, runs, self._name)
         if runs and only is not None:
-            versions = versions.join(small_side(only.distinct()), only.columns, "left_semi")
-        return self._current(versions).drop("_version", "_removed")
+            versions = only_among(versions, only.select(self._lookup), "_lookup")
+        return self._current(versions).drop("_version", "_removed", "_lookup")
 
     def upsert(self, run: OpenRun, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed`` and then put ``rows``. Every batch must call this once."""
         version = len(committed_versions(self._root))
-        changes = rows.withColumns({"_version": F.lit(version), "_removed": F.lit(False)})
+        changes = rows.selectExpr("*", f"{version} AS _version", "false AS _removed")
         if removed is not None:
             markers = removed.selectExpr(*self._key, f"{version} AS _version", "true AS _removed")
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if version and version % SNAPSHOT_EVERY == 0:
             before = self.read().selectExpr("*", f"{version - 1} AS _version", "false AS _removed")
             changes = self._current(changes.unionByName(before))
-        run.write_alongside(self._name, changes)
+        sortable = changes.select("*", self._lookup)
+        run.write_alongside(self._name, sortable.sortWithinPartitions("_lookup"))
 
     def merge(
         self, run: OpenRun, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the current rows of their keys."""
-        self.upsert(run, combine(rows.unionByName(self.read(rows.select(*self._key)))))
+        """Upsert what ``combine`` makes of ``rows`` and the current rows of their keys."""
+        self.upsert(run, combine(rows.unionByName(self.read(only=rows))))
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        return first_per(versions, self._key, [F.desc("_version"), "_removed"]).where("NOT _removed")
+        latest = first_per(versions, self._key, [F.desc("_version"), "_removed"])
+        return latest.where("NOT _removed")

@@ -20,8 +20,9 @@ def _whole_format(content: str) -> Column:
 
     The decoder accepts other formats too and quietly pads a cut-off file, so it can't tell.
     """
-    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), _JPEG_SCAN.decode("latin-1"), -1)
-    jpeg_ends = F.endswith(content, F.lit(_JPEG_END)) | last_scan.contains(_JPEG_END.decode("latin-1"))
+    scan, end = (marker.decode("ISO-8859-1") for marker in (_JPEG_SCAN, _JPEG_END))
+    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), scan, -1)
+    jpeg_ends = F.endswith(content, F.lit(_JPEG_END)) | last_scan.contains(end)
     is_png = F.startswith(content, F.lit(_PNG_START)) & F.contains(content, F.lit(_PNG_END))
     return F.when(is_png, "png").when(F.startswith(content, F.lit(_JPEG_START)) & jpeg_ends, "jpeg")
 
@@ -56,4 +57,5 @@ class ImageFolder:
     def unreadable(self, decoded: DataFrame) -> DataFrame:
         """The files that are missing from a stored result of ``images``, with the ``reason``."""
         reason = "if(file_format IS NULL, 'not_a_whole_png_or_jpeg', 'corrupt') AS reason"
-        return self._listing.join(decoded, "file_id", "left_anti").selectExpr(*uploads.UPLOAD, reason)
+        missing = self._listing.join(decoded, "file_id", "left_anti")
+        return missing.selectExpr(*uploads.UPLOAD, reason)

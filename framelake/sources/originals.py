@@ -103,8 +103,8 @@ def decode_originals(ranges: DataFrame, step_us: int = 1, closing: bool = True)
 
     After a range's first picture, always the first one at least ``step_us`` later is taken.
     """
-    wanted = spread(ranges, "video_id", "start_us").select("video_id", "file_path", "start_us", "end_us")
-    pictures = wanted.mapInArrow(
+    wanted = ranges.select("video_id", "file_path", "start_us", "end_us")
+    pictures = spread(wanted, "video_id", "start_us").mapInArrow(
         partial(_decode, step_us=step_us, closing=closing),
         "video_id bigint, ts_us bigint, width int, height int, data binary",
     )
@@ -115,8 +115,8 @@ def _decode(batches, step_us: int, closing: bool) -> Iterator[pa.RecordBatch]:
     ranges = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for video_id, path, start_us, end_us in ranges:
         with open_original(path) as container:
-            due_us = start_us
-            for ts_us, frame in frames_in_range(container, container.streams.video[:1], start_us, end_us):
+            streams, due_us = container.streams.video[:1], start_us
+            for ts_us, frame in frames_in_range(container, streams, start_us, end_us):
                 if ts_us >= due_us and (closing or ts_us < end_us):
                     due_us = ts_us + step_us
                     yield _picture_batch(video_id, ts_us, frame)

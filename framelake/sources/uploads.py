@@ -25,7 +25,8 @@ UPLOAD = ["file_id", "file_path", "modified_at"]
 def unpack_videos(video_files: DataFrame, folder: str) -> str:
     """Store each upload's header, pictures and sound as a raw video, and return the folder."""
     header = F.encode("header_json", "UTF-8")
-    return _unpack(video_files, folder, {"": "pictures", HEADER_SUFFIX: header, SOUND_SUFFIX: "sound"})
+    pieces = {"": "pictures", HEADER_SUFFIX: header, SOUND_SUFFIX: "sound"}
+    return _unpack(video_files, folder, pieces)
 
 
 def unpack_images(image_files: DataFrame, folder: str) -> str:

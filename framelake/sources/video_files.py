@@ -68,11 +68,12 @@ def probe_videos(listing: DataFrame) -> DataFrame:
     status = """
         CASE WHEN (width > 0 AND height > 0 AND frame_us > 0) IS NOT TRUE THEN 'bad_header'
              WHEN pictures_size IS NULL THEN 'no_pictures' ELSE 'ok' END AS status"""
+    n_frames = "if(status = 'ok', pictures_size div width div height div 3, NULL) AS n_frames"
     return (
         probed.selectExpr("*", *map(_typed_setting, HEADER_FIELDS))
         .selectExpr("*", status, "format AS file_format")
-        .selectExpr("*", "if(status = 'ok', pictures_size div width div height div 3, NULL) AS n_frames")
-        .selectExpr("*", "n_frames * frame_us AS duration_us", "try_divide(1e6, frame_us) AS frame_rate")
+        .selectExpr("*", n_frames, "try_divide(1e6, frame_us) AS frame_rate")
+        .selectExpr("*", "n_frames * frame_us AS duration_us")
         .selectExpr(
             *uploads.UPLOAD,
             "path",
@@ -153,9 +154,9 @@ def scan_av(videos: DataFrame, closing: bool = True) -> DataFrame:
 
 def _read(spans: DataFrame, step_us: int, sound: bool) -> DataFrame:
     key = [name for name in ("file_id", "clip_id") if name in spans.columns]
-    strided = spans.selectExpr("*", f"({step_us}L + frame_us - 1) div frame_us AS stride").selectExpr(
-        "*", f"stride * greatest({STRETCH_BYTES} div width div height div 3, 1) AS reach"
-    )
+    stride = f"({step_us}L + frame_us - 1) div frame_us AS stride"
+    reach = f"stride * greatest({STRETCH_BYTES} div width div height div 3, 1) AS reach"
+    strided = spans.selectExpr("*", stride).selectExpr("*", reach)
     stretches = with_series(strided, "stretch", "0L", "(last - first) div reach").select(
         *key,
         *("width", "height", "frame_us", "end_us", "stride"),

@@ -6,7 +6,6 @@ from framelake.operators.cutting import extract_clips
 from framelake.operators.frames import kept_frames
 from framelake.operators.joins import among
 from framelake.operators.ranges import check_requests, interleave
-from framelake.sinks.tables import AppendedTable
 from framelake.storage.scratch import materialize, scratch_folder
 from framelake.streaming.job import StreamJob
 
@@ -35,7 +34,7 @@ class ClipService(StreamJob):
         timeline.sortWithinPartitions("video_id").write.parquet(folder)
         self._videos = videos
         self._media = spark.read.schema(timeline.schema).parquet(folder), frames, audio_frames
-        self.outcomes = AppendedTable(spark, self.folder, "outcomes", _OUTCOME)
+        self.outcomes = self.appended_table("outcomes", _OUTCOME)
 
     def transform(self, stream):
         return stream.dropDuplicates(["clip_id"])

@@ -9,17 +9,29 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from framelake import schemas
 from framelake.functions.hashes import HEAVY_EDIT, average_hash
-from framelake.functions.histograms import grade, histogram, reaches
+from framelake.functions.histograms import histogram, reaches
 from framelake.functions.times import utc_hour
 from framelake.operators.frames import FRAME, MOMENT, frame_fault, showable_frames
 from framelake.operators.ordered import merge_intervals
 from framelake.operators.queries import Queries
-from framelake.operators.search import APPEARANCE_GAP_US, SEARCH, STRONG_MATCH, best_matches
-from framelake.operators.slots import SLOT, Sampler, in_catalogued_slots, slot_start
-from framelake.sinks.tables import AppendedTable, KeyedTable
+from framelake.operators.sampling import Sampler
+from framelake.operators.search import (
+    APPEARANCE_GAP_US,
+    SEARCH,
+    STRONG_MATCH,
+    best_matches,
+    best_of_slots,
+)
+from framelake.operators.slots import SLOT, in_catalogued_slots, slot_start
 from framelake.storage.scratch import materialize
 from framelake.streaming.job import StreamJob
 
+_TALLY = "hour_start timestamp, video_id bigint, n_stored bigint, n_rejected bigint"
+_SEARCH = "query_id bigint, video_id bigint"
+_ALERT = f"{_SEARCH}, frame_no bigint, ts_us bigint, similarity double, distance int"
+_APPEARANCE = f"{_SEARCH}, first_ts_us bigint, last_ts_us bigint, n_hits bigint"
+_MATCH = f"{_SEARCH}, start_us bigint, ts_us bigint, similarity double, n_samples bigint"
+
 
 def _scored(frames: DataFrame, queries: Queries, *columns) -> DataFrame:
     colours = queries.colours(histogram()).alias("colours")
@@ -32,12 +44,9 @@ class FrameIngest(StreamJob):
     def __init__(self, spark: SparkSession, out: str | None):
         super().__init__(spark, out)
         frame = schemas.TABLES["frames"]
-        self.stored = AppendedTable(spark, self.folder, "frames/verdict=stored", frame)
-        self.rejected = AppendedTable(
-            spark, self.folder, "frames/verdict=rejected", f"{frame}, reason string"
-        )
-        tally = "hour_start timestamp, video_id bigint, n_stored bigint, n_rejected bigint"
-        self._tallies = AppendedTable(spark, self.folder, "tallies", tally)
+        self.stored = self.appended_table("frames/verdict=stored", frame)
+        self.rejected = self.appended_table("frames/verdict=rejected", f"{frame}, reason string")
+        self._tallies = self.appended_table("tallies", _TALLY)
 
     def transform(self, stream):
         judged = stream.dropDuplicates(FRAME).withColumn("reason", frame_fault())
@@ -68,10 +77,7 @@ class MatchAlerts(StreamJob):
     def __init__(self, spark: SparkSession, out: str | None, queries: Queries):
         super().__init__(spark, out)
         self._queries = queries
-        alert = """
-            query_id bigint, video_id bigint, frame_no bigint, ts_us bigint,
-            similarity double, distance int"""
-        self._alerts = AppendedTable(spark, self.folder, "alerts", alert)
+        self._alerts = self.appended_table("alerts", _ALERT)
 
     def transform(self, stream):
         compared = self._queries.pair(
@@ -94,17 +100,17 @@ class AppearanceLog(StreamJob):
     def __init__(self, spark: SparkSession, out: str | None, queries: Queries):
         super().__init__(spark, out)
         self._queries = queries
-        stretch = "query_id bigint, video_id bigint, first_ts_us bigint, last_ts_us bigint, n_hits bigint"
-        self._log = KeyedTable(spark, self.folder, "appearances", stretch, [*SEARCH, "first_ts_us"])
+        key = "video_id", "query_id", "first_ts_us"
+        self._log = self.keyed_table("appearances", _APPEARANCE, *key)
 
     def transform(self, stream):
         hits = self._queries.pair(_scored(stream, self._queries)).where(reaches(STRONG_MATCH))
         return hits.select(*SEARCH, "ts_us").dropDuplicates()
 
     def apply(self, batch, run):
-        hits = run.write("hits", batch)
-        new = hits.selectExpr(*SEARCH, "ts_us AS first_ts_us", "ts_us AS last_ts_us", "1L AS n_hits")
-        known = materialize(self._log.read(only=hits.select(*SEARCH)))
+        alone = "ts_us AS first_ts_us", "ts_us AS last_ts_us", "1L AS n_hits"
+        new = run.write("hits", batch).selectExpr(*SEARCH, *alone)
+        known = materialize(self._log.read(only=new))
         merged = merge_intervals(
             known.unionByName(new), SEARCH, "first_ts_us", "last_ts_us", "n_hits", APPEARANCE_GAP_US
         )
@@ -125,11 +131,8 @@ class RunningSearch(StreamJob):
     def __init__(self, spark: SparkSession, out: str | None, videos: DataFrame, queries: Queries):
         super().__init__(spark, out)
         self._videos, self._queries = videos, queries
-        match = "query_id bigint, video_id bigint, ts_us bigint, similarity double, n_samples bigint"
-        self._by_slot = KeyedTable(
-            spark, self.folder, "slot_matches", f"{match}, start_us bigint", [*SEARCH, "start_us"]
-        )
-        self._by_video = KeyedTable(spark, self.folder, "matches", match, SEARCH)
+        self._by_slot = self.keyed_table("slot_matches", _MATCH, *SLOT, "query_id")
+        self._by_video = self.keyed_table("matches", _MATCH, "video_id", "query_id")
 
     def transform(self, stream):
         scored = _scored(stream, self._queries, "frame_no", slot_start().alias("start_us"))
@@ -150,17 +153,14 @@ class RunningSearch(StreamJob):
         samples = batch.withColumn("colours", F.from_json("colours", self._queries.colours_type))
         samples = in_catalogued_slots(run.write("samples", samples), self._videos)
         fallbacks = self._queries.pair(samples.selectExpr(*SLOT, "0L AS ts_us").distinct())
-        changed = materialize(best_matches(self._queries.pair(samples), fallbacks, ["query_id", *SLOT]))
+        scores = self._queries.pair(samples)
+        changed = materialize(best_matches(scores, fallbacks, [*SLOT, "query_id"]))
+        unchanged = self._by_slot.read(only=changed).join(changed, SLOT, "left_anti")
         self._by_slot.upsert(run, changed)
-
-        unchanged = self._by_slot.read(only=changed.select("video_id")).join(changed, SLOT, "left_anti")
-        best = F.min(F.struct(-grade(), "ts_us", "similarity")).alias("best")
-        matches = changed.unionByName(unchanged).groupBy(*SEARCH)
-        matches = matches.agg(best, F.sum("n_samples").alias("n_samples"))
-        self._by_video.upsert(run, matches.select(*SEARCH, "best.ts_us", "best.similarity", "n_samples"))
+        self._by_video.upsert(run, best_of_slots(changed.unionByName(unchanged)))
 
     def result(self):
-        return self._by_video.read()
+        return self._by_video.read().drop("start_us")
 
 
 def _sample_again(

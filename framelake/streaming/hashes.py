@@ -7,40 +7,41 @@ from framelake import schemas
 from framelake.functions.hashes import average_hash, to_hex
 from framelake.functions.images import image_fault
 from framelake.operators.fingerprints import fingerprint_images
-from framelake.operators.ordered import first_per
+from framelake.operators.ordered import first_per, latest_per
 from framelake.operators.stored_hashes import accepted_records, rejected_records
-from framelake.sinks.tables import AppendedTable, KeyedTable
 from framelake.storage.runs import new_run
 from framelake.storage.versions import committed_versions
 from framelake.streaming.job import StreamJob
 
+_ASSET = "asset_id bigint, stored_at timestamp, hash_id bigint, fp array<bigint>, n_versions bigint"
+_INDEX_ENTRY = "image_id bigint, fp array<bigint>, changed_at timestamp, change_id bigint"
+
 
 class AssetHashes(StreamJob):
     """Keeps the newest well-formed hash of every outside asset, and counts its versions."""
 
     def __init__(self, spark: SparkSession, out: str | None):
         super().__init__(spark, out)
-        entry = "asset_id bigint, stored_at timestamp, hash_id bigint, fp array<bigint>, n_versions bigint"
-        self._current = KeyedTable(spark, self.folder, "current", entry, ["asset_id"])
+        self._current = self.keyed_table("current", _ASSET, "asset_id")
         record = f"{schemas.TABLES['stored_hashes']}, reason string"
-        self.rejected = AppendedTable(spark, self.folder, "rejected", record)
+        self.rejected = self.appended_table("rejected", record)
 
     def transform(self, stream):
         return stream.dropDuplicates(["hash_id"])
 
     def apply(self, batch, run):
-        def combine(entries):
-            newest = F.max(F.struct("stored_at", "hash_id", "fp")).alias("newest")
-            merged = entries.groupBy("asset_id").agg(newest, F.sum("n_versions").alias("n_versions"))
-            return merged.select("asset_id", "newest.*", "n_versions")
-
         records = run.write("records", batch)
         self.rejected.append(run, rejected_records(records))
         entries = accepted_records(records).drop("encoding").withColumn("n_versions", F.expr("1L"))
-        self._current.merge(run, entries, combine)
+        self._current.merge(run, entries, self._newest)
+
+    @staticmethod
+    def _newest(entries: DataFrame) -> DataFrame:
+        return latest_per(entries, "asset_id", ["stored_at", "hash_id"], "n_versions")
 
     def result(self):
-        return self._current.read().select("asset_id", "hash_id", to_hex().alias("hash_hex"), "n_versions")
+        current = self._current.read()
+        return current.select("asset_id", "hash_id", to_hex().alias("hash_hex"), "n_versions")
 
 
 class FingerprintIndex(StreamJob):
@@ -54,21 +55,20 @@ class FingerprintIndex(StreamJob):
 
     def __init__(self, spark: SparkSession, out: str | None, images: DataFrame):
         super().__init__(spark, out)
-        entry = "image_id bigint, fp array<bigint>, changed_at timestamp, change_id bigint"
-        self._index = KeyedTable(spark, self.folder, "index", entry, ["image_id"])
+        self._index = self.keyed_table("index", _INDEX_ENTRY, "image_id")
         change = f"{schemas.TABLES['image_changes']}, reason string"
-        self.rejected = AppendedTable(spark, self.folder, "changes/verdict=rejected", change)
+        self.rejected = self.appended_table("changes/verdict=rejected", change)
         if not committed_versions(self.folder):
             with new_run(spark, self.folder) as run:
                 self._index.upsert(run, fingerprint_images(images, "image_id"))
 
     def transform(self, stream):
-        kind = F.col("change_kind")
-        reason = F.when(kind == "put", image_fault()).when(~kind.eqNullSafe("delete"), "unknown_kind")
+        is_put, is_delete = (F.col("change_kind").eqNullSafe(kind) for kind in ("put", "delete"))
+        reason = F.when(is_put, image_fault()).when(~is_delete, "unknown_kind")
         counts = F.isnull("reason")
         changes = stream.withColumn("reason", reason).withColumns(
             {
-                "fp": F.when(kind == "put", average_hash()),
+                "fp": F.when(is_put, average_hash()),
                 "image": F.when(~counts, F.col("image")),
                 "verdict": F.when(counts, "accepted").otherwise("rejected"),
             }
@@ -76,11 +76,13 @@ class FingerprintIndex(StreamJob):
         return changes.dropDuplicates(["change_id"])
 
     def apply(self, batch, run):
-        def combine(entries):
-            return first_per(entries, ["image_id"], [F.desc("changed_at"), F.desc("change_id")])
-
         changes = run.write("changes", batch, partition_by="verdict").where("reason IS NULL")
-        self._index.merge(run, changes.select("image_id", "fp", "changed_at", "change_id"), combine)
+        entries = changes.select("image_id", "fp", "changed_at", "change_id")
+        self._index.merge(run, entries, self._newest)
+
+    @staticmethod
+    def _newest(entries: DataFrame) -> DataFrame:
+        return first_per(entries, ["image_id"], [F.desc("changed_at"), F.desc("change_id")])
 
     def result(self):
         entries = self._index.read().where("fp IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from framelake.session import prepare
+from framelake.sinks.tables import AppendedTable, KeyedTable
 from framelake.storage.runs import OpenRun, numbered_run, output_folder
 from framelake.storage.versions import committed_versions, written_once
 
@@ -34,6 +35,14 @@ class StreamJob(ABC):
         self.spark = prepare(spark)
         self.folder = output_folder(spark, out)
 
+    def appended_table(self, name: str, schema: str) -> AppendedTable:
+        """Declare a table of this job that only grows."""
+        return AppendedTable(self.spark, self.folder, name, schema)
+
+    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
+        """Declare a table of this job with one current row per key."""
+        return KeyedTable(self.spark, self.folder, name, schema, key)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that run within the stream, where they can use Spark's state store."""
         return stream

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from framelake.functions.hashes import to_hex
 from framelake.operators.file_cutting import segment_files
 from framelake.operators.fingerprints import fingerprint_images
-from framelake.operators.ordered import first_per
+from framelake.operators.ordered import first_per, latest_per
 from framelake.sinks.raw_clips import MANIFEST
-from framelake.sinks.tables import AppendedTable, KeyedTable
 from framelake.sources.image_files import ImageFolder
 from framelake.sources.uploads import UPLOAD, unpack_images, with_paths
 from framelake.sources.video_files import probe_videos, unreadable_videos
@@ -26,7 +25,7 @@ class _VideoInbox(StreamJob):
     def __init__(self, spark: SparkSession, out: str | None, inbox: str):
         super().__init__(spark, out)
         self._inbox = files.qualify(spark, inbox)
-        self.unreadable = AppendedTable(spark, self.folder, "unreadable", f"{_UPLOAD}, reason string")
+        self.unreadable = self.appended_table("unreadable", f"{_UPLOAD}, reason string")
 
     def transform(self, stream):
         return with_paths(stream, self._inbox)
@@ -43,18 +42,16 @@ class CatalogSync(_VideoInbox):
     def __init__(self, spark: SparkSession, out: str | None, inbox: str):
         super().__init__(spark, out, inbox)
         entry = f"{_UPLOAD}, duration_us bigint, width int, height int, n_uploads bigint"
-        self._catalogue = KeyedTable(spark, self.folder, "catalogue", entry, ["file_path"])
+        self._catalogue = self.keyed_table("catalogue", entry, "file_path")
 
     def apply(self, batch, run):
-        def combine(entries):
-            latest = F.max(F.struct("modified_at", "file_id", "duration_us", "width", "height"))
-            counted = F.sum("n_uploads").alias("n_uploads")
-            merged = entries.groupBy("file_path").agg(latest.alias("latest"), counted)
-            return merged.select("file_path", "latest.*", "n_uploads")
-
         readable = self._probe(batch, run).where("status = 'ok'")
         entries = readable.selectExpr(*UPLOAD, "duration_us", "width", "height", "1L AS n_uploads")
-        self._catalogue.merge(run, entries, combine)
+        self._catalogue.merge(run, entries, self._newest)
+
+    @staticmethod
+    def _newest(entries: DataFrame) -> DataFrame:
+        return latest_per(entries, "file_path", ["modified_at", "file_id"], "n_uploads")
 
     def result(self):
         columns = "file_path", "file_id", "duration_us", "width", "height", "n_uploads"
@@ -66,8 +63,8 @@ class UploadSegmenter(_VideoInbox):
 
     def __init__(self, spark: SparkSession, out: str | None, inbox: str):
         super().__init__(spark, out, inbox)
-        self._uploads = AppendedTable(spark, self.folder, "uploads", "file_id bigint, status string")
-        self.manifest = AppendedTable(spark, self.folder, "manifest", MANIFEST)
+        self._uploads = self.appended_table("uploads", "file_id bigint, status string")
+        self.manifest = self.appended_table("manifest", MANIFEST)
 
     def apply(self, batch, run):
         self.manifest.append(run, segment_files(self._probe(batch, run), run.path("segments")))
@@ -90,9 +87,9 @@ class ImageUploads(StreamJob):
         known = fingerprint_images(images, "image_id").groupBy("fp")
         self._library = materialize(known.agg(F.min("image_id").alias("image_id")))
         hashed = "file_id bigint, modified_at timestamp, fp array<bigint>"
-        self._hashes = AppendedTable(spark, self.folder, "hashes", hashed)
-        self._firsts = KeyedTable(spark, self.folder, "first_uploads", hashed, ["fp"])
-        self.set_aside = AppendedTable(spark, self.folder, "set_aside", f"{_UPLOAD}, reason string")
+        self._hashes = self.appended_table("hashes", hashed)
+        self._firsts = self.keyed_table("first_uploads", hashed, "fp")
+        self.set_aside = self.appended_table("set_aside", f"{_UPLOAD}, reason string")
 
     def apply(self, batch, run):
         folder = ImageFolder(self.spark, unpack_images(batch, run.path("files")))
@@ -101,7 +98,11 @@ class ImageUploads(StreamJob):
         self.set_aside.append(run, folder.unreadable(decoded).unionByName(others))
         hashes = decoded.where("file_format = 'png'").select("file_id", "modified_at", "fp")
         self._hashes.append(run, hashes)
-        self._firsts.merge(run, hashes, lambda rows: first_per(rows, ["fp"], ["modified_at", "file_id"]))
+        self._firsts.merge(run, hashes, self._oldest)
+
+    @staticmethod
+    def _oldest(hashes: DataFrame) -> DataFrame:
+        return first_per(hashes, ["fp"], ["modified_at", "file_id"])
 
     def result(self):
         firsts = self._firsts.read().selectExpr("fp", "file_id AS first_file_id")

@@ -74,7 +74,8 @@ def _videos_and_frames(random) -> tuple[list, list]:
     }
     # Each of these is a trimmed copy of the one before, and the last two are the same.
     for copy, first in enumerate([0, 2, 4, 6, 8, 8]):
-        reels[20 + copy] = (6 * SECOND, shown(range(0, 6 * SECOND, SECOND), range(100 + first, 120)))
+        pictures = shown(range(0, 6 * SECOND, SECOND), range(100 + first, 120))
+        reels[20 + copy] = (6 * SECOND, pictures)
     videos = [
         {
             "video_id": video_id,
@@ -102,7 +103,8 @@ def _repeated_and_shuffled(rows: list, random) -> list:
 
 def _audio_frames(random) -> list:
     rows = []
-    for video_id, period, lead in [(1, 175_000, 2 * SECOND), (2, 500_000, -SECOND), (10, SECOND, 0)]:
+    tracks = [(1, 175_000, 2 * SECOND), (2, 500_000, -SECOND), (10, SECOND, 0)]
+    for video_id, period, lead in tracks:
         for seq in range(0, 400, 3):
             ts = None if seq % 51 == 0 else seq * period + lead
             samples = [random.bytes(4), random.bytes(6), b"", None][seq % 4]
@@ -116,7 +118,8 @@ def _clip_requests(random) -> list:
         *((25 * SECOND, 35 * SECOND), (25 * SECOND, 35 * SECOND), (35 * SECOND, 36 * SECOND)),
         *((40 * SECOND + 1, 40 * SECOND + 2), (40 * SECOND + 3, 40 * SECOND + 4)),
         *((-9, -2), (50 * SECOND, 130 * SECOND), (61 * SECOND, 62 * SECOND)),
-        *((95 * SECOND, 96 * SECOND), (500 * SECOND, LONG_MAX), (None, 1), (1, None), (5, 5), (9, 1)),
+        *((95 * SECOND, 96 * SECOND), (500 * SECOND, LONG_MAX)),
+        *((None, 1), (1, None), (5, 5), (9, 1)),
     ]
     ranges = [(video, *pair) for video in (1, 2, 3, 4, 5, 9, 10, 99, None) for pair in bounds]
     ranges += [(video, LONG_MIN, LONG_MAX) for video in (3, 6, 7, 8, LONG_MAX)]

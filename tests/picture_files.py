@@ -1,4 +1,4 @@
-"""Plain PNG and baseline JPEG coding by the standards, to check the library's reading and writing."""
+"""Plain PNG and baseline JPEG coding by the standards, to check the library against."""
 
 import struct
 import zlib

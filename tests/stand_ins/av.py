@@ -68,7 +68,9 @@ class _Input:
 
     def decode(self, *streams):
         kinds = tuple(VideoFrame if stream.type == "video" else AudioFrame for stream in streams)
-        return (f for f in self._frames if isinstance(f, kinds) and f.pts * f.time_base >= self._from)
+        return (
+            f for f in self._frames if isinstance(f, kinds) and f.pts * f.time_base >= self._from
+        )
 
 
 @contextmanager

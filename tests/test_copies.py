@@ -131,7 +131,9 @@ def test_stock_footage_in_every_video_pairs_none_of_them(spark):
 
 def test_twins_share_their_links_and_a_tied_shift_is_negative_from_either_side(spark):
     reels = {1: [1, 2], 2: [2, 1], 3: [1, 2], 4: [1, 2]}
-    rows = [(v, n, n, n, image(scene(s))) for v, scenes in reels.items() for n, s in enumerate(scenes)]
+    rows = [
+        (v, n, n, n, image(scene(s))) for v, scenes in reels.items() for n, s in enumerate(scenes)
+    ]
     found = video_copies.align_duplicates(table(spark, "frames", rows))
     assert rows_of(found) == [
         (a, b, -1, 1, 2) if 2 in (a, b) else (a, b, 0, 2, 2) for a, b in combinations(reels, 2)

@@ -31,7 +31,9 @@ def test_similar_videos_are_nearly_the_true_nearest(spark, mixed_library):
     assert found == sorted(found, key=lambda row: (row[0], -round(row[3], 9), row[2]))
     exact = [scores[row_of[video], row_of[other]] for video, _, other, _ in found]
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-9)
-    close = [score >= true_best[row_of[video], place - 1] - 0.05 for video, place, _, score in found]
+    close = [
+        score >= true_best[row_of[video], place - 1] - 0.05 for video, place, _, score in found
+    ]
     assert np.mean(close) >= 0.95
 
 

@@ -49,6 +49,8 @@ def test_no_window_spans_a_whole_video(spark, awkward):
     assert not any(re.search(r"\], \[video_id#\d+L\]", window) for window in windows)
 
 
-@pytest.mark.parametrize("job", [fingerprints.audit_fingerprints, fingerprints.compare_fingerprints])
+@pytest.mark.parametrize(
+    "job", [fingerprints.audit_fingerprints, fingerprints.compare_fingerprints]
+)
 def test_stored_hashes_never_leave_the_jvm(spark, awkward, job):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(job(spark, awkward)))

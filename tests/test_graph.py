@@ -47,7 +47,8 @@ def test_hops_take_the_shortest_way(monkeypatch, spark, task_links):
 def test_the_greedy_set_equals_a_sequential_visit(configured, spark, one_range):
     random = np.random.default_rng(0)
     ids = random.permutation(120).tolist()
-    by_rank = {(n, n + 1) for n in range(40)} | {tuple(sorted(p)) for p in random.choice(120, (99, 2))}
+    chain = {(n, n + 1) for n in range(40)}
+    by_rank = chain | {tuple(sorted(pair)) for pair in random.choice(120, (99, 2))}
     links = [(ids[early], ids[late]) for early, late in by_rank if early != late]
     kept = set()
     for node in ids:

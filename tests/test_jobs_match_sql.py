@@ -30,6 +30,7 @@ STATEMENTS = {
     search.search_videos: search_sql.BEST_MOMENTS,
     search.score_frames: search_sql.SAMPLE_SCORES,
     search.best_per_slot: search_sql.BEST_PER_SLOT,
+    search.best_per_video: search_sql.BEST_SLOTS,
     search.top_videos: search_sql.TOP_VIDEOS,
     search.find_appearances: search_sql.APPEARANCES,
     search.search_every_frame: search_sql.BEST_OF_ALL_FRAMES,
@@ -38,6 +39,7 @@ STATEMENTS = {
     search.search_by_colour_and_hash: search_sql.NEAREST_OF_SHORTLIST,
     search.search_images_by_colour: search_sql.TOP_IMAGES,
     search.build_frame_index: search_sql.FRAME_INDEX,
+    search.search_frame_index: search_sql.BEST_MOMENTS,
     cutting.segment_videos: cutting_sql.SILENT_SEGMENTS,
     cutting.segment_with_audio: cutting_sql.SEGMENTS_WITH_SOUND,
     cutting.extract_clips: cutting_sql.REQUESTED_CLIPS,

@@ -41,3 +41,4 @@ def test_an_id_filter_keeps_everything_once_the_ids_are_too_many(monkeypatch, sp
     assert rows.where(joins.among(ids.limit(0), "id")).isEmpty()
     monkeypatch.setattr(joins, "LISTED_IDS", 1)
     assert rows.where(joins.among(ids, "id")).count() == 6
+    assert rows_of(joins.only_among(rows, ids, "id")) == [(1,), (2,)]

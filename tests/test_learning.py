@@ -42,9 +42,12 @@ def test_the_pair_matcher_beats_the_distance_rule(spark, sample_library, tmp_pat
     assert accuracies[0] > accuracies[1]
 
     run, tables = latest_run(spark, tmp_path), Library(spark, sample_library)
-    assert rows_of(run.read("report"), "decider", "accuracy") == [*zip(("model", "rule"), accuracies)]
+    reported = rows_of(run.read("report"), "decider", "accuracy")
+    assert reported == [*zip(("model", "rule"), accuracies)]
     swapped = tables["image_pairs"].selectExpr("pair_id", "left_id right_id", "right_id left_id")
-    again = VerdictModel.load(run.path("model")).judge(pair_evidence(swapped, tables["images"]), "is_same")
+    again = VerdictModel.load(run.path("model")).judge(
+        pair_evidence(swapped, tables["images"]), "is_same"
+    )
     assert_same_rows(again.select(*judged.columns), judged)
 
 
@@ -68,7 +71,9 @@ def test_the_cut_detector_beats_the_colour_rule(spark, sample_library, tmp_path)
     assert rows_of(report, "decider", "f1") == [*zip(("model", "rule"), scores)]
 
 
-def test_scene_tags_make_far_fewer_mistakes_than_the_commonest_label(spark, mixed_library, tmp_path):
+def test_scene_tags_make_far_fewer_mistakes_than_the_commonest_label(
+    spark, mixed_library, tmp_path
+):
     tagged = learning.learn_scene_tags(spark, mixed_library, tmp_path)
     labelled = [row for row in rows_of(tagged) if row[1] is not None]
     learned = Counter(label for n, label, _ in labelled if n % 5)
@@ -129,7 +134,9 @@ def test_every_mood_is_used_even_if_one_profile_dominates(spark, n_profiles):
 
 
 def test_the_projection_keeps_nearly_the_most_variance(spark, mixed_library, tmp_path):
-    counts = np.array([*dense_histograms(pictures_sql.HISTOGRAMS, mixed_library, "image_id").values()])
+    counts = np.array(
+        [*dense_histograms(pictures_sql.HISTOGRAMS, mixed_library, "image_id").values()]
+    )
     shares = counts / counts.sum(axis=1, keepdims=True)
     centred = shares - shares.mean(axis=0)
     found = rows_of(learning.project_histograms(spark, mixed_library, tmp_path))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from framelake.operators import ordered
 from tests.support import SECOND, assert_same_rows, rows_of, table
 
-WHOLE_KEY = "OVER (PARTITION BY key ORDER BY ts_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+WHOLE_KEY = """
+    OVER (PARTITION BY key ORDER BY ts_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,9 @@ def test_runs_of_equal_values_span_blocks_but_never_skip_a_run(rows, events):
     for (key, value), run in groupby(events, key=lambda event: (event[0], event[2])):
         times = [ts for _, ts, _ in run]
         expected.append((key, times[0], times[-1], len(times), value))
-    found = ordered.runs(rows, ["key"], lambda w: F.col("value") == F.lag("value").over(w), ["value"])
+    found = ordered.runs(
+        rows, ["key"], lambda w: F.col("value") == F.lag("value").over(w), ["value"]
+    )
     assert rows_of(found) == expected
 
 
@@ -65,4 +68,5 @@ def test_intervals_merge_even_when_a_long_one_swallows_later_blocks(spark, event
             end, weight = max(end, reach), weight + before
         expected.append((key, start, end, weight))
     given = table(spark, "key int, low bigint, high bigint, weight bigint", intervals)
-    assert rows_of(ordered.merge_intervals(given, ["key"], "low", "high", "weight", gap)) == expected
+    merged = ordered.merge_intervals(given, ["key"], "low", "high", "weight", gap)
+    assert rows_of(merged) == expected

@@ -71,7 +71,9 @@ def test_streamed_uploads_name_their_library_image_and_first_upload(
 ):
     uploaded = hashes_of(pictures_of(decoded, "png"))
     library = rows_of(run_sql(fingerprints_sql.IMAGE_HASHES, mixed_library))
-    times = {row["file_id"]: row["modified_at"] for row in stored_rows(mixed_library, "image_files")}
+    times = {
+        row["file_id"]: row["modified_at"] for row in stored_rows(mixed_library, "image_files")
+    }
     expected = [
         (
             file_id,
@@ -97,7 +99,9 @@ def test_written_stills_come_back_unchanged_from_a_plain_folder(spark, sample_li
     jpeg = next(content for content in files if content and content.endswith(b"\xff\xd9"))
     (folder / "cut off.jpg").write_bytes(jpeg[:-9])
     (folder / "padded.png").write_bytes(jpeg + bytes(5))
-    found = folders.decode_image_folder(spark, folder).select("file_path", "file_format", "image.data")
+    found = folders.decode_image_folder(spark, folder).select(
+        "file_path", "file_format", "image.data"
+    )
     *stills, cut_off, padded = rows_of(found)
     assert [data for *_, data in stills] == [image(pixels)["data"] for pixels in pictures]
     assert (cut_off[1], padded[1]) == ("unreadable", "jpeg")

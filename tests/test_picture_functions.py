@@ -81,7 +81,8 @@ def test_other_bin_counts_and_the_profile(spark):
     both = F.struct(histogram("image", 3, 2), colour_profile(histogram()))
     [(coarse, profile)] = evaluate(spark, both, [image([[RED, BLUE, BLUE, WHITE]])])
     assert (coarse.bins, coarse.counts) == ([0, 1, 5], [1, 1, 2])
-    assert {entry: share for entry, share in enumerate(profile) if share} == {0: 0.25, 5: 0.25, 41: 0.5}
+    shares = {entry: share for entry, share in enumerate(profile) if share}
+    assert shares == {0: 0.25, 5: 0.25, 41: 0.5}
     with pytest.raises(ValueError, match="hue bins"):
         histogram("image", 181, 1)
 

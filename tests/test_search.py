@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from framelake import Library
 from framelake.operators import queries as query_sets
-from framelake.operators import search
+from framelake.operators import sampling, search
 from framelake.operators.queries import load_queries
 from framelake.plans import search as jobs
 from framelake.plans import search_sql, streams, streams_sql, timeline_sql
@@ -41,7 +42,7 @@ def test_ties_go_to_the_earliest_and_no_positive_score_gives_time_zero(spark):
 
 
 def test_ids_may_be_strings(spark):
-    videos = table(spark, "video_id string, duration_us bigint", [("intro", SECOND)])
+    videos = table(spark, "videos", [(0, "v", SECOND)]).withColumn("video_id", F.lit("intro"))
     frames = table(spark, "frames", [(0, 0, 0, 5, flat(RED))]).drop("video_id")
     pictures = frames.selectExpr("'logo' AS query_id", "image")
     frames = frames.selectExpr("*", "'intro' AS video_id")
@@ -63,6 +64,30 @@ def test_too_many_queries_to_inline_give_the_same(monkeypatch, spark, awkward, j
     assert_same_rows(job(spark, awkward), run_sql(statement, awkward))
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (jobs.score_frames, search_sql.SAMPLE_SCORES),
+        (jobs.build_frame_index, search_sql.FRAME_INDEX),
+    ],
+    ids=["scores", "index"],
+)
+def test_guessing_the_samples_first_gives_the_same(
+    monkeypatch, spark, mixed_library, job, statement
+):
+    monkeypatch.setattr(sampling, "LARGE_PICTURE_PIXELS", 0)
+    assert_same_rows(job(spark, mixed_library), run_sql(statement, mixed_library))
+
+
+def test_samples_shifted_by_a_torn_picture_are_still_described(spark):
+    videos = table(spark, "videos", [(1, "v", 9 * SECOND, 1920, 1080)])
+    pictures = [flat(RED) | {"data": b"torn"}, *(flat(RED, width) for width in (1, 2, 3))]
+    frames = [(1, n, n, n * SECOND // 2, picture) for n, picture in enumerate(pictures)]
+    frames = table(spark, "frames", frames * 2)
+    found = sampling.describe_samples(frames, videos, width=F.col("image.width"))
+    assert rows_of(found, "ts_us", "width") == [(500_000, 1), (1_500_000, 3)]
+
+
 def test_a_search_sets_bad_input_aside_and_can_save_its_samples(spark, awkward, tmp_path):
     matches = jobs.search_videos(spark, awkward, tmp_path, save_samples=True)
     run = latest_run(spark, tmp_path)

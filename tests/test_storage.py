@@ -36,7 +36,9 @@ def test_a_run_replaces_the_earlier_one_only_if_it_finishes(spark, tmp_path):
         stopped.write("half", spark.range(2))
         raise Stopped
     with pytest.raises(Exception, match="side table"), new_run(spark, tmp_path) as failed:
-        failed.write_alongside("rejects", spark.range(1).selectExpr("int(raise_error('side table'))"))
+        failed.write_alongside(
+            "rejects", spark.range(1).selectExpr("int(raise_error('side table'))")
+        )
     assert latest_run(spark, tmp_path).folder == first.folder
 
     with new_run(spark, tmp_path) as second:

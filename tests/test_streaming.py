@@ -71,8 +71,8 @@ def test_frames_are_stored_or_rejected_once(spark, tmp_path, deliver):
 def test_an_older_put_that_comes_late_does_not_undo_a_delete(spark, tmp_path, deliver):
     job = FingerprintIndex(spark, tmp_path / "out", table(spark, "images", [(1, flat(RED))]))
     assert deliver(job, "image_changes", [(1, 1, "delete", instant(5))]) == []
-    late = [(2, 1, "put", instant(4), flat(RED)), (3, 1, "put", instant(6)), (4, 1, None, instant())]
-    assert deliver(job, "image_changes", late) == []
+    invalid = [(3, 1, "put", instant(6)), (4, 1, None, instant(7))]
+    assert deliver(job, "image_changes", [(2, 1, "put", instant(4), flat(RED)), *invalid]) == []
     reasons = rows_of(job.rejected.read(), "change_id", "reason")
     assert reasons == [(3, "no_image"), (4, "unknown_kind")]
 
@@ -96,9 +96,10 @@ def test_a_stopped_stream_resumes_without_loss_or_repeat(
             if len(committed_versions(job.folder)) == n_committed:
                 raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(job_type, step, stopping)
-            backfill(spark, awkward, tmp_path)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                backfill(spark, awkward, tmp_path)
         return committed_versions(str(tmp_path))
 
     # First the second batch is written but not committed, then committed without Spark knowing.

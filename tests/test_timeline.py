@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from framelake.operators import ranges, slots
+from framelake.operators import ranges, sampling, slots
 from tests.support import RED, SECOND, flat, rows_of, table
 
 PERIODS = {0: 200_000, 1: 350_000}
@@ -37,7 +37,7 @@ def test_slots_cover_the_duration_however_long_it_is(spark):
 @pytest.mark.parametrize("batch_rows", [7, 10_000])
 def test_samples_drift_and_start_afresh_in_every_slot(configured, videos, frames, batch_rows):
     with configured("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
-        samples = slots.sample_frames(frames, videos)
+        samples = sampling.sample_frames(frames, videos)
         assert counts_per_slot(samples) == [30, 30, 30, 10, 29, 29, 29, 29, 29, 24]
         drifting = rows_of(samples.where("video_id = 1"), "ts_us", "sample_no")
     assert drifting[:3] == [(0, 0), (1_050_000, 1), (2_100_000, 2)]

@@ -12,14 +12,23 @@ from framelake.operators import cutting as cutters
 from framelake.operators import joins
 from framelake.operators.file_cutting import sample_files
 from framelake.operators.ranges import with_range
-from framelake.operators.slots import sample_frames
+from framelake.operators.sampling import sample_frames
 from framelake.plans import cutting, cutting_sql, folders, uploads_sql
 from framelake.sinks.clips import read_clips
 from framelake.sources import video_files
 from framelake.sources.uploads import unpack_videos
 from framelake.storage.runs import latest_run
 from tests.awkward_library import PATHS
-from tests.support import RED, SECOND, assert_same_rows, flat, rows_of, run_sql, table, write_library
+from tests.support import (
+    RED,
+    SECOND,
+    assert_same_rows,
+    flat,
+    rows_of,
+    run_sql,
+    table,
+    write_library,
+)
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +109,8 @@ def test_a_clip_of_a_file_decodes_to_the_rows_of_its_range(spark, video_folder,
     folders.clip_folder(spark, video_folder, tmp_path, start_us=3 * SECOND, end_us=9 * SECOND)
     run = latest_run(spark, tmp_path)
     wanted = with_range(run.read("catalogue").where(is_chosen), 3 * SECOND, 9 * SECOND)
-    clip = content(video_files.scan_av(video_files.scan_videos(spark, run.path("clips")).where(is_chosen)))
+    written = video_files.scan_videos(spark, run.path("clips")).where(is_chosen)
+    clip = content(video_files.scan_av(written))
     assert [kind for kind, _ in clip] == ["video", "audio"] * 6 + ["video"]
     assert clip == content(video_files.scan_av(wanted))
 
@@ -126,5 +136,7 @@ def test_a_search_of_files_can_save_its_samples(spark, awkward, video_folder, tm
         spark, video_folder, tmp_path, query_images=pictures, save_samples=True
     )
     samples = Path(latest_run(spark, tmp_path).path("samples"))
-    saved = sorted((int(source.name), len(list(source.glob("*.png")))) for source in samples.iterdir())
+    saved = sorted(
+        (int(source.name), len(list(source.glob("*.png")))) for source in samples.iterdir()
+    )
     assert saved == rows_of(matches, "file_id", "n_samples")
