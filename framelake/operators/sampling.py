@@ -105,10 +105,13 @@ def _describe_guessed_samples(
     named = [feature.alias(name) for name, feature in features.items()]
     plausible = frames.where("ts_us >= 0").where(has_shape()).select(*MOMENT, "frame_no")
     guesses = small_side(sample_kept(plausible).selectExpr(*FRAME, "true AS guessed"))
+    # As a generator this stays a step of its own, so Spark doesn't queue the other frames' pixels
+    # while it waits for Python.
+    image_if_guessed = F.explode(F.array(F.when(F.col("guessed"), F.col("image"))))
     scanned = (
         showable_frames(frames)
         .join(guesses, FRAME, "left")
-        .withColumn("image", F.when(F.col("guessed"), F.col("image")))
+        .withColumn("image", image_if_guessed)
         .select(*MOMENT, "frame_no", "guessed", *named)
     )
     samples = materialize(sample_kept(scanned))
