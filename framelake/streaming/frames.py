@@ -25,6 +25,7 @@ from framelake.operators.search import (
 from framelake.operators.slots import SLOT, in_catalogued_slots, slot_start
 from framelake.storage.scratch import materialize
 from framelake.streaming.job import StreamJob
+from framelake.streaming.repeats import thinned, without_repeats
 
 _TALLY = "hour_start timestamp, video_id bigint, n_stored bigint, n_rejected bigint"
 _SEARCH = "query_id bigint, video_id bigint"
@@ -49,7 +50,7 @@ class FrameIngest(StreamJob):
         self._tallies = self.appended_table("tallies", _TALLY)
 
     def transform(self, stream):
-        judged = stream.dropDuplicates(FRAME).withColumn("reason", frame_fault())
+        judged = without_repeats(stream, FRAME).withColumn("reason", frame_fault())
         return judged.withColumn("verdict", F.expr("if(reason IS NULL, 'stored', 'rejected')"))
 
     def apply(self, batch, run):
@@ -85,7 +86,7 @@ class MatchAlerts(StreamJob):
         )
         # Repeats are dropped last, so the state holds the keys of alerts and not of all frames.
         alerts = compared.where(reaches(STRONG_MATCH) & (F.col("distance") <= HEAVY_EDIT))
-        return alerts.dropDuplicates(["query_id", *FRAME])
+        return without_repeats(alerts, ["query_id", *FRAME])
 
     def apply(self, batch, run):
         self._alerts.append(run, batch)
@@ -105,7 +106,7 @@ class AppearanceLog(StreamJob):
 
     def transform(self, stream):
         hits = self._queries.pair(_scored(stream, self._queries)).where(reaches(STRONG_MATCH))
-        return hits.select(*SEARCH, "ts_us").dropDuplicates()
+        return without_repeats(hits.drop("similarity"), [*SEARCH, "ts_us"])
 
     def apply(self, batch, run):
         alone = "ts_us AS first_ts_us", "ts_us AS last_ts_us", "1L AS n_hits"
@@ -138,7 +139,8 @@ class RunningSearch(StreamJob):
         scored = _scored(stream, self._queries, "frame_no", slot_start().alias("start_us"))
         # The state passes the scores through unread, so it holds them as opaque text.
         return (
-            scored.withColumn("colours", F.to_json("colours"))
+            thinned(scored, MOMENT, rank="frame_no")
+            .withColumn("colours", F.to_json("colours"))
             .groupBy(*SLOT)
             .applyInPandasWithState(
                 _sample_again,

@@ -10,6 +10,7 @@ from framelake.storage.versions import committed_versions
 from framelake.streaming.frames import AppearanceLog, FrameIngest, RunningSearch
 from framelake.streaming.hashes import AssetHashes, FingerprintIndex
 from framelake.streaming.job import StreamJob, follow
+from framelake.streaming.repeats import thinned
 from framelake.streaming.uploads import UploadSegmenter
 from tests.support import (
     BLUE,
@@ -46,6 +47,13 @@ def frame(frame_no: int, seconds: float, colour) -> tuple:
     return 1, frame_no, frame_no, int(seconds * SECOND), flat(colour), instant()
 
 
+def test_thinning_keeps_the_lowest_rank_of_every_key_and_little_else(spark, configured):
+    rows = spark.range(600, numPartitions=1).selectExpr("id % 3 AS key", "abs(id - 150) AS rank")
+    with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 100):
+        found = rows_of(thinned(rows, ["key"], "rank"))
+    assert found == [(0, 0), (0, 51), (1, 1), (1, 53), (2, 1), (2, 52)]
+
+
 def test_a_late_frame_withdraws_the_best_match(spark, tmp_path, deliver, red_query):
     videos = table(spark, "videos", [(1, "v", 30 * SECOND)])
     job = RunningSearch(spark, tmp_path / "out", videos, red_query)
