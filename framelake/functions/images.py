@@ -1,6 +1,6 @@
 """Column functions over image structs. Each gives null for an image that is not usable."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,22 +59,20 @@ def bgr_image(width: Column | str, height: Column | str, data: Column | str) ->
     )
 
 
-def _stacks(images: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The usable images of a batch as (row numbers, stack), grouped by shape."""
-    fields = {field.name.lower(): values for field, values in zip(images.type, images.flatten())}
-    sizes = [fields[name].fill_null(0).to_numpy() for name in ("height", "width", "nchannels")]
-    shapes = np.column_stack(sizes)
-    lengths = pc.binary_length(fields["data"]).fill_null(0).to_numpy()
-    usable = (shapes > 0).all(axis=1) & np.isin(sizes[2], CHANNEL_COUNTS)
+def _stacks(sizes: Sequence[pa.Array], data: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A batch's usable images as (row numbers, stack), grouped by height, width and channels."""
+    shapes = np.column_stack([size.fill_null(0).to_numpy() for size in sizes])
+    lengths = pc.binary_length(data).fill_null(0).to_numpy()
+    usable = (shapes > 0).all(axis=1) & np.isin(shapes[:, 2], CHANNEL_COUNTS)
     usable &= shapes.prod(axis=1, dtype=np.float64) == lengths
-    by_shape = np.lexsort(sizes)
+    by_shape = np.lexsort(shapes.T)
     by_shape = by_shape[usable[by_shape]]
     if not len(by_shape):
         return
     changes = np.flatnonzero(np.diff(shapes[by_shape], axis=0).any(axis=1)) + 1
     for rows in np.split(by_shape, changes):
         shape = shapes[rows[0]]
-        content = fields["data"].take(rows).buffers()[2]
+        content = data.take(rows).buffers()[2]
         stack = np.frombuffer(content, np.uint8, len(rows) * shape.prod()).reshape(-1, *shape)
         step = max(1, STACK_PIXELS // shape[:2].prod())
         for start in range(0, len(rows), step):
@@ -87,16 +85,18 @@ def per_image(
     """Apply ``compute``, which gives one value per picture of a stack, to an image column."""
     nothing = pa.array([], to_arrow_type(result))
 
-    def from_pixels(images: pa.Array) -> pa.Array:
-        places = np.full(len(images), -1)
+    def from_pixels(*fields: pa.Array) -> pa.Array:
+        *sizes, data = fields
+        places = np.full(len(data), -1)
         values, n_done = [], 0
-        for rows, stack in _stacks(images):
+        for rows, stack in _stacks(sizes, data):
             values.append(compute(stack))
             places[rows] = np.arange(n_done, n_done + len(rows))
             n_done += len(rows)
         return pa.concat_arrays(values or [nothing]).take(pa.array(places, mask=places < 0))
 
-    return vectorized(from_pixels, result)(image)
+    fields = map(column_of(image).getField, ("height", "width", "nchannels", "data"))
+    return vectorized(from_pixels, result)(*fields)
 
 
 def hsv_planes(image: Column | str = "image") -> Column:

@@ -81,30 +81,31 @@ def resize(stack: np.ndarray, width: int, height: int) -> np.ndarray:
     area = rows * columns
     # The sums are whole numbers. Below 2**16 summed pixels, float32 holds and divides them exactly.
     down, across = (np.float32 if n_pixels < 2**16 else np.float64 for n_pixels in (rows, area))
-    lines = _overlaps(rows, height, 1, down) @ stack.reshape(n_pictures, rows, -1).astype(down)
-    sums = lines.reshape(-1, columns * channels) @ _overlaps(columns, width, channels, across).T
+    # With the pictures side by side, each axis takes a single matrix product for the whole stack.
+    strip = stack.swapaxes(0, 1).astype(down, order="C").reshape(rows, -1)
+    lines = (_overlaps(rows, height, 1, down) @ strip).reshape(-1, columns * channels)
+    sums = lines @ _overlaps(columns, width, channels, across).T
     sums += area // 2
     sums /= area
-    means = sums.astype(np.uint8).reshape(n_pictures, height, width, channels)
+    means = sums.astype(np.uint8).reshape(height, n_pictures, width, channels).swapaxes(0, 1)
     return np.broadcast_to(means, (n_pictures, height, width, 3))
 
 
 @cache
-def _light_tables() -> np.ndarray:
-    """Per channel, an sRGB level's 16-bit linear light times the channel's luminance share."""
+def _gray_table() -> np.ndarray:
+    """The gray level of every 24-bit colour code, built once by each worker process."""
     level = np.arange(256) / 255
     linear = np.where(level <= 0.04045, level / 12.92, ((level + 0.055) / 1.055) ** 2.4)
-    return np.outer(LUMINANCE_SHARES, np.rint(65535 * linear)).astype(np.int32)
+    blues, greens, reds = np.outer(LUMINANCE_SHARES, np.rint(65535 * linear)).astype(np.int32)
+    per_level = sum(LUMINANCE_SHARES) * 65535 // 255
+    without_red = np.add.outer(greens, blues).ravel() + per_level // 2
+    return np.concatenate([((without_red + red) // per_level).astype(np.uint8) for red in reds])
 
 
 def gray(stack: np.ndarray) -> np.ndarray:
     """Linear-light gray levels, one row of pixels per picture; gray input passes through."""
-    if stack.shape[3] == 1:
-        return stack.reshape(len(stack), -1)
-    colours = over_black(stack)
-    light = sum(table.take(colours[..., channel]) for channel, table in enumerate(_light_tables()))
-    per_level = sum(LUMINANCE_SHARES) * 65535 // 255
-    return ((light + per_level // 2) // per_level).astype(np.uint8).reshape(len(stack), -1)
+    levels = stack if stack.shape[3] == 1 else _gray_table().take(colour_codes(over_black(stack)))
+    return levels.reshape(len(stack), -1)
 
 
 def threshold(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from framelake.storage.scratch import materialize
 
-BROADCAST_BYTES = 128 << 20
+BROADCAST_BYTES = 64 << 20
 LISTED_IDS = 10_000
 
 # The most rows of one key, from either side of a join, that are meant to meet in one task.

@@ -24,6 +24,8 @@ from framelake.storage.scratch import materialize, materialize_counted
 # Bounds the centres that are collected and broadcast to about 50 MB.
 MAX_CELLS = 4096
 _REFINEMENTS = 2
+# How many rows are held against all centres at a time.
+_PORTION = 2048
 
 
 def nearest_by_colour(
@@ -36,16 +38,11 @@ def nearest_by_colour(
     and there are that many candidates.
     """
     probe_key, candidate_key = (side.drop("histogram").columns for side in (probes, candidates))
-    # Candidates with one histogram tie everywhere, so only the k lowest ids can ever be chosen.
-    contenders = top_per(candidates, ["histogram"], candidate_key, k).drop("place")
-    contenders, n_contenders = materialize_counted(contenders)
-
-    n_cells = min(MAX_CELLS, 2 * math.isqrt(n_contenders))
-    seeds = contenders.orderBy(F.xxhash64(*candidate_key)).limit(n_cells)
-    members = seeds.withColumn("cell", F.xxhash64("histogram"))
-    for _ in range(_REFINEMENTS):
-        members = contenders.withColumn("cell", F.explode(_nearest_cells(members, 1)))
-    members = materialize(members)
+    # Candidates whose colours come in the same proportions tie everywhere, so only the k lowest
+    # ids among them can ever be chosen.
+    proportions = F.expr("transform(histogram.counts, n -> n / histogram.counts[0])")
+    contenders = top_per(candidates, ["histogram.bins", proportions], candidate_key, k)
+    members = _in_cells(contenders.drop("place"), candidate_key)
     visits = probes.withColumn("cell", F.explode(_nearest_cells(members, cells_per_probe)))
 
     def best_of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -62,6 +59,18 @@ def nearest_by_colour(
     return top_per(found, probe_key, [grade().desc(), *candidate_key], k)
 
 
+def _in_cells(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The candidates, materialized with their ``cell``; the cells start from random candidates."""
+    candidates, n_candidates = materialize_counted(candidates)
+    n_cells = min(MAX_CELLS, 2 * math.isqrt(n_candidates))
+    lot = F.xxhash64(*key) / 2.0**64 + 0.5
+    seeds = candidates.where(lot * n_candidates < 2 * n_cells).orderBy(lot).limit(n_cells)
+    members = seeds.withColumn("cell", F.xxhash64("histogram"))
+    for _ in range(_REFINEMENTS):
+        members = candidates.withColumn("cell", F.explode(_nearest_cells(members, 1)))
+    return materialize(members)
+
+
 def _nearest_cells(members: DataFrame, n: int) -> Column:
     """The ``n`` cells of ``members`` whose mean direction is closest to a row's histogram."""
     length = "sqrt(aggregate(histogram.counts, 0D, (total, n) -> total + double(n) * n))"
@@ -79,8 +88,9 @@ def _nearest_cells(members: DataFrame, n: int) -> Column:
     shared = members.sparkSession.sparkContext.broadcast(centres)
 
     def nearest(histograms: pa.Array) -> pa.Array:
-        closeness = Histograms(histograms).dot(shared.value)
-        return list_rows(cells[_highest(closeness, n)])
+        portions = (histograms[at : at + _PORTION] for at in range(0, len(histograms), _PORTION))
+        best = [_highest(Histograms(rows).dot(shared.value), n) for rows in portions]
+        return list_rows(cells[np.vstack(best)])
 
     return vectorized(nearest, T.ArrayType(T.LongType()))("histogram")
 

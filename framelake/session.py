@@ -1,7 +1,6 @@
 """Session set-up: the settings that pixel tables need, and shipping this package to executors."""
 
 import io
-import weakref
 import zipfile
 from pathlib import Path
 
@@ -40,7 +39,7 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_shipped = weakref.WeakSet()
+_ARCHIVE = "framelake.zip"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -60,11 +59,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    if context not in _shipped:
-        archive = f"{scratch_folder(spark, 'code')}/framelake.zip"
+    if not any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
+        archive = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
         files.write_bytes(archive, _package_archive())
         context.addPyFile(archive)
-        _shipped.add(context)
     return spark
 
 

@@ -8,6 +8,7 @@ from framelake.operators.joins import among
 from framelake.operators.ranges import check_requests, interleave
 from framelake.storage.scratch import materialize, scratch_folder
 from framelake.streaming.job import StreamJob
+from framelake.streaming.repeats import without_repeats
 
 _OUTCOME = """
     clip_id bigint, status string, n_frames bigint, n_audio bigint, path string, n_parts bigint"""
@@ -37,7 +38,7 @@ class ClipService(StreamJob):
         self.outcomes = self.appended_table("outcomes", _OUTCOME)
 
     def transform(self, stream):
-        return stream.dropDuplicates(["clip_id"])
+        return without_repeats(stream, ["clip_id"])
 
     def apply(self, batch, run):
         arrived = run.write("requests", batch)

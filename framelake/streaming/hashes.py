@@ -12,6 +12,7 @@ from framelake.operators.stored_hashes import accepted_records, rejected_records
 from framelake.storage.runs import new_run
 from framelake.storage.versions import committed_versions
 from framelake.streaming.job import StreamJob
+from framelake.streaming.repeats import without_repeats
 
 _ASSET = "asset_id bigint, stored_at timestamp, hash_id bigint, fp array<bigint>, n_versions bigint"
 _INDEX_ENTRY = "image_id bigint, fp array<bigint>, changed_at timestamp, change_id bigint"
@@ -27,7 +28,7 @@ class AssetHashes(StreamJob):
         self.rejected = self.appended_table("rejected", record)
 
     def transform(self, stream):
-        return stream.dropDuplicates(["hash_id"])
+        return without_repeats(stream, ["hash_id"])
 
     def apply(self, batch, run):
         records = run.write("records", batch)
@@ -73,7 +74,7 @@ class FingerprintIndex(StreamJob):
                 "verdict": F.when(counts, "accepted").otherwise("rejected"),
             }
         )
-        return changes.dropDuplicates(["change_id"])
+        return without_repeats(changes, ["change_id"])
 
     def apply(self, batch, run):
         changes = run.write("changes", batch, partition_by="verdict").where("reason IS NULL")

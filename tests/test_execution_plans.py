@@ -20,7 +20,8 @@ def test_a_search_reads_pixels_once_and_never_shuffles_them(spark, awkward):
     tables = Library(spark, awkward)
     queries = load_queries(tables["query_images"])
     matches = search.search_videos(tables["videos"], tables["frames"], queries)
-    assert sum("frames.parquet" in scan for scan in steps(matches, "Scan")) == 1
+    [scan] = [scan for scan in steps(matches, "Scan") if "frames.parquet" in scan]
+    assert "origin" not in scan
     assert len(steps(matches, "ArrowEvalPython")) == 1
     assert not any("image#" in shuffle for shuffle in steps(matches, "Exchange"))
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(matches))
