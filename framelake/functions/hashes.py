@@ -5,6 +5,8 @@ A hash is an array of four longs. Cell ``i = 16 * row + column`` of the thumbnai
 Only ``average_hash`` looks at pixels; everything else is built from Spark's own functions.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,11 +33,21 @@ def average_hash(image: Column | str = "image") -> Column:
 
     def compute(stack):
         _, cells = pixels.threshold(pixels.gray(pixels.resize(stack, SIDE, SIDE)))
-        return list_rows(np.packbits(cells, axis=1, bitorder="little").view("<i8"))
+        return list_rows(_pack(cells))
 
     return per_image(image, compute, T.ArrayType(T.LongType()))
 
 
+def words_of(ones: Iterable[int]) -> list[int]:
+    """The hash in which just the given cells are 1."""
+    return _pack(np.isin(np.arange(N_CELLS), list(ones))).tolist()
+
+
+def hash_literal(words: Iterable[int]) -> str:
+    """A fixed hash in SQL."""
+    return f"array({', '.join(f'{word:d}L' for word in words)})"
+
+
 def is_blank(fingerprint: Column | str = "fp") -> Column:
     """Whether all cells are 1, as they are for every flat picture."""
     return column_of(fingerprint) == F.expr(f"array_repeat(-1L, {N_WORDS})")
@@ -91,6 +103,10 @@ def from_packed(packed: Column | str) -> Column:
     return F.array(*(_signed(F.substring(digits, at, 16), 16) for at in range(1, 2 * N_BYTES, 16)))
 
 
+def _pack(cells: np.ndarray) -> np.ndarray:
+    return np.packbits(cells, axis=-1, bitorder="little").view("<i8")
+
+
 def _words(fingerprint: Column | str) -> list[Column]:
     words = column_of(fingerprint)
     return [words[index] for index in range(N_WORDS)]

@@ -1,49 +1,73 @@
 """Joining hashes that differ in few cells, without comparing all pairs.
 
-The cells are dealt into bands, and only hashes that agree on a whole band are compared. With one
-band more than the allowed distance, at least one band is untouched, so no pair is missed.
+A *band* is a set of cells, and only hashes that agree on a whole band are compared. The more hashes
+there are, the wider the bands are chosen, so that chance agreements stay few.
 """
 
+import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 
-from framelake.functions.hashes import N_CELLS, N_WORDS, WORD_BITS, hash_distance
+from framelake.functions.hashes import N_CELLS, N_WORDS, hash_distance, hash_literal, words_of
 from framelake.operators.joins import tiled_join
 
 Bands = Sequence[Sequence[int]]
 
+# From this many hashes on, comparing within narrow bands costs more than shuffling more bands.
+MANY_HASHES = 10_000_000
 
-def exact_bands(max_distance: int) -> Bands:
+# The chance with which sampled bands may miss a pair at the largest allowed distance.
+MISS_RATE = 0.005
+# A sampled band has about as many cells as it takes bits to count the hashes, within these limits.
+_NARROWEST, _WIDEST = 19, 32
+_MAX_DEALS = 64
+
+
+def exact_bands(max_distance: int, n_hashes: int) -> Bands:
     """Bands that find every pair.
 
-    Neighbouring cells tend to agree, as in a bright sky, so a band takes cells from all over the
-    picture. That keeps unrelated pictures out of each other's buckets.
+    The cells are dealt into one or two more parts than may differ, so that many parts are
+    untouched, and a band is any choice of that many. Neighbouring cells tend to agree, as in a
+    bright sky, so a part takes its cells from all over the picture.
     """
-    return [range(band, N_CELLS, max_distance + 1) for band in range(max_distance + 1)]
+    n_untouched = 1 if n_hashes < MANY_HASHES else 2
+    n_parts = max_distance + n_untouched
+    parts = [range(part, N_CELLS, n_parts) for part in range(n_parts)]
+    return [list(chain(*chosen)) for chosen in combinations(parts, n_untouched)]
 
 
-def sampled_bands(n_deals: int = 3, bands_per_deal: int = 13, seed: int = 0) -> Bands:
-    """Wider bands from several random deals, for distances at which exact bands are too narrow.
+def sampled_bands(max_distance: int, n_hashes: int) -> Bands:
+    """Wide bands from random deals of the cells, for distances at which exact ones are too narrow.
 
-    One deal of 13 misses a pair 25 cells apart about once in seven, so three miss under 1%.
+    A deal misses a pair whose differences touch all of its bands. There are as many deals as it
+    takes for all of them to do so no more often than ``MISS_RATE``; if that would be too many,
+    the exact bands are the cheaper way.
     """
-    shuffler = random.Random(seed)
+    n_bands = N_CELLS // min(max(n_hashes.bit_length(), _NARROWEST), _WIDEST)
+    touching_all = sum(
+        (-1) ** spared
+        * math.comb(n_bands, spared)
+        * math.prod(max(N_CELLS * (1 - spared / n_bands) - n, 0) for n in range(max_distance))
+        for spared in range(n_bands + 1)
+    )
+    miss = max(touching_all / math.perm(N_CELLS, max_distance), MISS_RATE)
+    if miss**_MAX_DEALS > MISS_RATE:
+        return exact_bands(max_distance, n_hashes)
+    shuffler = random.Random(0)
+    n_deals = math.ceil(math.log(MISS_RATE, miss))
     deals = [shuffler.sample(range(N_CELLS), N_CELLS) for _ in range(n_deals)]
-    return [cells[band::bands_per_deal] for cells in deals for band in range(bands_per_deal)]
+    return [cells[band::n_bands] for cells in deals for band in range(n_bands)]
 
 
 def bucketed(hashes: DataFrame, bands: Bands) -> DataFrame:
     """Repeat each ``id`` and ``fp`` for every band, with a ``bucket`` for its cells there."""
-    buckets = []
-    for number, cells in enumerate(bands):
-        masks = [0] * N_WORDS
-        for word, bit in (divmod(cell, WORD_BITS) for cell in cells):
-            masks[word] |= (-1 if bit == WORD_BITS - 1 else 1) << bit
-        words = ", ".join(f"fp[{word}] & {mask}L" for word, mask in enumerate(masks))
-        buckets.append(f"xxhash64({number}, {words})")
-    return hashes.selectExpr("id", "fp", f"explode(array({', '.join(buckets)})) AS bucket")
+    masks = ", ".join(hash_literal(words_of(cells)) for cells in bands)
+    masked = ", ".join(f"fp[{word}] & mask[{word}]" for word in range(N_WORDS))
+    per_band = hashes.selectExpr("id", "fp", f"posexplode(array({masks})) AS (band, mask)")
+    return per_band.selectExpr("id", "fp", f"xxhash64(band, {masked}) AS bucket")
 
 
 def links_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int) -> DataFrame:
@@ -65,12 +89,16 @@ def links_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int
 
 
 def close_pairs(
-    left: DataFrame, right: DataFrame | None, max_distance: int, bands: Bands | None = None
+    left: DataFrame,
+    right: DataFrame | None,
+    max_distance: int,
+    choose_bands: Callable[[int, int], Bands] = exact_bands,
 ) -> DataFrame:
     """Each pair of close hashes once, between two tables or, without ``right``, within one.
 
     Both are materialized tables of ``id`` and ``fp`` with one row per distinct hash.
     """
-    bands = bands or exact_bands(max_distance)
+    n_hashes = min(side.count() for side in (left, right) if side is not None)
+    bands = choose_bands(max_distance, n_hashes)
     right = None if right is None else bucketed(right, bands)
     return links_in_buckets(bucketed(left, bands), right, max_distance).distinct()

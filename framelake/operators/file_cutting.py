@@ -36,5 +36,5 @@ def segment_files(
 
 
 def clip_files(ranges: DataFrame, folder: str, closing: bool = True) -> DataFrame:
-    """A lazy manifest that writes one range of each file as a video with sound."""
+    """A lazy manifest that writes each range of each file as a video with sound."""
     return write_raw_clips(ranges, names.clip_name(), folder, sound=True, closing=closing)

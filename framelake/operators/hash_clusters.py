@@ -22,10 +22,12 @@ from framelake.storage.scratch import materialize, materialize_counted
 CIRCLE = 64
 
 
-def _crowds(hashes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The buckets, with their ``count``, whose pairs cost more than a pass over all hashes."""
-    limit = max(CIRCLE, math.isqrt(CIRCLE * hashes.count()))
-    return buckets.groupBy("bucket").count().where(f"count > {limit}")
+def _buckets_and_crowds(hashes: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The bucketed hashes, and the ``count`` of each bucket whose pairs cost more than a pass."""
+    n_hashes = hashes.count()
+    buckets = bucketed(hashes, exact_bands(max_distance, n_hashes))
+    limit = max(CIRCLE, math.isqrt(CIRCLE * n_hashes))
+    return buckets, buckets.groupBy("bucket").count().where(f"count > {limit}")
 
 
 def close_components(hashes: DataFrame, max_distance: int) -> DataFrame:
@@ -34,8 +36,7 @@ def close_components(hashes: DataFrame, max_distance: int) -> DataFrame:
     Crowded buckets are first cut into random circles, whose links already connect most of a crowd.
     After that, a bucket's largest component needs no comparing with itself.
     """
-    buckets = bucketed(hashes, exact_bands(max_distance))
-    crowds = _crowds(hashes, buckets)
+    buckets, crowds = _buckets_and_crowds(hashes, max_distance)
     if crowds.isEmpty():
         return connected_components(links_in_buckets(buckets, None, max_distance))
 
@@ -63,8 +64,8 @@ def stand_ins(hashes: DataFrame, max_distance: int) -> DataFrame:
     """
     found, worthwhile = [], True
     while worthwhile:
-        buckets = bucketed(hashes, exact_bands(max_distance))
-        crowd = _crowds(hashes, buckets).orderBy(F.desc("count")).first()
+        buckets, crowds = _buckets_and_crowds(hashes, max_distance)
+        crowd = crowds.orderBy(F.desc("count")).first()
         if crowd is None:
             break
         vanguard = buckets.where(F.col("bucket") == crowd.bucket).orderBy("id").limit(CIRCLE)

@@ -34,7 +34,7 @@ def near_duplicates(images: DataFrame, max_distance: int = LIGHT_EDIT) -> DataFr
 
 def likely_duplicates(images: DataFrame, max_distance: int = HEAVY_EDIT) -> DataFrame:
     """Nearly all pairs of distinct hashes within a distance too wide for the exact join."""
-    return close_pairs(_leaders(images), None, max_distance, sampled_bands())
+    return close_pairs(_leaders(images), None, max_distance, sampled_bands)
 
 
 def duplicate_groups(images: DataFrame, max_distance: int = LIGHT_EDIT) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from framelake.storage.scratch import materialize
 
@@ -89,6 +90,8 @@ def has_hot_key(key: Sequence[str], *tables: DataFrame) -> bool:
 
 
 def _id_list(ids: DataFrame, column: str) -> Column | None:
+    if not isinstance(ids.schema[column].dataType, T.IntegralType):
+        return None
     listed = ids.select(column).dropna().distinct().limit(LISTED_IDS + 1).toArrow()[column]
     if len(listed) > LISTED_IDS:
         return None
@@ -96,17 +99,17 @@ def _id_list(ids: DataFrame, column: str) -> Column | None:
 
 
 def among(ids: DataFrame, column: str) -> Column:
-    """A filter that keeps at least the rows whose integer ``column`` occurs in ``ids``.
+    """A filter that keeps at least the rows whose ``column`` occurs in ``ids``.
 
     Unlike a join it reaches the Parquet scan, which then skips the row groups and pages of other
-    ids. If there are too many ids to list, it keeps every row.
+    ids. Unless the ids are integers and few enough to list, it keeps every row.
     """
     listed = _id_list(ids, column)
     return F.lit(True) if listed is None else listed
 
 
 def only_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Exactly those rows: by the filter of ``among``, or by a join if the ids are too many."""
+    """Exactly those rows: by the filter of ``among``, or by a join where that keeps every row."""
     listed = _id_list(ids, column)
     if listed is None:
         return rows.join(small_side(ids.select(column).distinct()), column, "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions.arrow import column_of
-from framelake.functions.hashes import average_hash, hash_distance
+from framelake.functions.hashes import average_hash, hash_distance, hash_literal
 from framelake.functions.histograms import (
     HISTOGRAM,
     Histograms,
@@ -56,10 +56,12 @@ class Queries(ABC):
         return paired.drop("colours", "fp", "query_no", "query_histogram", "query_fp")
 
     @abstractmethod
-    def _repeat(self, rows: DataFrame) -> DataFrame: ...
+    def _repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once per query, with ``query_id``, ``query_fp`` and what scoring needs."""
 
     @abstractmethod
-    def _similarity(self) -> Column: ...
+    def _similarity(self) -> Column:
+        """The colour score of a repeated row."""
 
 
 class _FewQueries(Queries):
@@ -70,18 +72,17 @@ class _FewQueries(Queries):
     def __init__(self, queries: pa.Table, id_type: T.DataType):
         self._histograms = Histograms(queries["query_histogram"])
         self._ids = F.lit(queries["query_id"].to_pylist()).cast(T.ArrayType(id_type))
-        hashes = (", ".join(f"{word}L" for word in fp) for fp in queries["query_fp"].to_pylist())
-        arrays = ", ".join(f"array({words})" for words in hashes)
+        arrays = ", ".join(map(hash_literal, queries["query_fp"].to_pylist()))
         self._hashes = F.expr(f"CAST(array({arrays}) AS array<array<bigint>>)")
 
-    def colours(self, histograms):
+    def colours(self, histograms: Column | str) -> Column:
         return colour_scores(histograms, self._histograms)
 
-    def _repeat(self, rows):
+    def _repeat(self, rows: DataFrame) -> DataFrame:
         repeated = rows.select("*", F.posexplode(self._ids).alias("query_no", "query_id"))
         return repeated.withColumn("query_fp", self._hashes[F.col("query_no")])
 
-    def _similarity(self):
+    def _similarity(self) -> Column:
         return F.expr("colours[query_no]")
 
 
@@ -95,14 +96,14 @@ class _ManyQueries(Queries):
         shards = F.explode(F.sequence(F.lit(0), F.lit(self._n_shards - 1)))
         self._queries = materialize(queries).withColumn("_shard", shards)
 
-    def colours(self, histograms):
+    def colours(self, histograms: Column | str) -> Column:
         return column_of(histograms)
 
-    def _repeat(self, rows):
+    def _repeat(self, rows: DataFrame) -> DataFrame:
         sharded = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.lit(self._n_shards)))
         return spread(sharded, "_shard").join(self._queries, "_shard").drop("_shard")
 
-    def _similarity(self):
+    def _similarity(self) -> Column:
         return colour_score("colours", "query_histogram")
 
 

@@ -8,7 +8,6 @@ from framelake.operators.frames import MOMENT, kept_frames
 from framelake.operators.joins import among
 from framelake.operators.queries import load_queries
 from framelake.operators.ranges import assign_ranges, check_requests, interleave
-from framelake.operators.sampling import sample_frames
 from framelake.operators.shots import key_frames
 from framelake.operators.slots import SLOT_US
 from framelake.sources.library import Library
@@ -140,12 +139,10 @@ def clip_best_matches(
     """
     tables = Library(spark, library)
     videos, frames, key = tables["videos"], tables["frames"], search.SEARCH
-    queries = load_queries(tables["query_images"])
-    scored = materialize(search.scored_frames(frames, queries))
-    matches = search.best_per_video(sample_frames(scored, videos), videos, queries)
+    matches = search.search_videos(videos, frames, load_queries(tables["query_images"]))
     matches = materialize(matches.where(reaches(min_score)))
-    matched = among(matches, "video_id")
-    frames, kept = frames.where(matched), scored.where(matched).drop("colours")
+    frames = frames.where(among(matches, "video_id"))
+    kept = materialize(kept_frames(frames))
     around = matches.selectExpr(
         *key, f"ts_us - {margin_us} AS start_us", f"ts_us + {margin_us} AS end_us"
     )

@@ -11,7 +11,7 @@ from framelake.functions.hashes import hash_similarity
 from framelake.operators import file_cutting
 from framelake.operators.fingerprints import fingerprint_images, unusable_images
 from framelake.operators.queries import load_queries
-from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, with_range
+from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, check_requests, with_range
 from framelake.operators.sampling import STEP_US
 from framelake.operators.slots import SLOT_US
 from framelake.sinks.stills import write_stills
@@ -27,6 +27,19 @@ def _catalogue(video_folder: str, run: OpenRun) -> DataFrame:
     return catalogue
 
 
+def _ranges(
+    catalogue: DataFrame, start_us: int, end_us: int, requests: DataFrame | None, run: OpenRun
+) -> DataFrame:
+    """One range of every video, or else each valid request; invalid ones are set aside."""
+    if requests is None:
+        return with_range(catalogue, start_us, end_us)
+    readable = catalogue.where("status = 'ok'").selectExpr("file_id AS video_id")
+    checked = check_requests(requests.withColumnRenamed("file_id", "video_id"), readable)
+    checked = checked.withColumnRenamed("video_id", "file_id")
+    run.write_alongside("invalid_requests", checked.where("reason IS NOT NULL"))
+    return catalogue.join(checked.where("reason IS NULL").drop("reason"), "file_id")
+
+
 def catalogue_folder(spark: SparkSession, video_folder: str, out: str | None = None) -> DataFrame:
     """Write every video's status, duration and settings as the table ``catalogue``."""
     with new_run(spark, out) as run:
@@ -92,11 +105,16 @@ def clip_folder(
     *,
     start_us: int = DEFAULT_START_US,
     end_us: int = DEFAULT_END_US,
+    requests: DataFrame | None = None,
     closing: bool = True,
 ) -> DataFrame:
-    """Cut one stretch, with sound, out of every video file into ``clips/<file_id>``."""
+    """Cut one stretch, with sound, out of every video file into ``clips/<file_id>``.
+
+    With ``requests`` (``clip_id``, ``file_id``, ``start_us``, ``end_us``), it takes their ranges
+    instead and gives each a sub-folder.
+    """
     with new_run(spark, out) as run:
-        ranges = with_range(_catalogue(video_folder, run), start_us, end_us)
+        ranges = _ranges(_catalogue(video_folder, run), start_us, end_us, requests, run)
         return run.write("manifest", file_cutting.clip_files(ranges, run.path("clips"), closing))
 
 
@@ -107,11 +125,16 @@ def export_folder_frames(
     *,
     start_us: int = DEFAULT_START_US,
     end_us: int = DEFAULT_END_US,
+    requests: DataFrame | None = None,
     closing: bool = True,
 ) -> DataFrame:
-    """Save one stretch of every video file as PNG files in ``frames/<file_id>``."""
+    """Save one stretch of every video file as PNG files in ``frames/<file_id>``.
+
+    With ``requests`` (``clip_id``, ``file_id``, ``start_us``, ``end_us``), it takes their ranges
+    instead and gives each a sub-folder.
+    """
     with new_run(spark, out) as run:
-        ranges = with_range(_catalogue(video_folder, run), start_us, end_us)
+        ranges = _ranges(_catalogue(video_folder, run), start_us, end_us, requests, run)
         pictures = video_files.scan_frames(ranges, closing=closing)
         stills = names.with_path(pictures, names.still_name(), run.path("frames"), "file_id")
         return run.write("manifest", write_stills(stills))

@@ -10,7 +10,7 @@ from framelake.functions import names
 from framelake.functions.arrow import with_fields
 from framelake.operators.joins import spread
 from framelake.sources.raw_video import HEADER_SUFFIX, SOUND_SUFFIX, RawVideo, byte_range
-from framelake.sources.video_files import frame_spans
+from framelake.sources.video_files import frame_spans, range_key
 from framelake.storage import files
 
 MANIFEST = """
@@ -27,24 +27,26 @@ def write_raw_clips(
 ) -> DataFrame:
     """Write each range that has pictures as a video with its source's settings.
 
-    ``ranges`` are catalogue rows with ``start_us`` and ``end_us``, and each source gets a folder.
+    ``ranges`` are catalogue rows with ``start_us`` and ``end_us``, and each key gets a folder.
     Only these rows are shuffled; the bytes go from file to file. The lazy manifest describes each
     clip as it is read back, and evaluating it writes the files.
     """
     audio = _AUDIO_SETTINGS if sound else "0 AS audio_channels"
     header = F.expr(f"to_json(struct({_PICTURE_SETTINGS}, {audio})) AS header")
+    key = range_key(ranges)
     spans = frame_spans(ranges, closing).select(
-        "file_id", "file_path", "start_us", "end_us", "first", "last", header, RawVideo.column()
+        *key, "file_path", "start_us", "end_us", "first", "last", header, RawVideo.column()
     )
-    clips = names.with_path(spans, name, folder, "file_id")
+    clips = names.with_path(spans, name, folder, *key)
     written = with_fields(
-        spread(clips, "file_id", "start_us"),
+        spread(clips, *key, "start_us"),
         partial(_cut, sound),
         ["video", "first", "last", "end_us", "path", "header"],
         "n_frames bigint, pixels_md5 string, sound_bytes bigint, sound_md5 string",
     )
     return written.selectExpr(
-        *("file_id", "start_us", "file_name", "path", "n_frames"),
+        *key,
+        *("start_us", "file_name", "path", "n_frames"),
         "first * video.frame_us AS first_ts_us",
         "last * video.frame_us AS last_ts_us",
         *("pixels_md5", "sound_bytes", "sound_md5", "video.width", "video.height"),

@@ -112,6 +112,11 @@ def unreadable_videos(catalogue: DataFrame) -> DataFrame:
     return catalogue.where("status != 'ok'").selectExpr(*uploads.UPLOAD, "status AS reason")
 
 
+def range_key(ranges: DataFrame) -> list[str]:
+    """``file_id``, and ``clip_id`` if the rows have one to tell apart the ranges of a video."""
+    return [name for name in ("file_id", "clip_id") if name in ranges.columns]
+
+
 def frame_spans(videos: DataFrame, closing: bool = True) -> DataFrame:
     """Add the ``first`` and ``last`` picture of each row's range, dropping rows that have none.
 
@@ -129,10 +134,9 @@ def frame_spans(videos: DataFrame, closing: bool = True) -> DataFrame:
 
 
 def scan_frames(videos: DataFrame, step_us: int = 1, closing: bool = True) -> DataFrame:
-    """Decode the ranges of ``frame_spans`` to ``file_id``, ``frame_no``, ``ts_us`` and ``image``.
+    """Decode the ``frame_spans`` to their ``range_key``, ``frame_no``, ``ts_us`` and ``image``.
 
-    After a range's first picture, always the first one at least ``step_us`` later is taken. A
-    ``clip_id`` column is passed on, to tell apart several ranges of one video.
+    After a range's first picture, always the first one at least ``step_us`` later is taken.
     """
     rows = _read(frame_spans(videos, closing), step_us, sound=False)
     return rows.drop("samples")
@@ -153,7 +157,7 @@ def scan_av(videos: DataFrame, closing: bool = True) -> DataFrame:
 
 
 def _read(spans: DataFrame, step_us: int, sound: bool) -> DataFrame:
-    key = [name for name in ("file_id", "clip_id") if name in spans.columns]
+    key = range_key(spans)
     stride = f"({step_us}L + frame_us - 1) div frame_us AS stride"
     reach = f"stride * greatest({STRETCH_BYTES} div width div height div 3, 1) AS reach"
     strided = spans.selectExpr("*", stride).selectExpr("*", reach)

@@ -47,22 +47,24 @@ def crowded_images() -> list[tuple]:
     return [(int(random.integers(3)), n, fp) for n, fp in enumerate(prints + prints[:30])]
 
 
-def test_a_pair_that_differs_in_all_bands_but_one_is_still_found(spark):
+@pytest.mark.parametrize(("n_hashes", "n_parts"), [(100, 13), (10**9, 14)])
+def test_a_pair_that_differs_in_as_many_parts_as_it_can_is_found(spark, n_hashes, n_parts):
     cells = np.random.default_rng(0).random(256) < 0.5
-    one_per_band = [band[-1] for band in exact_bands(12)]
-    edits = [[], one_per_band, *combinations(one_per_band, 12)]
+    one_per_part = range(256 - n_parts, 256)
+    edits = [[], one_per_part[:13], *combinations(one_per_part, 12)]
     hashes = table(spark, HASHES, [(n, flipped(cells, places)) for n, places in enumerate(edits)])
-    found = close_pairs(hashes, None, 12).where("left_id = 0")
-    assert rows_of(found) == [(0, n, 12) for n in range(2, 15)]
+    found = close_pairs(hashes, None, 12, lambda limit, _: exact_bands(limit, n_hashes))
+    assert rows_of(found.where("left_id = 0")) == [(0, n, 12) for n in range(2, len(edits))]
 
 
-def test_sampled_bands_find_nearly_all_pairs_at_the_very_limit(spark):
+@pytest.mark.parametrize(("n_hashes", "gap"), [(100, 25), (10**9, 25), (100, 35), (100, 60)])
+def test_sampled_bands_find_nearly_all_pairs_at_the_very_limit(spark, n_hashes, gap):
     random = np.random.default_rng(0)
     originals = random.random((300, 256)) < 0.5
-    edited = [flipped(cells, random.choice(256, 25, replace=False)) for cells in originals]
+    edited = [flipped(cells, random.choice(256, gap, replace=False)) for cells in originals]
     hashes = table(spark, HASHES, enumerate([*map(words, originals), *edited]))
-    found = rows_of(close_pairs(hashes, None, 25, sampled_bands()))
-    assert set(found) <= {(n, n + 300, 25) for n in range(300)}
+    found = rows_of(close_pairs(hashes, None, gap, lambda limit, _: sampled_bands(limit, n_hashes)))
+    assert set(found) <= {(n, n + 300, gap) for n in range(300)}
     assert len(found) >= 294
 
 

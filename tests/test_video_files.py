@@ -140,3 +140,16 @@ def test_a_search_of_files_can_save_its_samples(spark, awkward, video_folder, tm
         (int(source.name), len(list(source.glob("*.png")))) for source in samples.iterdir()
     )
     assert saved == rows_of(matches, "file_id", "n_samples")
+
+
+def test_several_ranges_of_one_file_each_get_their_own_files(spark, video_folder, tmp_path):
+    wanted = [(1, 0, -5, 2 * SECOND), (2, 0, SECOND, 2**63 - 1), (3, 0, 2, 1), (4, 999, 0, 1)]
+    schema = "clip_id bigint, file_id bigint, start_us bigint, end_us bigint"
+    requests = table(spark, schema, wanted * 2)
+    clips = folders.clip_folder(spark, video_folder, tmp_path, requests=requests)
+    assert rows_of(clips, "clip_id", "n_frames") == [(1, 3), (2, 94)]
+    assert [Path(path).stat().st_size for (path,) in rows_of(clips, "path")] == [6 * 3, 6 * 94]
+    assert rows_of(latest_run(spark, tmp_path).read("invalid_requests"), "clip_id") == [(3,), (4,)]
+
+    stills = folders.export_folder_frames(spark, video_folder, requests=requests, closing=False)
+    assert rows_of(stills.groupBy("clip_id").agg(F.count_distinct("path"))) == [(1, 2), (2, 94)]
