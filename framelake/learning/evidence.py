@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelake.functions.hashes import average_hash, hash_distance, mirrored
+from framelake.functions.hashes import N_CELLS, average_hash, hash_distance, mirrored
 from framelake.functions.histograms import colour_score, histogram
 from framelake.learning.verdicts import as_features
 from framelake.operators.fingerprints import fingerprint_images, with_both_sides
@@ -11,19 +11,29 @@ from framelake.operators.frames import FRAME, kept_frames
 from framelake.operators.ordered import with_neighbours
 from framelake.storage.scratch import materialize
 
+# Unrelated pictures differ in about half of their cells; this is half of that.
+_SAME_LAYOUT = N_CELLS // 4
+
 
 def pair_evidence(pairs: DataFrame, images: DataFrame) -> DataFrame:
     """The pairs of two usable images, with their hash ``distance`` and their ``features``.
 
-    Layout is compared both as it is and mirrored. No feature depends on which side is which.
+    Layout is compared both as it is and mirrored. A tinted copy keeps its layout and a panned one
+    its colours, so colour is weighed only where the layouts differ. No feature depends on which
+    side is which.
     """
     described = fingerprint_images(images, "image_id", histogram().alias("histogram"))
     described = materialize(described.withColumn("mirror", mirrored()))
     distance = hash_distance("left_fp", "right_fp")
-    layout = F.least(distance, hash_distance("left_fp", "right_mirror"))
-    features = as_features([layout, colour_score("left_histogram", "right_histogram")])
-    sides = with_both_sides(pairs, described, described, "inner")
-    return sides.select(*pairs.columns, distance.alias("distance"), features)
+    measured = with_both_sides(pairs, described, described, "inner").select(
+        *pairs.columns,
+        distance.alias("distance"),
+        F.least(distance, hash_distance("left_fp", "right_mirror")).alias("layout"),
+        colour_score("left_histogram", "right_histogram").alias("colour"),
+    )
+    differ = (F.col("layout") > _SAME_LAYOUT).cast("int")
+    features = as_features([differ, differ * F.col("layout"), differ * F.col("colour")])
+    return measured.select(*pairs.columns, "distance", features)
 
 
 def cut_evidence(frames: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash
 from framelake.functions.histograms import HISTOGRAM, histogram
-from framelake.operators.joins import only_among
+from framelake.operators.joins import only_among, small_side
 from framelake.operators.queries import Queries
 from framelake.operators.sampling import describe_samples
 from framelake.operators.search import best_per_video
@@ -53,8 +53,10 @@ class FrameIndex:
 
     def read(self) -> DataFrame:
         """The current samples of all indexed videos."""
-        current = self._samples.read().join(self._editions.read(), ["video_id", "edition"])
-        return current.drop("edition")
+        samples = self._samples.read()
+        if len(committed_versions(self.folder)) > 1:
+            samples = samples.join(small_side(self._editions.read()), ["video_id", "edition"])
+        return samples.drop("edition")
 
     def search(self, videos: DataFrame, queries: Queries) -> DataFrame:
         """What ``search_videos`` gives, without reading a single frame."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from framelake import schemas
 from framelake.functions.images import is_usable
-from framelake.operators.joins import small_side
+from framelake.operators.joins import broadcast_if_small
 from framelake.session import prepare
 from framelake.sources import uploads
 from framelake.storage import files
+from framelake.storage.scratch import materialize
 
 # How each format begins and ends, and the JPEG marker that starts a scan of picture data.
 _PNG_START, _PNG_END = b"\x89PNG\r\n\x1a\n", b"IEND\xaeB`\x82"
@@ -44,15 +45,16 @@ class ImageFolder:
             listing = ledger.select(*uploads.UPLOAD, location).join(
                 found.select(location, "uri", "file_format"), "location", "left"
             )
-        self._listing = small_side(listing.select(*uploads.UPLOAD, "uri", "file_format"))
+        self._listing = materialize(listing.select(*uploads.UPLOAD, "uri", "file_format"))
 
     def images(self) -> DataFrame:
         """The files that decode completely, with their ``file_format`` and their ``image``."""
         decoded = uploads.read_folder(self._spark, "image", self._folder).select(
             F.col("_metadata.file_path").alias("uri"), F.col("image").cast(schemas.IMAGE)
         )
-        whole = decoded.join(self._listing, "uri").where(F.isnotnull("file_format") & is_usable())
-        return whole.select(*uploads.UPLOAD, "file_format", "image")
+        whole = broadcast_if_small(self._listing.where("file_format IS NOT NULL"))
+        readable = decoded.where(is_usable()).join(whole, "uri")
+        return readable.select(*uploads.UPLOAD, "file_format", "image")
 
     def unreadable(self, decoded: DataFrame) -> DataFrame:
         """The files that are missing from a stored result of ``images``, with the ``reason``."""
