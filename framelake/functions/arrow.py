@@ -10,11 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
-def column_of(value: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def vectorized(function: Callable[..., pa.Array], result: DataType) -> Callable[..., Column]:
     """Wrap a function of Arrow arrays as a column function that is evaluated once per row.
 

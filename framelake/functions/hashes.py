@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions import pixels
-from framelake.functions.arrow import column_of, list_rows
+from framelake.functions.arrow import list_rows
+from framelake.functions.columns import column_of
 from framelake.functions.images import per_image
 
 SIDE = 16

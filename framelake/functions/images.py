@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from framelake import schemas
 from framelake.functions import pixels
-from framelake.functions.arrow import binary_rows, column_of, vectorized
+from framelake.functions.arrow import binary_rows, vectorized
+from framelake.functions.columns import column_of
 
 CHANNEL_COUNTS = (1, 3, 4)
 THUMBNAIL_SIDE = 16

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelake.functions.arrow import column_of
+from framelake.functions.columns import column_of
 
 # Leaves room for suffixes within the 255 bytes that most file systems allow.
 _MAX_NAME_BYTES = 200

@@ -18,10 +18,10 @@ TILE = ("left_tile", "right_tile")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a materialized join side: it is broadcast if small, and shuffled otherwise.
+    """Measure a stored or materialized join side: it is broadcast if small, else shuffled.
 
-    Adaptive execution makes the same choice, but only after it has begun to shuffle a scan on
-    the other side. Use this where that scan is heavy.
+    Adaptive execution can make the same choice, but only after it has begun to shuffle a scan on
+    the other side, and not at all if later steps could reuse that shuffle, hot key and all.
     """
     (size,) = rows.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

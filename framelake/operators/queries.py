@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from framelake.functions.arrow import column_of
+from framelake.functions.columns import column_of
 from framelake.functions.hashes import average_hash, hash_distance, hash_literal
 from framelake.functions.histograms import (
     HISTOGRAM,

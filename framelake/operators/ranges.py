@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.operators.frames import MOMENT, VIDEO, audible, showable_frames
-from framelake.operators.joins import small_side, tiled_join
+from framelake.operators.joins import broadcast_if_small, small_side, tiled_join
 from framelake.operators.ordered import (
     first_per,
     merge_intervals,
@@ -63,7 +63,7 @@ def time_range(
 
 def check_requests(requests: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct clip requests with the ``reason`` to refuse them, which is null for valid ones."""
-    known = videos.selectExpr("video_id", "true AS known")
+    known = broadcast_if_small(videos.selectExpr("video_id", "true AS known"))
     reason = """
         CASE WHEN known IS NULL THEN 'unknown_video'
              WHEN (start_us < end_us) IS NOT TRUE THEN 'bad_range' END AS reason"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from framelake.functions.arrow import values_of
+from framelake.functions.columns import own_step
 from framelake.functions.images import has_shape
 from framelake.operators.frames import FRAME, MOMENT, kept_frames, showable_frames, with_pictures
 from framelake.operators.joins import among, small_side
@@ -105,9 +106,8 @@ def _describe_guessed_samples(
     named = [feature.alias(name) for name, feature in features.items()]
     plausible = frames.where("ts_us >= 0").where(has_shape()).select(*MOMENT, "frame_no")
     guesses = small_side(sample_kept(plausible).selectExpr(*FRAME, "true AS guessed"))
-    # As a generator this stays a step of its own, so Spark doesn't queue the other frames' pixels
-    # while it waits for Python.
-    image_if_guessed = F.explode(F.array(F.when(F.col("guessed"), F.col("image"))))
+    # Spark queues whole rows while it waits for Python, so the other pixels are dropped before.
+    image_if_guessed = own_step(F.when(F.col("guessed"), F.col("image")))
     scanned = (
         showable_frames(frames)
         .join(guesses, FRAME, "left")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelake.operators.frames import kept_frames
+from framelake.operators.joins import broadcast_if_small
 
 SLOT_US = 30_000_000
 SLOT = ["video_id", "start_us"]
@@ -45,7 +46,7 @@ def time_slots(videos: DataFrame, slot_us: int = SLOT_US) -> DataFrame:
 
 def in_catalogued_slots(rows: DataFrame, videos: DataFrame) -> DataFrame:
     """The rows whose ``video_id`` and ``start_us`` name a slot of a catalogued video."""
-    durations = videos.select("video_id", "duration_us")
+    durations = broadcast_if_small(videos.select("video_id", "duration_us"))
     return rows.join(durations, "video_id").where("start_us < duration_us").drop("duration_us")
 
 
@@ -55,7 +56,7 @@ def audit_timelines(videos: DataFrame, frames: DataFrame, slot_us: int = SLOT_US
     previous = F.lag("ts_us").over(Window.partitionBy(*SLOT).orderBy("ts_us"))
     by_slot = (
         kept_frames(frames)
-        .join(catalogue, "video_id", "left")
+        .join(broadcast_if_small(catalogue), "video_id", "left")
         .withColumn("start_us", slot_start(slot_us))
         .withColumn("gap_us", F.col("ts_us") - previous)
         .groupBy(*SLOT, "duration_us")

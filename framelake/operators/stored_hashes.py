@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions import hashes
+from framelake.functions.columns import own_step
 
 # The white space that an imported text may hold: space, tab, line feed, vertical tab, form feed
 # and carriage return.
@@ -40,13 +41,15 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Unlike the audit, this lets a text be laid out with white space.
     """
-    stripped = records.withColumn("_text", F.regexp_replace("hash_text", _WHITE_SPACE, ""))
-    cells = "nvl(array_join(CAST(hash_bits AS array<string>), ''), _text) AS _cells"
-    judged = _judge(stripped, "_text", hashes.N_CELLS).selectExpr("*", cells)
-    fingerprint = F.coalesce(
-        F.when(F.isnotnull("_cells"), hashes.from_text("_cells")), hashes.from_packed("hash_packed")
+    text = F.regexp_replace("hash_text", _WHITE_SPACE, "")
+    cells = F.expr("nvl(array_join(CAST(hash_bits AS array<string>), ''), _text)")
+    judged = _judge(records.withColumn("_text", own_step(text)), "_text", hashes.N_CELLS)
+    fingerprint = (
+        F.when(F.isnotnull("reason"), None)
+        .when(F.isnull("_cells"), hashes.from_packed("hash_packed"))
+        .otherwise(hashes.from_text("_cells"))
     )
-    parsed = judged.withColumn("fp", F.when(F.isnull("reason"), fingerprint))
+    parsed = judged.withColumn("_cells", cells).withColumn("fp", own_step(fingerprint))
     return parsed.drop("_text", "_cells", "n_symbols")
 
 

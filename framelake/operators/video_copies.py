@@ -11,7 +11,7 @@ from framelake.functions.hashes import average_hash, is_blank
 from framelake.operators.frames import kept_frames
 from framelake.operators.graph import LINK, connected_components, hop_counts
 from framelake.operators.hash_sets import set_digests, shared_members
-from framelake.operators.joins import tiled_join
+from framelake.operators.joins import broadcast_if_small, tiled_join
 from framelake.storage.scratch import materialize
 
 MIN_OVERLAP = 0.5
@@ -105,7 +105,8 @@ def video_families(
 
     The original is the member that was added first. Twins are never paired with each other.
     """
-    sets = _HashSets(kept_frames(frames, fp=average_hash()).join(videos, "video_id", "left_semi"))
+    catalogued = broadcast_if_small(videos.select("video_id"))
+    sets = _HashSets(kept_frames(frames, fp=average_hash()).join(catalogued, "video_id"))
     links = materialize(_copies(sets.votes(min_overlap), min_overlap).select(*LINK))
     members = (
         videos.selectExpr("video_id AS id", "added_at")

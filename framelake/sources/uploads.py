@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.functions.arrow import column_of, with_fields
+from framelake.functions.arrow import with_fields
+from framelake.functions.columns import column_of
 from framelake.sources.raw_video import HEADER_SUFFIX, SOUND_SUFFIX
 from framelake.storage import files
 

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from framelake import Library
+from framelake.functions.hashes import is_blank
 from framelake.operators import cutting, search
 from framelake.operators.queries import load_queries
-from framelake.plans import fingerprints, timeline
+from framelake.operators.stored_hashes import accepted_records
+from framelake.plans import fingerprints, pictures, timeline
+from framelake.plans import search as search_jobs
 from tests.support import plan_of
 
 
@@ -55,3 +58,15 @@ def test_no_window_spans_a_whole_video(spark, awkward):
 )
 def test_stored_hashes_never_leave_the_jvm(spark, awkward, job):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(job(spark, awkward)))
+
+
+@pytest.mark.parametrize("job", [pictures.video_histograms, search_jobs.find_appearances])
+def test_samples_are_never_shuffled_by_video_alone(spark, awkward, job):
+    shuffles = [step for step in steps(job(spark, awkward), "Exchange") if "ts_us#" in step]
+    assert shuffles
+    assert not any(re.search(r"hashpartitioning\(video_id#\d+L, \d+\)", step) for step in shuffles)
+
+
+def test_a_filter_on_imported_hashes_does_not_parse_them_again(spark, awkward):
+    accepted = accepted_records(Library(spark, awkward)["stored_hashes"])
+    assert plan_of(accepted.where(~is_blank())).count("regexp_replace(hash_text") == 1
