@@ -27,15 +27,15 @@ class FrameIndex:
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self._spark = spark
-        self.folder = output_folder(spark, folder)
-        self._samples = AppendedTable(spark, self.folder, "samples", _SAMPLES)
+        self._updates = f"{output_folder(spark, folder)}/updates"
+        self._samples = AppendedTable(spark, self._updates, "samples", _SAMPLES)
         self._editions = KeyedTable(
-            spark, self.folder, "editions", "video_id bigint, edition int", ["video_id"]
+            spark, self._updates, "editions", "video_id bigint, edition int", ["video_id"]
         )
 
     def update(self, videos: DataFrame, frames: DataFrame) -> None:
         """Replace the rows of ``videos``, also of those that no longer have any sample."""
-        edition = F.lit(len(committed_versions(self.folder))).alias("edition")
+        edition = F.lit(len(committed_versions(self._updates))).alias("edition")
         samples = describe_samples(
             only_among(frames, videos, "video_id"),
             videos,
@@ -43,7 +43,7 @@ class FrameIndex:
             histogram=histogram(),
             fp=average_hash(),
         ).drop("frame_no", "sample_no")
-        with new_run(self._spark, self.folder) as run:
+        with new_run(self._spark, self._updates) as run:
             self._samples.append(run, samples.select("*", edition))
             self._editions.upsert(run, videos.select("video_id", edition))
 
@@ -54,7 +54,7 @@ class FrameIndex:
     def read(self) -> DataFrame:
         """The current samples of all indexed videos."""
         samples = self._samples.read()
-        if len(committed_versions(self.folder)) > 1:
+        if len(committed_versions(self._updates)) > 1:
             samples = samples.join(small_side(self._editions.read()), ["video_id", "edition"])
         return samples.drop("edition")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelake.storage import files
 from framelake.storage.scratch import scratch_folder
-from framelake.storage.versions import committed_versions, new_version
+from framelake.storage.versions import committed_versions, new_version, outdated_versions
 
 
 class Run:
@@ -88,5 +88,5 @@ def latest_run(spark: SparkSession, out: str) -> Run:
 
 
 def superseded_runs(spark: SparkSession, out: str) -> list[str]:
-    """The folders of finished runs that a later run has replaced."""
-    return list(committed_versions(files.qualify(spark, out)).values())[:-1]
+    """The folders of the runs, finished or stopped, that the latest run has replaced."""
+    return outdated_versions(files.qualify(spark, out))

@@ -5,17 +5,32 @@ point leaves a folder that no reader looks at, so nothing has to be deleted or o
 atomic folder rename is needed, which object stores lack. One writer at a time is assumed.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from framelake.storage import files
 
+_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
 
 def committed_versions(root: str) -> dict[int, str]:
     """The folder of every committed version, by rising number."""
-    names = files.names_in(f"{root}/_committed")
-    return {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
+    return {_number(name): f"{root}/{name}" for name in files.names_in(f"{root}/_committed")}
+
+
+def outdated_versions(root: str) -> list[str]:
+    """The folders, committed or not, that were begun before the last committed version."""
+    committed = committed_versions(root)
+    last = max(committed, default=-1)
+    begun = [name for name in files.names_in(root) if _NAME.fullmatch(name)]
+    folders = [f"{root}/{name}" for name in begun if _number(name) <= last]
+    return [folder for folder in folders if folder != committed[last]]
 
 
 @contextmanager

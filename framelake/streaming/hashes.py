@@ -59,8 +59,8 @@ class FingerprintIndex(StreamJob):
         self._index = self.keyed_table("index", _INDEX_ENTRY, "image_id")
         change = f"{schemas.TABLES['image_changes']}, reason string"
         self.rejected = self.appended_table("changes/verdict=rejected", change)
-        if not committed_versions(self.folder):
-            with new_run(spark, self.folder) as run:
+        if not committed_versions(self.batches):
+            with new_run(spark, self.batches) as run:
                 self._index.upsert(run, fingerprint_images(images, "image_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -34,14 +34,16 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, out: str | None):
         self.spark = prepare(spark)
         self.folder = output_folder(spark, out)
+        # Batches add up instead of replacing each other, so they lie apart from ordinary runs.
+        self.batches = f"{self.folder}/batches"
 
     def appended_table(self, name: str, schema: str) -> AppendedTable:
         """Declare a table of this job that only grows."""
-        return AppendedTable(self.spark, self.folder, name, schema)
+        return AppendedTable(self.spark, self.batches, name, schema)
 
     def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
         """Declare a table of this job with one current row per key."""
-        return KeyedTable(self.spark, self.folder, name, schema, key)
+        return KeyedTable(self.spark, self.batches, name, schema, key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that run within the stream, where they can use Spark's state store."""
@@ -76,9 +78,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a transformed batch, unless an earlier attempt already committed it."""
         number = self.initial_runs + batch_id
-        if number in committed_versions(self.folder):
+        if number in committed_versions(self.batches):
             # The effects are in place, but the state store only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
         else:
-            with numbered_run(self.spark, self.folder, number) as run:
+            with numbered_run(self.spark, self.batches, number) as run:
                 self.apply(batch, run)

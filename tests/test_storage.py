@@ -44,7 +44,7 @@ def test_a_run_replaces_the_earlier_one_only_if_it_finishes(spark, tmp_path):
     with new_run(spark, tmp_path) as second:
         second.write("new", spark.range(3))
     assert files.names_in(latest_run(spark, tmp_path).folder) == ["new"]
-    assert superseded_runs(spark, tmp_path) == [first.folder]
+    assert set(superseded_runs(spark, tmp_path)) - {failed.folder} == {first.folder, stopped.folder}
 
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():

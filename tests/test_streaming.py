@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from framelake import schemas
 from framelake.operators.queries import load_queries
 from framelake.plans import streams, streams_sql
+from framelake.storage.runs import superseded_runs
 from framelake.storage.versions import committed_versions
 from framelake.streaming.frames import AppearanceLog, FrameIngest, RunningSearch
 from framelake.streaming.hashes import AssetHashes, FingerprintIndex
@@ -101,17 +102,18 @@ def test_a_stopped_stream_resumes_without_loss_or_repeat(
 
         def stopping(job, *arguments):
             original(job, *arguments)
-            if len(committed_versions(job.folder)) == n_committed:
+            if len(committed_versions(job.batches)) == n_committed:
                 raise RuntimeError("stopped")
 
         with monkeypatch.context() as patch:
             patch.setattr(job_type, step, stopping)
             with pytest.raises(StreamingQueryException, match="stopped"):
                 backfill(spark, awkward, tmp_path)
-        return committed_versions(str(tmp_path))
+        return committed_versions(f"{tmp_path}/batches")
 
     # First the second batch is written but not committed, then committed without Spark knowing.
     assert len(stop_after("apply", 1)) == 1
     finished = stop_after("process", 2)
     assert_same_rows(backfill(spark, awkward, tmp_path), run_sql(statement, awkward))
-    assert finished.items() < committed_versions(str(tmp_path)).items()
+    assert finished.items() < committed_versions(f"{tmp_path}/batches").items()
+    assert superseded_runs(spark, tmp_path) == []
