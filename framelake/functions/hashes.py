@@ -73,8 +73,7 @@ def mirrored(fingerprint: Column | str = "fp") -> Column:
 
 def to_hex(fingerprint: Column | str = "fp") -> Column:
     """The packed form as 64 lower-case hex digits."""
-    digits = F.concat(*(F.lpad(F.hex(word), 16, "0") for word in _words(fingerprint)))
-    return F.lower(_swap_byte_order(digits))
+    return _swap_byte_order(F.format_string("%016x" * N_WORDS, *_words(fingerprint)))
 
 
 def to_packed(fingerprint: Column | str = "fp") -> Column:

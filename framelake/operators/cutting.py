@@ -2,7 +2,7 @@
 
 Each function returns a lazy manifest with one row per file and its ``path``; evaluating the
 manifest writes the files. What goes into a file is decided on times alone, and pixels are joined
-in last, so that they cross the network once.
+in last. They cross the network once, or twice if that decision is too large to broadcast.
 """
 
 from collections.abc import Sequence
