@@ -12,6 +12,13 @@ from framelake.storage.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 LISTED_IDS = 10_000
 
+# A sieve has at most this many 64-bit words. With 10 million keys it lets 1% of the others pass.
+SIEVE_WORDS = 1 << 21
+
+# The heaviest keys of a lookup that are broadcast. Any other key has a smaller share of the rows
+# than one over this number.
+HEAVY_KEYS = 20_000
+
 # The most rows of one key, from either side of a join, that are meant to meet in one task.
 TILE_ROWS = 1024
 TILE = ("left_tile", "right_tile")
@@ -32,6 +39,35 @@ def small_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose key is not in ``wanted``, and no others.
+
+    The keys form a blocked Bloom filter: a broadcast table of at most ``SIEVE_WORDS`` rows,
+    however many keys there are. Follow it with an exact join. Key types must be equal on both sides.
+    """
+    code = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(code, 24), F.lit(SIEVE_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    one = F.lit(1).cast("long")
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    sieve = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
+    passes = (word == sieve["_sieve_word"]) & (sieve["_sieve_bits"].bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, weight: str, how: str = "inner"
+) -> DataFrame:
+    """Join skewed rows to a materialized table with one short row per key.
+
+    ``weight`` is the table's count of the rows that have the key. The heaviest keys are broadcast,
+    so their rows stay where they are, and only the evenly spread remainder is shuffled.
+    """
+    heavy = F.broadcast(table.orderBy(F.desc(weight), key).limit(HEAVY_KEYS))
+    remainder = rows.join(heavy, key, "left_anti").join(table, key, how)
+    return rows.join(heavy, key).unionByName(remainder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

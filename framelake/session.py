@@ -59,6 +59,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    return ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Let the executors import this package. No setting is changed."""
+    context = spark.sparkContext
     if not any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
         archive = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
         files.write_bytes(archive, _package_archive())
