@@ -4,11 +4,15 @@ Nothing here lives on an executor, so losing one never loses a finished step.
 """
 
 import tempfile
+import threading
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,9 +35,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for plans that use them more than once."""
+    """Compute ``rows`` once and cut their lineage, for plans that use them more than once.
+
+    The shuffle files that led to them are released at once, not at some later garbage collection.
+    """
+    conf = rows.sparkSession.conf
     _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    # A query takes its clean-up mode from the session at the moment it is created.
+    with _SETTING_LOCK:
+        before = conf.get(_RELEASE_SHUFFLES, None)
+        conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            conf.unset(_RELEASE_SHUFFLES)
+            if before is not None:
+                conf.set(_RELEASE_SHUFFLES, before)
+    return releasing.checkpoint()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
