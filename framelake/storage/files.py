@@ -80,6 +80,26 @@ def write_bytes(path: str, content: bytes) -> None:
         stream.write(content)
 
 
+@contextmanager
+def fresh_folder(parent: str, prefix: str, keep: bool = True) -> Iterator[str]:
+    """Name a folder that cannot exist yet. It is removed if the block fails, or unless ``keep``.
+
+    This is the only way in which the library removes folders, so it never touches older data.
+    """
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:8]}"
+    if exists(folder):
+        raise FileExistsError(folder)
+    succeeded = False
+    try:
+        yield folder
+        succeeded = True
+    finally:
+        if not (succeeded and keep):
+            system, inner = _resolve(folder)
+            with suppress(OSError):
+                system.delete_dir(inner)
+
+
 def open_input(path: str) -> pa.NativeFile:
     """Open a file for seeking and reading."""
     system, inner = _resolve(path)
