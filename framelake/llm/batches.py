@@ -1,6 +1,7 @@
 """Running NumPy code on a task's rows in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -12,17 +13,19 @@ from framelake.functions.columns import column_of
 from framelake.session import ship_package
 
 # Working arrays are some twenty times as large as the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES, SLICE_ROWS = 2 << 20, 10_000
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
-def slices(batches: Iterable[Rows], limit: int = SLICE_BYTES) -> Iterator[Rows]:
-    """Halve batches until each has at most ``limit`` bytes or a single row. None is empty."""
+def slices(
+    batches: Iterable[Rows], n_bytes: int = SLICE_BYTES, n_rows: int = SLICE_ROWS
+) -> Iterator[Rows]:
+    """Halve batches until each keeps within both limits or is a single row. None is empty."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > limit:
+        if len(batch) > n_rows or len(batch) > 1 and batch.nbytes > n_bytes:
             half = len(batch) // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)], limit)
+            yield from slices([batch.slice(0, half), batch.slice(half)], n_bytes, n_rows)
         elif len(batch):
             yield batch
 
@@ -53,6 +56,20 @@ def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbouring rows that are equal in all columns."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[[0, -1]] = True
+    for column in columns:
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def runs_of(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each of those runs."""
+    return pairwise(run_bounds(*columns).tolist())
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One list for each run of ``values``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
