@@ -11,8 +11,14 @@ from framelake.llm import chat
 from framelake.llm.batches import computed
 from framelake.llm.bpe import Tokenizer
 from framelake.llm.decontamination import find_contamination
+from framelake.llm.extraction import extract_main_text
 from framelake.llm.lines import remove_repeated_lines
 from framelake.llm.minhash import near_duplicates
+from framelake.llm.neighbours import nearest_neighbours
+from framelake.llm.quality import quality_scores, train_quality_model
+from framelake.llm.shards import read_shards, write_shards
+from framelake.llm.stages import MIN_QUALITY
+from framelake.llm.suffix_model import score_texts, train_suffix_model
 
 
 def table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -48,6 +54,54 @@ def deduplicate_lines(spark: SparkSession, corpus: str) -> DataFrame:
     return remove_repeated_lines(table(spark, corpus, "documents").select("doc_id", "text"))
 
 
+def extract_pages(spark: SparkSession, corpus: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, corpus, "pages"))
+
+
+def search_embeddings(spark: SparkSession, corpus: str, query_step: int = 50) -> DataFrame:
+    """The five nearest embeddings of each one whose id is a multiple of ``query_step``."""
+    rows = table(spark, corpus, "embeddings")
+    return nearest_neighbours(rows.where(F.col("vec_id") % query_step == 0), rows, k=5)
+
+
+def classify_quality(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's probability of being good, in all and by each view, and whether to keep it."""
+    docs = table(spark, corpus, "documents")
+    model = train_quality_model(docs, table(spark, corpus, "labels"))
+    return docs.select("doc_id", quality_scores(model).alias("scores")).selectExpr(
+        "doc_id",
+        "scores.combined AS quality_score",
+        f"scores.combined >= {MIN_QUALITY} AS keep",
+        "scores.content AS content_score",
+        "scores.metadata AS metadata_score",
+    )
+
+
+def write_training_shards(
+    spark: SparkSession, corpus: str, out: str | None = None, rank_file: str | None = None
+) -> DataFrame:
+    """Write all documents as shuffled token shards, and list every sequence as it is read back."""
+    run = write_shards(table(spark, corpus, "documents"), Tokenizer(rank_file), out)
+    return read_shards(run).withColumn("ids_sha256", F.sha2("ids", 256)).drop("ids")
+
+
+def score_language(spark: SparkSession, corpus: str) -> DataFrame:
+    """Score every document by a suffix tree that is learned with a seventh of them held out."""
+    docs = table(spark, corpus, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = train_suffix_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def flag_contamination(spark: SparkSession, corpus: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark, and of which items."""
     return find_contamination(table(spark, corpus, "documents"), table(spark, corpus, "benchmark"))
