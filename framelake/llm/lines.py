@@ -147,7 +147,9 @@ def _sketch_lines(texts: DataFrame, method: LineSimilarity) -> DataFrame:
     )
     rank = f"shiftleft(bigint(rarity[h & {last_counter}]), 32) + h"
     ranks = F.expr(f"sort_array(transform(transform(words, w -> hash(w)), h -> {rank}))")
-    ranked = hashed.select("line", "digest", own_step(ranks).alias("ranks"))
+    # Used once in a plain projection, the table is inlined there and never becomes part of a row.
+    ranked = hashed.select("line", "digest", ranks.alias("ranks"))
+    ranked = ranked.withColumn("ranks", own_step(F.col("ranks")))
 
     size = "size(ranks)"
     length = f"{size} - ({size} * {method.min_percent}L + 99) div 100 + {_agreements(size)}"
