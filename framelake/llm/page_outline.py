@@ -116,8 +116,8 @@ class Outline(HTMLParser):
         self._elements = [Element("body", path=0, number=0, start=0)]
         self._open = self._elements.copy()
         self._n_open = Counter()
-        self.feed(html)
-        self.close()
+        # The line feed flushes the last text, while a tag that is cut off stays unread.
+        self.feed(html + "\n")
         self._close_from(0)
         self.containers = [element for element in self._elements if element.tag in _CONTAINERS]
 
