@@ -10,17 +10,12 @@ from framelake.llm.lines import remove_repeated_lines
 from framelake.llm.minhash import near_duplicates
 from framelake.llm.quality import quality_scores, train_quality_model
 from framelake.operators.joins import small_side
-from framelake.operators.ordered import first_per
 
 MIN_QUALITY = 0.5
 
-# A struct equals another even where both hold a null id.
-_KEY = "struct(doc_id) AS key"
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document as a ``key`` and a ``row``, so that none of its names can clash."""
-    return docs.selectExpr(_KEY, "struct(*) AS row")
+def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, min_quality: float = MIN_QUALITY) -> DataFrame:
@@ -30,29 +25,27 @@ def keep_good(docs: DataFrame, labels: DataFrame, min_quality: float = MIN_QUALI
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated lines, correct ``n_chars``, and drop the documents that lose all their words."""
-    rows = docs.selectExpr("doc_id", "text", "struct(*) AS row")
-    edited = remove_repeated_lines(rows).where(r"n_removed_lines = 0 OR text RLIKE r'\S'")
-    row = F.col("row").withField("text", F.col("text"))
+    untouched = F.col("n_removed_lines") == 0
+    edited = remove_repeated_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        n_chars = F.expr("if(n_removed_lines = 0, row.n_chars, length(text))")
-        row = row.withField("n_chars", n_chars)
-    return edited.select(row.alias("row")).select("row.*")
+        n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+        edited = edited.withColumn("n_chars", n_chars)
+    return edited.drop("n_removed_lines")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one row of a repeated id."""
-    verdicts = near_duplicates(docs).selectExpr(_KEY, "kept").groupBy("key")
+    verdicts = near_duplicates(docs).groupBy(F.col("doc_id").alias("id"))
     verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = small_side(verdicts.where("NOT kept OR n_rows > 1"))
-    repeated = _keyed(docs).join(affected.where("kept"), "key", "left_semi")
-    unaffected = _keyed(docs).join(affected, "key", "left_anti")
-    return unaffected.union(first_per(repeated, ["key"], [F.desc("row.text")])).select("row.*")
+    affected = small_side(verdicts.where("NOT kept OR n_rows > 1").drop("n_rows"))
+    repeated = _with_ids(docs, affected.where("kept"), "left_semi").dropDuplicates(["doc_id"])
+    return _with_ids(docs, affected, "left_anti").union(repeated)
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    leaks = find_contamination(docs, benchmark).where("contaminated").selectExpr(_KEY)
-    return _keyed(docs).join(small_side(leaks), "key", "left_anti").select("row.*")
+    leaks = find_contamination(docs, benchmark).where("contaminated").selectExpr("doc_id AS id")
+    return _with_ids(docs, small_side(leaks), "left_anti")
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
