@@ -14,7 +14,7 @@ from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, check_r
 from framelake.operators.sampling import STEP_US
 from framelake.operators.search import best_per_video
 from framelake.operators.slots import SLOT_US, time_slots
-from framelake.session import prepare
+from framelake.session import ship_package
 from framelake.sinks.recoded_clips import write_recoded_clips
 from framelake.sinks.stills import write_stills
 from framelake.sources.originals import decode_originals, probe_originals
@@ -22,7 +22,7 @@ from framelake.storage.runs import OpenRun, new_run
 
 
 def _readable(videos: DataFrame, run: OpenRun) -> DataFrame:
-    prepare(run.spark)
+    ship_package(run.spark)
     catalogue = run.write("catalogue", probe_originals(videos))
     unreadable = catalogue.where("reason IS NOT NULL").select("video_id", "file_path", "reason")
     run.write_alongside("unreadable", unreadable)

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -47,19 +48,35 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("framelake")
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in _missing_defaults(spark).items():
+        spark.conf.set(name, value)
+    return ship_package(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make an existing session ready for the library. Calling it again is harmless."""
-    context = spark.sparkContext
-    defaults = dict(DEFAULTS)
+    """A session that is ready for pixel tables. The given one is left as it is.
+
+    If it lacks some of the ``DEFAULTS``, the result is a sibling session that has them on top of
+    the given one's settings.
+    """
+    missing = _missing_defaults(ship_package(spark))
+    return _sibling(spark, frozenset((spark.conf.getAll | missing).items())) if missing else spark
+
+
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return ship_package(spark)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@lru_cache(maxsize=8)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    sibling = spark.newSession()
+    for name, value in settings - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
 
 
 def ship_package(spark: SparkSession) -> SparkSession:

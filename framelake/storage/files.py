@@ -124,6 +124,17 @@ def size_of(path: str) -> int | None:
     return system.get_file_info(inner).size
 
 
+def entries_in(folder: str) -> list[fs.FileInfo]:
+    """Everything that lies directly in a folder, whatever its name."""
+    system, inner = _resolve(folder)
+    return system.get_file_info(fs.FileSelector(inner))
+
+
+def is_remote(path: str) -> bool:
+    """Whether each access to ``path`` waits for the network."""
+    return not isinstance(_resolve(path)[0], fs.LocalFileSystem)
+
+
 def names_in(folder: str) -> list[str]:
     """The sorted, visible entries of a folder; none if the folder doesn't exist."""
     system, inner = _resolve(folder)

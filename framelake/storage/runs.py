@@ -1,10 +1,11 @@
 """The output folder of a batch job: tables and media files that are published together.
 
 Each run writes its own version folder. Readers go through ``latest_run``, so a new run replaces
-the earlier one in a single step, and a run that was stopped never shows. Superseded folders are
-listed for the storage's retention policy rather than deleted under a reader.
+the earlier one in a single step, and a run that fails removes its own folder. Superseded folders
+are listed for the storage's retention policy rather than deleted under a reader.
 """
 
+import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from framelake.storage import files
 from framelake.storage.scratch import scratch_folder
 from framelake.storage.versions import committed_versions, new_version, outdated_versions
 
+_log = logging.getLogger(__name__)
+
 
 class Run:
     """A folder of named tables and media files."""
@@ -44,7 +47,7 @@ class OpenRun(Run):
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return a scan of it, so that using the result repeats no work."""
         rows.write.parquet(self.path(name), partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def write_alongside(self, name: str, rows: DataFrame) -> None:
         """Write a table that the job doesn't read back, such as rejects, while the job goes on."""
@@ -77,6 +80,7 @@ def new_run(spark: SparkSession, out: str | None) -> Iterator[OpenRun]:
     root = output_folder(spark, out)
     with numbered_run(spark, root, max(committed_versions(root), default=-1) + 1) as run:
         yield run
+    _log.info("Published %s", run.folder)
 
 
 def latest_run(spark: SparkSession, out: str) -> Run:

@@ -1,12 +1,13 @@
 """Numbered sub-folders that count only once they are committed.
 
-Work goes into a fresh folder and ends by creating one empty marker file. A stop at any earlier
-point leaves a folder that no reader looks at, so nothing has to be deleted or overwritten and no
-atomic folder rename is needed, which object stores lack. One writer at a time is assumed.
+Work goes into a fresh folder and ends by creating one empty marker file. Work that fails removes
+its folder, and a process that is killed leaves one that no reader looks at. So nothing older is
+ever deleted or overwritten, and no atomic folder rename is needed, which object stores lack. One
+writer at a time is assumed.
 """
 
+import posixpath
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -36,9 +37,9 @@ def outdated_versions(root: str) -> list[str]:
 @contextmanager
 def new_version(root: str, number: int) -> Iterator[str]:
     """Give a fresh folder, and commit it as version ``number`` if the block succeeds."""
-    name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-    yield f"{root}/{name}"
-    files.write_bytes(f"{root}/_committed/{name}", b"")
+    with files.fresh_folder(root, f"{number:010d}") as folder:
+        yield folder
+    files.write_bytes(f"{root}/_committed/{posixpath.basename(folder)}", b"")
 
 
 def written_once(root: str, write: Callable[[str], object]) -> str:

@@ -31,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_library() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample libraries")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -6,10 +6,11 @@ import pytest
 
 from framelake import Library
 from framelake.operators.stored_hashes import accepted_records
-from framelake.plans import fingerprints, timeline
+from framelake.plans import cutting, fingerprints, search, streams, timeline
+from framelake.session import DEFAULTS
 from framelake.sinks import tables
 from framelake.storage import files
-from framelake.storage.runs import latest_run, new_run, superseded_runs
+from framelake.storage.runs import OpenRun, latest_run, new_run, superseded_runs
 from framelake.storage.scratch import scratch_folder
 from tests.support import rows_of, table
 
@@ -37,14 +38,41 @@ def test_a_run_replaces_the_earlier_one_only_if_it_finishes(spark, tmp_path):
         raise Stopped
     with pytest.raises(Exception, match="side table"), new_run(spark, tmp_path) as failed:
         failed.write_alongside(
-            "rejects", spark.range(1).selectExpr("int(raise_error('side table'))")
+            "rejects", spark.range(0, 1, 1, 1).selectExpr("int(raise_error('side table'))")
         )
     assert latest_run(spark, tmp_path).folder == first.folder
 
     with new_run(spark, tmp_path) as second:
         second.write("new", spark.range(3))
     assert files.names_in(latest_run(spark, tmp_path).folder) == ["new"]
-    assert set(superseded_runs(spark, tmp_path)) - {failed.folder} == {first.folder, stopped.folder}
+    assert superseded_runs(spark, tmp_path) == [first.folder]
+    assert not files.exists(stopped.folder)
+    assert not files.exists(failed.folder)
+
+
+def test_a_restart_after_a_stop_leaves_only_the_files_of_the_manifest(
+    monkeypatch, spark, awkward, tmp_path
+):
+    def stop(run):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(OpenRun, "wait", stop)
+        cutting.segment_videos(spark, awkward, tmp_path)
+    cutting.segment_videos(spark, awkward, tmp_path)
+    stored = sorted((str(path),) for path in tmp_path.glob("*/segments/*/*"))
+    assert stored == rows_of(latest_run(spark, tmp_path).read("manifest"), "path")
+
+
+@pytest.mark.parametrize("job", [search.search_videos, streams.stream_hash_upserts])
+def test_a_job_leaves_the_settings_of_its_callers_session_alone(spark, awkward, job):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.shuffle.partitions", 2)
+    before = plain.conf.getAll
+    result = job(plain, awkward)
+    assert not result.isEmpty()
+    assert plain.conf.getAll == before
+    assert result.sparkSession.conf.getAll.items() >= (before | DEFAULTS).items()
 
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
