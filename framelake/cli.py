@@ -25,7 +25,9 @@ from framelake.plans import (
 from framelake.session import build_session
 from framelake.sources.image_files import ImageFolder
 from framelake.sources.originals import list_originals
-from framelake.storage.runs import new_run
+from framelake.storage.files import qualify
+from framelake.storage.runs import latest_run, new_run
+from framelake.storage.versions import committed_versions
 
 _JOB_MODULES = [
     search,
@@ -88,12 +90,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_pictures(spark: SparkSession, path: str, picture_id: str) -> DataFrame:
+    """Decode a folder, and show each file's id. An unreadable file is a row without an image."""
+    folder = ImageFolder(spark, path)
+    images = folder.images()
+    listed = images.unionByName(folder.unreadable(images), allowMissingColumns=True)
+    shown = listed.orderBy(listed["reason"].desc_nulls_last(), "file_path")
+    shown.selectExpr(f"file_id AS {picture_id}", "file_path", "reason").show(100, truncate=False)
+    return listed.withColumnRenamed("file_id", picture_id).drop("reason")
+
+
 def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Pictures and videos may be given as a folder of files in place of a Parquet table."""
     picture_id = {"query_images": "query_id", "images": "image_id"}.get(name)
     if not path.rstrip("/").endswith(".parquet"):
         if picture_id:
-            return ImageFolder(spark, path).images().withColumnRenamed("file_id", picture_id)
+            return _read_pictures(spark, path, picture_id)
         if name == "videos":
             return list_originals(spark, path)
     return spark.read.parquet(path)
@@ -116,3 +128,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         with new_run(spark, out) as run:
             result = run.write("result", job(spark, **given))
     result.show()
+    if out is not None:
+        is_run = committed_versions(qualify(spark, out))
+        print("Published in", latest_run(spark, out).folder if is_run else out)

@@ -25,6 +25,7 @@ def with_fields(
     arguments: Sequence[str],
     fields: str,
     drop: Sequence[str] = (),
+    map_rows: Callable[..., Iterable] = map,
 ) -> DataFrame:
     """Call ``visit`` with each row's ``arguments`` and append what it returns as ``fields`` (DDL).
 
@@ -36,7 +37,7 @@ def with_fields(
 
     def visit_rows(batches):
         for batch in batches:
-            results = list(map(visit, *(batch[name].to_pylist() for name in arguments)))
+            results = list(map_rows(visit, *(batch[name].to_pylist() for name in arguments)))
             carried = batch.drop_columns(list(drop))
             yield pa.record_batch(
                 carried.columns + pa.array(results, added_type).flatten(),

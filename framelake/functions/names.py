@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from framelake.functions.columns import column_of
 
-# Leaves room for suffixes within the 255 bytes that most file systems allow.
-_MAX_NAME_BYTES = 200
+# The longest name that common file systems accept.
+_MAX_NAME_BYTES = 255
 
 
 def _base_name() -> Column:
@@ -30,20 +30,28 @@ def still_name(prefix: str = "video-frame-") -> Column:
     return F.concat(F.lit(prefix), "ts_us", F.lit(".png"))
 
 
-def storable(name: Column | str) -> Column:
-    """A name from the data as a single path step that every file system and Spark can list.
+def storable(name: Column | str, folder: str, suffix_bytes: int = 0) -> Column:
+    """A name from the data as one path step, unchanged if the folder's file system accepts it.
 
-    Ordinary names, also with spaces, ``%`` or Unicode, are unchanged.
+    Otherwise the characters that it refuses become ``~``. A name that is too long, counting the
+    ``suffix_bytes`` of files stored beside it, keeps both ends around a digest of the whole.
     """
-    safe = F.regexp_replace(column_of(name).cast("string"), r"[\x00-\x1f/:\\]|\A[._]|\A\z", "~")
-    shortened = F.concat(F.substring(safe, 1, 32), F.lit("~"), F.substring(safe, -16, 16))
-    return F.when(F.octet_length(safe) > _MAX_NAME_BYTES, shortened).otherwise(safe)
+    name = column_of(name).cast("string")
+    refused = r"[\x00/:]" if folder.startswith(("hdfs:", "viewfs:")) else r"[\x00/]"
+    safe = F.regexp_replace(name, rf"{refused}|\A(?=\.{{0,2}}\z)", "~")
+    shortened = F.concat_ws("~", F.substring(safe, 1, 32), F.md5(name), F.substring(safe, -16, 16))
+    return F.when(F.octet_length(safe) + suffix_bytes > _MAX_NAME_BYTES, shortened).otherwise(safe)
 
 
-def with_path(rows: DataFrame, name: Column, folder: str, *subfolders: str) -> DataFrame:
+def with_path(
+    rows: DataFrame, name: Column, folder: str, *subfolders: str, suffix_bytes: int = 0
+) -> DataFrame:
     """Add ``file_name`` and its ``path``, in sub-folders of ``folder`` named by the given columns.
 
-    Whatever the data holds, the path never leaves the folder.
+    Whatever the data holds, the path never leaves the folder. ``renamed`` flags the files that
+    cannot be stored under their name.
     """
-    path = F.concat_ws("/", F.lit(folder), *map(storable, [*subfolders, "file_name"]))
-    return rows.withColumn("file_name", name).withColumn("path", path)
+    stored = storable("file_name", folder, suffix_bytes)
+    path = F.concat_ws("/", F.lit(folder), *(storable(step, folder) for step in subfolders), stored)
+    named = rows.withColumn("file_name", name)
+    return named.withColumns({"path": path, "renamed": stored != F.col("file_name")})

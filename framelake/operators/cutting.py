@@ -2,7 +2,7 @@
 
 Each function returns a lazy manifest with one row per file and its ``path``; evaluating the
 manifest writes the files. What goes into a file is decided on times alone, and pixels are joined
-in last. They cross the network once, or twice if that decision is too large to broadcast.
+in last. Wanted ones cross the network once, or twice if that decision is too large to broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,24 +16,17 @@ from pyspark.sql import types as T
 from framelake.functions import names
 from framelake.functions.arrow import binary_rows, joined_bytes, vectorized
 from framelake.functions.images import THUMBNAIL_SIDE, bgr_image, thumbnail
-from framelake.operators.frames import (
-    MOMENT,
-    VIDEO,
-    audible,
-    kept_frames,
-    showable_frames,
-    with_pictures,
-)
-from framelake.operators.joins import fetch, has_hot_key, small_side, spread
-from framelake.operators.ordered import first_per
-from framelake.operators.ranges import assign_interleaved, assign_ranges
+from framelake.operators.frames import MOMENT, VIDEO, audible, showable_frames, with_pictures
+from framelake.operators.joins import fetch, small_side, spread, thin_hot_keys
+from framelake.operators.ordered import first_per, with_sum_before
+from framelake.operators.ranges import DECODE_ORDER, assign_interleaved, assign_ranges, decode_block
 from framelake.operators.sampling import describe_samples
 from framelake.operators.slots import SLOT, SLOT_US, slot_count, slot_start, time_slots, with_series
-from framelake.sinks.clips import write_clips
+from framelake.sinks.clips import PART_SUFFIX_BYTES, write_clips
 from framelake.sinks.stills import write_stills
 from framelake.storage.scratch import materialize
 
-# A requested clip is written in parts of this many moments, so no task has to sort a long one.
+# A requested clip is written in parts of this many rows, so no task has to sort a long one.
 PART_LENGTH = 2048
 
 SHEET_ROWS, SHEET_COLUMNS = 5, 6
@@ -49,12 +42,18 @@ def _targets(
     audio = _AUDIO_SETTINGS if sound else [F.lit(0).alias("audio_channels")]
     settings = F.to_json(F.struct(*_PICTURE_SETTINGS, *audio), {"ignoreNullFields": "false"})
     sources = videos.select("video_id", "file_path", settings.alias("settings"))
-    return names.with_path(clips.join(sources, VIDEO), name, folder, *subfolders).drop("file_path")
+    spare = PART_SUFFIX_BYTES if "part" in clips.columns else 0
+    clips = names.with_path(clips.join(sources, VIDEO), name, folder, *subfolders, suffix_bytes=spare)
+    return clips.drop("file_path")
 
 
-def _pictures(frames: DataFrame) -> DataFrame:
+def _timed_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.where("ts_us >= 0").groupBy(*key).count()
+
+
+def _pictures(frames: DataFrame, moments: DataFrame) -> DataFrame:
     """Showable frames for the clip writer, which keeps one per time unless a time is crowded."""
-    rows = kept_frames(frames, "image") if has_hot_key(MOMENT, frames) else showable_frames(frames)
+    rows = thin_hot_keys(showable_frames(frames), moments, MOMENT, ["frame_no"])
     return rows.selectExpr(*MOMENT, "frame_no AS row_no", "image", "binary(NULL) AS samples")
 
 
@@ -67,16 +66,18 @@ def segment_videos(
     videos: DataFrame, frames: DataFrame, folder: str, slot_us: int = SLOT_US, closing: bool = True
 ) -> DataFrame:
     """Write each slot's frames, by default through the first one past it, as a silent segment."""
-    rows = _pictures(frames).withColumn("start_us", slot_start(slot_us))
+    # Which frame closes a slot depends on the pictures' lengths; finding crowded times does not.
+    moments = materialize(_timed_counts(showable_frames(frames) if closing else frames, MOMENT))
+    rows = _pictures(frames, moments).withColumn("start_us", slot_start(slot_us))
     if closing:
-        routes = small_side(_routes(videos, frames, slot_us))
+        routes = small_side(_routes(videos, moments, slot_us))
         routed = rows.join(routes, SLOT).where("segment_us = start_us OR ts_us = first_ts_us")
         rows = routed.withColumn("start_us", F.col("segment_us")).select(*rows.columns)
     targets = _segment_targets(videos, folder, slot_us, sound=False)
     return write_clips(rows, targets, SLOT, ["ts_us"])
 
 
-def _routes(videos: DataFrame, frames: DataFrame, slot_us: int) -> DataFrame:
+def _routes(videos: DataFrame, moments: DataFrame, slot_us: int) -> DataFrame:
     """For each slot with frames, its first time and the start of every segment that it feeds.
 
     Besides its own segment, its first frame closes the previous slot with frames and every empty
@@ -84,8 +85,7 @@ def _routes(videos: DataFrame, frames: DataFrame, slot_us: int) -> DataFrame:
     """
     before_us = F.lag("start_us", 1, 0).over(Window.partitionBy(*VIDEO).orderBy("start_us"))
     filled = (
-        showable_frames(frames)
-        .groupBy(*VIDEO, slot_start(slot_us).alias("start_us"))
+        moments.groupBy(*VIDEO, slot_start(slot_us).alias("start_us"))
         .agg(F.min("ts_us").alias("first_ts_us"))
         .withColumn("before_us", before_us)
         .join(videos.select(*VIDEO, slot_count(slot_us).alias("n_slots")), VIDEO)
@@ -103,11 +103,11 @@ def segment_with_audio(
     slot_us: int = SLOT_US,
 ) -> DataFrame:
     """Write each slot's own pictures and sound as a segment, so that no row is in two of them."""
-    sounds = audible(audio_frames)
-    if has_hot_key([*VIDEO, "seq"], audio_frames):
-        sounds = sounds.dropDuplicates([*VIDEO, "seq"])
+    row = [*VIDEO, "seq"]
+    sounds = thin_hot_keys(audible(audio_frames), _timed_counts(audio_frames, row), row, ["seq"])
     sounds = sounds.selectExpr(*MOMENT, "seq AS row_no", "seq AS sound_no", "samples")
-    rows = _pictures(frames).unionByName(sounds, allowMissingColumns=True)
+    pictures = _pictures(frames, _timed_counts(frames, MOMENT))
+    rows = pictures.unionByName(sounds, allowMissingColumns=True)
     rows = rows.withColumn("start_us", slot_start(slot_us))
     targets = _segment_targets(videos, folder, slot_us, sound=True)
     return write_clips(rows, targets, SLOT, ["ts_us", "sound_no"])
@@ -128,12 +128,14 @@ def extract_clips(
     """
     key, row = ["clip_id", "video_id"], ["is_audio", "row_no"]
     members = assign_interleaved(timeline, requests, closing)
+    members = materialize(members.selectExpr(*key, *row, "seq", "ts_us", "1 AS one"))
+    members = with_sum_before(members, "offset", "one", key, DECODE_ORDER, decode_block())
     members, parts = _in_parts(members, key, *row, "seq", "ts_us")
     pictures = frames.selectExpr(*VIDEO, "false AS is_audio", "frame_no AS row_no", "image")
     sounds = audio_frames.selectExpr(*VIDEO, "true AS is_audio", "seq AS row_no", "samples")
     rows = fetch(members, pictures.unionByName(sounds, allowMissingColumns=True), [*VIDEO, *row])
     targets = _targets(parts, videos, names.clip_name(), folder, "clip_id", sound=True)
-    return write_clips(rows, targets, key, ["seq", "is_audio", "ts_us"])
+    return write_clips(rows, targets, key, DECODE_ORDER)
 
 
 def write_previews(

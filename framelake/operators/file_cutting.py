@@ -4,15 +4,19 @@ Every function takes the catalogue that ``sources.video_files.scan_videos`` give
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from framelake.functions import names
-from framelake.functions.histograms import histogram
+from framelake.functions.hashes import HEAVY_EDIT, average_hash
+from framelake.functions.histograms import histogram, reaches
+from framelake.operators.ordered import merge_intervals
 from framelake.operators.queries import Queries
 from framelake.operators.sampling import STEP_US
-from framelake.operators.search import best_matches
+from framelake.operators.search import APPEARANCE_GAP_US, STRONG_MATCH, best_matches
 from framelake.operators.slots import SLOT_US, time_slots
-from framelake.sinks.raw_clips import write_raw_clips
+from framelake.sinks.raw_clips import write_raw_clips, write_without_cuts
 from framelake.sources.video_files import scan_frames
+from framelake.storage.scratch import materialize
 
 
 def sample_files(catalogue: DataFrame, step_us: int = STEP_US, slot_us: int = SLOT_US) -> DataFrame:
@@ -38,3 +42,34 @@ def segment_files(
 def clip_files(ranges: DataFrame, folder: str, closing: bool = True) -> DataFrame:
     """A lazy manifest that writes each range of each file as a video with sound."""
     return write_raw_clips(ranges, names.clip_name(), folder, sound=True, closing=closing)
+
+
+def remove_footage(
+    catalogue: DataFrame, queries: Queries, folder: str, gap_us: int = APPEARANCE_GAP_US
+) -> DataFrame:
+    """A lazy manifest that writes each readable file without the stretches that show a query.
+
+    A picture shows a query if both its colours and its hash match. The pictures between two such
+    hits of one query go as well, if the hits are at most ``gap_us`` apart.
+    """
+    described = scan_frames(catalogue).select(
+        "file_id", "ts_us", queries.colours(histogram()).alias("colours"), average_hash().alias("fp")
+    )
+    hits = queries.pair(described).where(reaches(STRONG_MATCH) & (F.col("distance") <= HEAVY_EDIT))
+    extent = "start_us", "end_us", "n_hits"
+    hits = materialize(hits.selectExpr("file_id", "query_id", "ts_us start_us", "ts_us end_us", "1 n_hits"))
+    shown = merge_intervals(hits, ["file_id", "query_id"], *extent, gap_us)
+
+    # A stretch lasts until the next picture, so stretches with nothing between them touch.
+    shown = shown.join(catalogue.select("file_id", "frame_us"), "file_id")
+    shown = materialize(shown.withColumn("end_us", F.expr("end_us + frame_us")))
+    cut = F.expr("struct(start_us div frame_us AS first, end_us div frame_us AS past)")
+    merged = merge_intervals(shown, ["file_id", "frame_us"], *extent)
+    cuts = merged.groupBy("file_id").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+    videos = catalogue.where("status = 'ok'").join(cuts, "file_id", "left")
+    videos = videos.withColumn("cuts", F.coalesce("cuts", F.array()))
+    return write_without_cuts(videos, names.clip_name(), folder).selectExpr(
+        "*",
+        "aggregate(cuts, 0L, (total, cut) -> total + cut.past - cut.first) AS n_removed",
+        "bigint(size(cuts)) AS n_cuts",
+    )

@@ -8,6 +8,7 @@ from framelake.functions.images import image_fault, is_usable
 from framelake.functions.times import utc_date
 from framelake.operators.frames import kept_frames
 from framelake.operators.joins import tiled_join
+from framelake.operators.ordered import with_max_before
 from framelake.storage.scratch import materialize
 
 # A distinct-count sketch of 2**14 registers errs by about 0.8%.
@@ -47,6 +48,19 @@ def compare_images(pairs: DataFrame, left: DataFrame, right: DataFrame | None =
     return compared.withColumn("similarity", hash_similarity())
 
 
+def compare_with_previous(uploads: DataFrame) -> DataFrame:
+    """Add to each hashed upload the one before it at the same path, and their ``similarity``."""
+    order = ["modified_at", "file_id"]
+    rows = materialize(uploads.withColumn("upload", F.struct(*order, "file_format", "fp")))
+    minute = F.expr("unix_seconds(modified_at) div 60")
+    return with_max_before(rows, "previous", "upload", ["file_path"], order, minute).select(
+        *uploads.columns,
+        F.col("previous.file_id").alias("previous_id"),
+        F.col("previous.file_format").alias("previous_format"),
+        hash_similarity(hash_distance("fp", "previous.fp")).alias("similarity"),
+    )
+
+
 def match_fingerprints(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two tables on equal hashes. The blank hash of all flat pictures is no match."""
     return tiled_join(*(materialize(side.where(~is_blank())) for side in (left, right)), ["fp"])

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.images import image_fault, is_usable
-from framelake.operators.joins import fetch
+from framelake.operators.joins import fetch, sift
 from framelake.operators.ordered import first_per
+from framelake.storage.scratch import materialize
 
 VIDEO = ["video_id"]
 FRAME = ["video_id", "frame_no"]
@@ -50,10 +51,19 @@ def with_pictures(wanted: DataFrame, frames: DataFrame) -> DataFrame:
 def classify_frames(frames: DataFrame) -> DataFrame:
     """One whole row per distinct frame, with its number of ``copies`` and its ``status``.
 
-    The status is the frame's fault, or else ``same_time`` or ``kept``.
+    The status is the frame's fault, or else ``same_time`` or ``kept``. A row that is alone at its
+    time is judged where it is read; only those that may have a copy or a rival are shuffled.
     """
+    contest = [*MOMENT, F.expr("if(ts_us >= 0, NULL, frame_no)")]
+    contested = frames.groupBy(*contest).agg(F.min("frame_no").alias("frame_no"), F.expr("count(*) n"))
+    contested = materialize(contested.where("n > 1").select(*MOMENT, "frame_no"))
+    alone = sift(frames, contested, contest, "left_anti").withColumns(
+        {"copies": F.expr("1L"), "status": F.coalesce(frame_fault(), F.lit("kept"))}
+    )
+
     others = [F.first(name).alias(name) for name in frames.columns if name not in FRAME]
-    distinct = frames.groupBy(*FRAME).agg(*others, F.count("*").alias("copies"))
-    kept = kept_frames(frames).select(*FRAME, F.lit("kept").alias("status"))
+    rivals = sift(frames, contested, contest).groupBy(*FRAME)
+    rivals = materialize(rivals.agg(*others, F.count("*").alias("copies")))
+    kept = kept_frames(rivals).select(*FRAME, F.lit("kept").alias("status"))
     status = F.coalesce("status", frame_fault(), F.lit("same_time"))
-    return distinct.join(kept, FRAME, "left").withColumn("status", status)
+    return alone.unionByName(rivals.join(kept, FRAME, "left").withColumn("status", status))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framelake.operators.ordered import first_per
 from framelake.storage.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -23,6 +24,10 @@ HEAVY_KEYS = 20_000
 TILE_ROWS = 1024
 TILE = ("left_tile", "right_tile")
 
+_ROW_BYTES = "octet_length(to_json(struct(*)))"
+# Fetching also sifts by runs of this many row numbers, which a sieve can hold far more rows of.
+_RUN_LENGTH = 256
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a stored or materialized join side: it is broadcast if small, else shuffled.
@@ -30,7 +35,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Adaptive execution can make the same choice, but only after it has begun to shuffle a scan on
     the other side, and not at all if later steps could reuse that shuffle, hot key and all.
     """
-    (size,) = rows.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    (size,) = rows.selectExpr(f"nvl(sum({_ROW_BYTES}), 0)").first()
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
@@ -39,11 +44,14 @@ def small_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+def sift(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str], how: str = "left_semi"
+) -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose key is not in ``wanted``, and no others.
 
     The keys form a blocked Bloom filter: a broadcast table of at most ``SIEVE_WORDS`` rows,
-    however many keys there are. Follow it with an exact join. Key types must be equal on both sides.
+    however many keys there are. Follow it with an exact join. Key types must be equal on both
+    sides. With ``left_anti`` it gives the rows that it would drop.
     """
     code = F.xxhash64(*key)
     word = F.pmod(F.shiftright(code, 24), F.lit(SIEVE_WORDS))
@@ -52,7 +60,7 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> Dat
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
     sieve = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
     passes = (word == sieve["_sieve_word"]) & (sieve["_sieve_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, how)
 
 
 def lookup(
@@ -125,42 +133,48 @@ def has_hot_key(key: Sequence[str], *tables: DataFrame) -> bool:
     return not keys.groupBy(*key).count().where(f"count > {TILE_ROWS}").isEmpty()
 
 
-def _id_list(ids: DataFrame, column: str) -> Column | None:
-    if not isinstance(ids.schema[column].dataType, T.IntegralType):
-        return None
-    listed = ids.select(column).dropna().distinct().limit(LISTED_IDS + 1).toArrow()[column]
-    if len(listed) > LISTED_IDS:
-        return None
-    return F.expr(f"{column} IN ({', '.join(f'{n:d}L' for n in listed.to_pylist()) or 'NULL'})")
+def thin_hot_keys(
+    rows: DataFrame, counts: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Keep only the first row of each key whose ``count`` overfills a tile. No other row moves."""
+    hot = materialize(counts.where(f"count > {TILE_ROWS}"))
+    if hot.isEmpty():
+        return rows
+    return sift(rows, hot, key, "left_anti").unionByName(first_per(sift(rows, hot, key), key, order))
 
 
-def among(ids: DataFrame, column: str) -> Column:
-    """A filter that keeps at least the rows whose ``column`` occurs in ``ids``.
+def among(rows: DataFrame, ids: DataFrame, column: str, exact: bool = False) -> DataFrame:
+    """The rows whose ``column`` occurs in ``ids``. Unless ``exact``, a few more, and no shuffle.
 
-    Unlike a join it reaches the Parquet scan, which then skips the row groups and pages of other
-    ids. Unless the ids are integers and few enough to list, it keeps every row.
+    Integer ids also reach the Parquet scan, as a list or else as bounds, so that it skips the row
+    groups and pages of other ids.
     """
-    listed = _id_list(ids, column)
-    return F.lit(True) if listed is None else listed
-
-
-def only_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Exactly those rows: by the filter of ``among``, or by a join where that keeps every row."""
-    listed = _id_list(ids, column)
-    if listed is None:
-        return rows.join(small_side(ids.select(column).distinct()), column, "left_semi")
-    return rows.where(listed)
+    ids = ids.select(F.col(column).cast(rows.schema[column].dataType)).dropna()
+    if isinstance(ids.schema[column].dataType, T.IntegralType):
+        listed = ids.distinct().limit(LISTED_IDS + 1).toArrow()[column].to_pylist()
+        if len(listed) <= LISTED_IDS:
+            return rows.where(f"{column} IN ({', '.join(f'{n:d}L' for n in listed) or 'NULL'})")
+        rows = rows.where(F.col(column).between(*ids.agg(F.min(column), F.max(column)).first()))
+    rows = sift(rows, ids, [column])
+    return rows.join(small_side(ids.distinct()), column, "left_semi") if exact else rows
 
 
 def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Attach the heavy columns of ``source`` to materialized rows that were chosen without them.
 
-    Source rows with equal keys must be copies. A few copies are let through, because the sink's
-    own shuffle drops them for free. Only if a key is hot on either side do the chosen pixels
-    take an extra shuffle, to be thinned out and tiled.
+    The key ends in a row number, and source rows with equal keys must be copies. If ``wanted`` is
+    too large to broadcast, the source is sifted first, so only about the wanted rows are shuffled.
+    A few copies are let through, because the sink's own shuffle drops them for free; only if a key
+    is hot on either side are they thinned out and tiled.
     """
-    side = broadcast_if_small(wanted)
-    if not has_hot_key(key, source, wanted):
+    sizes = wanted.selectExpr(*key, f"{_ROW_BYTES} AS size").union(source.selectExpr(*key, "0"))
+    by_key = sizes.groupBy(*key).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    size, most = by_key.selectExpr("nvl(sum(size), 0)", "nvl(max(n), 0)").first()
+    side = F.broadcast(wanted)
+    if size > BROADCAST_BYTES:
+        run = [*key[:-1], F.expr(f"{key[-1]} div {_RUN_LENGTH}")]
+        side, source = wanted, sift(sift(source, wanted, run), wanted, key)
+    if most <= TILE_ROWS:
         return source.join(side, list(key))
-    chosen = source.join(side, list(key), "left_semi").dropDuplicates(list(key))
+    chosen = first_per(sift(source, wanted, key), key, key)
     return tiled_join(materialize(chosen), wanted, key)

@@ -6,30 +6,32 @@ histogram to what scoring needs later; ``pair`` repeats each row per query and f
     queries = load_queries(query_images)
     rows = images.select("image_id", queries.colours(histogram()).alias("colours"))
     queries.pair(rows)  # image_id, query_id, similarity
+
+At any size the scores come from one matrix product per block of queries. A single block is scored
+in the first step, as its scores are smaller than a histogram; several are scored in the second.
 """
 
+import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from framelake.functions.arrow import list_rows
 from framelake.functions.columns import column_of
 from framelake.functions.hashes import average_hash, hash_distance, hash_literal
-from framelake.functions.histograms import (
-    HISTOGRAM,
-    Histograms,
-    colour_score,
-    colour_scores,
-    histogram,
-)
+from framelake.functions.histograms import HISTOGRAM, Histograms, colour_scores, histogram
 from framelake.functions.images import is_usable
-from framelake.operators.joins import parallelism, spread
-from framelake.storage.scratch import materialize
+from framelake.operators.joins import small_side
+from framelake.storage import files
+from framelake.storage.scratch import materialize_counted, scratch_folder
 
-# Up to this many queries travel with the tasks, which is at most 13 MB of histograms.
-INLINE_QUERIES = 256
+# The queries of one block, which is at most 13 MB of histograms.
+BLOCK_QUERIES = 256
 
 
 class Queries(ABC):
@@ -42,6 +44,10 @@ class Queries(ABC):
     def colours(self, histograms: Column | str) -> Column:
         """What a row must carry, under the name ``colours``, to be scored by colour."""
 
+    @abstractmethod
+    def digest(self) -> str:
+        """Equal for the same ids and pictures, in whatever order they were given."""
+
     def pair(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``query_id``.
 
@@ -50,26 +56,23 @@ class Queries(ABC):
         """
         paired = self._repeat(rows)
         if "colours" in rows.columns:
-            paired = paired.withColumn("similarity", self._similarity())
+            paired = paired.withColumn("similarity", F.expr("colours[query_no]"))
         if "fp" in rows.columns:
             paired = paired.withColumn("distance", hash_distance("fp", "query_fp"))
-        return paired.drop("colours", "fp", "query_no", "query_histogram", "query_fp")
+        return paired.drop("colours", "fp", "query_no", "query_fp")
 
     @abstractmethod
     def _repeat(self, rows: DataFrame) -> DataFrame:
-        """Each row once per query, with ``query_id``, ``query_fp`` and what scoring needs."""
-
-    @abstractmethod
-    def _similarity(self) -> Column:
-        """The colour score of a repeated row."""
+        """Each row once per ``query_id``, with ``query_fp`` and its ``query_no`` in ``colours``."""
 
 
-class _FewQueries(Queries):
-    """Scored where the pixels are read, so that only one number per query is shuffled."""
+class _OneBlock(Queries):
+    """Few enough to travel with the tasks."""
 
     colours_type = T.ArrayType(T.DoubleType())
 
     def __init__(self, queries: pa.Table, id_type: T.DataType):
+        self._queries = queries = queries.sort_by("query_id")
         self._histograms = Histograms(queries["query_histogram"])
         self._ids = F.lit(queries["query_id"].to_pylist()).cast(T.ArrayType(id_type))
         arrays = ", ".join(map(hash_literal, queries["query_fp"].to_pylist()))
@@ -78,33 +81,61 @@ class _FewQueries(Queries):
     def colours(self, histograms: Column | str) -> Column:
         return colour_scores(histograms, self._histograms)
 
+    def digest(self) -> str:
+        return hashlib.sha256(repr(self._queries.to_pylist()).encode()).hexdigest()
+
     def _repeat(self, rows: DataFrame) -> DataFrame:
         repeated = rows.select("*", F.posexplode(self._ids).alias("query_no", "query_id"))
         return repeated.withColumn("query_fp", self._hashes[F.col("query_no")])
 
-    def _similarity(self) -> Column:
-        return F.expr("colours[query_no]")
-
 
-class _ManyQueries(Queries):
-    """Too many to travel with the tasks: every shard of the rows meets them in a shuffle join."""
+class _StoredBlocks(Queries):
+    """Blocks in shared storage, which every task reads one at a time. Rows stay where they are."""
 
     colours_type = HISTOGRAM
 
     def __init__(self, queries: DataFrame):
-        self._n_shards = parallelism(queries.sparkSession)
-        shards = F.explode(F.sequence(F.lit(0), F.lit(self._n_shards - 1)))
-        self._queries = materialize(queries).withColumn("_shard", shards)
+        self._queries, n_queries = materialize_counted(queries)
+        self._n_blocks = -(-n_queries // BLOCK_QUERIES)
+        self._folder = folder = scratch_folder(queries.sparkSession, "queries")
+
+        def store(block: pa.Table) -> pa.Table:
+            block = block.sort_by("query_id")
+            with files.create(f"{folder}/{block['_block'][0]}") as file:
+                with pa.ipc.new_stream(file, block.schema) as stream:
+                    stream.write_table(block)
+            numbers = pa.array(range(len(block)), pa.int32())
+            return block.drop_columns("query_histogram").append_column("query_no", numbers)
+
+        number = F.expr(f"int(pmod(xxhash64(query_id), {self._n_blocks}))")
+        dealt = self._queries.withColumn("_block", number)
+        schema = T.StructType([*dealt.drop("query_histogram").schema]).add("query_no", "integer")
+        self._places = small_side(dealt.groupBy("_block").applyInArrow(store, schema))
 
     def colours(self, histograms: Column | str) -> Column:
         return column_of(histograms)
 
+    def digest(self) -> str:
+        return self._queries.selectExpr("string(sum(CAST(xxhash64(*) AS decimal(38))))").first()[0]
+
     def _repeat(self, rows: DataFrame) -> DataFrame:
-        sharded = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.lit(self._n_shards)))
-        return spread(sharded, "_shard").join(self._queries, "_shard").drop("_shard")
+        if "colours" in rows.columns:
+            schema = T.StructType([*rows.drop("colours").schema])
+            schema.add("_block", "integer").add("colours", _OneBlock.colours_type)
+            rows = rows.mapInArrow(partial(_score_blocks, self._folder, self._n_blocks), schema)
+        else:
+            rows = rows.selectExpr("*", f"explode(sequence(0, {self._n_blocks - 1})) AS _block")
+        return rows.join(self._places, "_block").drop("_block")
+
 
-    def _similarity(self) -> Column:
-        return colour_score("colours", "query_histogram")
+def _score_blocks(folder: str, n_blocks: int, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        histograms, carried = Histograms(batch["colours"]), batch.drop_columns("colours")
+        for number in range(n_blocks):
+            block = pa.ipc.open_stream(files.read_bytes(f"{folder}/{number}")).read_all()
+            scores = histograms.scores_against(Histograms(block["query_histogram"]))
+            added = [pa.repeat(pa.scalar(number, pa.int32()), len(batch)), list_rows(scores)]
+            yield pa.record_batch(carried.columns + added, [*carried.schema.names, "_block", "colours"])
 
 
 def load_queries(query_images: DataFrame) -> Queries:
@@ -112,7 +143,7 @@ def load_queries(query_images: DataFrame) -> Queries:
     queries = query_images.where(is_usable()).select(
         "query_id", histogram().alias("query_histogram"), average_hash().alias("query_fp")
     )
-    head = queries.limit(INLINE_QUERIES + 1).toArrow()
-    if len(head) > INLINE_QUERIES:
-        return _ManyQueries(queries)
-    return _FewQueries(head, queries.schema["query_id"].dataType)
+    head = queries.limit(BLOCK_QUERIES + 1).toArrow()
+    if len(head) > BLOCK_QUERIES:
+        return _StoredBlocks(queries)
+    return _OneBlock(head, queries.schema["query_id"].dataType)

@@ -15,8 +15,9 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framelake.functions.images import has_shape
 from framelake.operators.frames import MOMENT, VIDEO, audible, showable_frames
-from framelake.operators.joins import broadcast_if_small, small_side, tiled_join
+from framelake.operators.joins import among, broadcast_if_small, sift, small_side, tiled_join
 from framelake.operators.ordered import (
     first_per,
     merge_intervals,
@@ -28,6 +29,7 @@ from framelake.operators.slots import with_series
 from framelake.storage.scratch import materialize
 
 RANGE = ["video_id", "start_us", "end_us"]
+DECODE_ORDER = ["seq", "is_audio", "ts_us"]
 
 # The stretch that the single-range jobs cut unless told otherwise.
 DEFAULT_START_US = 25_000_000
@@ -53,14 +55,34 @@ def time_range(
     end_us: int = DEFAULT_END_US,
     closing: bool = True,
 ) -> DataFrame:
-    """The kept frames of the same range in every video, flagged by whether they close it."""
-    rows = with_range(showable_frames(frames), start_us, end_us)
-    rows = rows.where("ts_us >= start_us" if closing else "ts_us >= start_us AND ts_us < end_us")
+    """The kept frames of the same range in every video, flagged by whether they close it.
+
+    Both bounds reach the scan. Past the end, pixels are read only at the times that may close it.
+    """
+    timed = with_range(frames, start_us, end_us)
+    rows = timed.where("ts_us >= start_us AND ts_us < end_us")
+    if closing:
+        later = timed.where("ts_us >= greatest(end_us, 0)")
+        closers = _earliest_showable(later)
+        rows = rows.union(sift(among(later, closers, "ts_us"), closers, MOMENT))
+    rows = showable_frames(rows)
     # All times past the end count as one moment, of which the earliest frame is kept.
     kept = first_per(rows, ["video_id", F.least("ts_us", "end_us")], ["ts_us", "frame_no"])
     return kept.selectExpr(*frames.columns, "ts_us >= end_us AS closing")
 
 
+def _earliest_showable(frames: DataFrame) -> DataFrame:
+    """Each video's first showable time. It is guessed without pixels, and mostly confirmed."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*VIDEO).agg(F.min("ts_us").alias("ts_us"))
+
+    guesses = materialize(earliest(frames.where(has_shape())))
+    at_guessed_times = earliest(showable_frames(among(frames, guesses, "ts_us")))
+    torn = materialize(guesses.join(at_guessed_times, MOMENT, "left_anti"))
+    return materialize(guesses.union(earliest(showable_frames(among(frames, torn, "video_id")))))
+
+
 def check_requests(requests: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct clip requests with the ``reason`` to refuse them, which is null for valid ones."""
     known = broadcast_if_small(videos.selectExpr("video_id", "true AS known"))
@@ -175,6 +197,11 @@ def merge_requests(requests: DataFrame, kept: DataFrame) -> DataFrame:
     return counted.select(*RANGE, "n_requests", "n_frames")
 
 
+def decode_block() -> Column:
+    """A block of rows that are neighbours in ``DECODE_ORDER``."""
+    return F.expr("seq div 1024")
+
+
 def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     """Kept frames (with ``seq``) and timed audio rows in decode order, without their bytes.
 
@@ -184,8 +211,7 @@ def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     pictures = kept.selectExpr(*MOMENT, "seq", "false AS is_audio", "frame_no AS row_no")
     sounds = audible(audio_frames).selectExpr(*MOMENT, "seq", "true AS is_audio", "seq AS row_no")
     rows = materialize(pictures.unionByName(sounds.distinct()))
-    order = ["seq", "is_audio", "ts_us"]
-    timed = with_max_before(rows, "before_us", "ts_us", VIDEO, order, F.expr("seq div 1024"))
+    timed = with_max_before(rows, "before_us", "ts_us", VIDEO, DECODE_ORDER, decode_block())
     return timed.selectExpr(
         *rows.columns,
         "greatest(ts_us, before_us) AS clock_us",
@@ -199,11 +225,12 @@ def assign_interleaved(timeline: DataFrame, ranges: DataFrame, closing: bool = T
     A range holds the rows timed from its start on, through the first row of either kind at or
     past its end; nothing later in decode order enters. The rows that advance the clock rise in
     time like kept frames do, so ranges are assigned to them and the others follow their clock.
+    One far-future time gives all later rows the same clock, so that join is cut into tiles.
     """
     ticks = assign_ranges(timeline.where("advances").select(*MOMENT), ranges, closing)
+    ticks = materialize(ticks.drop("offset").withColumnRenamed("ts_us", "clock_us"))
     return (
-        ticks.withColumnRenamed("ts_us", "clock_us")
-        .join(timeline, ["video_id", "clock_us"])
+        tiled_join(ticks, timeline, ["video_id", "clock_us"])
         .where("ts_us >= start_us AND (advances OR NOT closing)")
         .drop("clock_us", "advances")
     )

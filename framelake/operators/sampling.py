@@ -1,75 +1,39 @@
 """Sampling about one kept frame per second, which is what the searches look at."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from framelake.functions.arrow import values_of
-from framelake.functions.columns import own_step
-from framelake.functions.images import has_shape
-from framelake.operators.frames import FRAME, MOMENT, kept_frames, showable_frames, with_pictures
-from framelake.operators.joins import among, small_side
+from framelake.operators.frames import FRAME, MOMENT, kept_frames
+from framelake.operators.joins import sift
 from framelake.operators.ordered import first_per
-from framelake.operators.slots import SLOT, SLOT_US, in_catalogued_slots, slot_start
+from framelake.operators.slots import SLOT, SLOT_US, slot_start
 from framelake.storage.scratch import materialize
 
 STEP_US = 1_000_000
 
-# From this mean picture size on, describing every frame costs more than first guessing the samples.
-LARGE_PICTURE_PIXELS = 1 << 15
-
 
 def sample_frames(
     kept: DataFrame, videos: DataFrame, step_us: int = STEP_US, slot_us: int = SLOT_US
 ) -> DataFrame:
     """Take each slot's first kept frame, then always the first one a step after the last taken.
 
-    Samples therefore drift rather than follow a grid, and start afresh in every slot. The rows
-    keep their columns and gain ``start_us`` and ``sample_no``.
+    Samples therefore drift rather than follow a grid, and start afresh in every slot of a
+    catalogued video. A sample has its slot, ``sample_no``, ``ts_us`` and ``frame_no``.
 
-    Each choice depends on the one before, which no window function can express. Slots are
-    therefore sorted by Spark and walked as a stream, so a slot is never held in memory.
+    Each choice depends on the one before, which no window function can express, so each slot's
+    times are folded. Kept frames differ in time, which lets the slot's length bound their number.
     """
-    slotted = kept.withColumn("start_us", slot_start(slot_us))
-    schema = T.StructType([*slotted.schema, T.StructField("sample_no", T.IntegerType())])
-    samples = (
-        slotted.repartition(*SLOT)
-        .sortWithinPartitions("video_id", "ts_us")
-        .mapInArrow(partial(_walk_slots, step_us=step_us), schema)
+    moments = F.sort_array(F.collect_list(F.struct("ts_us", "frame_no"))).alias("moments")
+    slots = kept.groupBy("video_id", slot_start(slot_us).alias("start_us")).agg(moments)
+    catalogued = slots.join(videos.select("video_id", "duration_us"), "video_id")
+    is_due = f"moment.ts_us - element_at(taken, -1).ts_us >= {max(step_us, 1):d}L"
+    chain = f"""aggregate(moments, slice(moments, 1, 1),
+        (taken, moment) -> if({is_due}, concat(taken, array(moment)), taken))"""
+    return (
+        catalogued.where("start_us < duration_us")
+        .selectExpr(*SLOT, f"posexplode({chain}) AS (sample_no, sample)")
+        .select(*SLOT, "sample_no", "sample.*")
     )
-    return in_catalogued_slots(samples, videos)
-
-
-class Sampler:
-    """The sampling rule over frames that come in order of slot and time, in any portions."""
-
-    def __init__(self, step_us: int = STEP_US):
-        self._step_us = step_us
-        self._slot, self._due_us, self._sample_no = None, 0, 0
-
-    def choose(self, slots: Iterable, times: Iterable[int]) -> tuple[list[int], list[int]]:
-        """Which of the next frames are samples, and the number of each within its slot."""
-        rows, numbers = [], []
-        for row, (slot, ts_us) in enumerate(zip(slots, times)):
-            if slot != self._slot or ts_us >= self._due_us:
-                self._sample_no = self._sample_no + 1 if slot == self._slot else 0
-                self._slot, self._due_us = slot, ts_us + self._step_us
-                rows.append(row)
-                numbers.append(self._sample_no)
-        return rows, numbers
-
-
-def _walk_slots(batches: Iterator[pa.RecordBatch], step_us: int) -> Iterator[pa.RecordBatch]:
-    sampler = Sampler(step_us)
-    for batch in batches:
-        *slots, times = (values_of(batch, name).tolist() for name in (*SLOT, "ts_us"))
-        rows, numbers = sampler.choose(zip(*slots), times)
-        if rows:
-            yield batch.take(rows).append_column("sample_no", pa.array(numbers, pa.int32()))
 
 
 def describe_samples(
@@ -81,42 +45,11 @@ def describe_samples(
 ) -> DataFrame:
     """The ``sample_frames`` of decoded frames, with ``features`` computed from their ``image``.
 
-    Whether a frame is kept depends on its bytes, so choosing samples first and describing them
-    afterwards would read all pixels twice. Small pictures are simply all described in one scan.
+    A first scan chooses the samples by times and byte lengths. A second one describes just those,
+    in the task that reads them, so no pixels are shuffled and no skipped frame reaches Python.
     """
-    sample = partial(sample_frames, videos=videos, step_us=step_us, slot_us=slot_us)
-    (mean_pixels,) = videos.selectExpr("nvl(avg(double(width) * height), 0)").first()
-    if mean_pixels < LARGE_PICTURE_PIXELS:
-        return sample(kept_frames(frames, **features))
-    return _describe_guessed_samples(frames, sample, features)
-
-
-def _describe_guessed_samples(
-    frames: DataFrame, sample: Callable[[DataFrame], DataFrame], features: dict[str, Column]
-) -> DataFrame:
-    """Guess the samples without reading pixels, so that the one scan describes only those.
-
-    The guess fails only where a picture's bytes belie its size, which the scan finds out. The few
-    samples that this shifts are then read on their own.
-    """
-
-    def sample_kept(rows):
-        return sample(first_per(rows, MOMENT, ["frame_no"]))
-
+    samples = materialize(sample_frames(kept_frames(frames), videos, step_us, slot_us))
     named = [feature.alias(name) for name, feature in features.items()]
-    plausible = frames.where("ts_us >= 0").where(has_shape()).select(*MOMENT, "frame_no")
-    guesses = small_side(sample_kept(plausible).selectExpr(*FRAME, "true AS guessed"))
-    # Spark queues whole rows while it waits for Python, so the other pixels are dropped before.
-    image_if_guessed = own_step(F.when(F.col("guessed"), F.col("image")))
-    scanned = (
-        showable_frames(frames)
-        .join(guesses, FRAME, "left")
-        .withColumn("image", image_if_guessed)
-        .select(*MOMENT, "frame_no", "guessed", *named)
-    )
-    samples = materialize(sample_kept(scanned))
-    described = samples.where("guessed").drop("guessed")
-    shifted = samples.where("guessed IS NULL").drop("guessed", *features)
-    their_frames = frames.where(among(shifted, "video_id") & among(shifted, "frame_no"))
-    caught_up = with_pictures(shifted, their_frames).select(*shifted.columns, *named)
-    return described.unionByName(caught_up.dropDuplicates(FRAME))
+    described = first_per(sift(frames, samples, FRAME).select(*FRAME, *named), FRAME, FRAME)
+    columns = *MOMENT, "frame_no", *features, "start_us", "sample_no"
+    return described.join(samples.hint("merge"), FRAME).select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import hash_similarity
 from framelake.functions.histograms import grade, histogram, reaches
-from framelake.operators.frames import kept_frames
+from framelake.operators.frames import MOMENT, kept_frames
 from framelake.operators.ordered import first_per, runs, top_per
 from framelake.operators.queries import Queries
 from framelake.operators.ranges import RANGE, LocatedRanges
@@ -116,7 +116,8 @@ def search_videos(
 def search_every_frame(videos: DataFrame, frames: DataFrame, queries: Queries) -> DataFrame:
     """The best of all kept frames, beside what sampling finds and whether it missed a match."""
     scored = materialize(scored_frames(frames, queries))
-    sampled = best_per_video(sample_frames(scored, videos), videos, queries)
+    samples = scored.join(sample_frames(scored, videos), MOMENT, "left_semi")
+    sampled = best_per_video(samples, videos, queries)
     missed = reaches(STRONG_MATCH) & ~reaches(STRONG_MATCH, "sampled_similarity")
     return (
         best_per_video(scored, videos, queries)

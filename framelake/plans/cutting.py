@@ -69,8 +69,8 @@ def extract_clips(
     tables = Library(spark, library)
     with new_run(spark, out) as run:
         valid = _accept_requests(tables, requests, run)
-        requested = among(valid, "video_id")
-        frames, audio = tables["frames"].where(requested), tables["audio_frames"].where(requested)
+        frames = among(tables["frames"], valid, "video_id")
+        audio = among(tables["audio_frames"], valid, "video_id")
         timeline = materialize(interleave(kept_frames(frames, "seq"), audio))
         clips = cutting.extract_clips(
             valid, tables["videos"], timeline, frames, audio, run.path("clips"), closing
@@ -96,7 +96,7 @@ def export_frames(
     tables = Library(spark, library)
     with new_run(spark, out) as run:
         valid = _accept_requests(tables, requests, run)
-        frames = tables["frames"].where(among(valid, "video_id"))
+        frames = among(tables["frames"], valid, "video_id")
         members = assign_ranges(kept_frames(frames), valid, closing)
         chosen = members.select("clip_id", *MOMENT, "frame_no")
         stills = cutting.export_stills(chosen, frames, run.path("frames"), ["clip_id"])
@@ -141,7 +141,7 @@ def clip_best_matches(
     videos, frames, key = tables["videos"], tables["frames"], search.SEARCH
     matches = search.search_videos(videos, frames, load_queries(tables["query_images"]))
     matches = materialize(matches.where(reaches(min_score)))
-    frames = frames.where(among(matches, "video_id"))
+    frames = among(frames, matches, "video_id")
     kept = materialize(kept_frames(frames))
     around = matches.selectExpr(
         *key, f"ts_us - {margin_us} AS start_us", f"ts_us + {margin_us} AS end_us"

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.functions import names
-from framelake.functions.hashes import hash_similarity
+from framelake.functions.hashes import hash_similarity, to_grid
 from framelake.operators import file_cutting
-from framelake.operators.fingerprints import fingerprint_images, unusable_images
+from framelake.operators.fingerprints import (
+    compare_with_previous,
+    fingerprint_images,
+    unusable_images,
+)
+from framelake.operators.passages import longest_passages
 from framelake.operators.queries import load_queries
-from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, check_requests, with_range
+from framelake.operators.ranges import DEFAULT_END_US, DEFAULT_START_US, with_range
 from framelake.operators.sampling import STEP_US
 from framelake.operators.slots import SLOT_US
 from framelake.sinks.stills import write_stills
@@ -28,16 +33,20 @@ def _catalogue(video_folder: str, run: OpenRun) -> DataFrame:
 
 
 def _ranges(
-    catalogue: DataFrame, start_us: int, end_us: int, requests: DataFrame | None, run: OpenRun
+    catalogue: DataFrame, span: tuple[int, int], requests: DataFrame | None, closing: bool, run: OpenRun
 ) -> DataFrame:
-    """One range of every video, or else each valid request; invalid ones are set aside."""
+    """One span of every video, or else each request; those that give no picture are set aside."""
     if requests is None:
-        return with_range(catalogue, start_us, end_us)
-    readable = catalogue.where("status = 'ok'").selectExpr("file_id AS video_id")
-    checked = check_requests(requests.withColumnRenamed("file_id", "video_id"), readable)
-    checked = checked.withColumnRenamed("video_id", "file_id")
-    run.write_alongside("invalid_requests", checked.where("reason IS NOT NULL"))
-    return catalogue.join(checked.where("reason IS NULL").drop("reason"), "file_id")
+        return with_range(catalogue, *span)
+    request = ["clip_id", "file_id", "start_us", "end_us"]
+    asked = materialize(catalogue.join(requests.select(*request).distinct(), "file_id", "right"))
+    valid = asked.where("status = 'ok' AND start_us < end_us")
+    reason = """
+        CASE WHEN status IS NULL THEN 'unknown_file' WHEN status != 'ok' THEN 'unreadable_file'
+             WHEN start_us < end_us THEN 'no_picture_in_range' ELSE 'bad_range' END AS reason"""
+    unserved = asked.join(video_files.frame_spans(valid, closing), request, "left_anti")
+    run.write_alongside("invalid_requests", unserved.selectExpr(*request, reason))
+    return valid
 
 
 def catalogue_folder(spark: SparkSession, video_folder: str, out: str | None = None) -> DataFrame:
@@ -114,7 +123,7 @@ def clip_folder(
     instead and gives each a sub-folder.
     """
     with new_run(spark, out) as run:
-        ranges = _ranges(_catalogue(video_folder, run), start_us, end_us, requests, run)
+        ranges = _ranges(_catalogue(video_folder, run), (start_us, end_us), requests, closing, run)
         return run.write("manifest", file_cutting.clip_files(ranges, run.path("clips"), closing))
 
 
@@ -134,12 +143,40 @@ def export_folder_frames(
     instead and gives each a sub-folder.
     """
     with new_run(spark, out) as run:
-        ranges = _ranges(_catalogue(video_folder, run), start_us, end_us, requests, run)
+        ranges = _ranges(_catalogue(video_folder, run), (start_us, end_us), requests, closing, run)
         pictures = video_files.scan_frames(ranges, closing=closing)
         stills = names.with_path(pictures, names.still_name(), run.path("frames"), "file_id")
         return run.write("manifest", write_stills(stills))
 
 
+def remove_folder_footage(
+    spark: SparkSession, video_folder: str, out: str | None = None, *, query_images: DataFrame
+) -> DataFrame:
+    """Cut every appearance of a query picture, such as an advert, out of each video file.
+
+    What remains is written, with sound, into ``videos/<file_id>`` and listed in ``manifest``.
+    """
+    with new_run(spark, out) as run:
+        catalogue = _catalogue(video_folder, run)
+        run.write_alongside("unusable_queries", unusable_images(query_images))
+        queries, folder = load_queries(query_images), run.path("videos")
+        return run.write("manifest", file_cutting.remove_footage(catalogue, queries, folder))
+
+
+def locate_folder_footage(
+    spark: SparkSession, video_folder: str, out: str | None = None, *, frames: DataFrame
+) -> DataFrame:
+    """Find the longest passage of each video file that the decoded ``frames`` hold, and where.
+
+    Writes the table ``passages``, in which a file without a passage has ``n_frames`` 0.
+    """
+    with new_run(spark, out) as run:
+        catalogue = _catalogue(video_folder, run)
+        found = longest_passages(video_files.scan_frames(catalogue), frames)
+        readable = catalogue.where("status = 'ok'").select("file_id")
+        return run.write("passages", readable.join(found, "file_id", "left").fillna(0, "n_frames"))
+
+
 def decode_image_folder(
     spark: SparkSession, image_folder: str, out: str | None = None
 ) -> DataFrame:
@@ -155,6 +192,10 @@ def decode_image_folder(
     return images.unionByName(marked, allowMissingColumns=True)
 
 
+def _hashed(images: DataFrame) -> DataFrame:
+    return fingerprint_images(images, "file_id", "file_path", "file_format")
+
+
 def compare_image_folder(
     spark: SparkSession,
     image_folder: str,
@@ -169,10 +210,27 @@ def compare_image_folder(
     """
     folder = ImageFolder(spark, image_folder)
     with new_run(spark, out) as run:
-        images = folder.images()
-        hashes = materialize(fingerprint_images(images, "file_id", "file_path", "file_format"))
-        run.write_alongside("unreadable", folder.unreadable(hashes))
-        if file_format is not None:
-            hashes = hashes.where(F.col("file_format") == file_format)
+        hashes = folder.images(file_format, _hashed)
+        run.write_alongside("unreadable", folder.unreadable(hashes, file_format))
         compared = load_queries(query_images).pair(hashes)
         return run.write("similarities", compared.withColumn("similarity", hash_similarity()))
+
+
+def compare_folder_reuploads(
+    spark: SparkSession, image_folder: str, out: str | None = None
+) -> DataFrame:
+    """Compare every file of an upload folder by hash with the upload that it replaces.
+
+    Writes the table ``changes``, with one row for each file, readable or not.
+    """
+    folder = ImageFolder(spark, image_folder)
+    with new_run(spark, out) as run:
+        hashes = folder.images(describe=_hashed).drop("file_path")
+        run.write_alongside("unreadable", folder.unreadable(hashes))
+        uploads = folder.files().drop("file_format").join(hashes, "file_id", "left")
+        changes = compare_with_previous(uploads.fillna("unreadable", "file_format")).select(
+            *("file_id", "file_path", "file_format"),
+            to_grid().alias("hash_grid"),
+            *("previous_id", "previous_format", "similarity"),
+        )
+        return run.write("changes", changes)

@@ -114,7 +114,7 @@ def search_in_clips(spark: SparkSession, library: str) -> DataFrame:
     """Find the best frame of each requested time range for each query picture."""
     tables = Library(spark, library)
     requests = valid_requests(tables["clip_requests"], tables["videos"])
-    frames = tables["frames"].where(among(tables["clip_requests"], "video_id"))
+    frames = among(tables["frames"], tables["clip_requests"], "video_id")
     matches = search.search_ranges(requests, frames, _queries(tables))
     return matches.select("query_id", "clip_id", "video_id", "ts_us", "similarity")
 

@@ -66,7 +66,7 @@ def time_range(
 
 def _requests_and_their_frames(tables: Library) -> tuple[DataFrame, DataFrame]:
     requests = tables["clip_requests"]
-    frames = tables["frames"].where(among(requests, "video_id"))
+    frames = among(tables["frames"], requests, "video_id")
     return ranges.valid_requests(requests, tables["videos"]), kept_frames(frames)
 
 

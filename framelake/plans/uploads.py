@@ -11,6 +11,9 @@ from framelake.sources.library import Library
 from framelake.sources.uploads import unpack_images, unpack_videos
 from framelake.storage.scratch import scratch_folder
 
+_CLIP = ["file_name", "n_frames", "first_ts_us", "last_ts_us"]
+_CONTENT = ["sound_bytes", "pixels_md5", "sound_md5"]
+
 
 def _video_folder(spark: SparkSession, library: str) -> str:
     return unpack_videos(Library(spark, library)["video_files"], scratch_folder(spark, "videos"))
@@ -55,7 +58,7 @@ def search_video_files(
 def segment_video_files(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
     """Cut every uploaded video into silent 30-second videos."""
     manifest = folders.segment_folder(spark, _video_folder(spark, library), out)
-    return manifest.drop("path", "sound_bytes", "sound_md5")
+    return manifest.drop("path", "renamed", "sound_bytes", "sound_md5")
 
 
 def extract_file_clips(
@@ -69,8 +72,29 @@ def extract_file_clips(
     """Cut one stretch, with sound, out of every uploaded video."""
     folder = _video_folder(spark, library)
     manifest = folders.clip_folder(spark, folder, out, start_us=start_us, end_us=end_us)
-    extent = "n_frames", "first_ts_us", "last_ts_us", "sound_bytes"
-    return manifest.select("file_id", "file_name", *extent, "pixels_md5", "sound_md5")
+    return manifest.select("file_id", *_CLIP, *_CONTENT)
+
+
+def extract_requested_file_clips(
+    spark: SparkSession, library: str, out: str | None = None
+) -> DataFrame:
+    """Cut each requested range, with sound, straight out of its uploaded video."""
+    requests = Library(spark, library)["file_clip_requests"]
+    manifest = folders.clip_folder(spark, _video_folder(spark, library), out, requests=requests)
+    return manifest.select("clip_id", "file_id", *_CLIP, *_CONTENT)
+
+
+def remove_watched_footage(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
+    """Cut every appearance of a query picture out of each uploaded video."""
+    folder, queries = _video_folder(spark, library), Library(spark, library)["query_images"]
+    manifest = folders.remove_folder_footage(spark, folder, out, query_images=queries)
+    return manifest.select("file_id", "n_removed", "n_cuts", "n_frames", *_CONTENT)
+
+
+def locate_uploaded_footage(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
+    """Find the longest passage of each uploaded video that the library already holds."""
+    frames = Library(spark, library)["frames"]
+    return folders.locate_folder_footage(spark, _video_folder(spark, library), out, frames=frames)
 
 
 def export_file_frames(
@@ -115,3 +139,10 @@ def compare_png_files(spark: SparkSession, library: str, out: str | None = None)
 def compare_jpeg_files(spark: SparkSession, library: str, out: str | None = None) -> DataFrame:
     """Compare every uploaded JPEG file with each query picture by hash."""
     return _compare_files(spark, library, out, "jpeg")
+
+
+def compare_reuploaded_files(
+    spark: SparkSession, library: str, out: str | None = None
+) -> DataFrame:
+    """Compare every uploaded picture file by hash with the earlier upload of its path."""
+    return folders.compare_folder_reuploads(spark, _image_folder(spark, library), out)

@@ -1,6 +1,14 @@
 """The results of the video jobs of ``plans.uploads`` in DuckDB's SQL."""
 
-from framelake.plans.shared_sql import QUERY_PICTURES, UPLOADS, colour_scores, joined_md5, pictures
+from framelake.plans.shared_sql import (
+    FRAME_PICTURES,
+    QUERY_PICTURES,
+    TIMELINE,
+    UPLOADS,
+    colour_scores,
+    joined_md5,
+    pictures,
+)
 
 _IN_RANGE = "ts_us >= 25000000 AND ts_us - frame_us < 35000000"
 _EXTENT = "count(*) AS n_frames, min(ts_us) AS first_ts_us, max(ts_us) AS last_ts_us"
@@ -58,18 +66,85 @@ SILENT_SEGMENTS = f"""
            {joined_md5("pixels", "ts_us")} AS pixels_md5, width, height, frame_us
     FROM file_segments GROUP BY ALL"""
 
-CLIPS = rf"""
+_CLIP = rf"""
+    if(contains(name, '.'), regexp_replace(name, '(\.[^.]*)$', '.output\1'), name || '.output')
+        AS file_name,
+    {_EXTENT},
+    coalesce(sum(octet_length(heard)), 0)::BIGINT AS sound_bytes,
+    {joined_md5("pixels", "ts_us")} AS pixels_md5,
+    {joined_md5("heard", "ts_us")} AS sound_md5"""
+
+CLIPS = f"""
     WITH {UPLOADS}
-    SELECT file_id,
-           if(contains(name, '.'), regexp_replace(name, '(\.[^.]*)$', '.output\1'),
-              name || '.output') AS file_name,
-           {_EXTENT},
-           coalesce(sum(octet_length(heard)), 0)::BIGINT AS sound_bytes,
-           {joined_md5("pixels", "ts_us")} AS pixels_md5,
-           {joined_md5("heard", "ts_us")} AS sound_md5
+    SELECT file_id, {_CLIP}
     FROM (SELECT *, if(ts_us < 35000000, piece, NULL) AS heard FROM file_frames WHERE {_IN_RANGE})
     GROUP BY ALL"""
 
+REQUESTED_CLIPS = f"""
+    WITH {UPLOADS}
+    SELECT clip_id, file_id, {_CLIP}
+    FROM (
+        SELECT *, if(ts_us < end_us, piece, NULL) AS heard
+        FROM (SELECT DISTINCT * FROM file_clip_requests) JOIN file_frames USING (file_id)
+        WHERE start_us < end_us AND ts_us >= start_us
+          AND (frame_no = 0 OR ts_us - frame_us < end_us))
+    GROUP BY ALL"""
+
+_FILE_PICTURES = f"""
+    decoded AS (
+        SELECT file_id, ts_us, struct_pack(width, height, nchannels := 3, data := pixels) AS image
+        FROM file_frames),
+    {pictures("picture", "file_id, ts_us", "decoded")}"""
+
+_CLOSE_PICTURE_SCORES = colour_scores(
+    "scores",
+    """SELECT query_id, file_id, ts_us FROM query_hashes q, picture_hashes p
+       WHERE hamming(q.cells, p.cells) <= 25""",
+    *("picture_bins", "file_id, ts_us"),
+    *("query_bins", "query_id"),
+)
+
+REMAINING_FOOTAGE = f"""
+    WITH {UPLOADS}, {_FILE_PICTURES}, {QUERY_PICTURES}, {_CLOSE_PICTURE_SCORES},
+    hits AS (FROM scores WHERE round(similarity, 9) >= 0.9),
+    judged AS (
+        SELECT *, lag(removed, 1, false) OVER (PARTITION BY file_id ORDER BY ts_us) AS continued
+        FROM (
+            SELECT *, EXISTS (
+                FROM hits a JOIN hits b USING (query_id, file_id)
+                WHERE a.file_id = f.file_id AND f.ts_us BETWEEN a.ts_us AND b.ts_us
+                  AND b.ts_us - a.ts_us <= 3000000) AS removed
+            FROM file_frames f))
+    SELECT file_id, count(*) FILTER (removed) AS n_removed,
+           count(*) FILTER (removed AND NOT continued) AS n_cuts,
+           count(*) FILTER (NOT removed) AS n_frames,
+           coalesce(sum(octet_length(piece)) FILTER (NOT removed), 0)::BIGINT AS sound_bytes,
+           {joined_md5("if(removed, NULL, pixels)", "ts_us")} AS pixels_md5,
+           {joined_md5("if(removed, NULL, piece)", "ts_us")} AS sound_md5
+    FROM (SELECT file_id FROM readable) LEFT JOIN judged USING (file_id) GROUP BY ALL"""
+
+LONGEST_PASSAGES = f"""
+    WITH RECURSIVE {UPLOADS}, {_FILE_PICTURES}, {TIMELINE}, {FRAME_PICTURES},
+    equal_pictures AS (
+        SELECT file_id, video_id, p.ts_us AS file_us, v.ts_us AS video_us,
+               place - frame_no AS shift,
+               frame_no - row_number() OVER (
+                   PARTITION BY file_id, video_id, shift ORDER BY frame_no) AS run
+        FROM picture_hashes p JOIN file_frames USING (file_id, ts_us)
+        JOIN (
+            SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY ts_us) AS place
+            FROM frame_hashes) v USING (cells)
+        WHERE cells != repeat('1', 256)),
+    passages AS (
+        SELECT file_id, count(*) AS n_frames, min(file_us) AS file_first_us,
+               max(file_us) AS file_last_us, video_id, min(video_us) AS video_first_us,
+               max(video_us) AS video_last_us
+        FROM equal_pictures GROUP BY file_id, video_id, shift, run)
+    SELECT * REPLACE (coalesce(n_frames, 0) AS n_frames)
+    FROM (SELECT file_id FROM readable) LEFT JOIN passages USING (file_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY file_id ORDER BY n_frames DESC, file_first_us, video_id, video_first_us) = 1"""
+
 EXPORTED_FRAMES = f"""
     WITH {UPLOADS}
     SELECT file_id, ts_us, 'video-frame-' || ts_us || '.png' AS file_name, width, height,

@@ -25,6 +25,8 @@ TABLES = {
         pictures binary, sound binary""",
     "clip_requests": """
         clip_id bigint, video_id bigint, start_us bigint, end_us bigint, requested_at timestamp""",
+    "file_clip_requests": """
+        clip_id bigint, file_id bigint, start_us bigint, end_us bigint, requested_at timestamp""",
     "cut_labels": "label_id bigint, video_id bigint, frame_no bigint, is_cut boolean",
     "images": f"image_id bigint, image {IMAGE}, scene_label string, added_at timestamp",
     "image_changes": f"""

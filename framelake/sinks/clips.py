@@ -24,6 +24,7 @@ from framelake.operators.ordered import first_per
 from framelake.storage import files
 
 CONTENT = ["ts_us", "image", "samples"]
+PART_SUFFIX_BYTES = len(".part1000000")
 
 _SUMMARY = """
     n_frames bigint, n_audio bigint, first_ts_us bigint, last_ts_us bigint,

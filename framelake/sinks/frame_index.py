@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash
 from framelake.functions.histograms import HISTOGRAM, histogram
-from framelake.operators.joins import only_among, small_side
+from framelake.operators.joins import among, small_side
 from framelake.operators.queries import Queries
 from framelake.operators.sampling import describe_samples
 from framelake.operators.search import best_per_video
@@ -37,7 +37,7 @@ class FrameIndex:
         """Replace the rows of ``videos``, also of those that no longer have any sample."""
         edition = F.lit(len(committed_versions(self._updates))).alias("edition")
         samples = describe_samples(
-            only_among(frames, videos, "video_id"),
+            among(frames, videos, "video_id"),
             videos,
             n_pixels=F.expr("bigint(image.width) * image.height"),
             histogram=histogram(),

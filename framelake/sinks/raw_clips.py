@@ -1,6 +1,7 @@
 """Cutting stretches out of uncompressed video files into new videos of the same layout."""
 
 import hashlib
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,13 @@ from framelake.sources.video_files import frame_spans, range_key
 from framelake.storage import files
 
 MANIFEST = """
-    file_id bigint, start_us bigint, file_name string, path string, n_frames bigint,
-    first_ts_us bigint, last_ts_us bigint, pixels_md5 string, sound_bytes bigint, sound_md5 string,
-    width int, height int, frame_us bigint"""
+    file_id bigint, start_us bigint, file_name string, path string, renamed boolean,
+    n_frames bigint, first_ts_us bigint, last_ts_us bigint, pixels_md5 string, sound_bytes bigint,
+    sound_md5 string, width int, height int, frame_us bigint"""
 
 _PICTURE_SETTINGS = "width, height, frame_us, file_format AS format, video_codec, video_bitrate"
 _AUDIO_SETTINGS = "audio_channels, sample_rate, audio_codec, audio_bitrate"
+_WRITTEN = "n_frames bigint, pixels_md5 string, sound_bytes bigint, sound_md5 string"
 
 
 def write_raw_clips(
@@ -31,22 +33,16 @@ def write_raw_clips(
     Only these rows are shuffled; the bytes go from file to file. The lazy manifest describes each
     clip as it is read back, and evaluating it writes the files.
     """
-    audio = _AUDIO_SETTINGS if sound else "0 AS audio_channels"
-    header = F.expr(f"to_json(struct({_PICTURE_SETTINGS}, {audio})) AS header")
     key = range_key(ranges)
     spans = frame_spans(ranges, closing).select(
-        *key, "file_path", "start_us", "end_us", "first", "last", header, RawVideo.column()
-    )
-    clips = names.with_path(spans, name, folder, *key)
-    written = with_fields(
-        spread(clips, *key, "start_us"),
-        partial(_cut, sound),
-        ["video", "first", "last", "end_us", "path", "header"],
-        "n_frames bigint, pixels_md5 string, sound_bytes bigint, sound_md5 string",
+        *key, "file_path", "start_us", "end_us", "first", "last", _header(sound), RawVideo.column()
     )
+    clips = names.with_path(spans, name, folder, *key, suffix_bytes=len(HEADER_SUFFIX))
+    arguments = ["video", "first", "last", "end_us", "path", "header"]
+    written = with_fields(spread(clips, *key, "start_us"), partial(_cut, sound), arguments, _WRITTEN)
     return written.selectExpr(
         *key,
-        *("start_us", "file_name", "path", "n_frames"),
+        *("start_us", "file_name", "path", "renamed", "n_frames"),
         "first * video.frame_us AS first_ts_us",
         "last * video.frame_us AS last_ts_us",
         *("pixels_md5", "sound_bytes", "sound_md5", "video.width", "video.height"),
@@ -54,26 +50,58 @@ def write_raw_clips(
     )
 
 
+def write_without_cuts(videos: DataFrame, name: Column, folder: str) -> DataFrame:
+    """Write each video, with its sound and settings, without its ``cuts``.
+
+    ``videos`` are catalogue rows whose ``cuts`` list, in order, the ``first`` picture of each
+    removed run and the one ``past`` it. The lazy manifest has no ``path`` where nothing remains.
+    """
+    rows = videos.select("file_id", "file_path", "cuts", "duration_us", _header(True), RawVideo.column())
+    rows = names.with_path(rows, name, folder, "file_id", suffix_bytes=len(HEADER_SUFFIX))
+    arguments = ["video", "duration_us", "cuts", "path", "header"]
+    written = with_fields(spread(rows, "file_id"), _splice, arguments, _WRITTEN, ["video", "header"])
+    return written.drop("duration_us").withColumn("path", F.expr("if(n_frames > 0, path, NULL)"))
+
+
+def _header(sound: bool) -> Column:
+    audio = _AUDIO_SETTINGS if sound else "0 AS audio_channels"
+    return F.expr(f"to_json(struct({_PICTURE_SETTINGS}, {audio})) AS header")
+
+
 def _cut(sound: bool, source: dict, first: int, last: int, end_us: int, path: str, header: str):
     video = RawVideo(**source)
-    size = video.picture_size
-    n_bytes, pixels_md5 = _copy(video.path, first * size, (last + 1) * size, path)
     # The clip stops right after a closing picture, before that picture's sound.
-    closed = last * video.frame_us >= end_us
-    start, stop = video.sound_offset(first), video.sound_offset(last if closed else last + 1)
+    heard = first, last if last * video.frame_us >= end_us else last + 1
+    return _write(video, [(first, last + 1)], [heard] if sound else [], path, header)
+
+
+def _splice(source: dict, duration_us: int, cuts: list[dict], path: str, header: str):
+    video = RawVideo(**source)
+    starts = [0, *(cut["past"] for cut in cuts)]
+    stops = [*(cut["first"] for cut in cuts), duration_us // video.frame_us]
+    remaining = [(start, stop) for start, stop in zip(starts, stops) if start < stop]
+    return _write(video, remaining, remaining, path, header) if remaining else (0, None, 0, None)
+
+
+def _write(video: RawVideo, shown: list[tuple], heard: list[tuple], path: str, header: str):
+    """Copy the pictures and the sound of half-open runs of picture numbers into a new video."""
+    size = video.picture_size
+    n_bytes, pixels_md5 = _copy(video.path, ((a * size, b * size) for a, b in shown), path)
+    pieces = [tuple(map(video.sound_offset, run)) for run in heard]
     sound_bytes, sound_md5 = 0, None
-    if sound and start < stop:
-        sound_bytes, sound_md5 = _copy(video.path + SOUND_SUFFIX, start, stop, path + SOUND_SUFFIX)
-    # The header comes last, because it is what makes a scan see the video.
+    if any(start < stop for start, stop in pieces):
+        sound_bytes, sound_md5 = _copy(video.path + SOUND_SUFFIX, pieces, path + SOUND_SUFFIX)
+    # The header comes last, because it is what makes the video readable.
     files.write_bytes(path + HEADER_SUFFIX, header.encode())
     return n_bytes // size, pixels_md5, sound_bytes, sound_md5
 
 
-def _copy(source: str, start: int, stop: int, target: str) -> tuple[int, str]:
-    """Copy a byte range to a new file, and return that file's length and MD5."""
+def _copy(source: str, ranges: Iterable[tuple[int, int]], target: str) -> tuple[int, str]:
+    """Copy byte ranges to a new file, and return that file's length and MD5."""
     with files.create(target) as stream:
-        for chunk in byte_range(source, start, stop):
-            stream.write(chunk)
+        for start, stop in ranges:
+            for chunk in byte_range(source, start, stop):
+                stream.write(chunk)
     size, digest = files.size_of(target), hashlib.md5()
     for chunk in byte_range(target, 0, size):
         digest.update(chunk)

@@ -3,6 +3,8 @@
 import hashlib
 import struct
 import zlib
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ _CHANNELS = {colour_type: channels for channels, colour_type in _COLOUR_TYPES.it
 # Swaps blue and red, which turns the library's channel order into PNG's and back.
 _SWAPPED = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
 
+_REMOTE_WRITERS = 8
+
 
 def write_stills(stills: DataFrame) -> DataFrame:
     """Write each row's usable ``image`` to its ``path``, wherever the row happens to be.
@@ -27,7 +31,15 @@ def write_stills(stills: DataFrame) -> DataFrame:
     result is evaluated, so store it; writing a file twice does no harm.
     """
     fields = "width int, height int, nchannels int, pixels_md5 string"
-    return with_fields(stills, _write, ["path", "image"], fields, drop=["image"])
+    return with_fields(stills, _write, ["path", "image"], fields, ["image"], _overlapping_if_remote)
+
+
+def _overlapping_if_remote(write: Callable, paths: list[str], images: list[dict]) -> Iterable:
+    """A small file on a remote store is all waiting, so several are written at a time."""
+    if not paths or not files.is_remote(paths[0]):
+        return map(write, paths, images)
+    with ThreadPoolExecutor(_REMOTE_WRITERS) as pool:
+        return list(pool.map(write, paths, images))
 
 
 def _write(path: str, image: dict) -> tuple:

@@ -5,11 +5,13 @@ job. The changes therefore take effect together and exactly once, however often
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelake.operators.joins import only_among
+from framelake.operators.joins import among
 from framelake.operators.ordered import first_per
 from framelake.storage import files
 from framelake.storage.runs import OpenRun
@@ -20,7 +22,9 @@ SNAPSHOT_EVERY = 32
 
 
 def _scan(spark: SparkSession, schema: str, runs: Sequence[str], name: str) -> DataFrame:
-    folders = [folder for run in runs if files.exists(folder := f"{run}/{name}")]
+    folders = [f"{run}/{name}" for run in runs]
+    with ThreadPoolExecutor() as pool:
+        folders = list(compress(folders, pool.map(files.exists, folders)))
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*folders)
@@ -60,7 +64,7 @@ class KeyedTable:
         runs = runs[(len(runs) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
         versions = _scan(self._spark, self._schema, runs, self._name)
         if runs and only is not None:
-            versions = only_among(versions, only.select(self._lookup), "_lookup")
+            versions = among(versions, only.select(self._lookup), "_lookup", exact=True)
         return self._current(versions).drop("_version", "_removed", "_lookup")
 
     def upsert(self, run: OpenRun, rows: DataFrame, removed: DataFrame | None = None) -> None:

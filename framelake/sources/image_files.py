@@ -1,63 +1,169 @@
-"""Scanning a folder of PNG and JPEG files with Spark's image source."""
+"""Scanning a folder of PNG and JPEG files with Spark's image source.
+
+Tasks list the files and tell their format from both ends of each. The image source, which lists
+in the application and skips some names, is then handed only bounded groups of sub-folders.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake import schemas
+from framelake.functions.arrow import with_fields
 from framelake.functions.images import is_usable
-from framelake.operators.joins import broadcast_if_small
+from framelake.operators.joins import spread
 from framelake.session import prepare
 from framelake.sources import uploads
 from framelake.storage import files
-from framelake.storage.scratch import materialize
+from framelake.storage.scratch import materialize, scratch_folder
+
+# About the most files that the image source lists at a time.
+GROUP_FILES = 100_000
 
 # How each format begins and ends, and the JPEG marker that starts a scan of picture data.
 _PNG_START, _PNG_END = b"\x89PNG\r\n\x1a\n", b"IEND\xaeB`\x82"
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
 
+# Where a PNG file states its bit depth and colour type, and the colour types that are gray.
+_PNG_DEPTH, _PNG_COLOUR_TYPE, _PNG_GRAYS = 24, 25, (0, 4)
 
-def _whole_format(content: str) -> Column:
-    """``png`` or ``jpeg`` for content that has the format's start and its end, else null.
+# Paths that Spark's file sources skip, take for patterns or cannot parse.
+_INVISIBLE_TO_SPARK = r"(?s)/[._][^/]*(/[^/]*)?\z|\._COPYING_\z|[*?\[\]{}\\]|/.*:[^/]*\z"
 
-    The decoder accepts other formats too and quietly pads a cut-off file, so it can't tell.
-    """
-    scan, end = (marker.decode("ISO-8859-1") for marker in (_JPEG_SCAN, _JPEG_END))
-    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), scan, -1)
-    jpeg_ends = F.endswith(content, F.lit(_JPEG_END)) | last_scan.contains(end)
-    is_png = F.startswith(content, F.lit(_PNG_START)) & F.contains(content, F.lit(_PNG_END))
-    return F.when(is_png, "png").when(F.startswith(content, F.lit(_JPEG_START)) & jpeg_ends, "jpeg")
+_FOLDER = r"regexp_replace(path, r'/[^/]*\z', '')"
 
 
 class ImageFolder:
     """The picture files below a folder. Their format is told by content, never by name."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = prepare(spark)
-        self._folder = files.qualify(spark, folder)
-        found = uploads.read_folder(spark, "binaryFile", self._folder).withColumns(
-            {"uri": F.col("_metadata.file_path"), "file_format": _whole_format("content")}
-        )
-        ledger = uploads.read_ledger(spark, self._folder)
-        if ledger is None:
-            listing = uploads.known_by_path(found)
+        self._spark = spark = prepare(spark)
+        folder = files.qualify(spark, folder)
+        listing = uploads.read_ledger(spark, folder)
+        if listing is None:
+            listing = uploads.list_files(spark, folder)
         else:
-            location = F.substring_index("path", "/", -2).alias("location")
-            listing = ledger.select(*uploads.UPLOAD, location).join(
-                found.select(location, "uri", "file_format"), "location", "left"
-            )
-        self._listing = materialize(listing.select(*uploads.UPLOAD, "uri", "file_format"))
-
-    def images(self) -> DataFrame:
-        """The files that decode completely, with their ``file_format`` and their ``image``."""
-        decoded = uploads.read_folder(self._spark, "image", self._folder).select(
-            F.col("_metadata.file_path").alias("uri"), F.col("image").cast(schemas.IMAGE)
+            listing = spread(listing, "file_id").withColumn("beside_folders", F.lit(False))
+        fields = "file_format string, is_gray boolean, reason string"
+        self._listing = materialize(with_fields(listing, _inspect, ["path"], fields))
+
+    def files(self) -> DataFrame:
+        """Every file, with the ``file_format`` that its ends show, if any."""
+        return self._listing.select(*uploads.UPLOAD, "file_format")
+
+    def images(
+        self,
+        file_format: str | None = None,
+        describe: Callable[[DataFrame], DataFrame] = lambda images: images,
+    ) -> DataFrame:
+        """The files, of one format or both, that decode completely, with their ``image``.
+
+        The result is stored, after ``describe`` has reduced it to what the caller needs.
+        """
+        listing = self._readable_by_spark(self._wanted(file_format))
+        groups = (self._decode(listing, folders) for folders in _groups(listing))
+        nothing = self.files().limit(0).selectExpr("*", f"CAST(NULL AS {schemas.IMAGE}) AS image")
+        stored = [materialize(describe(images)) for images in groups] or [describe(nothing)]
+        return reduce(DataFrame.union, stored)
+
+    def unreadable(self, decoded: DataFrame, file_format: str | None = None) -> DataFrame:
+        """The files that ``images`` could not decode, with the ``reason``."""
+        tried = self._listing.where(self._wanted(file_format) | F.isnull("file_format"))
+        missing = tried.join(decoded, "file_id", "left_anti")
+        return missing.selectExpr(*uploads.UPLOAD, "nvl(reason, 'corrupt') AS reason")
+
+    @staticmethod
+    def _wanted(file_format: str | None) -> Column:
+        found = F.col("file_format")
+        return found.isNotNull() if file_format is None else found.eqNullSafe(file_format)
+
+    def _readable_by_spark(self, wanted: Column) -> DataFrame:
+        """The wanted files with their ``folder`` and its ``n_files``.
+
+        Those that Spark would not see, or only by listing too much, are first copied aside.
+        """
+        listing = self._listing.selectExpr("*", f"{_FOLDER} AS folder")
+        sizes = listing.groupBy("folder").agg(F.count("*").alias("n_files"))
+        listing = materialize(listing.where(wanted).join(sizes, "folder"))
+        too_wide = F.expr(f"beside_folders OR n_files > {GROUP_FILES}")
+        must_move = F.col("path").rlike(_INVISIBLE_TO_SPARK) | too_wide
+        moving = listing.where(must_move)
+        if not (n_moving := moving.count()):
+            return listing
+        n_folders = -(-n_moving // GROUP_FILES)
+        part = F.pmod(F.xxhash64("file_id"), F.lit(n_folders))
+        folder = F.concat_ws("/", F.lit(scratch_folder(self._spark, "pictures")), part)
+        moved = moving.withColumn("source", F.col("path")).withColumns(
+            {
+                "folder": folder,
+                "path": F.concat_ws("/", folder, "file_id"),
+                "n_files": F.lit(n_moving // n_folders),
+            }
+        )
+        moved = with_fields(moved, _copy, ["source", "path"], "n_bytes bigint", drop=["source"])
+        return listing.where(~must_move).unionByName(materialize(moved).drop("n_bytes"))
+
+    def _decode(self, listing: DataFrame, folders: list[str]) -> DataFrame:
+        plain_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        decoded = self._spark.read.load(folders, "image", recursiveFileLookup=True).select(
+            _place(plain_path), F.col("image").cast(schemas.IMAGE)
         )
-        whole = broadcast_if_small(self._listing.where("file_format IS NOT NULL"))
-        readable = decoded.where(is_usable()).join(whole, "uri")
-        return readable.select(*uploads.UPLOAD, "file_format", "image")
-
-    def unreadable(self, decoded: DataFrame) -> DataFrame:
-        """The files that are missing from a stored result of ``images``, with the ``reason``."""
-        reason = "if(file_format IS NULL, 'not_a_whole_png_or_jpeg', 'corrupt') AS reason"
-        missing = self._listing.join(decoded, "file_id", "left_anti")
-        return missing.selectExpr(*uploads.UPLOAD, reason)
+        listed = listing.where(F.col("folder").isin(folders)).select("*", _place(F.col("path")))
+        readable = decoded.where(is_usable()).join(F.broadcast(listed), "place")
+        return readable.select(*uploads.UPLOAD, "file_format", _as_stored().alias("image"))
+
+
+def _groups(listing: DataFrame) -> Iterator[list[str]]:
+    """The folders, in groups that hold no more than ``GROUP_FILES`` files."""
+    group, n_grouped = [], 0
+    for folder, n_files in listing.select("folder", "n_files").distinct().toLocalIterator():
+        if group and n_grouped + n_files > GROUP_FILES:
+            yield group
+            group, n_grouped = [], 0
+        group.append(folder)
+        n_grouped += n_files
+    if group:
+        yield group
+
+
+def _place(path: Column) -> Column:
+    """A path without the scheme, authority and doubled slashes, which Spark spells its own way."""
+    return F.regexp_replace(path, r"\A[a-z][a-z0-9+.-]*:(//[^/]*)?|/(?=/)", "").alias("place")
+
+
+def _as_stored() -> Column:
+    """The decoder repeats a gray of under 8 bits in every channel; one channel is kept."""
+    image, others = F.col("image"), "repeat('..', image.nchannels - 1)"
+    data = F.expr(f"unhex(regexp_replace(hex(image.data), '(..)' || {others}, '$1'))")
+    gray = image.withField("nchannels", F.lit(1)).withField("mode", F.lit(0)).withField("data", data)
+    return F.when(F.expr("is_gray AND image.nchannels > 1"), gray).otherwise(image)
+
+
+def _inspect(path: str) -> tuple[str | None, bool, str | None]:
+    """A file's format, whether it is a gray PNG, and else the reason not to decode it.
+
+    The decoder accepts other formats too and quietly pads a cut-off file, so it can't tell. The
+    middle of a file is read only if the file does not end as its format should.
+    """
+    if files.size_of(path):
+        with files.open_input(path) as stream:
+            head = stream.read(_PNG_COLOUR_TYPE + 1)
+            tail = stream.read_at(len(_PNG_END), max(stream.size() - len(_PNG_END), len(head)))
+        if head.startswith(_PNG_START) and tail:
+            if tail == _PNG_END or _PNG_END in files.read_bytes(path):
+                is_gray = head[_PNG_COLOUR_TYPE] in _PNG_GRAYS
+                # Of a 16-bit gray the decoder keeps the wrong byte.
+                if is_gray and head[_PNG_DEPTH] > 8:
+                    return None, True, "gray_of_16_bits"
+                return "png", is_gray, None
+        if head.startswith(_JPEG_START):
+            if tail.endswith(_JPEG_END) or _JPEG_END in files.read_bytes(path).rpartition(_JPEG_SCAN)[2]:
+                return "jpeg", False, None
+    return None, False, "not_a_whole_png_or_jpeg"
+
+
+def _copy(source: str, target: str) -> tuple[int]:
+    files.write_bytes(target, content := files.read_bytes(source))
+    return (len(content),)

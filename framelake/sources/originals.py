@@ -15,7 +15,7 @@ from framelake.functions.arrow import with_fields
 from framelake.functions.images import bgr_image
 from framelake.operators.joins import spread
 from framelake.session import prepare
-from framelake.sources.uploads import read_folder
+from framelake.sources.uploads import list_files
 from framelake.storage import files
 
 _PROBED = """
@@ -57,8 +57,8 @@ def frames_in_range(container, streams: list, start_us: int, end_us: int) -> Ite
 
 def list_originals(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` of every file below a folder, with a ``video_id`` derived from it."""
-    listing = read_folder(prepare(spark), "binaryFile", files.qualify(spark, folder))
-    return listing.selectExpr("xxhash64(path) AS video_id", "path AS file_path")
+    listing = list_files(prepare(spark), files.qualify(spark, folder))
+    return listing.selectExpr("file_id AS video_id", "file_path")
 
 
 def probe_originals(videos: DataFrame) -> DataFrame:

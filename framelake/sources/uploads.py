@@ -5,16 +5,21 @@ is the Parquet table ``_uploads`` in the folder; a row is added once its files a
 folder without a ledger can be scanned as well, and its files are then known by their paths.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from framelake.functions.arrow import with_fields
 from framelake.functions.columns import column_of
+from framelake.operators.joins import spread
 from framelake.sources.raw_video import HEADER_SUFFIX, SOUND_SUFFIX
 from framelake.storage import files
+from framelake.storage.scratch import materialize
 
 LEDGER = "_uploads"
 LEDGER_SCHEMA = """
@@ -22,6 +27,15 @@ LEDGER_SCHEMA = """
 
 UPLOAD = ["file_id", "file_path", "modified_at"]
 
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_folder": pa.bool_(),
+        "beside_folders": pa.bool_(),
+    }
+)
+
 
 def unpack_videos(video_files: DataFrame, folder: str) -> str:
     """Store each upload's header, pictures and sound as a raw video, and return the folder."""
@@ -31,16 +45,22 @@ def unpack_videos(video_files: DataFrame, folder: str) -> str:
 
 
 def unpack_images(image_files: DataFrame, folder: str) -> str:
-    """Store each upload's bytes as a file, and return the folder."""
-    return _unpack(image_files, folder, {"": "file_bytes"})
+    """Store each upload's bytes as a file, and return the folder.
+
+    Files are shelved by their first byte, so that a job on one format never opens the others.
+    """
+    return _unpack(image_files, folder, {"": "file_bytes"}, F.hex(F.substring("file_bytes", 1, 1)))
 
 
-def _unpack(uploads: DataFrame, folder: str, pieces: Mapping[str, Column | str]) -> str:
+def _unpack(
+    uploads: DataFrame, folder: str, pieces: Mapping[str, Column | str], *shelf: Column
+) -> str:
     folder = files.qualify(uploads.sparkSession, folder)
     # Every task fills a sub-folder of its own, so the bytes need no shuffle and no folder is huge.
+    subfolder = F.concat_ws("-", F.spark_partition_id(), *shelf)
     rows = uploads.select(
         *UPLOAD,
-        F.concat_ws("/", F.spark_partition_id(), "file_id").alias("location"),
+        F.concat_ws("/", subfolder, "file_id").alias("location"),
         F.array(*map(column_of, pieces.values())).alias("pieces"),
     )
     store = partial(_store, folder, list(pieces))
@@ -68,12 +88,29 @@ def with_paths(ledger: DataFrame, folder: str) -> DataFrame:
     return ledger.select(*UPLOAD, F.concat_ws("/", F.lit(folder), "location").alias("path"))
 
 
-def read_folder(spark: SparkSession, source: str, folder: str, pattern: str = "*") -> DataFrame:
-    """All files below a folder whose names match, through one of Spark's file sources."""
-    return spark.read.load(folder, source, recursiveFileLookup=True, pathGlobFilter=pattern)
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, whatever its name or size, with the columns of a ledger.
+
+    Tasks do the listing, one level of sub-folders after the other. ``beside_folders`` says whether
+    a file's own folder has sub-folders.
+    """
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(folder).alias("path"))
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(_list_entries, from_arrow_schema(_ENTRY))))
+        folders = spread(levels[-1].where("is_folder").select("path"), "path")
+    found = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    return spread(known_by_path(found), "file_id")
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = files.entries_in(folder)
+        is_folder = [entry.type == FileType.Directory for entry in entries]
+        paths = [f"{folder}/{entry.base_name}" for entry in entries]
+        times = [entry.mtime for entry in entries]
+        yield pa.record_batch([paths, times, is_folder, [any(is_folder)] * len(paths)], schema=_ENTRY)
 
 
 def known_by_path(listing: DataFrame) -> DataFrame:
-    """Give rows of Spark's ``binaryFile`` source the columns that a ledger would supply."""
-    identity = F.xxhash64("path"), F.col("path"), F.col("modificationTime")
-    return listing.withColumns(dict(zip(UPLOAD, identity)))
+    """Give files the ``file_id`` and ``file_path`` that a ledger would supply."""
+    return listing.withColumns({"file_id": F.xxhash64("path"), "file_path": F.col("path")})

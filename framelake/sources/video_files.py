@@ -4,6 +4,7 @@ Spark works out which pictures are wanted from the catalogue alone and deals the
 stretches. Tasks then seek straight to them, so a long video is read by many tasks at once.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -45,13 +46,18 @@ _DESCRIPTION = [
 
 
 def scan_videos(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue the videos below a folder; see ``probe_videos``."""
-    folder = files.qualify(prepare(spark), folder)
+    """Catalogue the videos below a folder; see ``probe_videos``.
+
+    Without a ledger, every file counts as a piece of some video, so none goes unreported.
+    """
+    spark = prepare(spark)
+    folder = files.qualify(spark, folder)
     listing = uploads.read_ledger(spark, folder)
     if listing is None:
-        headers = uploads.read_folder(spark, "binaryFile", folder, f"*{HEADER_SUFFIX}")
-        path = F.left("path", F.length("path") - len(HEADER_SUFFIX))
-        listing = uploads.known_by_path(headers.withColumn("path", path))
+        suffix = rf"({re.escape(HEADER_SUFFIX)}|{re.escape(SOUND_SUFFIX)})\z"
+        path = F.regexp_replace("path", suffix, "").alias("path")
+        pieces = uploads.list_files(spark, folder).groupBy(path)
+        listing = uploads.known_by_path(pieces.agg(F.max("modified_at").alias("modified_at")))
     return probe_videos(listing)
 
 

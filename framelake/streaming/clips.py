@@ -43,8 +43,7 @@ class ClipService(StreamJob):
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         arrived = run.write("requests", batch)
-        requested = among(arrived, "video_id")
-        media = [table.where(requested) for table in self._media]
+        media = [among(table, arrived, "video_id") for table in self._media]
         requests = materialize(check_requests(arrived, self._videos))
         valid = requests.where("reason IS NULL").drop("reason")
         clips = extract_clips(valid, self._videos, *media, run.path("clips"))

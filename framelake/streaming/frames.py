@@ -1,5 +1,6 @@
 """Jobs over the stream of frames that decoders deliver, late and repeated ones included."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,9 +13,10 @@ from framelake.functions.hashes import HEAVY_EDIT, average_hash
 from framelake.functions.histograms import histogram, reaches
 from framelake.functions.times import utc_hour
 from framelake.operators.frames import FRAME, MOMENT, frame_fault, showable_frames
-from framelake.operators.ordered import merge_intervals
+from framelake.operators.joins import sift
+from framelake.operators.ordered import first_per, merge_intervals
 from framelake.operators.queries import Queries
-from framelake.operators.sampling import Sampler
+from framelake.operators.sampling import STEP_US
 from framelake.operators.search import (
     APPEARANCE_GAP_US,
     SEARCH,
@@ -41,7 +43,11 @@ def _scored(frames: DataFrame, queries: Queries, *columns) -> DataFrame:
 
 
 class FrameIngest(StreamJob):
-    """Stores each showable frame once, quarantines the others, and counts both by the hour."""
+    """Stores each showable frame once, quarantines the others, and counts both by the hour.
+
+    Repeats are found on the ids alone, so the pixels of all other frames are written where they
+    are read.
+    """
 
     def __init__(self, spark: SparkSession, out: str | None):
         super().__init__(spark, out)
@@ -49,13 +55,23 @@ class FrameIngest(StreamJob):
         self.stored = self.appended_table("frames/verdict=stored", frame)
         self.rejected = self.appended_table("frames/verdict=rejected", f"{frame}, reason string")
         self._tallies = self.appended_table("tallies", _TALLY)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        judged = without_repeats(stream, FRAME).withColumn("reason", frame_fault())
-        return judged.withColumn("verdict", F.expr("if(reason IS NULL, 'stored', 'rejected')"))
+        seen = "stretch bigint, video_id bigint, frame_no bigint"
+        self._seen = self.keyed_table("seen", seen, "stretch", *FRAME)
+
+    def _first_arrivals(self, batch: DataFrame, run: OpenRun) -> DataFrame:
+        stretch = F.expr("xxhash64(video_id, frame_no div 1024) AS stretch")
+        arrived = materialize(batch.groupBy(stretch, *FRAME).count())
+        known = self._seen.read(only=arrived).selectExpr(*FRAME, "true AS known")
+        repeats = materialize(arrived.join(known, FRAME, "left").where("known OR count > 1"))
+        self._seen.upsert(run, arrived.drop("count"))
+        doubtful = first_per(sift(batch, repeats, FRAME), FRAME, FRAME)
+        new = doubtful.join(repeats.where("known"), FRAME, "left_anti")
+        return sift(batch, repeats, FRAME, "left_anti").unionByName(new)
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
-        frames = run.write("frames", batch, partition_by="verdict")
+        judged = self._first_arrivals(batch, run).withColumn("reason", frame_fault())
+        judged = judged.withColumn("verdict", F.expr("if(reason IS NULL, 'stored', 'rejected')"))
+        frames = run.write("frames", judged, partition_by="verdict")
         tallies = frames.groupBy(utc_hour("decoded_at").alias("hour_start"), "video_id").agg(
             F.count_if(F.isnull("reason")).alias("n_stored"), F.count("reason").alias("n_rejected")
         )
@@ -78,6 +94,7 @@ class MatchAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, out: str | None, queries: Queries):
         super().__init__(spark, out)
+        self.pin("queries", queries.digest())
         self._queries = queries
         self._alerts = self.appended_table("alerts", _ALERT)
 
@@ -101,6 +118,7 @@ class AppearanceLog(StreamJob):
 
     def __init__(self, spark: SparkSession, out: str | None, queries: Queries):
         super().__init__(spark, out)
+        self.pin("queries", queries.digest())
         self._queries = queries
         key = "video_id", "query_id", "first_ts_us"
         self._log = self.keyed_table("appearances", _APPEARANCE, *key)
@@ -126,18 +144,20 @@ class RunningSearch(StreamJob):
     """Keeps each video's best sampled match for every query equal to what a batch search gives.
 
     A late frame can change which frames of its slot are samples, and so withdraw an earlier best.
-    The state store therefore holds the scores of each slot's kept frames, and a batch samples
-    again only the slots that it touches.
+    The state store therefore holds the scores of the kept frames of each catalogued slot, and a
+    batch samples again only the slots that it touches.
     """
 
     def __init__(self, spark: SparkSession, out: str | None, videos: DataFrame, queries: Queries):
         super().__init__(spark, out)
+        self.pin("queries", queries.digest())
         self._videos, self._queries = videos, queries
         self._by_slot = self.keyed_table("slot_matches", _MATCH, *SLOT, "query_id")
         self._by_video = self.keyed_table("matches", _MATCH, "video_id", "query_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = _scored(stream, self._queries, "frame_no", slot_start().alias("start_us"))
+        scored = in_catalogued_slots(scored, self._videos)
         # The state passes the scores through unread, so it holds them as opaque text.
         return (
             thinned(scored, MOMENT, rank="frame_no")
@@ -154,7 +174,7 @@ class RunningSearch(StreamJob):
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         samples = batch.withColumn("colours", F.from_json("colours", self._queries.colours_type))
-        samples = in_catalogued_slots(run.write("samples", samples), self._videos)
+        samples = run.write("samples", samples)
         fallbacks = self._queries.pair(samples.selectExpr(*SLOT, "0L AS ts_us").distinct())
         scores = self._queries.pair(samples)
         changed = materialize(best_matches(scores, fallbacks, [*SLOT, "query_id"]))
@@ -176,6 +196,8 @@ def _sample_again(
             kept[frame[0]] = min(frame, kept.get(frame[0], frame))
     times, frame_nos, colours = map(list, zip(*sorted(kept.values())))
     state.update((times, frame_nos, colours))
-    chosen, _ = Sampler().choose([slot] * len(times), times)
-    samples = [(*slot, times[row], colours[row]) for row in chosen]
+    samples, row = [], 0
+    while row < len(times):
+        samples.append((*slot, times[row], colours[row]))
+        row = bisect_left(times, times[row] + STEP_US)
     yield pd.DataFrame(samples, columns=[*SLOT, "ts_us", "colours"])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from framelake.session import prepare
 from framelake.sinks.tables import AppendedTable, KeyedTable
+from framelake.storage import files
 from framelake.storage.runs import OpenRun, numbered_run, output_folder
 from framelake.storage.versions import committed_versions, written_once
 
@@ -37,6 +38,14 @@ class StreamJob(ABC):
         # Batches add up instead of replacing each other, so they lie apart from ordinary runs.
         self.batches = f"{self.folder}/batches"
 
+    def pin(self, name: str, digest: str) -> None:
+        """Record an input that the stored results depend on, and refuse to resume with another."""
+        path = f"{self.folder}/_pinned/{name}"
+        if not files.exists(path):
+            files.write_bytes(path, digest.encode())
+        if files.read_bytes(path).decode() != digest:
+            raise ValueError(f"{self.folder} was begun with other {name}; start in a new folder")
+
     def appended_table(self, name: str, schema: str) -> AppendedTable:
         """Declare a table of this job that only grows."""
         return AppendedTable(self.spark, self.batches, name, schema)
@@ -51,7 +60,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
-        """Write the effects of a transformed batch, which must be evaluated exactly once."""
+        """Write the effects of a transformed batch. One that passed state is evaluated just once."""
 
     @abstractmethod
     def result(self) -> DataFrame:

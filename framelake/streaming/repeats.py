@@ -1,22 +1,19 @@
-"""Dropping repeated rows from a stream without sending a hot key's rows to one task."""
+"""Dropping repeated rows from a stream of narrow rows without sending a hot key to one task."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# A task forgets the keys it has met once they are this many; the state store catches the rest.
-_REMEMBERED_KEYS = 100_000
-
 
 def thinned(stream: DataFrame, key: Sequence[str], rank: str | None = None) -> DataFrame:
-    """Drop the rows for whose key the same task passes on another, with no higher ``rank``.
+    """Keep one row per key of each Arrow batch, the one with the lowest ``rank``.
 
-    Spark's stateful operators shuffle every row, so this stands in for a partial aggregate.
+    Spark's stateful operators shuffle every row; this cuts a hot key's share some thousandfold.
     """
-    return stream.mapInArrow(partial(_thin, key=key, rank=rank), stream.schema)
+    return stream.mapInArrow(partial(_thin, key=list(key), rank=rank), stream.schema)
 
 
 def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -24,15 +21,9 @@ def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return thinned(stream, key).dropDuplicates(list(key))
 
 
-def _thin(batches, key: Sequence[str], rank: str | None) -> Iterator[pa.RecordBatch]:
-    lowest = {}
+def _thin(batches, key: list[str], rank: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(lowest) > _REMEMBERED_KEYS:
-            lowest.clear()
-        keys = zip(*(batch[name].to_numpy().tolist() for name in key))
-        ranks = batch[rank].to_numpy().tolist() if rank else repeat(0)
-        chosen = {}
-        for row, (row_key, row_rank) in enumerate(zip(keys, ranks)):
-            if row_key not in lowest or row_rank < lowest[row_key]:
-                lowest[row_key], chosen[row_key] = row_rank, row
-        yield batch.take(pa.array(chosen.values(), pa.int64()))
+        batch = batch.sort_by(rank) if rank else batch
+        keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+        firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())

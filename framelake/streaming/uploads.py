@@ -93,10 +93,9 @@ class ImageUploads(StreamJob):
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         folder = ImageFolder(self.spark, unpack_images(batch, run.path("files")))
-        decoded = materialize(fingerprint_images(folder.images(), *UPLOAD, "file_format"))
-        others = decoded.where("file_format != 'png'").selectExpr(*UPLOAD, "'not_png' AS reason")
-        self.set_aside.append(run, folder.unreadable(decoded).unionByName(others))
-        hashes = decoded.where("file_format = 'png'").select("file_id", "modified_at", "fp")
+        hashes = folder.images("png", lambda rows: fingerprint_images(rows, "file_id", "modified_at"))
+        others = folder.files().where("file_format != 'png'").selectExpr(*UPLOAD, "'not_png' reason")
+        self.set_aside.append(run, folder.unreadable(hashes, "png").unionByName(others))
         self._hashes.append(run, hashes)
         self._firsts.merge(run, hashes, self._oldest)
 

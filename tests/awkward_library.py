@@ -147,6 +147,16 @@ def _video_files(random) -> list:
     ]
     pieces = [(text, random.bytes(6 * 95 + 4), random.bytes(403)) for text in headers]
     pieces += [(headers[0], None, None), (headers[0], b"", b""), (headers[1], bytes(6 * 30), None)]
+    # These show query pictures and passages of the library's videos between scenes of their own.
+    reels = [
+        [0, 50, 50, 0, 1, 51, 52, 53, 1, 54, 0, 1],
+        [1] * 40 + [2] * 3,
+        [60, *range(101, 113), 61, *range(100, 103)],
+        [4] * 5 + [0] * 23 + [1] * 9 + [62],
+    ]
+    for scenes in reels:
+        pictures = b"".join(image(scene(number))["data"] for number in scenes)
+        pieces.append((header(**sound, width=4, height=4, frame_us=SECOND), pictures, pictures[:300]))
     return [
         (file_id, PATHS[file_id % len(PATHS)], instant(file_id % 3), *upload)
         for file_id, upload in enumerate(pieces, start=-1)
@@ -217,4 +227,5 @@ def tables() -> dict[str, list]:
         "image_pairs": [(n, *pair, [True, False, None][n % 3]) for n, pair in enumerate(pairs)],
         "query_images": list(enumerate(queries)),
         "stored_hashes": _stored_hashes(random),
+        "file_clip_requests": _clip_requests(random),
     }

@@ -21,12 +21,18 @@ def encode_png(pixels, palette: bool = False) -> bytes:
         colours, pixels = np.unique(pixels.reshape(-1, 3), axis=0, return_inverse=True)
         colour_type, chunks = 3, {b"PLTE": colours.tobytes()}
     lines = np.diff(pixels.reshape(height, -1).astype(int), axis=0, prepend=0).astype(np.uint8)
-    chunks = {
-        b"IHDR": struct.pack(">IIBB3x", width, height, 8, colour_type),
-        **chunks,
-        b"IDAT": zlib.compress(b"".join(b"\2" + line.tobytes() for line in lines)),
-        b"IEND": b"",
-    }
+    header = struct.pack(">IIBB3x", width, height, 8, colour_type)
+    return _png_file({b"IHDR": header, **chunks}, b"".join(b"\2" + line.tobytes() for line in lines))
+
+
+def encode_gray_line(levels: list[int], depth: int) -> bytes:
+    """A PNG file of one line of gray levels that fill whole bytes."""
+    line = int("".join(f"{level:0{depth}b}" for level in levels), 2).to_bytes(len(levels) * depth // 8)
+    return _png_file({b"IHDR": struct.pack(">IIBB3x", len(levels), 1, depth, 0)}, b"\0" + line)
+
+
+def _png_file(chunks: dict[bytes, bytes], lines: bytes) -> bytes:
+    chunks = chunks | {b"IDAT": zlib.compress(lines), b"IEND": b""}
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4)
         for kind, body in chunks.items()

@@ -117,3 +117,15 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a plan that is not adaptive, and count the rows that it shuffles with ``column``."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total

@@ -18,13 +18,14 @@ def test_every_job_explains_itself(capsys):
     assert all(name in listing for name in cli.jobs())
 
 
-def test_a_result_is_published_with_the_given_options(spark, awkward, tmp_path):
+def test_a_result_is_published_with_the_given_options(spark, awkward, tmp_path, capsys):
     cli.main(["time_slots", awkward, "--slot-us", str(60 * SECOND), "--out", str(tmp_path)])
     slots = latest_run(spark, tmp_path).read("result").where("video_id = 1")
     assert rows_of(slots, "end_us") == [(60 * SECOND,), (100 * SECOND,)]
+    assert latest_run(spark, tmp_path).folder in capsys.readouterr().out
 
 
-def test_a_picture_file_is_found_in_a_video_file(spark, tmp_path):
+def test_a_picture_file_is_found_in_a_video_file(spark, tmp_path, capsys):
     videos, pictures, out = (tmp_path / name for name in ("videos", "pictures", "out"))
     videos.mkdir()
     pictures.mkdir()
@@ -32,6 +33,10 @@ def test_a_picture_file_is_found_in_a_video_file(spark, tmp_path):
     header = {"width": 1, "height": 1, "frame_us": SECOND}
     (videos / "my take.bgr.header.json").write_text(json.dumps(header))
     (pictures / "logo.png").write_bytes(encode_png(np.full((2, 2, 3), RED)))
+    (pictures / "notes.png").write_text("no picture")
     cli.main(["search_folder", str(videos), "--query-images", str(pictures), "--out", str(out)])
     matches = latest_run(spark, out).read("matches")
     assert rows_of(matches, "ts_us", "similarity", "n_samples") == [(41 * SECOND, 1.0, 44)]
+    unusable = latest_run(spark, out).read("unusable_queries")
+    assert rows_of(unusable, "file_path") == [(str(pictures / "notes.png"),)]
+    assert str(pictures / "logo.png") in capsys.readouterr().out

@@ -7,11 +7,12 @@ import pytest
 from framelake import Library
 from framelake.functions.hashes import is_blank
 from framelake.operators import cutting, search
+from framelake.operators import frames as frame_rules
 from framelake.operators.queries import load_queries
 from framelake.operators.stored_hashes import accepted_records
 from framelake.plans import fingerprints, pictures, timeline
 from framelake.plans import search as search_jobs
-from tests.support import plan_of
+from tests.support import RED, flat, plan_of, shuffled_rows, table
 
 
 def steps(rows, operator: str) -> list[str]:
@@ -19,7 +20,7 @@ def steps(rows, operator: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {operator}\b.*?(?=\n\n)", plan_of(rows), re.M | re.S)
 
 
-def test_a_search_reads_pixels_once_and_never_shuffles_them(spark, awkward):
+def test_a_search_describes_pixels_where_it_reads_them(spark, awkward):
     tables = Library(spark, awkward)
     queries = load_queries(tables["query_images"])
     matches = search.search_videos(tables["videos"], tables["frames"], queries)
@@ -30,9 +31,16 @@ def test_a_search_reads_pixels_once_and_never_shuffles_them(spark, awkward):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(matches))
 
 
-def test_segmenting_shuffles_pixels_once(spark, awkward, tmp_path):
+def test_sampling_stays_in_the_jvm_and_shuffles_no_pixels(spark, awkward):
+    samples = timeline.sample_frames(spark, awkward)
+    assert not re.search("Python|Arrow", plan_of(samples))
+    assert not any("image#" in shuffle for shuffle in steps(samples, "Exchange"))
+
+
+def test_segmenting_shuffles_pixels_once_even_with_many_null_times(spark, awkward, tmp_path):
     tables = Library(spark, awkward)
-    videos, frames, audio = tables["videos"], tables["frames"], tables["audio_frames"]
+    untimed = table(spark, "frames", [(1, 1000 + n, 0, None, flat(RED)) for n in range(2000)])
+    videos, frames, audio = tables["videos"], tables["frames"].union(untimed), tables["audio_frames"]
     for manifest in (
         cutting.segment_videos(videos, frames, str(tmp_path)),
         cutting.segment_with_audio(videos, frames, audio, str(tmp_path)),
@@ -40,11 +48,20 @@ def test_segmenting_shuffles_pixels_once(spark, awkward, tmp_path):
         assert sum("image#" in shuffle for shuffle in steps(manifest, "Exchange")) == 1
 
 
-def test_a_time_range_reaches_the_scan_and_unused_columns_stay_unread(spark, awkward):
-    [scan] = steps(timeline.time_range(spark, awkward), "Scan")
-    assert "GreaterThanOrEqual(ts_us,25000000)" in scan
-    assert "decoded_at" not in scan
-    assert "origin" not in scan
+def test_a_time_range_bounds_its_pixel_scans_and_unused_columns_stay_unread(spark, awkward):
+    inside, closing = steps(timeline.time_range(spark, awkward), "Scan parquet")
+    assert "GreaterThanOrEqual(ts_us,25000000)" in inside
+    assert "LessThan(ts_us,35000000)" in inside
+    assert "In(ts_us" in closing
+    assert not re.search("decoded_at|origin", inside + closing)
+
+
+def test_validation_shuffles_only_the_pixels_of_repeated_frames(monkeypatch, configured, spark):
+    monkeypatch.setattr(frame_rules, "materialize", lambda rows: rows)
+    rows = [(1, n, n, n if n % 3 else None, flat(RED)) for n in range(300)]
+    with configured("spark.sql.adaptive.enabled", False):
+        classified = frame_rules.classify_frames(table(spark, "frames", rows + rows[:4]))
+        assert 4 <= shuffled_rows(classified, "first") + shuffled_rows(classified, "image") <= 24
 
 
 def test_no_window_spans_a_whole_video(spark, awkward):
@@ -62,7 +79,7 @@ def test_stored_hashes_never_leave_the_jvm(spark, awkward, job):
 
 @pytest.mark.parametrize("job", [pictures.video_histograms, search_jobs.find_appearances])
 def test_samples_are_never_shuffled_by_video_alone(spark, awkward, job):
-    shuffles = [step for step in steps(job(spark, awkward), "Exchange") if "ts_us#" in step]
+    shuffles = [step for step in steps(job(spark, awkward), "Exchange") if re.search("ts_us#|frame_no#", step)]
     assert shuffles
     assert not any(re.search(r"hashpartitioning\(video_id#\d+L, \d+\)", step) for step in shuffles)
 

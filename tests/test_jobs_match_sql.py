@@ -53,6 +53,9 @@ STATEMENTS = {
     uploads.search_video_files: uploads_sql.BEST_MOMENTS,
     uploads.segment_video_files: uploads_sql.SILENT_SEGMENTS,
     uploads.extract_file_clips: uploads_sql.CLIPS,
+    uploads.extract_requested_file_clips: uploads_sql.REQUESTED_CLIPS,
+    uploads.remove_watched_footage: uploads_sql.REMAINING_FOOTAGE,
+    uploads.locate_uploaded_footage: uploads_sql.LONGEST_PASSAGES,
     uploads.export_file_frames: uploads_sql.EXPORTED_FRAMES,
     fingerprints.fingerprint_images: fingerprints_sql.IMAGE_HASHES,
     fingerprints.compare_images: fingerprints_sql.PAIR_SIMILARITIES,

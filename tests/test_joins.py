@@ -1,10 +1,12 @@
 """Joins stay whole when a key is hot or a side is too large to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from framelake.operators import joins
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -35,10 +37,39 @@ def test_fetching_thins_out_a_hot_group_of_copies(monkeypatch, sides):
     assert_same_rows(found, source.distinct().join(wanted, "key"))
 
 
-def test_an_id_filter_keeps_everything_once_the_ids_are_too_many(monkeypatch, spark):
-    rows, ids = spark.range(6), spark.range(3).selectExpr("nullif(id, 0) AS id")
-    assert rows_of(rows.where(joins.among(ids, "id"))) == [(1,), (2,)]
-    assert rows.where(joins.among(ids.limit(0), "id")).isEmpty()
+@pytest.mark.parametrize("listed_ids", [1, 100])
+def test_an_id_filter_reaches_the_scan_however_many_the_ids(monkeypatch, spark, tmp_path, listed_ids):
+    monkeypatch.setattr(joins, "LISTED_IDS", listed_ids)
+    spark.range(9).write.parquet(folder := str(tmp_path / "rows"))
+    rows, ids = spark.read.parquet(folder), spark.range(3).selectExpr("int(nullif(3 * id, 0)) AS id")
+    assert rows_of(found := joins.among(rows, ids, "id")) == [(3,), (6,)]
+    assert re.search(r"In\(id, \[3,6]|LessThanOrEqual\(id,6", plan_of(found))
+    assert joins.among(rows, ids.limit(0), "id").isEmpty()
+
+
+def test_a_full_sieve_lets_more_rows_pass_but_loses_none(monkeypatch, spark):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 16)
     monkeypatch.setattr(joins, "LISTED_IDS", 1)
-    assert rows.where(joins.among(ids, "id")).count() == 6
-    assert rows_of(joins.only_among(rows, ids, "id")) == [(1,), (2,)]
+    rows, ids = spark.range(2000), spark.range(0, 2000, 10)
+    passed, dropped = (rows_of(joins.sift(rows, ids, ["id"], how)) for how in ("semi", "anti"))
+    assert set(rows_of(ids)) < set(passed)
+    assert sorted(passed + dropped) == rows_of(rows)
+    assert_same_rows(joins.among(rows, ids, "id", exact=True), ids)
+
+
+def test_beyond_the_broadcast_limit_only_the_wanted_rows_are_shuffled(monkeypatch, configured, spark):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    source = spark.range(50_000).selectExpr("id % 7 AS video_id", "id AS frame_no", "rand() AS pixels")
+    wanted = source.drop("pixels").where("frame_no % 500 = 0")
+    with configured("spark.sql.adaptive.enabled", False):
+        assert shuffled_rows(joins.fetch(wanted, source, wanted.columns), "pixels") == 100
+
+
+def test_a_lookup_moves_only_the_rows_of_light_keys(monkeypatch, configured, sides):
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 2)
+    rows = sides[1].withColumn("payload", F.rand(0))
+    counts = rows.where("b < 110").groupBy("key").count()
+    with configured("spark.sql.adaptive.enabled", False):
+        found = joins.lookup(rows, counts, "key", "count", "left")
+        assert shuffled_rows(found, "payload") == 40
+        assert_same_rows(found, rows.join(counts, "key", "left"))

@@ -9,9 +9,11 @@ import pytest
 from framelake.functions import names
 from framelake.plans import fingerprints_sql, folders, streams, uploads
 from framelake.sinks.stills import write_stills
+from framelake.sources import image_files
+from framelake.storage.files import write_bytes
 from framelake.storage.runs import latest_run
 from tests.awkward_library import scene
-from tests.picture_files import decode, decode_png
+from tests.picture_files import decode, decode_png, encode_gray_line, encode_png
 from tests.support import image, rows_of, run_sql, stored_rows, table, write_library
 
 
@@ -105,3 +107,42 @@ def test_written_stills_come_back_unchanged_from_a_plain_folder(spark, sample_li
     *stills, cut_off, padded = rows_of(found)
     assert [data for *_, data in stills] == [image(pixels)["data"] for pixels in pictures]
     assert (cut_off[1], padded[1]) == ("unreadable", "jpeg")
+
+
+def test_every_file_of_a_plain_folder_gives_a_picture_or_a_reason(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(image_files, "GROUP_FILES", 2)
+    folder, picture = tmp_path / "in", encode_png([[[7]]])
+    legal = "a _DSC1.png _2024/x .b/c/d e/.f g/12:30 h[1]/i j/k+l%20* m/n o/1 o/2 o/3".split()
+    contents = dict.fromkeys(legal, picture) | {
+        "empty": b"",
+        "gray/1": encode_gray_line([1, 0] * 4, 1),
+        "gray/4": encode_gray_line([15, 1], 4),
+        "deep/16": encode_gray_line([0xFF00, 0x00FF], 16),
+    }
+    for name, content in contents.items():
+        write_bytes(f"{folder}/{name}", content)
+    found = folders.decode_image_folder(spark, folder, tmp_path / "out")
+    found = rows_of(found.select("file_path", "image.nchannels", "image.data"))
+    expected = dict.fromkeys(legal, (1, b"\7")) | dict.fromkeys(["empty", "deep/16"], (None, None))
+    expected |= {"gray/1": (1, b"\xff\0" * 4), "gray/4": (1, b"\xff\x11")}
+    assert found == sorted((f"{folder}/{name}", *picture) for name, picture in expected.items())
+    reasons = rows_of(latest_run(spark, tmp_path / "out").read("unreadable"), "reason")
+    assert reasons == [("gray_of_16_bits",), ("not_a_whole_png_or_jpeg",)]
+
+
+def test_each_upload_is_compared_with_the_one_that_it_replaces(spark, mixed_library, decoded, hashes_of):
+    found = {row.file_id: row for row in uploads.compare_reuploaded_files(spark, mixed_library).collect()}
+    for file_id, digits in hashes_of(pictures_of(decoded, "png")).items():
+        cells = np.unpackbits(np.frombuffer(bytes.fromhex(digits), np.uint8), bitorder="little")
+        assert found[file_id].hash_grid.split() == ["".join(map(str, line)) for line in cells.reshape(16, 16)]
+
+    latest, arrivals = {}, stored_rows(mixed_library, "image_files")
+    assert len(found) == len(arrivals)
+    for upload in sorted(arrivals, key=lambda row: (row["modified_at"], row["file_id"])):
+        row, before = found[upload["file_id"]], latest.get(upload["file_path"])
+        expected = (before.file_id, before.file_format, None) if before else (None, None, None)
+        if before and before.hash_grid and row.hash_grid:
+            expected = *expected[:2], 1 - sum(map(str.__ne__, row.hash_grid, before.hash_grid)) / 256
+        assert row[1:3] == (upload["file_path"], decoded[row.file_id][0])
+        assert row[4:] == expected
+        latest[row.file_path] = row

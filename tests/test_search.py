@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framelake import Library
+from framelake.functions.histograms import histogram
 from framelake.operators import queries as query_sets
 from framelake.operators import sampling, search
 from framelake.operators.queries import load_queries
@@ -24,6 +25,7 @@ from tests.support import (
     rows_of,
     run_sql,
     table,
+    write_library,
 )
 
 
@@ -56,27 +58,21 @@ def test_ids_may_be_strings(spark):
         (jobs.best_per_slot, search_sql.BEST_PER_SLOT),
         (jobs.search_by_colour_and_hash, search_sql.NEAREST_OF_SHORTLIST),
         (streams.stream_match_alerts, streams_sql.ALERTS),
+        (jobs.search_videos_by_hash, search_sql.NEAREST_BY_HASH),
     ],
-    ids=["colour", "colour and hash", "stream"],
+    ids=["colour", "colour and hash", "stream", "hash"],
 )
-def test_too_many_queries_to_inline_give_the_same(monkeypatch, spark, awkward, job, statement):
-    monkeypatch.setattr(query_sets, "INLINE_QUERIES", 2)
+def test_several_blocks_of_queries_give_the_same(monkeypatch, spark, awkward, job, statement):
+    monkeypatch.setattr(query_sets, "BLOCK_QUERIES", 2)
     assert_same_rows(job(spark, awkward), run_sql(statement, awkward))
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (jobs.score_frames, search_sql.SAMPLE_SCORES),
-        (jobs.build_frame_index, search_sql.FRAME_INDEX),
-    ],
-    ids=["scores", "index"],
-)
-def test_guessing_the_samples_first_gives_the_same(
-    monkeypatch, spark, mixed_library, job, statement
-):
-    monkeypatch.setattr(sampling, "LARGE_PICTURE_PIXELS", 0)
-    assert_same_rows(job(spark, mixed_library), run_sql(statement, mixed_library))
+def test_only_samples_are_described(spark):
+    videos = table(spark, "videos", [(1, "v", 9 * SECOND)])
+    frames = table(spark, "frames", [(1, n, n, n * SECOND // 4, flat(RED)) for n in range(12)])
+    refusal = F.expr("if(frame_no % 4 = 0, image, raise_error('described a skipped frame'))")
+    found = sampling.describe_samples(frames.repartition(2), videos, colours=histogram(refusal))
+    assert [row.frame_no for row in found.orderBy("ts_us").collect()] == [0, 4, 8]
 
 
 def test_samples_shifted_by_a_torn_picture_are_still_described(spark):
@@ -111,3 +107,14 @@ def test_the_index_answers_searches_and_replaces_only_reindexed_videos(spark, aw
     decoded_again = table(spark, "frames", [(1, 0, 0, 123, flat(RED))])
     index.update(tables["videos"].where("video_id IN (1, 2)"), decoded_again)
     assert rows_of(index.read(), "video_id", "ts_us") == sorted([*others, (1, 123)])
+
+
+def test_a_partly_filled_index_is_used_as_it_is_and_completed(spark, tmp_path):
+    videos = [(video, "v", 9 * SECOND) for video in (1, 2)]
+    index = FrameIndex(spark, tmp_path / "index")
+    index.update(table(spark, "videos", videos[:1]), table(spark, "frames", [(1, 0, 0, 7, flat(RED))]))
+    frames = [(video, 0, 0, 5, flat(RED)) for video in (1, 2)]
+    library = write_library(tmp_path, videos=videos, frames=frames, query_images=[(9, flat(RED))])
+    found = jobs.search_frame_index(spark, library, index=tmp_path / "index")
+    assert rows_of(found) == [(9, 1, 7, 1.0), (9, 2, 5, 1.0)]
+    assert rows_of(index.videos()) == [(1,), (2,)]

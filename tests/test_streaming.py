@@ -1,18 +1,20 @@
 """Streams take late and repeated rows, and resume after a stop at any point of a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from framelake import schemas
 from framelake.operators.queries import load_queries
 from framelake.plans import streams, streams_sql
-from framelake.storage.runs import superseded_runs
+from framelake.storage.runs import OpenRun, superseded_runs
 from framelake.storage.versions import committed_versions
 from framelake.streaming.frames import AppearanceLog, FrameIngest, RunningSearch
-from framelake.streaming.hashes import AssetHashes, FingerprintIndex
+from framelake.streaming.hashes import FingerprintIndex
 from framelake.streaming.job import StreamJob, follow
 from framelake.streaming.repeats import thinned
-from framelake.streaming.uploads import UploadSegmenter
 from tests.support import (
     BLUE,
     RED,
@@ -52,7 +54,8 @@ def test_thinning_keeps_the_lowest_rank_of_every_key_and_little_else(spark, conf
     rows = spark.range(600, numPartitions=1).selectExpr("id % 3 AS key", "abs(id - 150) AS rank")
     with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 100):
         found = rows_of(thinned(rows, ["key"], "rank"))
-    assert found == [(0, 0), (0, 51), (1, 1), (1, 53), (2, 1), (2, 52)]
+    assert len(found) == 3 * 6
+    assert found[::6] == [(0, 0), (1, 1), (2, 1)]
 
 
 def test_a_late_frame_withdraws_the_best_match(spark, tmp_path, deliver, red_query):
@@ -62,6 +65,22 @@ def test_a_late_frame_withdraws_the_best_match(spark, tmp_path, deliver, red_que
     assert deliver(job, "frames", [frame(0, 1, BLUE), frame(1, 1.5, RED)]) == [(9, 1, 0, 0.0, 1)]
 
 
+def test_a_search_resumes_with_reordered_queries_but_not_with_others(spark, tmp_path, deliver):
+    def job(*queries):
+        videos = table(spark, "videos", [(1, "v", 30 * SECOND)])
+        pictures = load_queries(table(spark, "query_images", queries))
+        return RunningSearch(spark, tmp_path / "out", videos, pictures)
+
+    red, blue = (1, flat(RED)), (2, flat(BLUE))
+    deliver(job(red, blue), "frames", [frame(0, 1, RED), frame(7, 40, RED), (2, *frame(0, 1, RED)[1:])])
+    resumed = deliver(job(blue, red), "frames", [frame(1, 3, BLUE)])
+    assert resumed == [(1, 1, SECOND, 1.0, 2), (2, 1, 3 * SECOND, 1.0, 2)]
+    state = spark.read.load(f"{tmp_path}/out/_checkpoint", "statestore")
+    assert rows_of(state.select("key.*")) == [(1, 0)]
+    with pytest.raises(ValueError, match="other queries"):
+        job(red, (2, flat(RED)))
+
+
 def test_a_late_frame_joins_two_appearances(spark, tmp_path, deliver, red_query):
     job = AppearanceLog(spark, tmp_path / "out", red_query)
     assert len(deliver(job, "frames", [frame(0, 27, RED), frame(2, 33, RED)])) == 2
@@ -86,34 +105,55 @@ def test_an_older_put_that_comes_late_does_not_undo_a_delete(spark, tmp_path, de
     assert reasons == [(3, "no_image"), (4, "unknown_kind")]
 
 
-@pytest.mark.parametrize(
-    ("job_type", "backfill", "statement"),
-    [
-        (AssetHashes, streams.stream_hash_upserts, streams_sql.CURRENT_ASSET_HASHES),
-        (UploadSegmenter, streams.stream_segment_files, streams_sql.SEGMENTED_UPLOADS),
-    ],
-    ids=["with state", "with files"],
-)
-def test_a_stopped_stream_resumes_without_loss_or_repeat(
-    monkeypatch, spark, awkward, tmp_path, job_type, backfill, statement
-):
-    def stop_after(step: str, n_committed: int) -> dict:
-        original = getattr(job_type, step)
+RESUMED = {
+    streams.stream_ingest_frames: streams_sql.HOURLY_FRAME_COUNTS,
+    streams.stream_search_videos: streams_sql.RUNNING_MATCHES,
+    streams.stream_match_alerts: streams_sql.ALERTS,
+    streams.stream_appearances: streams_sql.APPEARANCE_LOG,
+    streams.stream_clip_requests: streams_sql.REQUEST_OUTCOMES,
+    streams.stream_segment_files: streams_sql.SEGMENTED_UPLOADS,
+    streams.sync_video_catalog: streams_sql.CURRENT_UPLOADS,
+    streams.stream_hash_upserts: streams_sql.CURRENT_ASSET_HASHES,
+    streams.refresh_fingerprint_index: streams_sql.REFRESHED_INDEX,
+    streams.stream_image_uploads: None,
+}
 
-        def stopping(job, *arguments):
-            original(job, *arguments)
-            if len(committed_versions(job.batches)) == n_committed:
-                raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch:
-            patch.setattr(job_type, step, stopping)
+def test_every_stopped_stream_resumes_without_loss_or_repeat(
+    monkeypatch, configured, spark, awkward, tmp_path
+):
+    stops, wait, process = {}, OpenRun.wait, StreamJob.process
+
+    def stop_if_due(step: str, batches: str) -> None:
+        if stops.get(batches) == (step, len(committed_versions(batches))):
+            del stops[batches]
+            raise RuntimeError("stopped")
+
+    def written(run):
+        wait(run)
+        stop_if_due("written", str(Path(run.folder).parent))
+
+    def committed(job, *arguments):
+        process(job, *arguments)
+        stop_if_due("committed", job.batches)
+
+    def stop_and_resume(backfill):
+        out = tmp_path / backfill.__name__
+        batches = f"{out}/batches"
+        # First the second batch is written but not committed, then committed without Spark knowing.
+        for step, n_committed in (("written", 1), ("committed", 2)):
+            stops[batches] = step, n_committed
             with pytest.raises(StreamingQueryException, match="stopped"):
-                backfill(spark, awkward, tmp_path)
-        return committed_versions(f"{tmp_path}/batches")
-
-    # First the second batch is written but not committed, then committed without Spark knowing.
-    assert len(stop_after("apply", 1)) == 1
-    finished = stop_after("process", 2)
-    assert_same_rows(backfill(spark, awkward, tmp_path), run_sql(statement, awkward))
-    assert finished.items() < committed_versions(f"{tmp_path}/batches").items()
-    assert superseded_runs(spark, tmp_path) == []
+                backfill(spark, awkward, out)
+            finished = committed_versions(batches)
+            assert len(finished) == len(list(Path(batches).glob("0*"))) == n_committed
+        statement = RESUMED[backfill]
+        expected = run_sql(statement, awkward) if statement else backfill(spark, awkward)
+        assert_same_rows(backfill(spark, awkward, out), expected)
+        assert finished.items() < committed_versions(batches).items()
+        assert superseded_runs(spark, out) == []
+
+    monkeypatch.setattr(OpenRun, "wait", written)
+    monkeypatch.setattr(StreamJob, "process", committed)
+    with configured("spark.sql.shuffle.partitions", 2), ThreadPoolExecutor(5) as pool:
+        list(pool.map(stop_and_resume, RESUMED))

@@ -17,13 +17,16 @@ from framelake.plans import cutting, cutting_sql, folders, uploads_sql
 from framelake.sinks.clips import read_clips
 from framelake.sources import video_files
 from framelake.sources.uploads import unpack_videos
+from framelake.storage import files
 from framelake.storage.runs import latest_run
 from tests.awkward_library import PATHS
 from tests.support import (
+    BLUE,
     RED,
     SECOND,
     assert_same_rows,
     flat,
+    instant,
     rows_of,
     run_sql,
     table,
@@ -40,8 +43,70 @@ def test_no_name_from_the_data_leads_out_of_the_output_folder(spark, tmp_path):
     rows = table(spark, "name string", [(name,) for name in [*PATHS, "", "..", "_x", "a\0b"]])
     for (path,) in rows_of(names.with_path(rows, F.col("name"), str(tmp_path), "name"), "path"):
         assert Path(path).resolve().parent.parent == tmp_path
-        assert len(Path(path).name.encode()) <= 200
-        assert not Path(path).name.startswith((".", "_"))
+        assert len(Path(path).name.encode()) <= 255
+
+
+def test_files_lie_under_their_reported_names_unless_that_is_impossible(spark, tmp_path):
+    sources = ["_take.mp4", ".mp4", "12:30\\.mp4", "n" * 200 + ".mp4", "é" * 300, "a\0b"]
+    library = write_library(
+        tmp_path / "library",
+        videos=[(n, f"/in/{name}") for n, name in enumerate(sources)],
+        frames=[(n, 0, 0, 0, flat(RED)) for n in range(6)],
+        clip_requests=[(n, n, 0, 1) for n in range(6)],
+    )
+    cutting.extract_clips(spark, library, tmp_path / "out")
+    manifest = latest_run(spark, tmp_path / "out").read("manifest")
+    found = rows_of(manifest, "clip_id", "file_name", "path", "renamed")
+    assert [renamed for *_, renamed in found] == [False] * 4 + [True] * 2
+    for _, name, path, renamed in found:
+        assert Path(path).is_file()
+        assert (Path(path).name != name) == renamed
+
+
+def test_a_far_future_sound_does_not_put_a_long_clip_into_one_part(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(cutters, "PART_LENGTH", 300)
+    library = write_library(
+        tmp_path / "library",
+        videos=[(1, "v")],
+        frames=[(1, n, 2 * n, n * SECOND, flat(RED)) for n in range(2999)],
+        audio_frames=[(1, 1, 10**15, b"..")],
+        clip_requests=[(1, 1, 0, 2**63 - 1)],
+    )
+    cutting.extract_clips(spark, library, tmp_path / "out")
+    manifest = latest_run(spark, tmp_path / "out").read("manifest")
+    assert rows_of(manifest, "n_frames", "n_audio", "n_parts") == [(2999, 1, 10)]
+
+
+def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path):
+    header = json.dumps({"width": 1, "height": 1, "frame_us": SECOND}).encode()
+    contents = {"no header.bgr": b"abc", "empty.bgr.header.json": b"", "lost.bgr.header.json": header}
+    for name in ("a.bgr", "_b.bgr", "_2024/.c/12:30.bgr"):
+        contents |= {name: b"abc", f"{name}.header.json": header}
+    for name, content in contents.items():
+        files.write_bytes(f"{tmp_path}/{name}", content)
+    found = rows_of(video_files.scan_videos(spark, tmp_path), "file_path", "status")
+    assert {Path(path).stem: status for path, status in found} == {
+        **dict.fromkeys(["a", "_b", "12:30"], "ok"),
+        **dict.fromkeys(["no header", "empty"], "bad_header"),
+        "lost": "no_pictures",
+    }
+
+
+def test_watched_footage_is_cut_out_and_the_rest_stays_readable(spark, tmp_path):
+    header = json.dumps({"width": 1, "height": 1, "frame_us": SECOND, "audio_channels": 1, "sample_rate": 1})
+    reel = [BLUE, RED, BLUE, BLUE, RED, BLUE, BLUE, BLUE, RED]
+    uploads = [
+        (1, "a.bgr", instant(), header, bytes(sum(reel, ())), bytes(range(18))),
+        (2, "b.bgr", instant(), header, bytes(RED), None),
+    ]
+    folder = unpack_videos(table(spark, "video_files", uploads), tmp_path / "in")
+    advert = table(spark, "query_images", [(1, flat(RED))])
+    manifest = folders.remove_folder_footage(spark, folder, tmp_path / "out", query_images=advert)
+    assert rows_of(manifest, "file_id", "n_removed", "n_cuts", "n_frames") == [(1, 5, 2, 4), (2, 1, 1, 0)]
+    written = video_files.scan_videos(spark, latest_run(spark, tmp_path / "out").path("videos"))
+    rows = rows_of(video_files.scan_av(written).selectExpr("seq", "nvl(image.data, samples)"))
+    assert [content for _, content in rows[::2]] == [bytes(BLUE)] * 4
+    assert [content[0] // 2 for _, content in rows[1::2]] == [0, 5, 6, 7]
 
 
 def test_a_clip_file_gives_back_its_rows_and_its_settings(spark, tmp_path):
@@ -81,6 +146,7 @@ def test_cutting_is_the_same_beyond_every_size_limit(
 ):
     monkeypatch.setattr(cutters, "PART_LENGTH", 8)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "LISTED_IDS", 1)
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
     with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 5):
         assert_same_rows(job(spark, awkward), run_sql(statement, awkward))
@@ -105,7 +171,7 @@ def test_a_clip_of_a_file_decodes_to_the_rows_of_its_range(spark, video_folder,
         chosen = rows.selectExpr("seq", "kind", "nvl(image.data, samples)")
         return [row[1:] for row in rows_of(chosen)]
 
-    is_chosen = f"frame_us = {SECOND} AND sound_size > 0"
+    is_chosen = f"frame_us = {SECOND} AND sound_size > 0 AND width = 2"
     folders.clip_folder(spark, video_folder, tmp_path, start_us=3 * SECOND, end_us=9 * SECOND)
     run = latest_run(spark, tmp_path)
     wanted = with_range(run.read("catalogue").where(is_chosen), 3 * SECOND, 9 * SECOND)
@@ -144,12 +210,15 @@ def test_a_search_of_files_can_save_its_samples(spark, awkward, video_folder, tm
 
 def test_several_ranges_of_one_file_each_get_their_own_files(spark, video_folder, tmp_path):
     wanted = [(1, 0, -5, 2 * SECOND), (2, 0, SECOND, 2**63 - 1), (3, 0, 2, 1), (4, 999, 0, 1)]
+    wanted += [(5, 0, 999 * SECOND, 2**63 - 1), (6, 9, 0, 1)]
     schema = "clip_id bigint, file_id bigint, start_us bigint, end_us bigint"
     requests = table(spark, schema, wanted * 2)
     clips = folders.clip_folder(spark, video_folder, tmp_path, requests=requests)
     assert rows_of(clips, "clip_id", "n_frames") == [(1, 3), (2, 94)]
     assert [Path(path).stat().st_size for (path,) in rows_of(clips, "path")] == [6 * 3, 6 * 94]
-    assert rows_of(latest_run(spark, tmp_path).read("invalid_requests"), "clip_id") == [(3,), (4,)]
+    refused = rows_of(latest_run(spark, tmp_path).read("invalid_requests"), "clip_id", "reason")
+    reasons = ["bad_range", "unknown_file", "no_picture_in_range", "unreadable_file"]
+    assert refused == list(enumerate(reasons, 3))
 
     stills = folders.export_folder_frames(spark, video_folder, requests=requests, closing=False)
     assert rows_of(stills.groupBy("clip_id").agg(F.count_distinct("path"))) == [(1, 2), (2, 94)]
