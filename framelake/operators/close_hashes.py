@@ -1,7 +1,7 @@
 """Joining hashes that differ in few cells, without comparing all pairs.
 
-A *band* is a set of cells, and only hashes that agree on a whole band are compared. The more hashes
-there are, the wider the bands are chosen, so that chance agreements stay few.
+A *band* is a set of cells, and only hashes that agree on a whole band are compared. Wider bands let
+fewer hashes agree by chance, but it takes more of them to find every pair.
 """
 
 import math
@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from framelake.functions.columns import own_step
 from framelake.functions.hashes import N_CELLS, N_WORDS, hash_distance, hash_literal, words_of
 from framelake.operators.joins import tiled_join
 
@@ -21,8 +23,8 @@ MANY_HASHES = 10_000_000
 
 # The chance with which sampled bands may miss a pair at the largest allowed distance.
 MISS_RATE = 0.005
-# A sampled band has about as many cells as it takes bits to count the hashes, within these limits.
-_NARROWEST, _WIDEST = 19, 32
+# The cells of a sampled band. About as many as it takes bits to count the hashes is cheapest.
+BAND_CELLS = 23
 _MAX_DEALS = 64
 
 
@@ -39,35 +41,40 @@ def exact_bands(max_distance: int, n_hashes: int) -> Bands:
     return [list(chain(*chosen)) for chosen in combinations(parts, n_untouched)]
 
 
-def sampled_bands(max_distance: int, n_hashes: int) -> Bands:
+def sampled_bands(
+    max_distance: int, band_cells: int = BAND_CELLS, miss_rate: float = MISS_RATE
+) -> Bands:
     """Wide bands from random deals of the cells, for distances at which exact ones are too narrow.
 
     A deal misses a pair whose differences touch all of its bands. There are as many deals as it
-    takes for all of them to do so no more often than ``MISS_RATE``; if that would be too many,
-    the exact bands are the cheaper way.
+    takes for all of them to do so no more often than ``miss_rate``; if that would be too many,
+    the exact bands are the cheaper way. Whether a pair is missed depends on no other hash.
     """
-    n_bands = N_CELLS // min(max(n_hashes.bit_length(), _NARROWEST), _WIDEST)
+    n_bands = N_CELLS // band_cells
     touching_all = sum(
         (-1) ** spared
         * math.comb(n_bands, spared)
         * math.prod(max(N_CELLS * (1 - spared / n_bands) - n, 0) for n in range(max_distance))
         for spared in range(n_bands + 1)
     )
-    miss = max(touching_all / math.perm(N_CELLS, max_distance), MISS_RATE)
-    if miss**_MAX_DEALS > MISS_RATE:
-        return exact_bands(max_distance, n_hashes)
+    miss = max(touching_all / math.perm(N_CELLS, max_distance), miss_rate)
+    if miss**_MAX_DEALS > miss_rate:
+        return exact_bands(max_distance, 0)
     shuffler = random.Random(0)
-    n_deals = math.ceil(math.log(MISS_RATE, miss))
+    n_deals = math.ceil(math.log(miss_rate, miss))
     deals = [shuffler.sample(range(N_CELLS), N_CELLS) for _ in range(n_deals)]
     return [cells[band::n_bands] for cells in deals for band in range(n_bands)]
 
 
+def _masks(bands: Bands) -> str:
+    return f"array({', '.join(hash_literal(words_of(cells)) for cells in bands)})"
+
+
 def bucketed(hashes: DataFrame, bands: Bands) -> DataFrame:
-    """Repeat each ``id`` and ``fp`` for every band, with a ``bucket`` for its cells there."""
-    masks = ", ".join(hash_literal(words_of(cells)) for cells in bands)
+    """Repeat each ``id`` and ``fp`` for every ``band``, with a ``bucket`` for its cells there."""
     masked = ", ".join(f"fp[{word}] & mask[{word}]" for word in range(N_WORDS))
-    per_band = hashes.selectExpr("id", "fp", f"posexplode(array({masks})) AS (band, mask)")
-    return per_band.selectExpr("id", "fp", f"xxhash64(band, {masked}) AS bucket")
+    per_band = hashes.selectExpr("id", "fp", f"posexplode({_masks(bands)}) AS (band, mask)")
+    return per_band.selectExpr("id", "fp", "band", f"xxhash64(band, {masked}) AS bucket")
 
 
 def links_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int) -> DataFrame:
@@ -76,16 +83,20 @@ def links_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int
     Without ``right``, links are sought within ``left`` and have the lower id on the left. The
     distance is a condition of the join itself, so pairs that fail it never become rows.
     """
+    return _close_in_buckets(left, right, max_distance).select("left_id", "right_id", "distance")
+
+
+def _close_in_buckets(left: DataFrame, right: DataFrame | None, max_distance: int) -> DataFrame:
     sides = {"left": left, "right": left if right is None else right}
     named = (
-        rows.selectExpr("bucket", f"id AS {side}_id", f"fp AS {side}_fp")
+        rows.selectExpr("bucket", *(f"{name} AS {side}_{name}" for name in ("id", "fp", "band")))
         for side, rows in sides.items()
     )
     met = tiled_join(*named, ["bucket"])
     if right is None:
         met = met.where("left_id < right_id")
     distance = hash_distance("left_fp", "right_fp").alias("distance")
-    return met.select("left_id", "right_id", distance).where(f"distance <= {max_distance}")
+    return met.select("*", distance).where(f"distance <= {max_distance}")
 
 
 def close_pairs(
@@ -96,9 +107,14 @@ def close_pairs(
 ) -> DataFrame:
     """Each pair of close hashes once, between two tables or, without ``right``, within one.
 
-    Both are materialized tables of ``id`` and ``fp`` with one row per distinct hash.
+    Both are materialized tables of ``id`` and ``fp`` with one row per distinct hash. A pair
+    counts only in the first band that it shares, so pairs need no shuffle to be made distinct.
     """
     n_hashes = min(side.count() for side in (left, right) if side is not None)
     bands = choose_bands(max_distance, n_hashes)
     right = None if right is None else bucketed(right, bands)
-    return links_in_buckets(bucketed(left, bands), right, max_distance).distinct()
+    agrees = " AND ".join(f"(left_fp[{n}] ^ right_fp[{n}]) & mask[{n}] = 0" for n in range(N_WORDS))
+    met_before = F.expr(f"exists(slice({_masks(bands)}, 1, left_band), mask -> {agrees})")
+    close = _close_in_buckets(bucketed(left, bands), right, max_distance)
+    first = close.withColumn("met_before", own_step(met_before)).where("NOT met_before")
+    return first.select("left_id", "right_id", "distance")

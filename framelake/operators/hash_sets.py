@@ -34,8 +34,7 @@ def shared_members(members: DataFrame, min_overlap: float) -> DataFrame:
     smaller = common.selectExpr("id AS small_id", "fp", "value AS small_value")
     larger = common.selectExpr("id AS large_id", "fp", "value AS large_value")
     return (
-        _candidates(ranked, min_overlap)
-        .join(smaller, "small_id")
+        tiled_join(materialize(_candidates(ranked, min_overlap)), smaller, ["small_id"])
         .join(larger, ["large_id", "fp"])
         .selectExpr(
             "least(small_id, large_id) AS left_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.hashes import HEAVY_EDIT, LIGHT_EDIT, is_blank
-from framelake.operators.close_hashes import close_pairs, sampled_bands
+from framelake.operators.close_hashes import BAND_CELLS, MISS_RATE, close_pairs, sampled_bands
 from framelake.operators.hash_clusters import close_components, stand_ins
 from framelake.operators.hash_sets import set_digests
 from framelake.operators.ordered import first_per
@@ -32,9 +32,15 @@ def near_duplicates(images: DataFrame, max_distance: int = LIGHT_EDIT) -> DataFr
     return copies.unionByName(close_pairs(leaders, None, max_distance))
 
 
-def likely_duplicates(images: DataFrame, max_distance: int = HEAVY_EDIT) -> DataFrame:
+def likely_duplicates(
+    images: DataFrame,
+    max_distance: int = HEAVY_EDIT,
+    band_cells: int = BAND_CELLS,
+    miss_rate: float = MISS_RATE,
+) -> DataFrame:
     """Nearly all pairs of distinct hashes within a distance too wide for the exact join."""
-    return close_pairs(_leaders(images), None, max_distance, sampled_bands)
+    bands = sampled_bands(max_distance, band_cells, miss_rate)
+    return close_pairs(_leaders(images), None, max_distance, lambda *_: bands)
 
 
 def duplicate_groups(images: DataFrame, max_distance: int = LIGHT_EDIT) -> DataFrame:
@@ -74,30 +80,30 @@ def screen(images: DataFrame, records: DataFrame, max_distance: int = LIGHT_EDIT
     """For each image, how many outside assets have a close hash, and the closest record.
 
     Blank hashes match nothing. Assets with the same set of hashes match the same images, so they
-    are counted as one weighted cohort instead of being paired with each image one by one.
+    count as one weighted cohort. Matches are added up in the task that finds them; only a cohort
+    with several hashes, which an image could meet twice, keeps a row of its own until then.
     """
     images = materialize(images)
     leaders = _leaders(images.where(~is_blank()))
     records = materialize(records.where(~is_blank()).select("hash_id", "asset_id", "fp"))
-    earliest = first_per(records, ["fp"], ["hash_id"])
-    earliest = materialize(earliest.withColumnRenamed("hash_id", "id"))
-    pairs = close_pairs(leaders, earliest, max_distance)
-    matches = materialize(pairs.join(earliest.withColumnRenamed("id", "right_id"), "right_id"))
-
-    holdings = records.select("asset_id", "fp").distinct()
-    cohorts = set_digests(holdings, "asset_id").groupBy("digest")
-    cohorts = cohorts.agg(F.min("asset_id").alias("asset_id"), F.count("*").alias("n_assets"))
-    counts = (
-        matches.select("left_id", "fp")
-        .join(holdings.join(cohorts, "asset_id"), "fp")
-        .select("left_id", "asset_id", "n_assets")
-        .distinct()
-        .groupBy("left_id")
-        .agg(F.sum("n_assets").alias("n_assets"))
-    )
-    closest = first_per(matches.drop("fp"), ["left_id"], ["distance", "right_id"])
-    matched = counts.join(closest, "left_id")
-    verdicts = leaders.selectExpr("fp", "id AS left_id").join(matched, "left_id")
-    return images.join(verdicts, "fp", "left").selectExpr(
-        "image_id", "nvl(n_assets, 0) AS n_assets", "right_id AS hash_id", "asset_id", "distance"
+    holdings = records.selectExpr("asset_id AS holder", "fp").distinct()
+    cohorts = set_digests(holdings, "holder").groupBy("digest")
+    cohorts = cohorts.agg(F.min("holder").alias("holder"), F.count("*").alias("n_assets"))
+    offers = holdings.join(cohorts, "holder").join(first_per(records, ["fp"], ["hash_id"]), "fp")
+    described = "struct(hash_id, asset_id, n_assets, if(digest[0] > 1, holder, NULL) AS cohort)"
+    offers = materialize(offers.selectExpr("fp", f"{described} AS id"))
+
+    matched = (
+        close_pairs(leaders, offers, max_distance)
+        .selectExpr("left_id AS id", "distance", "right_id.*")
+        .groupBy("id", "cohort")
+        .agg(
+            F.expr("if(cohort IS NULL, sum(n_assets), max(n_assets)) AS n_assets"),
+            F.min(F.struct("distance", "hash_id", "asset_id")).alias("closest"),
+        )
+        .groupBy("id")
+        .agg(F.sum("n_assets").alias("n_assets"), F.min("closest").alias("closest"))
     )
+    closest = (f"closest.{name}" for name in ("hash_id", "asset_id", "distance"))
+    verdicts = images.join(leaders.join(matched, "id"), "fp", "left")
+    return verdicts.selectExpr("image_id", "nvl(n_assets, 0) AS n_assets", *closest)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import HEAVY_EDIT, LIGHT_EDIT
 from framelake.operators import image_copies, video_copies
+from framelake.operators.close_hashes import BAND_CELLS, MISS_RATE
 from framelake.operators.fingerprints import fingerprint_images
 from framelake.operators.stored_hashes import accepted_records
 from framelake.operators.video_copies import MIN_OVERLAP
@@ -23,10 +24,20 @@ def near_duplicate_images(
 
 
 def approx_near_duplicates(
-    spark: SparkSession, library: str, *, max_distance: int = HEAVY_EDIT
+    spark: SparkSession,
+    library: str,
+    *,
+    max_distance: int = HEAVY_EDIT,
+    band_cells: int = BAND_CELLS,
+    miss_rate: float = MISS_RATE,
 ) -> DataFrame:
-    """Find nearly all pairs of more heavily edited copies."""
-    return image_copies.likely_duplicates(_image_hashes(spark, library), max_distance)
+    """Find nearly all pairs of more heavily edited copies.
+
+    A pair at the largest distance is missed with at most ``miss_rate``. Beyond some ten million
+    images, raise ``band_cells`` to about the base-2 logarithm of their number.
+    """
+    hashes = _image_hashes(spark, library)
+    return image_copies.likely_duplicates(hashes, max_distance, band_cells, miss_rate)
 
 
 def duplicate_image_groups(

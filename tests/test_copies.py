@@ -11,7 +11,16 @@ from framelake.operators.close_hashes import close_pairs, exact_bands, sampled_b
 from framelake.operators.hash_sets import shared_members
 from framelake.plans import copies, fingerprints_sql
 from tests.awkward_library import scene
-from tests.support import distance, image, rows_of, run_sql, stored_rows, table, words
+from tests.support import (
+    distance,
+    image,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    stored_rows,
+    table,
+    words,
+)
 
 HASHES = "id bigint, fp array<bigint>"
 
@@ -57,17 +66,26 @@ def test_a_pair_that_differs_in_as_many_parts_as_it_can_is_found(spark, n_hashes
     assert rows_of(found.where("left_id = 0")) == [(0, n, 12) for n in range(2, len(edits))]
 
 
-@pytest.mark.parametrize(("n_hashes", "gap"), [(100, 25), (10**9, 25), (100, 35), (100, 60)])
-def test_sampled_bands_find_nearly_all_pairs_at_the_very_limit(spark, n_hashes, gap):
+@pytest.mark.parametrize(("band_cells", "gap"), [(23, 25), (30, 25), (19, 35), (19, 60)])
+def test_sampled_bands_find_nearly_all_pairs_at_the_very_limit(spark, band_cells, gap):
     random = np.random.default_rng(0)
     originals = random.random((300, 256)) < 0.5
     edited = [flipped(cells, random.choice(256, gap, replace=False)) for cells in originals]
     hashes = table(spark, HASHES, enumerate([*map(words, originals), *edited]))
-    found = rows_of(close_pairs(hashes, None, gap, lambda limit, _: sampled_bands(limit, n_hashes)))
+    found = rows_of(close_pairs(hashes, None, gap, lambda *_: sampled_bands(gap, band_cells)))
     assert set(found) <= {(n, n + 300, gap) for n in range(300)}
     assert len(found) >= 294
 
 
+def test_each_close_pair_of_a_crowd_comes_once_and_is_never_shuffled(configured, spark, crowded_images):
+    hashes = {tuple(fp): n for _, n, fp in crowded_images[:200]}
+    pairs = combinations(sorted((n, fp) for fp, n in hashes.items()), 2)
+    with configured("spark.sql.adaptive.enabled", False):
+        found = close_pairs(table(spark, HASHES, [(n, fp) for fp, n in hashes.items()]), None, 12)
+        assert shuffled_rows(found, "distance") == 0
+    assert rows_of(found) == [(a, b, gap) for (a, x), (b, y) in pairs if (gap := distance(x, y)) <= 12]
+
+
 def test_a_crowd_is_grouped_exactly(spark, crowded_images):
     group = {n: {n} for _, n, _ in crowded_images}
     for (_, a, left), (_, b, right) in combinations(crowded_images, 2):
