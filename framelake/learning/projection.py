@@ -22,7 +22,7 @@ N_COMPONENTS = 8
 
 # Extra directions that are carried along; they make the leading ones settle in few passes.
 _SPARE_DIRECTIONS = 40
-_MAX_PASSES = 20
+_MAX_PASSES = 200
 # The iteration stops once a pass raises the captured variance by less than this share.
 _SETTLED = 0.003
 
@@ -45,8 +45,8 @@ class ColourProjection:
             variances, rotation = np.linalg.eigh(basis.T @ product)
             before, captured = captured, variances[-n_components:].sum()
             if captured - before <= _SETTLED * abs(captured):
-                break
-        return cls(mean, (basis @ rotation).T[::-1][:n_components].copy())
+                return cls(mean, (basis @ rotation).T[::-1][:n_components].copy())
+        raise ArithmeticError(f"the directions did not settle in {_MAX_PASSES} passes")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
