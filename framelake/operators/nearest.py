@@ -2,7 +2,8 @@
 
 The candidates are clustered into cells by spherical k-means. A probe is scored, exactly, against
 all candidates of the few cells whose centres match it best. The number of cells grows with the
-square root of the candidates, so the share of pairs that is scored shrinks as the library grows.
+square root of the candidates, up to what can be broadcast. Cells that are still too large are
+split again around centres that stay in a table, so a probe's work is bounded at any size.
 """
 
 import math
@@ -23,6 +24,8 @@ from framelake.storage.scratch import materialize, materialize_counted
 
 # Bounds the centres that are collected and broadcast to about 50 MB.
 MAX_CELLS = 4096
+# A cell with more candidates is split into parts of about a quarter of that, at most so many.
+CELL_ROWS, _MAX_PARTS = 4096, 1000
 _REFINEMENTS = 2
 # How many rows are held against all centres at a time.
 _PORTION = 2048
@@ -44,6 +47,37 @@ def nearest_by_colour(
     contenders = top_per(candidates, ["histogram.bins", proportions], candidate_key, k)
     members = _in_cells(contenders.drop("place"), candidate_key)
     visits = probes.withColumn("cell", F.explode(_nearest_cells(members, cells_per_probe)))
+    visits, largest = materialize(visits), math.inf
+    while True:
+        sizes = materialize(members.groupBy("cell").count().where(f"count > {CELL_ROWS}"))
+        before, (largest,) = largest, sizes.agg(F.max("count")).first()
+        # Candidates that score alike against every centre cannot be parted; tiles then bound them.
+        if largest in (None, before):
+            return _best_in_cells(visits, members, k)
+        centres = _part_centres(members, sizes, candidate_key)
+        members = _into_parts(members, sizes, centres, 1)
+        visits = _into_parts(visits, sizes, centres, cells_per_probe)
+
+
+def _part_centres(members: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Random members of each large cell, as the centres of its parts."""
+    drawn = top_per(members.join(sizes, "cell"), ["cell"], [F.xxhash64("cell", *key)], _MAX_PARTS)
+    drawn = drawn.where(f"place <= 4 * count / {CELL_ROWS}")
+    return materialize(drawn.selectExpr("cell", "histogram", "xxhash64(cell, place) AS part"))
+
+
+def _into_parts(rows: DataFrame, sizes: DataFrame, centres: DataFrame, n: int) -> DataFrame:
+    """Move the rows of large cells to the ``n`` parts of those cells that match them best."""
+    key = rows.drop("histogram", "cell").columns
+    moving = rows.join(sizes, "cell", "left_semi")
+    parts = _best_in_cells(moving, centres, n).selectExpr(*key, "part AS cell")
+    moved = moving.drop("cell").dropDuplicates(key).join(parts, key)
+    return materialize(rows.join(sizes, "cell", "left_anti").unionByName(moved))
+
+
+def _best_in_cells(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each probe's ``k`` best candidates among those that share a ``cell`` with it."""
+    probe_key, candidate_key = (s.drop("histogram", "cell").columns for s in (probes, candidates))
 
     def best_of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return _best_pairs(left, right, probe_key, candidate_key, k)
@@ -51,7 +85,7 @@ def nearest_by_colour(
     # Renaming gives each side columns of its own, even if both come from the same table.
     visits, members = (
         side.toDF(*side.columns).groupBy("cell", *TILE)
-        for side in tile(materialize(visits), members, ["cell"])
+        for side in tile(probes, candidates, ["cell"])
     )
     ids = [*probes.select(*probe_key).schema, *candidates.select(*candidate_key).schema]
     schema = T.StructType(ids).add("similarity", T.DoubleType())

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from framelake.operators import joins
+from framelake.operators import joins, nearest
 from framelake.operators.nearest import similar_videos
 from framelake.plans import fingerprints, pictures_sql, search, search_sql
 from framelake.plans.shared_sql import FRAME_PICTURES, TIMELINE
@@ -45,7 +45,10 @@ def test_identical_videos_all_get_the_lowest_other_ids(monkeypatch, spark):
     assert found == [(n, other) for n in range(13) for other in sorted({0, 1, 2, 3} - {n})[:3]]
 
 
-def test_stills_find_nearly_their_best_sample(spark, mixed_library):
+@pytest.mark.parametrize("limits", [{}, {"MAX_CELLS": 4, "CELL_ROWS": 150}], ids=["cells", "parts"])
+def test_stills_find_nearly_their_best_sample(monkeypatch, spark, mixed_library, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(nearest, name, value)
     images = dense_histograms(pictures_sql.HISTOGRAMS, mixed_library, "image_id")
     samples = dense_histograms(SAMPLE_HISTOGRAMS, mixed_library, "video_id", "ts_us")
     column_of = {sample: column for column, sample in enumerate(samples)}
