@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply the stages to ``documents``, passing each result on through shared storage."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
