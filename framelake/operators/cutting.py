@@ -43,8 +43,8 @@ def _targets(
     settings = F.to_json(F.struct(*_PICTURE_SETTINGS, *audio), {"ignoreNullFields": "false"})
     sources = videos.select("video_id", "file_path", settings.alias("settings"))
     spare = PART_SUFFIX_BYTES if "part" in clips.columns else 0
-    clips = names.with_path(clips.join(sources, VIDEO), name, folder, *subfolders, suffix_bytes=spare)
-    return clips.drop("file_path")
+    clips = clips.join(sources, VIDEO)
+    return names.with_path(clips, name, folder, *subfolders, suffix_bytes=spare).drop("file_path")
 
 
 def _timed_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

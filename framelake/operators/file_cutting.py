@@ -52,12 +52,12 @@ def remove_footage(
     A picture shows a query if both its colours and its hash match. The pictures between two such
     hits of one query go as well, if the hits are at most ``gap_us`` apart.
     """
-    described = scan_frames(catalogue).select(
-        "file_id", "ts_us", queries.colours(histogram()).alias("colours"), average_hash().alias("fp")
-    )
+    features = queries.colours(histogram()).alias("colours"), average_hash().alias("fp")
+    described = scan_frames(catalogue).select("file_id", "ts_us", *features)
     hits = queries.pair(described).where(reaches(STRONG_MATCH) & (F.col("distance") <= HEAVY_EDIT))
     extent = "start_us", "end_us", "n_hits"
-    hits = materialize(hits.selectExpr("file_id", "query_id", "ts_us start_us", "ts_us end_us", "1 n_hits"))
+    instants = "ts_us AS start_us", "ts_us AS end_us", "1 AS n_hits"
+    hits = materialize(hits.selectExpr("file_id", "query_id", *instants))
     shown = merge_intervals(hits, ["file_id", "query_id"], *extent, gap_us)
 
     # A stretch lasts until the next picture, so stretches with nothing between them touch.

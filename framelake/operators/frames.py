@@ -55,7 +55,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     time is judged where it is read; only those that may have a copy or a rival are shuffled.
     """
     contest = [*MOMENT, F.expr("if(ts_us >= 0, NULL, frame_no)")]
-    contested = frames.groupBy(*contest).agg(F.min("frame_no").alias("frame_no"), F.expr("count(*) n"))
+    contested = frames.groupBy(*contest).agg(F.expr("min(frame_no) frame_no"), F.expr("count(*) n"))
     contested = materialize(contested.where("n > 1").select(*MOMENT, "frame_no"))
     alone = sift(frames, contested, contest, "left_anti").withColumns(
         {"copies": F.expr("1L"), "status": F.coalesce(frame_fault(), F.lit("kept"))}

@@ -140,7 +140,8 @@ def thin_hot_keys(
     hot = materialize(counts.where(f"count > {TILE_ROWS}"))
     if hot.isEmpty():
         return rows
-    return sift(rows, hot, key, "left_anti").unionByName(first_per(sift(rows, hot, key), key, order))
+    thinned = first_per(sift(rows, hot, key), key, order)
+    return sift(rows, hot, key, "left_anti").unionByName(thinned)
 
 
 def among(rows: DataFrame, ids: DataFrame, column: str, exact: bool = False) -> DataFrame:

@@ -68,7 +68,8 @@ def _extended(windows: DataFrame, sequels: DataFrame) -> DataFrame:
 def _on_both_sides(windows: DataFrame) -> DataFrame:
     windows = materialize(windows)
     sides = windows.groupBy("name").agg((F.min("uploaded") < F.max("uploaded")).alias("shared"))
-    return materialize(windows.join(materialize(sides.where("shared")), "name", "left_semi")).select(windows.columns)
+    shared = windows.join(materialize(sides.where("shared")), "name", "left_semi")
+    return materialize(shared.select(windows.columns))
 
 
 def _longest_of_each_file(windows: DataFrame) -> DataFrame:

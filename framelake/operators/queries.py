@@ -135,7 +135,8 @@ def _score_blocks(folder: str, n_blocks: int, batches) -> Iterator[pa.RecordBatc
             block = pa.ipc.open_stream(files.read_bytes(f"{folder}/{number}")).read_all()
             scores = histograms.scores_against(Histograms(block["query_histogram"]))
             added = [pa.repeat(pa.scalar(number, pa.int32()), len(batch)), list_rows(scores)]
-            yield pa.record_batch(carried.columns + added, [*carried.schema.names, "_block", "colours"])
+            names = [*carried.schema.names, "_block", "colours"]
+            yield pa.record_batch(carried.columns + added, names)
 
 
 def load_queries(query_images: DataFrame) -> Queries:

@@ -33,7 +33,7 @@ def _catalogue(video_folder: str, run: OpenRun) -> DataFrame:
 
 
 def _ranges(
-    catalogue: DataFrame, span: tuple[int, int], requests: DataFrame | None, closing: bool, run: OpenRun
+    catalogue: DataFrame, span: tuple, requests: DataFrame | None, closing: bool, run: OpenRun
 ) -> DataFrame:
     """One span of every video, or else each request; those that give no picture are set aside."""
     if requests is None:

@@ -39,7 +39,8 @@ def write_raw_clips(
     )
     clips = names.with_path(spans, name, folder, *key, suffix_bytes=len(HEADER_SUFFIX))
     arguments = ["video", "first", "last", "end_us", "path", "header"]
-    written = with_fields(spread(clips, *key, "start_us"), partial(_cut, sound), arguments, _WRITTEN)
+    clips = spread(clips, *key, "start_us")
+    written = with_fields(clips, partial(_cut, sound), arguments, _WRITTEN)
     return written.selectExpr(
         *key,
         *("start_us", "file_name", "path", "renamed", "n_frames"),
@@ -56,10 +57,11 @@ def write_without_cuts(videos: DataFrame, name: Column, folder: str) -> DataFram
     ``videos`` are catalogue rows whose ``cuts`` list, in order, the ``first`` picture of each
     removed run and the one ``past`` it. The lazy manifest has no ``path`` where nothing remains.
     """
-    rows = videos.select("file_id", "file_path", "cuts", "duration_us", _header(True), RawVideo.column())
+    source = _header(sound=True), RawVideo.column()
+    rows = spread(videos.select("file_id", "file_path", "cuts", "duration_us", *source), "file_id")
     rows = names.with_path(rows, name, folder, "file_id", suffix_bytes=len(HEADER_SUFFIX))
     arguments = ["video", "duration_us", "cuts", "path", "header"]
-    written = with_fields(spread(rows, "file_id"), _splice, arguments, _WRITTEN, ["video", "header"])
+    written = with_fields(rows, _splice, arguments, _WRITTEN, drop=["video", "header"])
     return written.drop("duration_us").withColumn("path", F.expr("if(n_frames > 0, path, NULL)"))
 
 

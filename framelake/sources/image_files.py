@@ -137,7 +137,8 @@ def _as_stored() -> Column:
     """The decoder repeats a gray of under 8 bits in every channel; one channel is kept."""
     image, others = F.col("image"), "repeat('..', image.nchannels - 1)"
     data = F.expr(f"unhex(regexp_replace(hex(image.data), '(..)' || {others}, '$1'))")
-    gray = image.withField("nchannels", F.lit(1)).withField("mode", F.lit(0)).withField("data", data)
+    gray = image.withField("data", data)
+    gray = gray.withField("nchannels", F.lit(1)).withField("mode", F.lit(0))
     return F.when(F.expr("is_gray AND image.nchannels > 1"), gray).otherwise(image)
 
 
@@ -159,7 +160,8 @@ def _inspect(path: str) -> tuple[str | None, bool, str | None]:
                     return None, True, "gray_of_16_bits"
                 return "png", is_gray, None
         if head.startswith(_JPEG_START):
-            if tail.endswith(_JPEG_END) or _JPEG_END in files.read_bytes(path).rpartition(_JPEG_SCAN)[2]:
+            ending = tail if tail.endswith(_JPEG_END) else files.read_bytes(path)
+            if _JPEG_END in ending.rpartition(_JPEG_SCAN)[2]:
                 return "jpeg", False, None
     return None, False, "not_a_whole_png_or_jpeg"
 

@@ -108,7 +108,8 @@ def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         is_folder = [entry.type == FileType.Directory for entry in entries]
         paths = [f"{folder}/{entry.base_name}" for entry in entries]
         times = [entry.mtime for entry in entries]
-        yield pa.record_batch([paths, times, is_folder, [any(is_folder)] * len(paths)], schema=_ENTRY)
+        beside_folders = [any(is_folder)] * len(entries)
+        yield pa.record_batch([paths, times, is_folder, beside_folders], schema=_ENTRY)
 
 
 def known_by_path(listing: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
-        """Write the effects of a transformed batch. One that passed state is evaluated just once."""
+        """Write the effects of a transformed batch; evaluate one that uses state exactly once."""
 
     @abstractmethod
     def result(self) -> DataFrame:

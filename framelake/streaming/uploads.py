@@ -93,8 +93,9 @@ class ImageUploads(StreamJob):
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         folder = ImageFolder(self.spark, unpack_images(batch, run.path("files")))
-        hashes = folder.images("png", lambda rows: fingerprint_images(rows, "file_id", "modified_at"))
-        others = folder.files().where("file_format != 'png'").selectExpr(*UPLOAD, "'not_png' reason")
+        hashes = folder.images("png", lambda png: fingerprint_images(png, "file_id", "modified_at"))
+        others = folder.files().where("file_format != 'png'")
+        others = others.selectExpr(*UPLOAD, "'not_png' AS reason")
         self.set_aside.append(run, folder.unreadable(hashes, "png").unionByName(others))
         self._hashes.append(run, hashes)
         self._firsts.merge(run, hashes, self._oldest)

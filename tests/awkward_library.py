@@ -156,7 +156,8 @@ def _video_files(random) -> list:
     ]
     for scenes in reels:
         pictures = b"".join(image(scene(number))["data"] for number in scenes)
-        pieces.append((header(**sound, width=4, height=4, frame_us=SECOND), pictures, pictures[:300]))
+        settings = header(**sound, width=4, height=4, frame_us=SECOND)
+        pieces.append((settings, pictures, pictures[:300]))
     return [
         (file_id, PATHS[file_id % len(PATHS)], instant(file_id % 3), *upload)
         for file_id, upload in enumerate(pieces, start=-1)

@@ -22,12 +22,14 @@ def encode_png(pixels, palette: bool = False) -> bytes:
         colour_type, chunks = 3, {b"PLTE": colours.tobytes()}
     lines = np.diff(pixels.reshape(height, -1).astype(int), axis=0, prepend=0).astype(np.uint8)
     header = struct.pack(">IIBB3x", width, height, 8, colour_type)
-    return _png_file({b"IHDR": header, **chunks}, b"".join(b"\2" + line.tobytes() for line in lines))
+    filtered = b"".join(b"\2" + line.tobytes() for line in lines)
+    return _png_file({b"IHDR": header, **chunks}, filtered)
 
 
 def encode_gray_line(levels: list[int], depth: int) -> bytes:
     """A PNG file of one line of gray levels that fill whole bytes."""
-    line = int("".join(f"{level:0{depth}b}" for level in levels), 2).to_bytes(len(levels) * depth // 8)
+    bits = "".join(f"{level:0{depth}b}" for level in levels)
+    line = int(bits, 2).to_bytes(len(bits) // 8)
     return _png_file({b"IHDR": struct.pack(">IIBB3x", len(levels), 1, depth, 0)}, b"\0" + line)
 
 

@@ -77,13 +77,14 @@ def test_sampled_bands_find_nearly_all_pairs_at_the_very_limit(spark, band_cells
     assert len(found) >= 294
 
 
-def test_each_close_pair_of_a_crowd_comes_once_and_is_never_shuffled(configured, spark, crowded_images):
+def test_each_pair_of_a_crowd_comes_once_and_is_never_shuffled(configured, spark, crowded_images):
     hashes = {tuple(fp): n for _, n, fp in crowded_images[:200]}
     pairs = combinations(sorted((n, fp) for fp, n in hashes.items()), 2)
     with configured("spark.sql.adaptive.enabled", False):
         found = close_pairs(table(spark, HASHES, [(n, fp) for fp, n in hashes.items()]), None, 12)
         assert shuffled_rows(found, "distance") == 0
-    assert rows_of(found) == [(a, b, gap) for (a, x), (b, y) in pairs if (gap := distance(x, y)) <= 12]
+    expected = [(a, b, gap) for (a, x), (b, y) in pairs if (gap := distance(x, y)) <= 12]
+    assert rows_of(found) == expected
 
 
 def test_a_crowd_is_grouped_exactly(spark, crowded_images):

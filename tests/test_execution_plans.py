@@ -40,7 +40,8 @@ def test_sampling_stays_in_the_jvm_and_shuffles_no_pixels(spark, awkward):
 def test_segmenting_shuffles_pixels_once_even_with_many_null_times(spark, awkward, tmp_path):
     tables = Library(spark, awkward)
     untimed = table(spark, "frames", [(1, 1000 + n, 0, None, flat(RED)) for n in range(2000)])
-    videos, frames, audio = tables["videos"], tables["frames"].union(untimed), tables["audio_frames"]
+    videos, audio = tables["videos"], tables["audio_frames"]
+    frames = tables["frames"].union(untimed)
     for manifest in (
         cutting.segment_videos(videos, frames, str(tmp_path)),
         cutting.segment_with_audio(videos, frames, audio, str(tmp_path)),
@@ -79,7 +80,8 @@ def test_stored_hashes_never_leave_the_jvm(spark, awkward, job):
 
 @pytest.mark.parametrize("job", [pictures.video_histograms, search_jobs.find_appearances])
 def test_samples_are_never_shuffled_by_video_alone(spark, awkward, job):
-    shuffles = [step for step in steps(job(spark, awkward), "Exchange") if re.search("ts_us#|frame_no#", step)]
+    shuffles = steps(job(spark, awkward), "Exchange")
+    shuffles = [step for step in shuffles if re.search("ts_us#|frame_no#", step)]
     assert shuffles
     assert not any(re.search(r"hashpartitioning\(video_id#\d+L, \d+\)", step) for step in shuffles)
 

@@ -38,10 +38,10 @@ def test_fetching_thins_out_a_hot_group_of_copies(monkeypatch, sides):
 
 
 @pytest.mark.parametrize("listed_ids", [1, 100])
-def test_an_id_filter_reaches_the_scan_however_many_the_ids(monkeypatch, spark, tmp_path, listed_ids):
+def test_an_id_filter_reaches_the_scan_at_any_size(monkeypatch, spark, tmp_path, listed_ids):
     monkeypatch.setattr(joins, "LISTED_IDS", listed_ids)
     spark.range(9).write.parquet(folder := str(tmp_path / "rows"))
-    rows, ids = spark.read.parquet(folder), spark.range(3).selectExpr("int(nullif(3 * id, 0)) AS id")
+    rows, ids = spark.read.parquet(folder), spark.range(3).selectExpr("int(nullif(3 * id, 0)) id")
     assert rows_of(found := joins.among(rows, ids, "id")) == [(3,), (6,)]
     assert re.search(r"In\(id, \[3,6]|LessThanOrEqual\(id,6", plan_of(found))
     assert joins.among(rows, ids.limit(0), "id").isEmpty()
@@ -57,9 +57,9 @@ def test_a_full_sieve_lets_more_rows_pass_but_loses_none(monkeypatch, spark):
     assert_same_rows(joins.among(rows, ids, "id", exact=True), ids)
 
 
-def test_beyond_the_broadcast_limit_only_the_wanted_rows_are_shuffled(monkeypatch, configured, spark):
+def test_beyond_the_broadcast_limit_only_wanted_rows_are_shuffled(monkeypatch, configured, spark):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    source = spark.range(50_000).selectExpr("id % 7 AS video_id", "id AS frame_no", "rand() AS pixels")
+    source = spark.range(50_000).selectExpr("id % 7 video_id", "id frame_no", "rand() pixels")
     wanted = source.drop("pixels").where("frame_no % 500 = 0")
     with configured("spark.sql.adaptive.enabled", False):
         assert shuffled_rows(joins.fetch(wanted, source, wanted.columns), "pixels") == 100

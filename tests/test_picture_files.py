@@ -130,11 +130,13 @@ def test_every_file_of_a_plain_folder_gives_a_picture_or_a_reason(monkeypatch, s
     assert reasons == [("gray_of_16_bits",), ("not_a_whole_png_or_jpeg",)]
 
 
-def test_each_upload_is_compared_with_the_one_that_it_replaces(spark, mixed_library, decoded, hashes_of):
-    found = {row.file_id: row for row in uploads.compare_reuploaded_files(spark, mixed_library).collect()}
+def test_each_upload_is_compared_with_the_one_it_replaces(spark, mixed_library, decoded, hashes_of):
+    compared = uploads.compare_reuploaded_files(spark, mixed_library)
+    found = {row.file_id: row for row in compared.collect()}
     for file_id, digits in hashes_of(pictures_of(decoded, "png")).items():
         cells = np.unpackbits(np.frombuffer(bytes.fromhex(digits), np.uint8), bitorder="little")
-        assert found[file_id].hash_grid.split() == ["".join(map(str, line)) for line in cells.reshape(16, 16)]
+        grid = "".join("".join(map(str, line)) + "\n" for line in cells.reshape(16, 16))
+        assert found[file_id].hash_grid == grid
 
     latest, arrivals = {}, stored_rows(mixed_library, "image_files")
     assert len(found) == len(arrivals)
@@ -142,7 +144,8 @@ def test_each_upload_is_compared_with_the_one_that_it_replaces(spark, mixed_libr
         row, before = found[upload["file_id"]], latest.get(upload["file_path"])
         expected = (before.file_id, before.file_format, None) if before else (None, None, None)
         if before and before.hash_grid and row.hash_grid:
-            expected = *expected[:2], 1 - sum(map(str.__ne__, row.hash_grid, before.hash_grid)) / 256
+            n_differing = sum(map(str.__ne__, row.hash_grid, before.hash_grid))
+            expected = *expected[:2], 1 - n_differing / 256
         assert row[1:3] == (upload["file_path"], decoded[row.file_id][0])
         assert row[4:] == expected
         latest[row.file_path] = row

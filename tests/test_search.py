@@ -112,7 +112,8 @@ def test_the_index_answers_searches_and_replaces_only_reindexed_videos(spark, aw
 def test_a_partly_filled_index_is_used_as_it_is_and_completed(spark, tmp_path):
     videos = [(video, "v", 9 * SECOND) for video in (1, 2)]
     index = FrameIndex(spark, tmp_path / "index")
-    index.update(table(spark, "videos", videos[:1]), table(spark, "frames", [(1, 0, 0, 7, flat(RED))]))
+    indexed_frames = table(spark, "frames", [(1, 0, 0, 7, flat(RED))])
+    index.update(table(spark, "videos", videos[:1]), indexed_frames)
     frames = [(video, 0, 0, 5, flat(RED)) for video in (1, 2)]
     library = write_library(tmp_path, videos=videos, frames=frames, query_images=[(9, flat(RED))])
     found = jobs.search_frame_index(spark, library, index=tmp_path / "index")

@@ -72,7 +72,8 @@ def test_a_search_resumes_with_reordered_queries_but_not_with_others(spark, tmp_
         return RunningSearch(spark, tmp_path / "out", videos, pictures)
 
     red, blue = (1, flat(RED)), (2, flat(BLUE))
-    deliver(job(red, blue), "frames", [frame(0, 1, RED), frame(7, 40, RED), (2, *frame(0, 1, RED)[1:])])
+    outside_the_catalogue = [frame(7, 40, RED), (2, *frame(0, 1, RED)[1:])]
+    deliver(job(red, blue), "frames", [frame(0, 1, RED), *outside_the_catalogue])
     resumed = deliver(job(blue, red), "frames", [frame(1, 3, BLUE)])
     assert resumed == [(1, 1, SECOND, 1.0, 2), (2, 1, 3 * SECOND, 1.0, 2)]
     state = spark.read.load(f"{tmp_path}/out/_checkpoint", "statestore")

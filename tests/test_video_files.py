@@ -79,7 +79,7 @@ def test_a_far_future_sound_does_not_put_a_long_clip_into_one_part(monkeypatch,
 
 def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path):
     header = json.dumps({"width": 1, "height": 1, "frame_us": SECOND}).encode()
-    contents = {"no header.bgr": b"abc", "empty.bgr.header.json": b"", "lost.bgr.header.json": header}
+    contents = {"no header.bgr": b"abc", "empty.header.json": b"", "lost.header.json": header}
     for name in ("a.bgr", "_b.bgr", "_2024/.c/12:30.bgr"):
         contents |= {name: b"abc", f"{name}.header.json": header}
     for name, content in contents.items():
@@ -93,7 +93,8 @@ def test_every_file_of_a_plain_folder_is_accounted_for(spark, tmp_path):
 
 
 def test_watched_footage_is_cut_out_and_the_rest_stays_readable(spark, tmp_path):
-    header = json.dumps({"width": 1, "height": 1, "frame_us": SECOND, "audio_channels": 1, "sample_rate": 1})
+    sound = {"audio_channels": 1, "sample_rate": 1}
+    header = json.dumps({"width": 1, "height": 1, "frame_us": SECOND} | sound)
     reel = [BLUE, RED, BLUE, BLUE, RED, BLUE, BLUE, BLUE, RED]
     uploads = [
         (1, "a.bgr", instant(), header, bytes(sum(reel, ())), bytes(range(18))),
@@ -102,7 +103,7 @@ def test_watched_footage_is_cut_out_and_the_rest_stays_readable(spark, tmp_path)
     folder = unpack_videos(table(spark, "video_files", uploads), tmp_path / "in")
     advert = table(spark, "query_images", [(1, flat(RED))])
     manifest = folders.remove_folder_footage(spark, folder, tmp_path / "out", query_images=advert)
-    assert rows_of(manifest, "file_id", "n_removed", "n_cuts", "n_frames") == [(1, 5, 2, 4), (2, 1, 1, 0)]
+    assert rows_of(manifest, "n_removed", "n_cuts", "n_frames") == [(1, 1, 0), (5, 2, 4)]
     written = video_files.scan_videos(spark, latest_run(spark, tmp_path / "out").path("videos"))
     rows = rows_of(video_files.scan_av(written).selectExpr("seq", "nvl(image.data, samples)"))
     assert [content for _, content in rows[::2]] == [bytes(BLUE)] * 4

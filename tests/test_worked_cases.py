@@ -30,7 +30,8 @@ def test_a_storyboard_lays_its_samples_out_in_rows_of_six(spark, tmp_path):
 
 def test_the_key_frame_has_the_mean_colours_of_its_shot(spark, tmp_path):
     mixes = [image([[RED] * (6 - n) + [GREEN] * n]) for n in range(3)]
-    library = write_library(tmp_path, frames=frames_of(1, [*enumerate([*mixes, *[flat(BLUE)] * 2])]))
+    shown = list(enumerate([*mixes, flat(BLUE), flat(BLUE)]))
+    library = write_library(tmp_path, frames=frames_of(1, shown))
     assert rows_of(cutting.shot_keyframes(spark, library)) == [
         (1, 0, SECOND, 1.0, md5(mixes[1]["data"])),
         (1, 1, 3 * SECOND, 1.0, md5(flat(BLUE)["data"])),
@@ -52,7 +53,8 @@ def test_an_audit_counts_lost_frames_pauses_and_empty_slots(spark, tmp_path):
 def test_a_still_is_traced_to_its_first_showing_in_the_lowest_video(spark, tmp_path):
     still, other = image(scene(1)), image(scene(2))
     frames = frames_of(5, [(0, still)]) + frames_of(4, [(0, flat(RED)), (3, still), (2, still)])
-    library = write_library(tmp_path, frames=frames, images=[(1, still), (2, other), (3, flat(RED))])
+    images = [(1, still), (2, other), (3, flat(RED))]
+    library = write_library(tmp_path, frames=frames, images=images)
     assert rows_of(fingerprints.trace_stills(spark, library)) == [(1, 3, 2, 4, 2 * SECOND)]
 
 
