@@ -7,7 +7,7 @@ turn numbers, and only one row per block is carried from block to block.
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import chain, product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,7 +107,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
         pairs = ((name, list(v) if isinstance(v, tuple) else v) for name, v in values)
         return F.try_element_at(F.create_map(*map(F.lit, chain(*pairs))), role)
 
-    # Structs compare equal on null fields, so neither a null id nor a null turn falls out of a join.
+    # Structs compare equal on null fields, so no null id or null turn falls out of the join.
     rows = turns.selectExpr(
         f"struct(conv_id, turn div {BLOCK_TURNS} AS number) AS block",
         "struct(turn IS NULL AS unnumbered, turn, role) AS place",
@@ -140,12 +140,14 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
         "role",
         "state",
         F.array_contains(of_role("allowed_in"), state_before).eqNullSafe(True).alias("valid"),
-        F.array(
-            *(F.struct(t.alias("text"), loss.eqNullSafe(True).alias("loss")) for t, loss in segments)
-        ).alias("segments"),
+        F.array(*starmap(_segment, segments)).alias("segments"),
     )
 
 
+def _segment(text: Column, loss: Column) -> Column:
+    return F.struct(text.alias("text"), loss.eqNullSafe(True).alias("loss"))
+
+
 def assemble(formatted_turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
     """One training example for each conversation of ``format_turns``.
 
@@ -163,7 +165,7 @@ def assemble(formatted_turns: DataFrame, template: Template = INSTRUCTION_TEMPLA
 
 
 def read_turns(formatted: Column, template: Template = INSTRUCTION_TEMPLATE) -> Column:
-    """The array of ``role`` and ``text`` that a formatted conversation holds; null roles are empty."""
+    """The ``role`` and ``text`` of each turn of a formatted conversation; null roles are empty."""
     any_marker = _any_of(template.markers)
 
     def read(turn: Column) -> Column:
@@ -180,4 +182,4 @@ def read_turns(formatted: Column, template: Template = INSTRUCTION_TEMPLATE) ->
 def loss_text(segments: Column, template: Template = INSTRUCTION_TEMPLATE) -> Column:
     """All text under the loss mask, unescaped."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return F.array_join(F.transform(trained, lambda segment: template.unescape(segment["text"])), "")
+    return F.array_join(F.transform(trained["text"], template.unescape), "")

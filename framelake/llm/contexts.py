@@ -74,7 +74,9 @@ class ContextTree:
         return np.append(self.totals, 0)[self._index.get_indexer(mix(symbols).view(np.int64))]
 
 
-def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> ContextTree:
+def frequent_contexts(
+    texts: DataFrame, max_depth: int, min_share: float, min_count: int
+) -> ContextTree:
     """Exactly the contexts that precede ``min_share`` of all tokens, and ``min_count`` at least.
 
     A first pass ignores a context in each slice where it has less than half that share. This loses
@@ -110,7 +112,7 @@ def sum_by_place(rows: DataFrame, measure, size: int) -> np.ndarray:
     return np.bincount(values_of(sums, "place"), values_of(sums, "value"), size)
 
 
-def _nominate(max_depth: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nominate(max_depth: int, share: float, batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, COUNTED_BYTES):
         symbols, _ = symbols_of(batch["text"])
         yield pa.record_batch({"key": [0], "parent": [0], "depth": [0], "n": [len(symbols)]})
@@ -120,7 +122,8 @@ def _nominate(max_depth: int, share: float, batches: Iterator[pa.RecordBatch]) -
             common = (counts > share * len(keys)) & (distinct != 0)
             parent_of = np.empty(common.sum() + 1, np.int64)
             parent_of[pd.Index(distinct[common]).get_indexer(keys)] = parents
-            columns = [distinct[common], parent_of[:-1], np.full(common.sum(), depth), counts[common]]
+            depths = np.full(common.sum(), depth)
+            columns = [distinct[common], parent_of[:-1], depths, counts[common]]
             yield pa.record_batch(columns, ["key", "parent", "depth", "n"])
             parents = keys
 

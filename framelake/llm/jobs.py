@@ -1,4 +1,4 @@
-"""Each operator applied to a corpus: a folder with one Parquet table, ``<name>.parquet``, per kind."""
+"""Each operator applied to a corpus, which is a folder of tables named ``<name>.parquet``."""
 
 import hashlib
 
@@ -34,7 +34,8 @@ def group_near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, corpus: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests that another system can check."""
     tokenizer = Tokenizer(rank_file)
-    encoded = table(spark, corpus, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    docs = table(spark, corpus, "documents")
+    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -66,7 +67,7 @@ def search_embeddings(spark: SparkSession, corpus: str, query_step: int = 50) ->
 
 
 def classify_quality(spark: SparkSession, corpus: str) -> DataFrame:
-    """Every document's probability of being good, in all and by each view, and whether to keep it."""
+    """Every document's probability of being good, also by each view, and whether to keep it."""
     docs = table(spark, corpus, "documents")
     model = train_quality_model(docs, table(spark, corpus, "labels"))
     return docs.select("doc_id", quality_scores(model).alias("scores")).selectExpr(

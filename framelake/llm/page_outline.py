@@ -15,8 +15,8 @@ def _names(text: str) -> frozenset[str]:
 
 # Kinds of HTML elements.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_INLINE = _names("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr
-    q rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr""")
+_INLINE = _names("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark
+    nobr q rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr""")
 _CONTAINERS = _names("article body center div main section td")
 _LISTS = _names("div dl ol section table ul")
 _BOILERPLATE_TAGS = _names("""aside audio button canvas dialog footer form header iframe menu nav

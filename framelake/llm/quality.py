@@ -63,8 +63,9 @@ def page_metadata() -> list[Column]:
     """What the metadata view knows: source, language, length and the coarse shape of the page."""
     size = F.octet_length("text") + 1
     n_lines, n_gaps = (size - F.octet_length(F.replace("text", F.lit(c))) for c in "\n ")
-    grades = (F.greatest("n_chars", F.lit(1)), 1), (n_lines, 1), (size / n_lines, 2), (size / n_gaps, 6)
-    return [F.col("source"), F.col("lang"), *(F.floor(F.log2(x) * steps) for x, steps in grades)]
+    lengths = F.log2(F.greatest("n_chars", F.lit(1))), F.log2(n_lines)
+    shape = 2 * F.log2(size / n_lines), 6 * F.log2(size / n_gaps)
+    return [F.col("source"), F.col("lang"), *map(F.floor, lengths + shape)]
 
 
 def train_quality_model(

@@ -108,7 +108,8 @@ def write_shards(
             _write_wave(staged, layout, range(*ends), run.path("shards"))
             for ends in zip(borders, borders[1:])
         ]
-        run.write("manifest", reduce(DataFrame.union, waves or [spark.createDataFrame([], _MANIFEST)]))
+        waves = waves or [spark.createDataFrame([], _MANIFEST)]
+        run.write("manifest", reduce(DataFrame.union, waves))
         described = asdict(layout) | {"id_type": layout.id_type.str}
         files.write_bytes(run.path(_LAYOUT_FILE), json.dumps(described).encode())
     return run
@@ -120,7 +121,9 @@ def read_layout(folder: str) -> Layout:
     return Layout(**{name: described[name] for name in asdict(Layout())})
 
 
-def sequences(folder: str, start_slot: int = 0, end_slot: int | None = None) -> Iterator[np.ndarray]:
+def sequences(
+    folder: str, start_slot: int = 0, end_slot: int | None = None
+) -> Iterator[np.ndarray]:
     """What a trainer reads: the sequences from ``start_slot`` on, in order."""
     layout = read_layout(folder)
     end_slot = layout.n_sequences if end_slot is None else min(end_slot, layout.n_sequences)
@@ -132,13 +135,14 @@ def sequences(folder: str, start_slot: int = 0, end_slot: int | None = None) ->
 
 
 def read_shards(run: Run, start_slot: int = 0) -> DataFrame:
-    """Each sequence from ``start_slot`` on: where it lies, its ``sequence_no`` and packed ``ids``."""
+    """Each sequence from ``start_slot`` on: its place, its ``sequence_no`` and packed ``ids``."""
     layout = read_layout(run.folder)
     wanted = run.read("manifest").selectExpr(
         f"greatest(first_slot, {start_slot:d}L) AS start", "first_slot + n_sequences AS end"
     )
     read = partial(_read_ranges, run.folder, layout)
-    rows = spread(wanted.where("start < end")).mapInArrow(read, "slot long, sequence_no long, ids binary")
+    schema = "slot bigint, sequence_no bigint, ids binary"
+    rows = spread(wanted.where("start < end")).mapInArrow(read, schema)
     length, per_shard = layout.sequence_tokens, layout.shard_sequences
     return rows.selectExpr(
         "slot",
@@ -261,4 +265,5 @@ def _read_ranges(
         for start in range(wanted["start"], wanted["end"], _ROWS_AT_ONCE):
             slots = np.arange(start, min(start + _ROWS_AT_ONCE, wanted["end"]))
             ids = [sequence.tobytes() for sequence in sequences(folder, start, start + len(slots))]
-            yield pa.record_batch({"slot": slots, "sequence_no": layout.order.numbers(slots), "ids": ids})
+            numbers = layout.order.numbers(slots)
+            yield pa.record_batch({"slot": slots, "sequence_no": numbers, "ids": ids})

@@ -1,4 +1,4 @@
-"""Operators as cleaning steps: each takes documents and returns those that stay, with all columns."""
+"""Operators as cleaning steps: each returns the documents that stay, with all their columns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, min_quality: float = MIN_QUALI
 
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated lines, correct ``n_chars``, and drop the documents that lose all their words."""
+    """Remove repeated lines, correct ``n_chars``, and drop documents that lose all their words."""
     untouched = F.col("n_removed_lines") == 0
     edited = remove_repeated_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
@@ -49,7 +49,7 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``restores`` the text."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``restores`` it."""
     encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
     restores = tokenizer.decode("token_ids") == whole_text("text").cast("binary")
     n_tokens = F.size("token_ids").cast("long")

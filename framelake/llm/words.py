@@ -87,7 +87,7 @@ def _hash_words(joined: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 def pattern_hashes(hashes: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
-    """For every position, one hash of the words at ``offsets`` from it. Past the end, words are 0."""
+    """For each position, one hash of the words at ``offsets`` from it, or 0s past the end."""
     combined = np.zeros(len(hashes), np.uint64)
     for offset in offsets:
         combined *= GOLDEN

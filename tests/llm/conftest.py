@@ -1,4 +1,5 @@
 import base64
+import os
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,8 @@ def small_corpus(sample_library) -> str:
 
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of rank files")
     return Tokenizer()
 
 
@@ -28,5 +31,7 @@ def merge_encode(tokenizer):
     """Encodes by the usual merging of pairs, with the tiktoken library."""
     entries = map(bytes.split, tokenizer.rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "merging", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")

@@ -18,7 +18,10 @@ from tests.support import plan_of, rows_of, stored_rows, table
 FRAGMENTS = [*"aeslrtv'  \n\t.=-01é海😀 \x1c", "the", " ing", "'ll", "\r\n", "ÃÂ"]
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])))
+@given(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
+    | st.text(st.characters(codec="utf-8", exclude_categories=["Cn"]))
+)
 @settings(deadline=None, max_examples=400)
 def test_any_text_is_encoded_as_by_merging(tokenizer, merge_encode, text):
     assert encode_texts(tokenizer.rank_file, pa.array([text])).to_pylist() == [merge_encode(text)]
@@ -48,7 +51,8 @@ def test_odd_rows_are_encoded_and_restored(spark, tokenizer, merge_encode):
 
 
 def test_ids_that_are_no_tokens_decode_to_null(spark, tokenizer):
-    rows = table(spark, "n int, ids array<int>", enumerate([[64], [], None, [64, None], [-1], [10**6]]))
+    ids = [[64], [], None, [64, None], [-1], [10**6]]
+    rows = table(spark, "n int, ids array<int>", enumerate(ids))
     decoded = rows_of(rows.select("n", tokenizer.decode("ids")))
     assert [content for _, content in decoded] == [b"a", b"", None, None, None, None]
 
@@ -59,7 +63,8 @@ def test_edits_and_appends_equal_encoding_from_scratch(spark, tokenizer, merge_e
     def text(most):
         return "".join(generator.choices(FRAGMENTS, k=generator.randint(0, most)))
 
-    edits = [(text(40), *sorted(generator.choices(range(45), k=2)), text(3), text(3)) for _ in range(1500)]
+    spans = (sorted(generator.choices(range(45), k=2)) for _ in range(1500))
+    edits = [(text(40), *span, text(3), text(3)) for span in spans]
     rows = table(spark, "text string, start int, end int, insert string, more string", edits)
     edited = tokenizer.edit(tokenizer.editable("text"), "start", "end", "insert")
     rows = rows.withColumn("changed", tokenizer.append(edited, "more"))

@@ -31,7 +31,8 @@ def test_segments_carry_the_loss_only_on_what_the_assistant_says(spark):
 @pytest.mark.parametrize("block_turns", [2, 1024])
 def test_the_machine_flags_exactly_the_turns_out_of_order(monkeypatch, spark, block_turns):
     monkeypatch.setattr(chat, "BLOCK_TURNS", block_turns)
-    turns = chat.format_turns(conversations(spark, "suaua", "uau", "aua", "uauua", "uasua", "uta", "-"))
+    patterns = "suaua", "uau", "aua", "uauua", "uasua", "uta", "-"
+    turns = chat.format_turns(conversations(spark, *patterns))
     invalid = rows_of(turns.where("NOT valid"), "conv_id", "position")
     assert invalid == [(2, 1), (3, 4), (4, 3), (5, 2), (5, 3), (6, 1)]
     verdicts = rows_of(chat.assemble(turns), "conv_id", "valid", "complete")
@@ -43,8 +44,10 @@ def test_any_text_and_role_is_read_back(spark):
     fragments = [*INSTRUCTION_TEMPLATE.markers, *"\\\\[<>/]s$\n😀", "INST]", "/s>", "$0", "<SYS>>"]
     texts = [*ODD_TEXTS, *("".join(generator.choices(fragments, k=n % 7)) for n in range(1500))]
     roles = [*ROLES.values(), "assistant", "[TEXT]\\"]
-    rows = [([None, *range(40)][n % 41], n * 9 - 5000, generator.choice(roles), t) for n, t in enumerate(texts)]
-    rows += [(7, 10**12, "assistant", "b"), (7, 10**12, "user", "a"), *[(7, None, "assistant", "c")] * 2]
+    ids = [None, *range(40)]
+    rows = [(ids[n % 41], n * 9 - 5000, generator.choice(roles), t) for n, t in enumerate(texts)]
+    rows += [(7, 10**12, "assistant", "b"), (7, 10**12, "user", "a")]
+    rows += [(7, None, "assistant", "c")] * 2
 
     def digests(conv_id):
         turns = [(role or "", text or "") for c, _, role, text in rows if c == conv_id]
@@ -67,7 +70,7 @@ def test_a_template_can_add_roles_and_train_on_closing_markers(spark):
     template = Template(roles, complete_in=("said",))
     example = chat.assemble(chat.format_turns(conversations(spark, "uata"), template), template)
     trained = chat.loss_text(F.col("segments"), template)
-    assert rows_of(example.select("valid", "complete", trained)) == [(True, True, "a1<|end|>a3<|end|>")]
+    assert rows_of(example.where("valid AND complete").select(trained)) == [("a1<|end|>a3<|end|>",)]
 
 
 @pytest.mark.parametrize("opening", ["[INST]", "#", "##", "a\\b", "x[INST]y", "x<"])

@@ -22,8 +22,9 @@ def overlaps(doc: list[str], item: list[str]) -> bool:
         return False
     for shift in range(-len(item), len(doc)):
         equal = [0 <= shift + n < len(doc) and doc[shift + n] == w for n, w in enumerate(item)]
-        if sum(equal) >= 8 and any(sum(equal[n : n + 13]) >= min(10, len(item)) for n in range(len(item))):
-            return True
+        if sum(equal) >= 8:
+            if any(sum(equal[n : n + 13]) >= min(10, len(item)) for n in range(len(item))):
+                return True
     return False
 
 
@@ -45,23 +46,31 @@ def test_exactly_the_tolerated_overlaps_are_found(monkeypatch, spark):
         item = items[n % 8][generator.choice([0, 0, 3]) :]
         changed = generator.sample(range(len(item)), generator.randint(0, len(item) // 2))
         around = [prose(generator, generator.choice([0, 2, 20])) for _ in range(2)]
-        text = generator.choice([" ", ", ", "\n", " — "]).join([*around[0], *replaced(item, changed, n), *around[1]])
+        separator = generator.choice([" ", ", ", "\n", " — "])
+        text = separator.join([*around[0], *replaced(item, changed, n), *around[1]])
         texts.append(text.upper() if n % 3 else text)
-    texts += [*ODD_TEXTS, " ".join(items[4][:7]), " ".join(items[4][7:]), " ".join(["pad"] * 9000 + items[5])]
+    texts += [*ODD_TEXTS, *map(" ".join, [items[4][:7], items[4][7:], ["pad"] * 9000 + items[5]])]
     rows = [(None, " ".join(items[6])), *enumerate(texts), (len(texts) - 1, texts[-1])]
     benchmark = list(enumerate([*map(" ".join, items), " ".join(items[5]), *ODD_TEXTS[:5]]))
 
-    found = find_contamination(documents(spark, rows), with_clashes(table(spark, ITEMS, benchmark * 2)))
-    expected = [(n, [i for i, item in benchmark if overlaps(words_in(t), words_in(item))]) for n, t in rows]
+    repeated_items = with_clashes(table(spark, ITEMS, benchmark * 2))
+    found = find_contamination(documents(spark, rows), repeated_items)
+    expected = [
+        (doc_id, [n for n, item in benchmark if overlaps(words_in(text), words_in(item))])
+        for doc_id, text in rows
+    ]
     assert 60 < sum(bool(ids) for _, ids in expected) < 260
-    assert rows_of(found, "doc_id", "item_ids", "contaminated") == [(*e, bool(e[1])) for e in expected]
+    expected = [(doc_id, bool(ids), ids) for doc_id, ids in expected]
+    assert rows_of(found, "doc_id", "contaminated", "item_ids") == expected
 
 
 def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, sample_library):
     items = [" ".join(words_in(row["text"])) for row in stored_rows(sample_library, "benchmark")]
-    texts = {row["doc_id"]: " ".join(words_in(row["text"])) for row in stored_rows(sample_library, "documents")}
+    docs = stored_rows(sample_library, "documents")
+    texts = {row["doc_id"]: " ".join(words_in(row["text"])) for row in docs}
     expected = sorted((n, any(item in text for item in items)) for n, text in texts.items())
-    assert rows_of(jobs.flag_contamination(spark, sample_library), "doc_id", "contaminated") == expected
+    found = jobs.flag_contamination(spark, sample_library)
+    assert rows_of(found, "doc_id", "contaminated") == expected
 
 
 def test_empty_tables_and_an_item_without_an_id(spark):

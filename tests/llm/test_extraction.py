@@ -32,10 +32,10 @@ def on_its_own(page: str) -> str:
         (f"<header><h1>Site</h1></header><article><h1>A</h1><p>b</article><aside>{LONG}", "A b"),
         (f"<article>a<div class='inline-ad'>{LONG}</div>b<form>c</form><p hidden>d</p>e", "a b e"),
         (f"<main><div class=post>a</div><div id=userComments><article>{LONG}</div></main>", "a"),
-        (f"<div>{MENU}</div><div><h1>A</h1><p>see <a href=x>this</a></p>{MENU}</div>", "A see this"),
+        (f"<div>{MENU}</div><div><h1>A</h1><p>see <a href=x>it</a></p>{MENU}</div>", "A see it"),
         (f"<article><h1>A</h1><section>{LONG}</section><section>z</section>", f"A {LONG}z"),
         ("<form><div class='has-sidebar'><main><p>a</main></div></form>", "a"),
-        (f"<table><tr><td>{MENU}<td><p>a<table><tr><td>b<td>c</table>{LONG}", f"a b c {LONG}".strip()),
+        (f"<table><tr><td>{MENU}<td><p>a<table><tr><td>b<td>c</table>{LONG}z", f"a b c {LONG}z"),
         ("<div><b><p>a</b>b</i></span><![if x]>c</div></div></p><a", "abc"),
         ("<div>" * 5000 + "deep" + "</i>" * 5000, "deep"),
     ],
@@ -47,8 +47,9 @@ def test_a_page_alone_gives_its_article(page, expected):
 
 def blog_page(number: int, article: str, remarks: str) -> str:
     """Nothing in the names tells the article from the readers' remarks."""
-    return f"""<body class="p-{number}"><div class="w"><div class="k7 item-{number}"><p>{article}</p>
-        </div></div><div class="q"><div class="z2"><p>{remarks}</p></div></div></body>"""
+    return f"""<body class="p-{number}">
+        <div class="w"><div class="k7 item-{number}"><p>{article}</p></div></div>
+        <div class="q"><div class="z2"><p>{remarks}</p></div></div></body>"""
 
 
 @pytest.mark.parametrize("heavy_keys", [1, 100])
@@ -57,7 +58,7 @@ def test_a_host_outvotes_its_misleading_pages_and_odd_rows_survive(monkeypatch,
     misleading, story = blog_page(9, "Brief.", LONG), LONG.strip()
     assert on_its_own(misleading) == story
     cases = [
-        *((f"https://{h}.example/{n}", blog_page(n, LONG, "Hi"), story) for h in "ab" for n in range(5)),
+        *((f"//{h}.example/{n}", blog_page(n, LONG, "Hi"), story) for h in "ab" for n in range(5)),
         ("HTTP://user@A.example:80/x?y#z", misleading, "Brief."),
         ("https://b.example", misleading, "Brief."),
         ("https://a.example/empty", blog_page(7, "", LONG), ""),
@@ -79,7 +80,8 @@ def test_the_sample_pages_give_their_article_elements(spark, sample_library):
         marked_up = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", marked_up)).split())
 
-    expected = [(row["page_id"], article(row["html"])) for row in stored_rows(sample_library, "pages")]
+    pages = stored_rows(sample_library, "pages")
+    expected = [(row["page_id"], article(row["html"])) for row in pages]
     assert rows_of(jobs.extract_pages(spark, sample_library), "page_id", "text") == sorted(expected)
 
 

@@ -76,7 +76,8 @@ def test_an_empty_table_has_no_neighbours(spark):
 def test_earlier_probes_find_more_and_more_probes_only_extend_the_sequence():
     generator = np.random.default_rng(0)
     points = generator.normal(size=(400, 16))
-    queries, nearby = (pa.array((points + generator.normal(0, s, points.shape)).tolist()) for s in (0, 0.6))
+    moved = points + generator.normal(0, 0.6, points.shape)
+    queries, nearby = pa.array(points.tolist()), pa.array(moved.tolist())
     probes = probe_sequences(MultiProbe(), 5, 3**5, queries)
     assert all(len(set(sequence)) == 3**5 for sequence in probes[0])
     assert (probes[..., :20] == probe_sequences(MultiProbe(), 5, 20, queries)).all()

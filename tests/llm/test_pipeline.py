@@ -13,7 +13,8 @@ def test_each_stage_removes_its_case_and_clean_documents_stay(spark, merge_encod
     generator = random.Random(0)
 
     def words(n):
-        return ["".join(generator.choices("abcdefghijklm", k=generator.randint(3, 8))) for _ in range(n)]
+        lengths = (generator.randint(3, 8) for _ in range(n))
+        return ["".join(generator.choices("abcdefghijklm", k=length)) for length in lengths]
 
     def in_lines(text, width):
         return "\n".join(" ".join(text[at : at + width]) for at in range(0, len(text), width))
@@ -32,9 +33,13 @@ def test_each_stage_removes_its_case_and_clean_documents_stay(spark, merge_encod
     }
     rows = [(n, t, "en", "web", len(t or "")) for n, t in (texts | junk | planted).items()]
     labels = [(n, int(n in texts)) for n in [*texts, *junk] if n % 4]
-    with_clashes(table(spark, DOCUMENTS, [*rows, rows[5]])).write.parquet(f"{tmp_path}/documents.parquet")
-    table(spark, "doc_id bigint, quality int", labels).write.parquet(f"{tmp_path}/labels.parquet")
-    table(spark, "item_id bigint, text string", [(1, " ".join(item))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus = {
+        "documents": with_clashes(table(spark, DOCUMENTS, [*rows, rows[5]])),
+        "labels": table(spark, "doc_id bigint, quality int", labels),
+        "benchmark": table(spark, "item_id bigint, text string", [(1, " ".join(item))]),
+    }
+    for name, content in corpus.items():
+        content.write.parquet(f"{tmp_path}/{name}.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     expected = [(n, len(t), merge_encode(t), True) for n, t in (texts | {200: own_part}).items()]

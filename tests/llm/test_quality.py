@@ -22,7 +22,8 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, sample_libr
     docs, labels = (jobs.table(spark, sample_library, name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 != 0"))
     scored = dict(scores(docs, model))
-    errors = np.array([abs(scored[n] - q) for n, q in rows_of(labels, "doc_id", "quality") if n % 3 == 0])
+    held_out = rows_of(labels.where("doc_id % 3 = 0"), "doc_id", "quality")
+    errors = np.array([abs(scored[doc_id] - quality) for doc_id, quality in held_out])
     assert np.mean(errors < 0.5) >= 0.97
     assert np.mean(errors**2) < 0.03
     assert min(model.n_pseudo_labels.values()) > 0
@@ -32,18 +33,19 @@ def test_the_metadata_teaches_the_content_view_a_kind_of_junk_without_labels(spa
     generator = random.Random(0)
 
     def text(kind):
-        words = prose(generator, 60)
-        return " ".join({"good": words, "loud": [f"{w}!!" for w in words], "piped": [f"{w}|" for w in words]}[kind])
+        mark = {"good": "", "loud": "!!", "piped": "|"}[kind]
+        return " ".join(word + mark for word in prose(generator, 60))
 
     kinds = ["good", "loud"] * 200 + ["good", "piped"] * 150
-    rows = [(n, text(kind), "en", "press" if kind == "good" else "farm") for n, kind in enumerate(kinds)]
+    rows = [(n, text(k), "en", "press" if k == "good" else "farm") for n, k in enumerate(kinds)]
     docs = table(spark, DOCUMENTS, rows)
     labels = table(spark, LABELS, [(n, int(kind == "good")) for n, kind in enumerate(kinds[:400])])
     metadata = [docs["source"]]
 
     def accuracy(rounds):
         model = train_quality_model(docs, labels, CoTraining(rounds=rounds, per_round=30), metadata)
-        return np.mean([(p > 0.5) == (kinds[n] == "good") for n, p in scores(docs, model, "content", metadata)[400:]])
+        unlabelled = scores(docs, model, "content", metadata)[400:]
+        return np.mean([(score > 0.5) == (kinds[n] == "good") for n, score in unlabelled])
 
     assert accuracy(0) < 0.6
     assert accuracy(2) > 0.98

@@ -33,7 +33,9 @@ def test_keys_give_unrelated_orders_at_any_size():
         huge.slots([-1])
 
 
-def test_shards_hold_the_whole_stream_whatever_the_partitioning(spark, tokenizer, merge_encode, tmp_path):
+def test_shards_hold_the_whole_stream_whatever_the_partitioning(
+    spark, tokenizer, merge_encode, tmp_path
+):
     generator = random.Random(0)
     texts = [*ODD_TEXTS, *(" ".join(prose(generator, n)) for n in range(60))]
     rows = [(None, "no id"), *enumerate(texts, start=-2), (100, "twice"), (100, "twice")]
@@ -41,7 +43,8 @@ def test_shards_hold_the_whole_stream_whatever_the_partitioning(spark, tokenizer
     layout = Layout(sequence_tokens=37, shard_sequences=50)
     run = write_shards(documents(spark, rows), tokenizer, tmp_path / "100% a", layout, n_waves=3)
 
-    found = rows_of(read_shards(run), "sequence_no", "slot", "shard", "byte_offset", "n_tokens", "ids")
+    columns = "sequence_no", "slot", "shard", "byte_offset", "n_tokens", "ids"
+    found = rows_of(read_shards(run), *columns)
     assert sorted(row[1] for row in found) == [row[0] for row in found] != [row[1] for row in found]
     written = np.frombuffer(b"".join(row[5] for row in found), "<u2").tolist()
     assert written == stream + [END] * (-len(stream) % 37)
@@ -56,14 +59,16 @@ def test_shards_hold_the_whole_stream_whatever_the_partitioning(spark, tokenizer
     assert resumed == b"".join(contents)[73 * 74 :]
     assert read_shards(run, 73).count() == len(found) - 73
 
-    again = write_shards(documents(spark, rows[::-1]).coalesce(1), tokenizer, None, layout, n_waves=1)
+    reordered = documents(spark, rows[::-1]).coalesce(1)
+    again = write_shards(reordered, tokenizer, None, layout, n_waves=1)
     digests = [(n, hashlib.sha256(content).hexdigest()) for n, content in enumerate(contents)]
     assert rows_of(again.read("manifest"), "shard", "sha256") == digests
 
 
 def test_every_token_of_the_sample_corpus_is_listed(spark, small_corpus, merge_encode):
-    n_tokens = sum(len(merge_encode(row["text"])) + 1 for row in stored_rows(small_corpus, "documents"))
-    assert sum(n for (n,) in rows_of(jobs.write_training_shards(spark, small_corpus), "n_tokens")) == n_tokens
+    lengths = [len(merge_encode(row["text"])) + 1 for row in stored_rows(small_corpus, "documents")]
+    listed = rows_of(jobs.write_training_shards(spark, small_corpus), "n_tokens")
+    assert sum(n_tokens for (n_tokens,) in listed) == sum(lengths)
 
 
 def test_an_empty_table_gives_a_run_without_shards(spark, tokenizer):

@@ -78,13 +78,15 @@ def test_scores_equal_those_of_a_plain_tree(spark, configured):
     training = [*(text() for _ in range(300)), *ODD_TEXTS]
     options = SuffixTreeOptions(min_share=5e-4, shard_tokens=1000)
     plain = PlainTree(training, options)
-    rows = [(None, text()), *enumerate([*training[-40:], *(text() for _ in range(40))]), (99, "a"), (99, "a")]
+    scored = [*training[-40:], *(text() for _ in range(40))]
+    rows = [(None, text()), *enumerate(scored), (99, "a"), (99, "a")]
     with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 40):
         model = train_suffix_model(documents(spark, enumerate(training)), options)
         found = rows_of(score_texts(documents(spark, rows), model), *COLUMNS)
 
     assert {len(context) for context in plain.kept} == {0, 1, 2, 3}
-    assert len(model.tree.contexts) - 1 == len(plain.frequent) > len(plain.kept) == model.tree.kept.sum()
+    assert len(model.tree.contexts) - 1 == len(plain.frequent) > len(plain.kept)
+    assert model.tree.kept.sum() == len(plain.kept)
     assert_close(found, [(n, *plain.describe(text)) for n, text in rows])
     for context in sorted(plain.kept, key=str)[::10]:
         chances = (plain.chance(context, token) for token in [*plain.followers[()], b"unknown"])
@@ -92,11 +94,13 @@ def test_scores_equal_those_of_a_plain_tree(spark, configured):
 
 
 def test_a_context_that_is_rare_in_most_slices_is_still_counted_exactly(spark, configured):
-    texts = [" ".join([*prose(random.Random(n), 300, 10**9), *["seldom"] * (1 if n else 120)]) for n in range(20)]
+    texts = [" ".join(prose(random.Random(n), 300, 10**9)) + " seldom" for n in range(20)]
+    texts[0] += " seldom" * 119
     with configured("spark.sql.execution.arrow.maxRecordsPerBatch", 1):
         tree = contexts.frequent_contexts(documents(spark, enumerate(texts)), 1, 0.02, 1)
     counts = Counter(word for text in texts for word in [*plain_words(text), None])
-    assert sorted(tree.totals[1:]) == sorted(n for n in counts.values() if n >= 0.02 * counts.total())
+    least = 0.02 * counts.total()
+    assert sorted(tree.totals[1:]) == sorted(n for n in counts.values() if n >= least)
     assert 139 in tree.totals
 
 
@@ -106,7 +110,8 @@ def test_held_out_sample_texts_are_likelier_than_by_their_words_alone(spark, sam
     expected = run_sql(jobs_sql.BASE_SCORES, sample_library, folds=folds)
     found = jobs.score_language(spark, sample_library).toArrow()
     assert_close(rows_of(found, *expected.column_names), rows_of(expected))
-    gains = [score - base for out, base, score in rows_of(found, "held_out", "base_score", "score") if out]
+    scores = rows_of(found, "held_out", "base_score", "score")
+    gains = [score - base for held_out, base, score in scores if held_out]
     assert sum(gain > 0 for gain in gains) > 0.8 * len(gains)
     assert sum(gains) > 0
 
