@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.columns import own_step
-from framelake.operators.joins import broadcast_if_small, lookup, sift, tiled_join
+from framelake.operators.joins import sift
+from framelake.operators.ordered import first_per, top_per
 from framelake.storage.scratch import materialize
 
 # A line is named by its document and its number there. This is also the order of lines.
@@ -23,6 +24,15 @@ _LINE = "struct(doc_id, line_no)"
 # one more word of their prefixes must agree.
 _LONG_LINE = 64
 
+# How many of the earliest lines under a word a suspect chooses its first try from.
+_HEADS = 4
+
+_OTHER_BLANKS = "\t\v\f\r"
+
+# A lower bound on the number of words that only one of two lines has.
+_UPPER = "nvl(upper_parity ^ other_upper_parity, 0L)"
+_UNLIKE = f"bit_count({_UPPER}) + bit_count(parity ^ other_parity ^ {_UPPER})"
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -52,67 +62,68 @@ def remove_repeated_lines(
 
     Every row is returned with all its columns, plus ``n_removed_lines``, which replaces a column
     of that name. A null text stays null, and a text that loses every line becomes empty. Rows that
-    share an id are taken for copies of one document and lose the same line numbers.
+    share an id are taken for copies of one document and keep the same line numbers.
     """
-    repeated = repeated_lines(docs, method).groupBy(F.struct("doc_id").alias("key"))
-    removals = materialize(repeated.agg(F.collect_set("line_no").alias("removed")))
-    rows = docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("row"))
-    edited = rows.join(broadcast_if_small(removals), "key", "left").withColumn(
-        "lines", own_step(F.expr(r"if(removed IS NULL, NULL, split(row.text, '\n'))"))
+    novel = novel_lines(docs, method).groupBy(F.struct("doc_id").alias("key"))
+    novel = novel.agg(F.collect_set("line_no").alias("novel"))
+    docs = docs.drop("n_removed_lines")
+    used = ("doc_id", "text")
+    rows = docs.toDF(*(name if name in used else f"_{n}" for n, name in enumerate(docs.columns)))
+    kept = r"""sort_array(array_union(
+        filter(nvl(novel, array()), n -> n < array_size(lines)),
+        filter(sequence(0, array_size(lines) - 1), n -> lines[n] NOT RLIKE r'\S')))"""
+    return (
+        rows.withColumn("key", F.struct("doc_id"))
+        .join(novel.hint("shuffle_hash"), "key", "left")
+        .withColumn("lines", own_step(F.split("text", "\n")))
+        .withColumn("kept", own_step(F.expr(kept)))
+        .withColumn("text", F.array_join(F.expr("transform(kept, n -> lines[n])"), "\n"))
+        .selectExpr(*rows.columns, "nvl(array_size(lines) - array_size(kept), 0)")
+        .toDF(*docs.columns, "n_removed_lines")
     )
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
-    row = (
-        F.col("row")
-        .withField("text", F.expr(rf"nvl(array_join({staying}, '\n'), row.text)"))
-        .withField("n_removed_lines", F.expr("nvl(array_size(removed), 0)"))
-    )
-    return edited.select(row.alias("row")).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` (from 0) of every line that matches an earlier one.
+def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The ``doc_id`` and ``line_no`` (from 0) of every line with words that matches no earlier one.
 
-    One earlier match is enough, so a crowd of similar lines is never joined pair by pair: copies
-    collapse first, then each line tries the earliest line under each of its prefix words, and
-    only the lines that are still open meet all their candidates.
+    One earlier match is enough, so a crowd of similar lines is never joined pair by pair. Copies
+    collapse first, in an aggregate. A semi-join, which stops at the first plausible partner, finds
+    the few suspects. Each tries one of the earliest lines under its prefix words, and only those
+    that are still open meet all their candidates. Every join has a shuffle on both sides, which
+    lets adaptive execution split the partition of a hot word or line.
     """
     texts = docs.select("doc_id", "text")
-    lines = materialize(_sketch_lines(texts, method))
-    wordings = lines.groupBy("digest").agg(F.min("line").alias("first"), F.count("*").alias("n"))
-    copies = lookup(lines, materialize(wordings.where("n > 1")), "digest", "n", "left")
-    marked = materialize(
-        copies.selectExpr("line", "if(first IS NULL OR first = line, sketch, NULL) AS sketch")
-    )
-
-    entries = marked.selectExpr(
-        "line", "sketch.size", "sketch.parity", "sketch.upper_parity",
-        "posexplode(sketch.prefix) AS (position, word)",
-    )
-    partnered = entries.join(_as_other(entries), _may_match(method, "!="), "left_semi")
-    suspects = materialize(partnered)
+    firsts = first_per(_sketch_lines(texts, method), ["digest"], ["line"])
+    firsts = materialize(firsts.drop("digest"))
+    entries = firsts.select("line", "sketch.*")
+    entries = entries.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
+    suspects = materialize(entries.join(_as_other(entries), _may_match(method, "!="), "left_semi"))
 
-    earliest = F.min(F.struct(*suspects.drop("word").columns)).alias("earliest")
-    heads = suspects.groupBy("word").agg(earliest, F.count("*").alias("n"))
-    heads = materialize(_as_other(heads.select("word", "earliest.*", "n")))
-    tried = lookup(suspects, heads.withColumn("word", F.col("other_word")), "word", "other_n")
-    settled = _verified(tried, texts, method)
+    wordings = sift(_lines(texts), suspects, ["line"]).join(suspects, "line", "left_semi")
+    wordings = materialize(first_per(wordings, ["line"], ["wording"]))
+    heads = materialize(top_per(suspects, ["word"], ["line"], _HEADS).drop("place"))
+    tries = first_per(_candidates(suspects, heads, method), ["line"], ["unlike", "other_line"])
+    settled = materialize(_verified(tries, wordings, method))
 
-    still_open = materialize(suspects.join(settled, "line", "left_anti"))
-    others = _as_other(suspects).withColumn("word", F.col("other_word"))
-    matched = _verified(tiled_join(still_open, others, ["word"]), texts, method)
-    copied = marked.where("sketch IS NULL").select("line")
-    return copied.union(settled).union(matched).select("line.*")
+    still_open = suspects.join(settled, "line", "left_anti")
+    matched = settled.union(_verified(_candidates(still_open, suspects, method), wordings, method))
+    return materialize(firsts.select("line").join(matched, "line", "left_anti").select("line.*"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each ``line`` that has words, with its ``wording``, in which spaces alone separate them."""
     spaced = F.col("text")
-    for blank in "\t\v\f\r":
+    for blank in _OTHER_BLANKS:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     numbered = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "raw"))
     return numbered.selectExpr(f"{_LINE} AS line", "trim(raw) AS wording").where("wording != ''")
 
 
+def _words(wording: str) -> Column:
+    """The distinct words of a wording."""
+    return F.array_except(F.split(wording, " "), F.array(F.lit("")))
+
+
 def _rarity_table(texts: DataFrame, counter_bits: int) -> Column:
     """One array with the order of magnitude of every counter, as a scalar subquery."""
     n_counters = 1 << counter_bits
@@ -142,7 +153,7 @@ def _sketch_lines(texts: DataFrame, method: LineSimilarity) -> DataFrame:
     hashed = _lines(texts).select(
         "line",
         F.expr("struct(xxhash64(wording) AS high, hash(wording) AS low) AS digest"),
-        F.expr("array_except(split(wording, ' '), array('')) AS words"),
+        _words("wording").alias("words"),
         _rarity_table(texts, method.counter_bits).alias("rarity"),
     )
     rank = f"shiftleft(bigint(rarity[h & {last_counter}]), 32) + h"
@@ -160,7 +171,8 @@ def _sketch_lines(texts: DataFrame, method: LineSimilarity) -> DataFrame:
         f"""struct(
             {size} AS size,
             {parity.format("1L")} AS parity,
-            if({size} < {_LONG_LINE}, NULL, {parity.format("shiftright(r, 6) & 1")}) AS upper_parity,
+            if({size} < {_LONG_LINE}, NULL, {parity.format("shiftright(r, 6) & 1")})
+                AS upper_parity,
             transform(slice(ranks, 1, int({length})), r -> int(shiftright(shiftleft(r, 32), 32)))
                 AS prefix
         ) AS sketch""",
@@ -179,34 +191,30 @@ def _as_other(entries: DataFrame) -> DataFrame:
 def _may_match(method: LineSimilarity, order: str) -> Column:
     """The filters for two prefix entries. A match passes them with its first common words."""
     overlap = method.overlap("size", "other_size")
-    upper = "nvl(upper_parity ^ other_upper_parity, 0L)"
     return F.expr(f"""
         word = other_word
         AND 100L * least(size, other_size) >= {method.min_percent}L * greatest(size, other_size)
         AND least(size - position, other_size - other_position)
             + {_agreements("least(size, other_size)")} > {overlap}
-        AND bit_count({upper}) + bit_count(parity ^ other_parity ^ {upper})
-            <= size + other_size - 2 * ({overlap})
+        AND {_UNLIKE} <= size + other_size - 2 * ({overlap})
         AND line {order} other_line
     """)
 
 
-def _verified(met: DataFrame, texts: DataFrame, method: LineSimilarity) -> DataFrame:
-    """The later lines of those meetings of prefix entries whose full word sets match."""
-    pairs = materialize(
-        met.where(_may_match(method, ">"))
-        .groupBy("line", "other_line", "size", "other_size")
+def _candidates(entries: DataFrame, others: DataFrame, method: LineSimilarity) -> DataFrame:
+    """Each ``line`` with the earlier lines that pass all filters, and how ``unlike`` they seem."""
+    return (
+        entries.join(_as_other(others), _may_match(method, ">"))
+        .groupBy("line", "other_line", "size", "other_size", F.expr(_UNLIKE).alias("unlike"))
         .count()
         .where(f"count >= {_agreements('least(size, other_size)')}")
-        .selectExpr("line AS later", "other_line AS earlier")
+        .select("line", "other_line", "unlike")
     )
-    ends = pairs.selectExpr("*", "explode(array(later, earlier)) AS line")
-    wanted = _lines(sift(texts, ends.select("line.doc_id"), ["doc_id"]))
-    worded = tiled_join(ends, materialize(sift(wanted, ends, ["line"])), ["line"])
-    words = "array_except(split(max(if(line = {}, wording, NULL)), ' '), array(''))"
-    both = worded.groupBy("later", "earlier").agg(
-        F.expr(words.format("later")).alias("ours"), F.expr(words.format("earlier")).alias("theirs")
-    )
-    needed = method.overlap("size(ours)", "size(theirs)")
-    matches = both.where(f"size(array_intersect(ours, theirs)) >= {needed}")
-    return materialize(matches.selectExpr("later AS line").distinct())
+
+
+def _verified(pairs: DataFrame, wordings: DataFrame, method: LineSimilarity) -> DataFrame:
+    """The later ``line`` of each pair whose full word sets match."""
+    both = pairs.join(wordings, "line").join(_as_other(wordings), "other_line")
+    both = both.select("line", _words("wording").alias("a"), _words("other_wording").alias("b"))
+    needed = method.overlap("size(a)", "size(b)")
+    return both.where(f"size(array_intersect(a, b)) >= {needed}").select("line")
