@@ -2,34 +2,39 @@
 
 C-MinHash (Li and Li, 2021) needs two permutations in place of one per coordinate: the first
 scatters a set's elements, and coordinate ``k`` is the minimum of the second, shifted by ``k``.
+
+Candidate pairs never become rows. Each bucket joins the *neighbourhood* of its most central
+member, and a neighbourhood's texts meet in bounded *tiles*, where a task verifies them on their
+full sets and reports only enough links to connect them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import count
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framelake.functions.arrow import list_rows
-from framelake.llm.batches import as_struct, computed
+from framelake.llm.batches import as_lists, as_struct, bounds_of, computed, run_bounds
 from framelake.llm.words import mix, pattern_hashes, words_of
 from framelake.operators.graph import connected_components
-from framelake.operators.joins import lookup, sift, tiled_join
-from framelake.operators.ordered import first_per, top_per
-from framelake.storage.scratch import materialize, materialize_counted
+from framelake.operators.joins import lookup, sift
+from framelake.operators.ordered import first_per
+from framelake.storage.scratch import materialize
 
 # Shingles are folded into a universe of this size for the signatures, but not for verification.
 _UNIVERSE = 1 << 22
 _SHINGLES_AT_ONCE = 512
+_CELLS_AT_ONCE = 1 << 21
 
-# The pivots that a bucket gets in its first passes; the last number holds until it is settled.
-_PIVOTS = (1, 32, 512)
+# One side of a tile holds about this many shingles or this many documents, whichever is less.
+TILE_SHINGLES, TILE_DOCUMENTS = 500_000, 1024
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,6 @@ class MinHash:
     band_size: int = 5
     seed: int = 0
 
-    def reached(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes with ``common`` elements are similar enough, in integers."""
-        return common * 100 >= (size + other_size - common) * self.min_percent
-
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are joined by chains of similar shingle sets.
@@ -62,144 +63,158 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     wordless text has no shingles and is linked with nothing. Rows that share an id are each
     judged by their own text, and a null id leads only a group that has no other.
     """
-    sketch = computed(partial(_sketch, method), _SKETCH, "text")
-    sketches = materialize(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"))
+    sketch = computed(partial(_sketch, method), _SKETCH, "text").alias("sketch")
+    texts = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS source", "text")
+    sketches = materialize(texts.select("source", sketch).select("source", "sketch.*"))
 
     # Equal sets become one node, so that any number of copies costs what one document does.
-    copies = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = copies.agg(
-        F.min("doc_id").alias("first_id"),
-        F.count("*").alias("n_copies"),
-        F.first("bands").alias("bands"),
+    nodes = (
+        sketches.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles")
+        .agg(
+            F.min("source.doc_id").alias("first_id"),
+            F.count("*").alias("n_copies"),
+            F.first("source").alias("source"),
+            F.first("bands").alias("bands"),
+        )
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    members = _bucket_members(nodes)
-    groups = _verified_groups(members, _full_sets(docs, nodes, members, method), method)
-    grouped = nodes.drop("bands").join(groups, "node")
-    leaders = grouped.groupBy("component").agg(
-        F.min("first_id").alias("leader"), F.count("*").alias("n_nodes")
-    )
-    led = lookup(grouped, materialize(leaders), "component", "n_nodes")
-    classes = (
-        led.select("digest", "n_copies", "leader")
-        .union(nodes.where("n_copies > 1").select("digest", "n_copies", "first_id"))
-        .groupBy("digest", "n_copies")
-        .agg(F.min("leader").alias("leader"))
-    )
-    labelled = lookup(sketches.drop("bands"), materialize(classes), "digest", "n_copies", "left")
-    component_id = F.coalesce("leader", "doc_id")
-    return labelled.select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    groups = _verified_groups(_neighbourhoods(nodes), texts, method)
+
+    grouped = nodes.drop("bands", "source").join(groups, "node", "left")
+    grouped = grouped.where("component IS NOT NULL OR n_copies > 1")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
+    leaders = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("leader")))
+    classes = materialize(grouped.join(leaders, "component").select("digest", "n_copies", "leader"))
+    return (
+        lookup(sketches.drop("bands"), classes, "digest", "n_copies", "left")
+        .selectExpr("source.doc_id", "n_shingles", "nvl(leader, source.doc_id) AS component_id")
+        .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of all buckets with several, and how many bucket mates each node has in all."""
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each node once for every ``pivot`` of its buckets, with its ``load`` in tiles.
+
+    A bucket's pivot is the member with the most bucket mates. The buckets of a crowd of near
+    copies therefore agree on one, and its texts are not sent once for each band.
+    """
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    members = lookup(sift(banded, shared, ["bucket"]), shared, "bucket", "count")
-    n_mates = F.sum("count").over(Window.partitionBy("node"))
-    return materialize(members.select("bucket", "node", n_mates.alias("n_mates")))
+    n_mates = F.sum("count").over(Window.partitionBy("node")).alias("n_mates")
+    mates = materialize(banded.join(shared, "bucket").select("bucket", "node", n_mates))
+    pivots = mates.groupBy("bucket").agg(F.max(F.struct("n_mates", "node"))["node"].alias("pivot"))
+    of_node = mates.join(materialize(pivots), "bucket").groupBy("node")
+    members = of_node.agg(F.collect_set("pivot").alias("pivots")).join(nodes, "node")
+    load = f"greatest(n_shingles / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS}) AS load"
+    return materialize(
+        members.selectExpr("node", "source", "n_shingles", load, "explode(pivots) AS pivot")
+    )
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """Shingle the candidates again, which is far cheaper than storing every document's set."""
-    wanted = nodes.selectExpr("node", "digest", "first_id AS doc_id")
-    wanted = materialize(wanted.join(members.select("node").distinct(), "node"))
-    full_set = computed(partial(_full_set, method.shingle_words), _FULL_SET, "text")
-    found = sift(docs.select("doc_id", "text"), wanted, ["doc_id"]).select(full_set.alias("s"))
-    sets = first_per(found.select("s.*"), ["digest"], ["size"]).join(wanted, "digest")
-    return materialize(sets.select("node", "size", "shingles"))
+def _verified_groups(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The ``component`` of each linked ``node``, as if all neighbours were verified pairwise.
+
+    A neighbourhood that outgrows a tile is a *crowd*. It is first cut into circles around its
+    pivot, which connects most of it, and then only the pairs that still matter meet.
+    """
+    wanted = members.select("source", "node")
+    found = first_per(sift(texts, wanted, ["source"]), ["source"], ["source"])
+    found = materialize(found.join(wanted.dropDuplicates(["source"]), "source").drop("source"))
+
+    loads = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_circles"))
+    crowds = materialize(loads.where("n_circles > 1"))
+    circles = members.join(crowds, "pivot", "left").fillna(1, "n_circles").selectExpr(
+        "node",
+        "pivot",
+        """explode(if(node = pivot, sequence(0L, n_circles - 1),
+                      array(pmod(xxhash64(node), n_circles)))) AS tile""",
+    )
+    groups = _components(_verify(circles, found, method))
+    if crowds.isEmpty():
+        return groups
+
+    crowded = members.join(crowds, "pivot", "left_semi").join(groups, "node", "left")
+    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
+    tiles = _open_tiles(_linkable(crowded, found, method))
+    return _components(_verify(tiles, found, method).union(groups))
 
 
-def _verified_groups(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The ``component`` of each linked ``node``, as if every pair of every bucket were verified.
+def _components(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).withColumnRenamed("id", "node"))
 
-    A pass compares a few pivots of each bucket with its members from other components, and takes
-    them out of the bucket. The member with the most mates comes first, so a crowd of near copies
-    merges in one pass. A bucket is settled when its remaining members lie in one component.
+
+def _linkable(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members that share enough shingles with other components to be linked with one.
+
+    The smaller set of a link must share still more; such members are ``strong``. This settles,
+    without comparing any pair, documents that have a template in common and nothing more.
     """
-    links = None
-    members = members.withColumn("component", F.col("node"))
-    for pass_no in count():
-        faced = _face_pivots(members, _PIVOTS[min(pass_no, len(_PIVOTS) - 1)])
-        pairs = faced.select("*", F.explode("pivots").alias("pivot"))
-        pairs = pairs.where("component != pivot.component")
-        if pass_no:
-            most = F.least("n_shared", "pivot.n_shared")
-            pairs = pairs.where(method.reached(most, F.col("size"), F.col("pivot.size")))
-        found = _verify(pairs.selectExpr("node", "pivot.node AS other"), sets, method)
-        links = materialize(found if links is None else links.union(found))
-        groups = materialize(connected_components(links).withColumnRenamed("id", "node"))
-
-        remaining = faced.where("NOT array_contains(pivots.node, node)")
-        remaining = remaining.select("bucket", "node", "n_mates").join(groups, "node", "left")
-        members, n_open = _unsettled(remaining.withColumn("component", F.nvl("component", "node")))
-        if n_open:
-            members, n_open = _unsettled(members.join(_linkable(members, sets, method), "node"))
-        if not n_open:
-            return groups
-
-
-def _face_pivots(members: DataFrame, n_pivots: int) -> DataFrame:
-    """Give each member its bucket's ``pivots``. Outsiders come first, as they keep it unsettled."""
-    order = [F.desc("n_mates"), "node"]
-    if "n_kin" in members.columns:
-        order.insert(0, "n_kin")
-    chosen = top_per(members, ["bucket"], order, n_pivots)
-    described = F.struct(*members.drop("bucket", "n_mates", "n_kin").columns)
-    pivots = chosen.groupBy("bucket").agg(F.collect_list(described).alias("pivots"))
-    return tiled_join(members, materialize(pivots), ["bucket"])
-
-
-def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that span several components, and their number."""
-    members = materialize(members)
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n_members"), (F.min("component") < F.max("component")).alias("mixed")
+    shingles = computed(partial(_shingle_lists, method.shingle_words), "array<bigint>", "text")
+    nodes = members.select("node", "component").dropDuplicates(["node"]).join(texts, "node")
+    uses = materialize(nodes.select("node", "component", shingles.alias("shingle")))
+    uses = uses.withColumn("shingle", F.explode("shingle"))
+    spanning = uses.groupBy("shingle").agg(
+        F.count("*").alias("n_uses"), (F.min("component") < F.max("component")).alias("spans")
+    )
+    shared = lookup(uses, materialize(spanning.where("spans")), "shingle", "n_uses")
+    t = method.min_percent
+    return materialize(
+        members.join(shared.groupBy("node").count(), "node")
+        .where(f"100 * count >= {t} * n_shingles")
+        .withColumn("strong", F.expr(f"{100 + t} * count >= {2 * t} * n_shingles"))
     )
-    mixed = materialize(buckets.where("mixed"))
-    return materialize_counted(lookup(members, mixed, "bucket", "n_members").select(members.columns))
 
 
-def _linkable(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The nodes that share enough shingles with other components to be linked with one.
+def _open_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each strong member of a crowd meets all its members of other components.
 
-    ``n_shared`` bounds a node's overlap with every such partner. It settles, without comparing any
-    pair, the buckets of documents that have a passage or a template in common and nothing more.
+    Insiders, the members of the crowd's largest component, need not meet each other. So there are
+    two grids: strong outsiders by all members, and strong insiders by outsiders.
     """
-    nodes = materialize(members.select("node", "component").distinct())
-    shingles = materialize(sift(sets, nodes, ["node"]).join(nodes, "node")).select(
-        "node", "size", "component", F.explode("shingles").alias("shingle")
+    loads = members.groupBy("pivot", "component").agg(
+        F.expr("sum(load) AS load"), F.expr("sum(if(strong, load, 0)) AS strong_load")
     )
-    uses = shingles.groupBy("shingle").agg(
-        F.count("*").alias("n_uses"), (F.min("component") < F.max("component")).alias("shared")
+    largest = F.max(F.struct("load", "component")).over(Window.partitionBy("pivot"))["component"]
+    parts = {
+        "n_all": "load",
+        "n_outside": "if(component = largest, 0, load)",
+        "n_strong_outside": "if(component = largest, 0, strong_load)",
+        "n_strong_inside": "if(component = largest, strong_load, 0)",
+    }
+    grids = (
+        loads.withColumn("largest", largest)
+        .groupBy("pivot", "largest")
+        .agg(*(F.expr(f"ceil(sum({load})) AS {name}") for name, load in parts.items()))
+    )
+    roles = """stack(4,
+        0, true,  strong AND component != largest, n_strong_outside, n_all,
+        0, false, true,                            n_all,            n_strong_outside,
+        1, true,  strong AND component = largest,  n_strong_inside,  n_outside,
+        1, false, component != largest,            n_outside,        n_strong_inside
+    ) AS (grid, is_row, applies, n_own, n_other)"""
+    return (
+        members.join(materialize(grids), "pivot")
+        .selectExpr("node", "pivot", roles)
+        .where("applies AND n_other > 0")
+        .withColumn("own", F.pmod(F.xxhash64("node"), "n_own"))
+        .withColumn("other", F.expr("explode(sequence(0L, n_other - 1))"))
+        .selectExpr(
+            "node", "pivot", "if(is_row, array(grid, own, other), array(grid, other, own)) AS tile"
+        )
     )
-    shared = lookup(shingles, materialize(uses.where("shared")), "shingle", "n_uses")
-    bounds = shared.groupBy("node", "size", "component").agg(F.count("*").alias("n_shared"))
-    bounds = materialize(bounds.where(f"100 * n_shared >= {method.min_percent} * size"))
-    kin = materialize(bounds.groupBy("component").agg(F.count("*").alias("n_kin")))
-    return lookup(bounds, kin, "component", "n_kin").drop("component")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """Those of the pairs whose full sets are similar enough, as links."""
-    ends = "least(node, other) AS left_id", "greatest(node, other) AS right_id"
-    pairs = materialize(pairs.selectExpr(*ends).distinct())
-    uses = pairs.select("*", F.explode(F.array("left_id", "right_id")).alias("node"))
-    met = tiled_join(uses, sift(sets, uses, ["node"]), ["node"]).groupBy("left_id", "right_id")
-    both = met.agg(F.collect_list("shingles").alias("sets"))
-    left, right = F.col("sets")[0], F.col("sets")[1]
-    sizes = (F.size(values).cast("long") for values in (F.array_intersect(left, right), left, right))
-    return both.where(method.reached(*sizes)).drop("sets")
+def _verify(places: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """Links that connect the nodes of each ``pivot`` and ``tile`` as their full sets do."""
+    tiles = places.join(texts, "node").groupBy("pivot", "tile")
+    tiles = tiles.agg(F.collect_list(F.struct("node", "text")).alias("members"))
+    links = computed(partial(_link_tiles, method), _LINKS, "members").alias("links")
+    return tiles.select(links).select(F.inline("links")).where("left_id != right_id")
 
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
-_FULL_SET = "struct<size: bigint, digest: binary, shingles: array<bigint>>"
+_LINKS = "array<struct<left_id: bigint, right_id: bigint>>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -232,24 +247,73 @@ def signature(shingles: np.ndarray, method: MinHash) -> np.ndarray:
     return minima
 
 
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary())
-
-
 def _sketch(method: MinHash, texts: pa.Array) -> pa.Array:
     sets = list(shingle_sets(texts, method.shingle_words))
     signatures = np.array([signature(shingles, method) for shingles in sets], np.uint64)
     bands = mix(np.arange(1, method.n_bands + 1, dtype=np.uint64))
     for coordinates in np.hsplit(signatures, method.band_size):
         bands = mix(bands ^ coordinates)
-    sizes = np.array([len(shingles) for shingles in sets])
-    return as_struct(n_shingles=sizes, digest=_digests(sets), bands=list_rows(bands.view(np.int64)))
-
-
-def _full_set(width: int, texts: pa.Array) -> pa.Array:
-    sets = list(shingle_sets(texts, width))
     return as_struct(
-        size=np.array([len(shingles) for shingles in sets]),
-        digest=_digests(sets),
-        shingles=pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64())),
+        n_shingles=np.array([len(shingles) for shingles in sets]),
+        digest=pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
+        bands=list_rows(bands.view(np.int64)),
     )
+
+
+def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
+    sets = [shingles.view(np.int64) for shingles in shingle_sets(texts, width)]
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
+def _link_tiles(method: MinHash, tiles: pa.Array) -> pa.Array:
+    """Link each member to the first one that its tile connects it with."""
+    nodes, texts = tiles.flatten().flatten()
+    sets, lengths = shingle_sets(texts, method.shingle_words), tiles.value_lengths().to_numpy()
+    bounds = bounds_of(lengths)
+    firsts = [
+        start + _first_connected(list(islice(sets, length)), method.min_percent)
+        for start, length in zip(bounds, lengths)
+    ]
+    return as_lists(as_struct(left_id=nodes.take(np.concatenate(firsts)), right_id=nodes), bounds)
+
+
+def _first_connected(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
+    sizes = np.array([len(shingles) for shingles in sets])
+    needed = min_percent * np.add.outer(sizes, sizes)
+    linked = (100 + min_percent) * _overlaps(sets, sizes) >= needed
+    linked |= linked.T
+    firsts = np.full(len(sets), -1)
+    for first in range(len(sets)):
+        frontier = [first] if firsts[first] < 0 else []
+        while len(frontier):
+            firsts[frontier] = first
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (firsts < 0))
+    return firsts
+
+
+def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """A matrix that holds, above its diagonal, how many shingles any two sets have in common.
+
+    Widely used shingles are counted by a matrix product, and the others pair by pair.
+    """
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    n_uses = np.diff(run_bounds(shingles))
+    is_wide = n_uses > max(len(sets) // 32, 1)
+    overlaps = np.zeros((len(sets), len(sets)), np.int64)
+
+    columns = np.repeat(np.arange(is_wide.sum()), n_uses[is_wide])
+    rows, step = owners[np.repeat(is_wide, n_uses)], _CELLS_AT_ONCE // len(sets)
+    for start in range(0, is_wide.sum(), step):
+        part = slice(*np.searchsorted(columns, [start, start + step]))
+        holds = np.zeros((len(sets), columns[part][-1] - start + 1), np.float32)
+        holds[rows[part], columns[part] - start] = 1
+        overlaps += (holds @ holds.T).astype(np.int32)
+
+    is_narrow = np.repeat(~is_wide & (n_uses > 1), n_uses)
+    shingles, owners = shingles[is_narrow], owners[is_narrow]
+    for gap in range(1, n_uses[~is_wide].max(initial=1)):
+        same = np.flatnonzero(shingles[gap:] == shingles[:-gap])
+        np.add.at(overlaps, (owners[same], owners[same + gap]), 1)
+    return overlaps
