@@ -18,6 +18,7 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _INLINE = _names("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark
     nobr q rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr""")
 _CONTAINERS = _names("article body center div main section td")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _LISTS = _names("div dl ol section table ul")
 _BOILERPLATE_TAGS = _names("""aside audio button canvas dialog footer form header iframe menu nav
     noscript object script select style svg template textarea title video""")
@@ -43,7 +44,7 @@ _BOILERPLATE_WORDS = _names("""ad ads adsbygoogle advert advertisement advertisi
     recommended related replies reply respond share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""")
 _ARTICLE_WORDS = _names("article content entry main post story")
-_DESCRIBING_WORDS = _names("category enabled has no tag with without")
+_DESCRIBING_WORDS = _names("category enabled free has no tag with without")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED = re.compile(r"[^\W_]*\d[^\W_]*$")
@@ -52,6 +53,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # A container passes on this share of its score, so the tightest one around the text wins.
 _DECAY = 0.5
 _ARTICLE_TAG_BONUS, _ARTICLE_NAME_BONUS, _HEADLINE_BONUS = 4.0, 1.5, 3.5
+_LAST_RESORT = 1e-4
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _INLINE_REACH = 64
 
@@ -78,10 +80,14 @@ class Element:
 
     @property
     def score(self) -> float:
-        """Nearby text outside links. Within boilerplate only an unmistakable article scores."""
-        unmistakable = self.tag == "main" or self.has_headline and self.bonus > 1
-        if self.boilerplate or self.in_boilerplate and not unmistakable:
+        """Nearby text outside links. Within boilerplate, only what is marked as an article scores.
+
+        Such boilerplate may be a mere wrapper, like a form around the whole page.
+        """
+        if self.boilerplate or self.in_boilerplate and self.bonus == 1:
             return 0.0
+        if self.in_boilerplate and not (self.tag == "main" or self.has_headline):
+            return self.prose * self.bonus * _LAST_RESORT
         return self.prose * self.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
 
 
@@ -180,7 +186,9 @@ class Outline(HTMLParser):
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         get, parent = attributes.get, self._open[-1]
-        step, marked, bonus = _describe(tag, get("class") or "", get("id") or "", get("role") or "")
+        # A heading's id only repeats its words.
+        element_id = "" if tag in _HEADINGS else get("id") or ""
+        step, marked, bonus = _describe(tag, get("class") or "", element_id, get("role") or "")
         hidden = "hidden" in attributes or bool(get("style") and _INVISIBLE.search(get("style")))
         element = Element(
             tag,

@@ -35,6 +35,7 @@ def on_its_own(page: str) -> str:
         (f"<div>{MENU}</div><div><h1>A</h1><p>see <a href=x>it</a></p>{MENU}</div>", "A see it"),
         (f"<article><h1>A</h1><section>{LONG}</section><section>z</section>", f"A {LONG}z"),
         ("<form><div class='has-sidebar'><main><p>a</main></div></form>", "a"),
+        ("<div class=sidebar-left><article><h2 id=related-work>a</h2>b</article></div>", "a b"),
         (f"<table><tr><td>{MENU}<td><p>a<table><tr><td>b<td>c</table>{LONG}z", f"a b c {LONG}z"),
         ("<div><b><p>a</b>b</i></span><![if x]>c</div></div></p><a", "abc"),
         ("<div>" * 5000 + "deep" + "</i>" * 5000, "deep"),
