@@ -75,6 +75,12 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(content: pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run of the bytes of ``content``, which are not copied."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.Array:
     """A struct column with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from framelake.llm.batches import as_lists, bounds_of, computed, whole_text
+from framelake.llm.batches import as_binaries, as_lists, as_struct, bounds_of, computed, whole_text
 from framelake.llm.prefix_bpe import PrefixEncoder, prefix_encoder
 from framelake.storage import files
 
@@ -65,6 +65,14 @@ class Tokenizer:
         """The bytes that the ids stand for; null if the array is null or has an unknown id."""
         return computed(partial(_decode, self.rank_file), "binary", ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the text's ``ids`` and the bytes ``decoded`` from them, in one Python call.
+
+        ``packed`` ids are one binary value of little-endian unsigned 32-bit integers.
+        """
+        result = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+        return computed(partial(_round_trip, self.rank_file, packed), result, whole_text(text))
+
     def editable(self, text: Column | str) -> Column:
         """A struct of the ``text`` and ``last_tokens``, the last token of each of its byte prefixes.
 
@@ -148,6 +156,14 @@ def _decode(rank_file: bytes, rows: pa.Array) -> pa.Array:
     return pc.if_else(rows.is_valid(), pc.binary_join(as_lists(spelled, bounds), b""), None)
 
 
+def _round_trip(rank_file: bytes, packed: bool, texts: pa.Array) -> pa.Array:
+    ids = encode_texts(rank_file, texts)
+    decoded = _decode(rank_file, ids)
+    if packed:
+        ids = as_binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+    return as_struct(ids=ids, decoded=decoded)
+
+
 def _editable(encoder: PrefixEncoder, text: str) -> dict:
     return _edited(encoder, None, 0, 0, text)
 

@@ -1,14 +1,10 @@
 """Each operator applied to a corpus, which is a folder of tables named ``<name>.parquet``."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelake.functions.columns import own_step
 from framelake.llm import chat
-from framelake.llm.batches import computed
 from framelake.llm.bpe import Tokenizer
 from framelake.llm.decontamination import find_contamination
 from framelake.llm.extraction import extract_main_text
@@ -33,23 +29,16 @@ def group_near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests that another system can check."""
-    tokenizer = Tokenizer(rank_file)
-    docs = table(spark, corpus, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    coded = Tokenizer(rank_file).round_trip("text", packed=True)
+    docs = table(spark, corpus, "documents").select("doc_id", coded.alias("coded"))
+    return docs.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        computed(_ids_sha256, "string", "ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(coded.ids) div 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
-def _ids_sha256(rows: pa.Array) -> pa.Array:
-    """The digest of each row's ids as little-endian unsigned 32-bit integers."""
-    packed = (row.values.to_numpy().astype("<u4").tobytes() for row in rows)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def deduplicate_lines(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's text without the lines that nearly repeat an earlier line."""
     return remove_repeated_lines(table(spark, corpus, "documents").select("doc_id", "text"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelake.functions.arrow import joined_bytes, values_of
-from framelake.llm.batches import bounds_of, computed, runs_of, whole_text
+from framelake.llm.batches import as_binaries, bounds_of, computed, runs_of, whole_text
 from framelake.llm.bpe import Tokenizer, encode_texts
 from framelake.llm.feistel import Permutation
 from framelake.operators.joins import parallelism, spread
@@ -186,16 +186,11 @@ def _write_wave(staged: DataFrame, layout: Layout, shards: range, folder: str) -
     return materialize(in_order.mapInArrow(partial(_write_files, layout, folder), _MANIFEST))
 
 
-def _cut(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer(bounds.astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, content])
-
-
 def _packed_ids(rank_file: bytes, layout: Layout, texts: pa.Array) -> pa.Array:
     encoded = encode_texts(rank_file, texts)
     bounds = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy().astype(layout.id_type), bounds[1:], layout.end_id)
-    return _cut(pa.py_buffer(ids), (bounds + np.arange(len(bounds))) * ids.itemsize)
+    return as_binaries(ids, (bounds + np.arange(len(bounds))) * ids.itemsize)
 
 
 def _staged_documents(listings: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -221,7 +216,7 @@ def _cut_pieces(
         numbers = starts[owners] // length + np.arange(len(owners)) - bounds_of(n_pieces)[owners]
         firsts = np.maximum(starts[owners], numbers * length)
         sizes = np.minimum(ends[owners], (numbers + 1) * length) - firsts
-        contents = _cut(joined_bytes(ids), bounds_of(sizes * width))
+        contents = as_binaries(joined_bytes(ids), bounds_of(sizes * width))
         if layout.n_tokens in ends and (n_missing := -layout.n_tokens % length):
             padding = np.full(n_missing, layout.end_id, layout.id_type).tobytes()
             contents = pa.concat_arrays([contents, pa.array([padding])])

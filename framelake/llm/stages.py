@@ -50,7 +50,11 @@ def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``restores`` it."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    restores = tokenizer.decode("token_ids") == whole_text("text").cast("binary")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.withColumns({"n_tokens": n_tokens, "restores": restores}).drop("text")
+    coded = F.col("token_ids")
+    added = {
+        "token_ids": coded["ids"],
+        "n_tokens": F.size(coded["ids"]).cast("long"),
+        "restores": coded["decoded"] == whole_text("text").cast("binary"),
+    }
+    encoded = docs.withColumn("token_ids", tokenizer.round_trip("text"))
+    return encoded.withColumns(added).drop("text")
