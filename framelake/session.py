@@ -43,14 +43,17 @@ STARTUP_SETTINGS = {
 _ARCHIVE = "framelake.zip"
 
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start a prepared session; ``master`` defaults to whatever ``spark-submit`` chose."""
+def build_session(
+    master: str | None = None, settings: dict | None = None, for_pixels: bool = True
+) -> SparkSession:
+    """Start a session, ``for_pixels`` with the ``DEFAULTS``; ``master`` is optional."""
     builder = SparkSession.builder.appName("framelake")
     if master:
         builder = builder.master(master)
     spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    for name, value in _missing_defaults(spark).items():
-        spark.conf.set(name, value)
+    if for_pixels:
+        for name, value in _missing_defaults(spark).items():
+            spark.conf.set(name, value)
     return ship_package(spark)
 
 
