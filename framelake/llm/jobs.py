@@ -97,6 +97,11 @@ def flag_contamination(spark: SparkSession, corpus: str) -> DataFrame:
     return find_contamination(table(spark, corpus, "documents"), table(spark, corpus, "benchmark"))
 
 
+def format_conversations(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every conversation as one training example, with its loss flags and whether it is valid."""
+    return chat.assemble(chat.format_turns(table(spark, corpus, "conversations")))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and report digests of their turns and loss masks."""
     examples = chat.assemble(chat.format_turns(turns))
