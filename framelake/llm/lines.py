@@ -17,9 +17,6 @@ from framelake.operators.joins import sift
 from framelake.operators.ordered import first_per, top_per
 from framelake.storage.scratch import materialize
 
-# A line is named by its document and its number there. This is also the order of lines.
-_LINE = "struct(doc_id, line_no)"
-
 # Lines with this many distinct words get a second bitmap word, and for each further such number
 # one more word of their prefixes must agree.
 _LONG_LINE = 64
@@ -30,16 +27,17 @@ _HEADS = 4
 _OTHER_BLANKS = "\t\v\f\r"
 
 # A lower bound on the number of words that only one of two lines has.
-_UPPER = "nvl(upper_parity ^ other_upper_parity, 0L)"
-_UNLIKE = f"bit_count({_UPPER}) + bit_count(parity ^ other_parity ^ {_UPPER})"
+_UPPER = "nvl(a.upper_parity ^ b.upper_parity, 0L)"
+_UNLIKE = f"bit_count({_UPPER}) + bit_count(a.parity ^ b.parity ^ {_UPPER})"
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines match if their word sets have a Jaccard similarity of at least ``min_percent``.
 
-    Rarity is counted over all documents in ``2**counter_bits`` hashed counters, which bounds what
-    is sent to the tasks. Their number affects only speed: the join is exact under any word order.
+    A word's rarity is the number of distinct lines, of all documents, that hold it. It is kept in
+    ``2**counter_bits`` hashed counters, which bounds what is sent to the tasks. Their number
+    affects only speed: the join is exact under any order of words.
     """
 
     min_percent: int = 80
@@ -51,9 +49,7 @@ class LineSimilarity:
         return f"(({size} + {other_size}) * {t}L + {99 + t}) div {100 + t}"
 
 
-def remove_repeated_lines(
-    docs: DataFrame, method: LineSimilarity = LineSimilarity()
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Take out of each ``text`` the lines that match an earlier line of any document.
 
     Lines end at line feeds and are ordered by ``doc_id`` (null first), then position. The earlier
@@ -84,7 +80,7 @@ def remove_repeated_lines(
 
 
 def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` (from 0) of every line with words that matches no earlier one.
+    """The ``doc_id`` and ``line_no`` (from 0) of every line that matches no earlier one.
 
     One earlier match is enough, so a crowd of similar lines is never joined pair by pair. Copies
     collapse first, in an aggregate. A semi-join, which stops at the first plausible partner, finds
@@ -92,14 +88,21 @@ def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> D
     that are still open meet all their candidates. Every join has a shuffle on both sides, which
     lets adaptive execution split the partition of a hot word or line.
     """
-    texts = docs.select("doc_id", "text")
-    firsts = first_per(_sketch_lines(texts, method), ["digest"], ["line"])
-    firsts = materialize(firsts.drop("digest"))
-    entries = firsts.select("line", "sketch.*")
-    entries = entries.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    suspects = materialize(entries.join(_as_other(entries), _may_match(method, "!="), "left_semi"))
-
-    wordings = sift(_lines(texts), suspects, ["line"]).join(suspects, "line", "left_semi")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "wording"))
+    lines = lines.selectExpr("struct(doc_id, line_no) AS line", "wording")
+    # Words with equal hashes stay separate entries, so a collision adds candidates and loses none.
+    hashed = lines.select(
+        "line",
+        F.expr("xxhash64(wording) AS digest"),
+        F.expr("crc32(wording) AS check_sum"),
+        F.transform(_words("wording"), lambda word: F.hash(word)).alias("words"),
+    )
+    firsts = first_per(hashed, ["digest", "check_sum"], ["line"])
+    firsts = materialize(firsts.select("line", "words"))
+    entries = _prefix_entries(firsts, method)
+    suspects = materialize(_meet(entries, entries, method, "!=", "left_semi"))
+
+    wordings = sift(lines, suspects, ["line"]).join(suspects, "line", "left_semi")
     wordings = materialize(first_per(wordings, ["line"], ["wording"]))
     heads = materialize(top_per(suspects, ["word"], ["line"], _HEADS).drop("place"))
     tries = first_per(_candidates(suspects, heads, method), ["line"], ["unlike", "other_line"])
@@ -110,32 +113,26 @@ def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> D
     return materialize(firsts.select("line").join(matched, "line", "left_anti").select("line.*"))
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each ``line`` that has words, with its ``wording``, in which spaces alone separate them."""
-    spaced = F.col("text")
+def _words(wording: str) -> Column:
+    """The distinct words of a line. Plain replacing and splitting is faster than a pattern."""
+    spaced = F.col(wording)
     for blank in _OTHER_BLANKS:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    numbered = texts.select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "raw"))
-    return numbered.selectExpr(f"{_LINE} AS line", "trim(raw) AS wording").where("wording != ''")
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
-def _words(wording: str) -> Column:
-    """The distinct words of a wording."""
-    return F.array_except(F.split(wording, " "), F.array(F.lit("")))
-
-
-def _rarity_table(texts: DataFrame, counter_bits: int) -> Column:
+def _rarity_table(lines: DataFrame, counter_bits: int) -> Column:
     """One array with the order of magnitude of every counter, as a scalar subquery."""
     n_counters = 1 << counter_bits
-    words = _lines(texts).selectExpr("explode(split(wording, ' ')) AS word")
-    counts = words.groupBy(F.expr(f"hash(word) & {n_counters - 1} AS counter")).count()
+    words = lines.selectExpr("explode(words) AS word")
+    counts = words.groupBy(F.expr(f"word & {n_counters - 1} AS counter")).count()
     # Eight counters travel in one number, and the union fills in the numbers that no word touched.
     packed = (
         counts.selectExpr(
             "counter div 8 AS place",
             "shiftleft(bigint(2 * log2(count)), 8 * (counter % 8)) AS levels",
         )
-        .union(texts.sparkSession.range(0, n_counters // 8, 1, 1).selectExpr("id", "0L"))
+        .union(lines.sparkSession.range(0, n_counters // 8, 1, 1).selectExpr("id", "0L"))
         .groupBy("place")
         .agg(F.bit_or("levels").alias("levels"))
     )
@@ -144,39 +141,26 @@ def _rarity_table(texts: DataFrame, counter_bits: int) -> Column:
     return packed.selectExpr(f"flatten(transform({in_order}, p -> array({unpacked})))").scalar()
 
 
-def _sketch_lines(texts: DataFrame, method: LineSimilarity) -> DataFrame:
-    """Each line's ``digest``, and a ``sketch`` of its size, bitmaps and rarest words' hashes.
-
-    Words with equal hashes stay separate entries, so a collision adds candidates and loses none.
-    """
-    last_counter = (1 << method.counter_bits) - 1
-    hashed = _lines(texts).select(
-        "line",
-        F.expr("struct(xxhash64(wording) AS high, hash(wording) AS low) AS digest"),
-        _words("wording").alias("words"),
-        _rarity_table(texts, method.counter_bits).alias("rarity"),
-    )
-    rank = f"shiftleft(bigint(rarity[h & {last_counter}]), 32) + h"
-    ranks = F.expr(f"sort_array(transform(transform(words, w -> hash(w)), h -> {rank}))")
+def _prefix_entries(lines: DataFrame, method: LineSimilarity) -> DataFrame:
+    """Each of a line's rarest words with its ``position``, and the line's size and bitmaps."""
     # Used once in a plain projection, the table is inlined there and never becomes part of a row.
-    ranked = hashed.select("line", "digest", ranks.alias("ranks"))
-    ranked = ranked.withColumn("ranks", own_step(F.col("ranks")))
-
-    size = "size(ranks)"
+    level = f"coalesce(rarity[w & {(1 << method.counter_bits) - 1}], 0Y)"
+    ranks = f"sort_array(transform(words, w -> shiftleft(bigint({level}), 32) + w))"
+    size = "size(words)"
     length = f"{size} - ({size} * {method.min_percent}L + 99) div 100 + {_agreements(size)}"
-    parity = "aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft({}, int(r & 63)))"
-    return ranked.selectExpr(
+    parity = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))"
+    upper_parity = "aggregate(words, 0L, (bits, w) -> if(w < 0, bits ^ shiftleft(1L, w), bits))"
+    sketches = lines.withColumn("rarity", _rarity_table(lines, method.counter_bits)).selectExpr(
         "line",
-        "digest",
-        f"""struct(
-            {size} AS size,
-            {parity.format("1L")} AS parity,
-            if({size} < {_LONG_LINE}, NULL, {parity.format("shiftright(r, 6) & 1")})
-                AS upper_parity,
-            transform(slice(ranks, 1, int({length})), r -> int(shiftright(shiftleft(r, 32), 32)))
-                AS prefix
-        ) AS sketch""",
+        f"{size} AS size",
+        f"{parity} AS parity",
+        f"if({size} < {_LONG_LINE}, NULL, {upper_parity}) AS upper_parity",
+        f"slice({ranks}, 1, int({length})) AS prefix",
     )
+    # For an inner explode, Catalyst would add a filter that computes every prefix twice more.
+    entries = sketches.select("*", F.posexplode_outer("prefix").alias("position", "rank"))
+    word = F.expr("int(shiftright(shiftleft(rank, 32), 32))")
+    return entries.where("position >= 0").withColumn("word", word).drop("prefix", "rank")
 
 
 def _agreements(size: str) -> str:
@@ -184,37 +168,31 @@ def _agreements(size: str) -> str:
     return f"(1 + {size} div {_LONG_LINE})"
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(f"other_{name}" for name in entries.columns))
-
-
-def _may_match(method: LineSimilarity, order: str) -> Column:
-    """The filters for two prefix entries. A match passes them with its first common words."""
-    overlap = method.overlap("size", "other_size")
-    return F.expr(f"""
-        word = other_word
-        AND 100L * least(size, other_size) >= {method.min_percent}L * greatest(size, other_size)
-        AND least(size - position, other_size - other_position)
-            + {_agreements("least(size, other_size)")} > {overlap}
-        AND {_UNLIKE} <= size + other_size - 2 * ({overlap})
-        AND line {order} other_line
-    """)
+def _meet(a: DataFrame, b: DataFrame, method: LineSimilarity, order: str, how: str) -> DataFrame:
+    """Join prefix entries under all filters. A match passes them with its first common words."""
+    overlap = method.overlap("a.size", "b.size")
+    may_match = f"""
+        a.word = b.word
+        AND 100L * least(a.size, b.size) >= {method.min_percent}L * greatest(a.size, b.size)
+        AND least(a.size - a.position, b.size - b.position)
+            + {_agreements("least(a.size, b.size)")} > {overlap}
+        AND {_UNLIKE} <= a.size + b.size - 2 * ({overlap})
+        AND a.line {order} b.line"""
+    return a.alias("a").join(b.alias("b"), F.expr(may_match), how)
 
 
 def _candidates(entries: DataFrame, others: DataFrame, method: LineSimilarity) -> DataFrame:
     """Each ``line`` with the earlier lines that pass all filters, and how ``unlike`` they seem."""
-    return (
-        entries.join(_as_other(others), _may_match(method, ">"))
-        .groupBy("line", "other_line", "size", "other_size", F.expr(_UNLIKE).alias("unlike"))
-        .count()
-        .where(f"count >= {_agreements('least(size, other_size)')}")
-        .select("line", "other_line", "unlike")
-    )
+    needed = f"{_agreements('least(a.size, b.size)')} AS needed"
+    met = _meet(entries, others, method, ">", "inner")
+    met = met.selectExpr("a.line", "b.line AS other_line", f"{_UNLIKE} AS unlike", needed)
+    return met.groupBy(*met.columns).count().where("count >= needed").drop("count", "needed")
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, method: LineSimilarity) -> DataFrame:
     """The later ``line`` of each pair whose full word sets match."""
-    both = pairs.join(wordings, "line").join(_as_other(wordings), "other_line")
+    both = pairs.join(wordings, "line")
+    both = both.join(wordings.toDF("other_line", "other_wording"), "other_line")
     both = both.select("line", _words("wording").alias("a"), _words("other_wording").alias("b"))
     needed = method.overlap("size(a)", "size(b)")
     return both.where(f"size(array_intersect(a, b)) >= {needed}").select("line")
