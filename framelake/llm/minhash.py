@@ -210,7 +210,8 @@ def _verify(places: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     tiles = places.join(texts, "node").groupBy("pivot", "tile")
     tiles = tiles.agg(F.collect_list(F.struct("node", "text")).alias("members"))
     links = computed(partial(_link_tiles, method), _LINKS, "members").alias("links")
-    return tiles.select(links).select(F.inline("links")).where("left_id != right_id")
+    # Stored, so that no task needs a second Python process for the step that follows.
+    return materialize(tiles.select(links).select(F.inline("links")).where("left_id != right_id"))
 
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
