@@ -8,6 +8,8 @@ lines a slightly longer prefix in which several words must be shared (Wang, Li a
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from framelake.operators.joins import sift
 from framelake.operators.ordered import first_per, top_per
 from framelake.storage.scratch import materialize
 
+# What names a line, and also gives the order of lines.
+_LINE = ("doc_id", "line_no")
+
 # Lines with this many distinct words get a second bitmap word, and for each further such number
 # one more word of their prefixes must agree.
 _LONG_LINE = 64
@@ -65,16 +70,17 @@ def remove_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilari
     docs = docs.drop("n_removed_lines")
     used = ("doc_id", "text")
     rows = docs.toDF(*(name if name in used else f"_{n}" for n, name in enumerate(docs.columns)))
-    kept = r"""sort_array(array_union(
-        filter(nvl(novel, array()), n -> n < array_size(lines)),
-        filter(sequence(0, array_size(lines) - 1), n -> lines[n] NOT RLIKE r'\S')))"""
+    removed = r"""filter(
+        array_except(sequence(0, array_size(lines) - 1), nvl(novel, array())),
+        n -> lines[n] RLIKE r'\S')"""
+    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return (
         rows.withColumn("key", F.struct("doc_id"))
         .join(novel.hint("shuffle_hash"), "key", "left")
         .withColumn("lines", own_step(F.split("text", "\n")))
-        .withColumn("kept", own_step(F.expr(kept)))
-        .withColumn("text", F.array_join(F.expr("transform(kept, n -> lines[n])"), "\n"))
-        .selectExpr(*rows.columns, "nvl(array_size(lines) - array_size(kept), 0)")
+        .withColumn("removed", F.expr(removed))
+        .withColumn("text", F.expr(rf"if(size(removed) > 0, array_join({kept}, '\n'), text)"))
+        .selectExpr(*rows.columns, "nvl(array_size(removed), 0)")
         .toDF(*docs.columns, "n_removed_lines")
     )
 
@@ -89,7 +95,7 @@ def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> D
     lets adaptive execution split the partition of a hot word or line.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "wording"))
-    lines = lines.selectExpr("struct(doc_id, line_no) AS line", "wording")
+    lines = lines.select(F.struct(*_LINE).alias("line"), "wording")
     # Words with equal hashes stay separate entries, so a collision adds candidates and loses none.
     hashed = lines.select(
         "line",
@@ -100,7 +106,9 @@ def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> D
     firsts = first_per(hashed, ["digest", "check_sum"], ["line"])
     firsts = materialize(firsts.select("line", "words"))
     entries = _prefix_entries(firsts, method)
-    suspects = materialize(_meet(entries, entries, method, "!=", "left_semi"))
+    another_line = "NOT (a.doc_id <=> b.doc_id AND a.line_no = b.line_no)"
+    suspects = _meet(entries, entries, method, another_line, "left_semi")
+    suspects = materialize(suspects.withColumn("line", F.struct(*_LINE)).drop(*_LINE))
 
     wordings = sift(lines, suspects, ["line"]).join(suspects, "line", "left_semi")
     wordings = materialize(first_per(wordings, ["line"], ["wording"]))
@@ -114,10 +122,10 @@ def novel_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> D
 
 
 def _words(wording: str) -> Column:
-    """The distinct words of a line. Plain replacing and splitting is faster than a pattern."""
-    spaced = F.col(wording)
-    for blank in _OTHER_BLANKS:
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    """The distinct words of a line. Most have no blanks but spaces, and need no pattern."""
+    line = F.col(wording)
+    is_plain = reduce(and_, (~line.contains(blank) for blank in _OTHER_BLANKS))
+    spaced = F.when(is_plain, line).otherwise(F.regexp_replace(line, f"[{_OTHER_BLANKS}]", " "))
     return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
@@ -151,7 +159,7 @@ def _prefix_entries(lines: DataFrame, method: LineSimilarity) -> DataFrame:
     parity = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))"
     upper_parity = "aggregate(words, 0L, (bits, w) -> if(w < 0, bits ^ shiftleft(1L, w), bits))"
     sketches = lines.withColumn("rarity", _rarity_table(lines, method.counter_bits)).selectExpr(
-        "line",
+        "line.*",
         f"{size} AS size",
         f"{parity} AS parity",
         f"if({size} < {_LONG_LINE}, NULL, {upper_parity}) AS upper_parity",
@@ -168,23 +176,25 @@ def _agreements(size: str) -> str:
     return f"(1 + {size} div {_LONG_LINE})"
 
 
-def _meet(a: DataFrame, b: DataFrame, method: LineSimilarity, order: str, how: str) -> DataFrame:
+def _meet(a: DataFrame, b: DataFrame, method: LineSimilarity, lines: str, how: str) -> DataFrame:
     """Join prefix entries under all filters. A match passes them with its first common words."""
-    overlap = method.overlap("a.size", "b.size")
+    t, overlap = method.min_percent, method.overlap("a.size", "b.size")
+    # The first test is implied by the others. It is the cheapest way to be rid of most meetings.
     may_match = f"""
         a.word = b.word
-        AND 100L * least(a.size, b.size) >= {method.min_percent}L * greatest(a.size, b.size)
+        AND bit_count(a.parity ^ b.parity) <= a.size * {100 - t}L div {t}
+        AND 100L * least(a.size, b.size) >= {t}L * greatest(a.size, b.size)
         AND least(a.size - a.position, b.size - b.position)
             + {_agreements("least(a.size, b.size)")} > {overlap}
         AND {_UNLIKE} <= a.size + b.size - 2 * ({overlap})
-        AND a.line {order} b.line"""
+        AND {lines}"""
     return a.alias("a").join(b.alias("b"), F.expr(may_match), how)
 
 
 def _candidates(entries: DataFrame, others: DataFrame, method: LineSimilarity) -> DataFrame:
     """Each ``line`` with the earlier lines that pass all filters, and how ``unlike`` they seem."""
     needed = f"{_agreements('least(a.size, b.size)')} AS needed"
-    met = _meet(entries, others, method, ">", "inner")
+    met = _meet(entries, others, method, "a.line > b.line", "inner")
     met = met.selectExpr("a.line", "b.line AS other_line", f"{_UNLIKE} AS unlike", needed)
     return met.groupBy(*met.columns).count().where("count >= needed").drop("count", "needed")
 
