@@ -94,7 +94,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each node once for every ``pivot`` of its buckets, with its ``load`` in tiles.
+    """Each node once for every ``pivot`` of its buckets, with the ``load`` it puts on a tile.
 
     A bucket's pivot is the member with the most bucket mates. The buckets of a crowd of near
     copies therefore agree on one, and its texts are not sent once for each band.
@@ -106,7 +106,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     pivots = mates.groupBy("bucket").agg(F.max(F.struct("n_mates", "node"))["node"].alias("pivot"))
     of_node = mates.join(materialize(pivots), "bucket").groupBy("node")
     members = of_node.agg(F.collect_set("pivot").alias("pivots")).join(nodes, "node")
-    load = f"greatest(n_shingles / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS}) AS load"
+    load = f"greatest(n_shingles, {TILE_SHINGLES // TILE_DOCUMENTS}) AS load"
     return materialize(
         members.selectExpr("node", "source", "n_shingles", load, "explode(pivots) AS pivot")
     )
@@ -122,7 +122,7 @@ def _verified_groups(members: DataFrame, texts: DataFrame, method: MinHash) -> D
     found = first_per(sift(texts, wanted, ["source"]), ["source"], ["source"])
     found = materialize(found.join(wanted.dropDuplicates(["source"]), "source").drop("source"))
 
-    loads = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_circles"))
+    loads = members.groupBy("pivot").agg(F.ceil(F.sum("load") / TILE_SHINGLES).alias("n_circles"))
     crowds = materialize(loads.where("n_circles > 1"))
     circles = members.join(crowds, "pivot", "left").fillna(1, "n_circles").selectExpr(
         "node",
@@ -175,18 +175,19 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     loads = members.groupBy("pivot", "component").agg(
         F.expr("sum(load) AS load"), F.expr("sum(if(strong, load, 0)) AS strong_load")
     )
-    largest = F.max(F.struct("load", "component")).over(Window.partitionBy("pivot"))["component"]
-    parts = {
+    totals = loads.groupBy("pivot").agg(
+        F.expr("sum(load) AS load"),
+        F.expr("sum(strong_load) AS strong_load"),
+        F.expr("max(struct(load, strong_load, component)) AS inside"),
+    )
+    sides = {
         "n_all": "load",
-        "n_outside": "if(component = largest, 0, load)",
-        "n_strong_outside": "if(component = largest, 0, strong_load)",
-        "n_strong_inside": "if(component = largest, strong_load, 0)",
+        "n_outside": "load - inside.load",
+        "n_strong_outside": "strong_load - inside.strong_load",
+        "n_strong_inside": "inside.strong_load",
     }
-    grids = (
-        loads.withColumn("largest", largest)
-        .groupBy("pivot", "largest")
-        .agg(*(F.expr(f"ceil(sum({load})) AS {name}") for name, load in parts.items()))
-    )
+    n_parts = (f"ceil(({load}) / {TILE_SHINGLES}) AS {name}" for name, load in sides.items())
+    grids = totals.selectExpr("pivot", "inside.component AS largest", *n_parts)
     roles = """stack(4,
         0, true,  strong AND component != largest, n_strong_outside, n_all,
         0, false, true,                            n_all,            n_strong_outside,
