@@ -7,12 +7,10 @@ ordinary text. The ids equal those of the tiktoken library.
 
 import os
 import re
-from array import array
 from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -34,9 +32,6 @@ _PIECES = regex.compile(SPLIT_PATTERN)
 _FIRM_START = re.compile(r" (?=\S)")
 _LAST_FIRM_START = re.compile(r".*(?= \S)", re.DOTALL)
 
-# A process remembers the ids of this many recent pieces of at most so many characters.
-_CACHED_PIECES, _CACHED_LENGTH = 300_000, 40
-
 _EDITABLE = "struct<text: string, last_tokens: array<int>>"
 _EDITABLE_TYPE = pa.struct({"text": pa.string(), "last_tokens": pa.list_(pa.int32())})
 
@@ -74,7 +69,7 @@ class Tokenizer:
         return computed(partial(_round_trip, self.rank_file, packed), result, whole_text(text))
 
     def editable(self, text: Column | str) -> Column:
-        """A struct of the ``text`` and ``last_tokens``, the last token of each of its byte prefixes.
+        """A struct of the ``text`` and ``last_tokens``, the last token of each byte prefix.
 
         Store it for texts that will change: ``append`` and ``edit`` then compute only the entries
         near the change, and ``ids`` reads the encoding off the table.
@@ -110,32 +105,12 @@ class Tokenizer:
         return computed(run, result, *arguments)
 
 
-class _PieceIds(dict):
-    """The packed ids of recent pieces, so that a frequent word is worked out once."""
-
-    def __init__(self, encoder: PrefixEncoder):
-        self._encoder = encoder
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._encoder.walk_back(self._encoder.table(piece.encode()))).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_LENGTH:
-            self[piece] = ids
-        return ids
-
-
-@lru_cache(maxsize=1)
-def _piece_ids(rank_file: bytes) -> _PieceIds:
-    return _PieceIds(prefix_encoder(rank_file))
-
-
 def encode_texts(rank_file: bytes, texts: pa.Array) -> pa.Array:
-    """The ids of each text of an Arrow column without nulls."""
-    ids_of = _piece_ids(rank_file).__getitem__
-    packed = [b"".join(map(ids_of, _split(text))) for text in texts.to_pylist()]
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return as_lists(ids, bounds_of([len(row) // ids.itemsize for row in packed]))
+    """The ids of each text of an Arrow column without nulls. Equal pieces are worked out once."""
+    pieces = pa.array(list(map(_split, texts.to_pylist())), pa.list_(pa.string()))
+    distinct = pieces.values.dictionary_encode()
+    ids = prefix_encoder(rank_file).encode(distinct.dictionary).take(distinct.indices)
+    return as_lists(ids.values, ids.offsets.take(pieces.offsets))
 
 
 def _split(text: str) -> list[str]:

@@ -12,24 +12,35 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from math import inf
 
-# Stands before the first byte of a table. Every token can follow it.
-START = -1
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# The most verdicts on neighbouring tokens and steps between suffixes that a process remembers.
-_REMEMBERED = 1_000_000
+from framelake.functions.arrow import joined_bytes
+from framelake.llm.batches import as_lists, bounds_of
+from framelake.llm.words import GOLDEN
 
+# Pieces advance together for this many bytes; the few longer ones then go on one by one.
+_LOCKSTEP_BYTES = 24
+_MEMO_BITS = 20
 
-class _Memo(dict):
-    """A dictionary that computes what it lacks. A hit costs no Python call."""
 
-    __slots__ = ("compute", "endings")
+class _Memo:
+    """A function of non-negative integers that remembers recent results, singly or for arrays."""
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+    def __init__(self, compute: Callable[[int], int]):
+        self.one = lru_cache(maxsize=1 << 16)(compute)
+        self._slots = np.full((1 << _MEMO_BITS, 2), -1)
 
-    def __missing__(self, key):
-        value = self[key] = self.compute(key)
-        return value
+    def many(self, keys: np.ndarray) -> np.ndarray:
+        places = (keys.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+        found = self._slots.take(places, axis=0)
+        missing = np.flatnonzero(found[:, 0] != keys)
+        if len(missing):
+            distinct, which = np.unique(keys[missing], return_inverse=True)
+            found[missing] = np.column_stack([distinct, [*map(self.one, distinct.tolist())]])[which]
+            self._slots[places[missing]] = found[missing]
+        return found[:, 1]
 
 
 class PrefixEncoder:
@@ -45,50 +56,88 @@ class PrefixEncoder:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._sizes = {rank: len(token) for rank, token in self.tokens.items()}
-        self._openings = {token[:end] for token in self.ranks for end in range(len(token) + 1)}
-        self._halves = _Memo(self._last_merge)
-        self._states = _Memo(self._new_state)
-        self._verdicts = _Memo(lambda right: _Memo(lambda left: self._can_follow(left, right)))
-        self._n_remembered = 0
+        self._n_ids = max(self.tokens) + 1
+        self._sizes = np.array([len(self.tokens.get(rank, b"")) for rank in range(self._n_ids)])
+
+        # A state is the longest suffix read so far that opens a token. The tokens that end there
+        # are its longest one and then always the next shorter one.
+        self._openings = sorted({t[:end] for t in self.ranks for end in range(len(t) + 1)})
+        self._states = {opening: state for state, opening in enumerate(self._openings)}
+        self._longest = np.array([self._longest_ending(opening) for opening in self._openings])
+        self._shorter = np.array(
+            [self._longest_ending(self.tokens.get(rank, b"")[1:]) for rank in range(self._n_ids)]
+        )
+        self._halves = lru_cache(maxsize=None)(self._last_merge)
+        self._steps = _Memo(lambda key: self._step(*divmod(key, 256)))
+        self._verdicts = _Memo(lambda key: self._can_follow(*divmod(key, self._n_ids)))
 
     def table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        """The last token of every prefix of ``piece``, going on from the ``known`` first entries."""
-        table = [START, *known]
-        state = self._states[b""]
-        for byte in piece[: len(known)]:
-            state = state[byte]
-        for byte in piece[len(known) :]:
-            state = state[byte]
-            for token, back, can_follow in state.endings:
-                if can_follow[table[back]]:
-                    table.append(token)
-                    break
-        return table[1:]
+        """The last token of every prefix of ``piece``, going on from ``known`` first entries."""
+        table, state = list(known), 0
+        for at, byte in enumerate(piece):
+            state = self._steps.one(state * 256 + byte)
+            if at >= len(known):
+                token = self._longest.item(state)
+                while (before := at - len(self.tokens[token])) >= 0:
+                    if self._verdicts.one(table[before] * self._n_ids + token):
+                        break
+                    token = self._shorter.item(token)
+                table.append(token)
+        return table
 
     def walk_back(self, table: Sequence[int]) -> list[int]:
         """The encoding of all the bytes that ``table`` covers."""
-        ids, end, sizes = [], len(table), self._sizes
+        ids, end = [], len(table)
         while end > 0:
-            ids.append(token := table[end - 1])
-            end -= sizes[token]
-        ids.reverse()
-        return ids
-
-    def _new_state(self, suffix: bytes) -> _Memo:
-        """A state is the longest suffix read that opens a token. It maps a byte to the next one."""
-
-        def step(byte: int) -> _Memo:
-            self._count_remembered()
-            longer = suffix + bytes([byte])
-            while longer not in self._openings:
-                longer = longer[1:]
-            return self._states[longer]
-
-        state = _Memo(step)
-        endings = (self.ranks.get(suffix[start:]) for start in range(len(suffix)))
-        state.endings = [(t, -self._sizes[t], self._verdicts[t]) for t in endings if t is not None]
-        return state
+            ids.append(table[end - 1])
+            end -= len(self.tokens[ids[-1]])
+        return ids[::-1]
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of many non-empty pieces: ``table`` and ``walk_back`` on all of them at once."""
+        bounds = bounds_of(pc.binary_length(pieces).to_numpy())
+        tables = self._tables(np.frombuffer(joined_bytes(pieces), np.uint8), bounds)
+        ends_token = np.zeros(len(tables), bool)
+        starts, places = bounds[:-1], bounds[1:] - 1
+        while len(places):
+            ends_token[places] = True
+            places = places - self._sizes[tables[places]]
+            starts, places = starts[places >= starts], places[places >= starts]
+        return as_lists(tables[ends_token].astype(np.int32), bounds_of(ends_token)[bounds])
+
+    def _tables(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The tables of pieces that lie back to back, likewise back to back."""
+        tables = np.zeros(len(content), np.int64)
+        starts, ends = bounds[:-1], bounds[1:]
+        states = np.zeros(len(starts), np.int64)
+        for at in range(_LOCKSTEP_BYTES):
+            places = starts + at
+            states = self._steps.many(states * 256 + content[places])
+            tokens = self._longest[states]
+            while len(places):
+                tables[places] = tokens
+                inner = np.flatnonzero(self._sizes[tokens] <= at)
+                places, tokens = places[inner], tokens[inner]
+                before = tables[places - self._sizes[tokens]]
+                refused = np.flatnonzero(self._verdicts.many(before * self._n_ids + tokens) == 0)
+                places, tokens = places[refused], self._shorter[tokens[refused]]
+            longer = np.flatnonzero(ends - starts > at + 1)
+            starts, ends, states = starts[longer], ends[longer], states[longer]
+        for start, end in zip(starts, ends):
+            known = tables[start : start + _LOCKSTEP_BYTES].tolist()
+            tables[start:end] = self.table(content[start:end].tobytes(), known)
+        return tables
+
+    def _longest_ending(self, content: bytes) -> int:
+        while content and content not in self.ranks:
+            content = content[1:]
+        return self.ranks.get(content, -1)
+
+    def _step(self, state: int, byte: int) -> int:
+        suffix = self._openings[state] + bytes([byte])
+        while suffix not in self._states:
+            suffix = suffix[1:]
+        return self._states[suffix]
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merge into ``token``; None for a single byte."""
@@ -102,28 +151,18 @@ class PrefixEncoder:
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
     def _can_follow(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, latest first: none across the seam may have been due earlier."""
-        self._count_remembered()
+        """Undo both tokens' merges, latest first: none across the seam may have come before."""
         halves, undone = self._halves, inf
-        if left == START:
-            return halves[right] is not None or self._sizes[right] == 1
         while self.ranks.get(self.tokens[left] + self.tokens[right], inf) >= undone:
-            if halves[left] and (not halves[right] or left > right):
-                undone, left = left, halves[left][1]
-            elif halves[right]:
+            if halves(left) and (not halves(right) or left > right):
+                undone, left = left, halves(left)[1]
+            elif halves(right):
                 # Of two merges of equal rank the left one, here the one across the seam, is first.
-                undone, right = right + 1, halves[right][0]
+                undone, right = right + 1, halves(right)[0]
             else:
                 return True
         return False
 
-    def _count_remembered(self) -> None:
-        self._n_remembered += 1
-        if self._n_remembered > _REMEMBERED:
-            self._n_remembered = 0
-            for memo in (*self._states.values(), *self._verdicts.values()):
-                memo.clear()
-
 
 @lru_cache(maxsize=1)
 def prefix_encoder(rank_file: bytes) -> PrefixEncoder:
