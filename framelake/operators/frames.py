@@ -38,6 +38,9 @@ def kept_frames(frames: DataFrame, *columns: str, **features: Column) -> DataFra
 
     ``features`` are computed in the scan's own task, so only they are shuffled and no pixels.
     """
+    if not features:
+        firsts = (F.min_by(name, "frame_no").alias(name) for name in ("frame_no", *columns))
+        return showable_frames(frames).groupBy(*MOMENT).agg(*firsts)
     named = [feature.alias(name) for name, feature in features.items()]
     described = showable_frames(frames).select(*MOMENT, "frame_no", *columns, *named)
     return first_per(described, MOMENT, ["frame_no"])
@@ -54,8 +57,9 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     The status is the frame's fault, or else ``same_time`` or ``kept``. A row that is alone at its
     time is judged where it is read; only those that may have a copy or a rival are shuffled.
     """
-    contest = [*MOMENT, F.expr("if(ts_us >= 0, NULL, frame_no)")]
-    contested = frames.groupBy(*contest).agg(F.expr("min(frame_no) frame_no"), F.expr("count(*) n"))
+    contest = [*MOMENT, "if(ts_us >= 0, NULL, frame_no)"]
+    contested = frames.groupBy(*map(F.expr, contest))
+    contested = contested.agg(F.min("frame_no").alias("frame_no"), F.count("*").alias("n"))
     contested = materialize(contested.where("n > 1").select(*MOMENT, "frame_no"))
     alone = sift(frames, contested, contest, "left_anti").withColumns(
         {"copies": F.expr("1L"), "status": F.coalesce(frame_fault(), F.lit("kept"))}

@@ -44,23 +44,18 @@ def small_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def sift(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str], how: str = "left_semi"
-) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str = "semi") -> DataFrame:
     """Drop, without a shuffle, nearly all rows whose key is not in ``wanted``, and no others.
 
     The keys form a blocked Bloom filter: a broadcast table of at most ``SIEVE_WORDS`` rows,
-    however many keys there are. Follow it with an exact join. Key types must be equal on both
-    sides. With ``left_anti`` it gives the rows that it would drop.
+    however many keys there are. Follow it with an exact join. ``key`` holds SQL expressions whose
+    types are equal on both sides. With ``left_anti`` it gives the rows that it would drop.
     """
-    code = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(code, 24), F.lit(SIEVE_WORDS))
-    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
-    one = F.lit(1).cast("long")
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
-    sieve = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
-    passes = (word == sieve["_sieve_word"]) & (sieve["_sieve_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(sieve), passes, how)
+    code = f"xxhash64({', '.join(key)})"
+    word = f"pmod(shiftright({code}, 24), {SIEVE_WORDS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12, 18))
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0"), how)
 
 
 def lookup(
@@ -173,7 +168,7 @@ def fetch(wanted: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame
     size, most = by_key.selectExpr("nvl(sum(size), 0)", "nvl(max(n), 0)").first()
     side = F.broadcast(wanted)
     if size > BROADCAST_BYTES:
-        run = [*key[:-1], F.expr(f"{key[-1]} div {_RUN_LENGTH}")]
+        run = [*key[:-1], f"{key[-1]} div {_RUN_LENGTH}"]
         side, source = wanted, sift(sift(source, wanted, run), wanted, key)
     if most <= TILE_ROWS:
         return source.join(side, list(key))

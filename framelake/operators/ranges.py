@@ -225,12 +225,14 @@ def assign_interleaved(timeline: DataFrame, ranges: DataFrame, closing: bool = T
     A range holds the rows timed from its start on, through the first row of either kind at or
     past its end; nothing later in decode order enters. The rows that advance the clock rise in
     time like kept frames do, so ranges are assigned to them and the others follow their clock.
-    One far-future time gives all later rows the same clock, so that join is cut into tiles.
+    One far-future time gives all later rows the same clock, so they are joined block by block.
     """
     ticks = assign_ranges(timeline.where("advances").select(*MOMENT), ranges, closing)
-    ticks = materialize(ticks.drop("offset").withColumnRenamed("ts_us", "clock_us"))
+    rows, clock = timeline.withColumn("block", decode_block()), ["video_id", "clock_us"]
     return (
-        tiled_join(ticks, timeline, ["video_id", "clock_us"])
+        ticks.withColumnRenamed("ts_us", "clock_us")
+        .join(rows.select(*clock, "block").distinct(), clock)
+        .join(rows, [*clock, "block"])
         .where("ts_us >= start_us AND (advances OR NOT closing)")
-        .drop("clock_us", "advances")
+        .drop("clock_us", "advances", "block", "offset")
     )

@@ -89,16 +89,21 @@ def best_of_slots(slot_matches: DataFrame) -> DataFrame:
 
 def best_positive(scored: DataFrame, queries: Queries) -> DataFrame:
     """Per query and video, the best of the scored frames, if its score is above 0."""
-    scores = queries.pair(scored).where(grade() > 0).select(*SEARCH, "ts_us", "similarity")
-    return first_per(scores, _BY_VIDEO, best_first("ts_us"))
+    return first_per(_positive(scored, queries), _BY_VIDEO, best_first("ts_us"))
+
+
+def _positive(scored: DataFrame, queries: Queries) -> DataFrame:
+    return queries.pair(scored).where(grade() > 0).select(*SEARCH, "ts_us", "similarity")
 
 
 def best_per_video(scored: DataFrame, videos: DataFrame, queries: Queries) -> DataFrame:
-    """The best scored frame of every video that has a duration, or time 0 if none is above 0."""
+    """The best scored frame of every video that has a duration, or time 0 if none is above 0.
+
+    Any other video in ``scored`` is listed only where it has a score above 0.
+    """
     searched = queries.pair(videos.where("duration_us > 0").select("video_id"))
-    return searched.join(best_positive(scored, queries), _BY_VIDEO, "left").selectExpr(
-        *SEARCH, "nvl(ts_us, 0) AS ts_us", "nvl(similarity, 0) AS similarity"
-    )
+    fallbacks = searched.selectExpr(*SEARCH, "0L AS ts_us", "0D AS similarity")
+    return first_per(_positive(scored, queries).union(fallbacks), _BY_VIDEO, best_first("ts_us"))
 
 
 def search_videos(

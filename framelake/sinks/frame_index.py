@@ -61,4 +61,5 @@ class FrameIndex:
     def search(self, videos: DataFrame, queries: Queries) -> DataFrame:
         """What ``search_videos`` gives, without reading a single frame."""
         colours = queries.colours("histogram").alias("colours")
-        return best_per_video(self.read().select("video_id", "ts_us", colours), videos, queries)
+        samples = among(self.read(), videos.where("duration_us > 0"), "video_id", exact=True)
+        return best_per_video(samples.select("video_id", "ts_us", colours), videos, queries)
