@@ -2,7 +2,8 @@
 
 All of them work on whole texts in the task that reads them, so nothing is shuffled, and repeated
 rows give repeated results. A null text counts as empty. The strings of special tokens are
-ordinary text. The ids equal those of the tiktoken library.
+ordinary text. The ids equal those of the tiktoken library, except around characters that only
+one of it and the ``regex`` package has in its version of Unicode.
 """
 
 import os
@@ -43,9 +44,8 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None):
-        self.rank_file = files.read_bytes(
-            path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
-        )
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
+        self.rank_file = files.read_bytes(os.fspath(path))
 
     @property
     def n_ids(self) -> int:

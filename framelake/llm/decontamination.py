@@ -26,6 +26,8 @@ from framelake.storage.scratch import materialize, materialize_counted
 
 # The bit filter of the benchmark's seeds has at most 2**23 words of 64 bits, which is 64 MB.
 _MOST_FILTER_BITS = 23
+# Where the 6-bit fields of a seed lie that choose its bits within a word.
+_BIT_FIELDS = (40, 46, 52, 58)
 
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
 _SEEDS = "seed bigint, around binary, n_words bigint"
@@ -97,9 +99,6 @@ def _bit_filter(known: DataFrame, n_known: int) -> np.ndarray:
     return words.view(np.uint64)
 
 
-_BIT_FIELDS = (40, 46, 52, 58)
-
-
 def _passing(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The positions of the seeds that the filter may hold."""
     found = words[(seeds & (len(words) - 1)).view(np.int64)]
