@@ -2,8 +2,11 @@
 
 A hash cuts a Gaussian projection of the unit vector into slots (Datar et al., 2004), and several
 hashes name a bucket of a table. A query visits its own bucket and then the buckets across its
-nearest slot borders, likeliest first (Lv et al., 2007). Queries and rows meet by bucket, crowded
-buckets are cut into tiles, and the candidates of all tables are ranked by their exact cosine.
+nearest slot borders, likeliest first (Lv et al., 2007). The candidates of all tables are
+ranked by their exact cosine.
+
+Buckets that differ only in their last hashes form a *cell*, and a query travels once to each cell
+with the list of buckets that it probes there. Crowded cells are cut into tiles.
 """
 
 import math
@@ -16,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelake.functions.arrow import list_rows
-from framelake.llm.batches import computed
-from framelake.operators.joins import TILE, sift, tile
+from framelake.llm.batches import as_lists, as_struct, computed, run_bounds
+from framelake.operators.joins import TILE, tile
 from framelake.operators.ordered import top_per
 from framelake.session import ship_package
 from framelake.storage.scratch import materialize, materialize_counted
@@ -26,6 +28,10 @@ from framelake.storage.scratch import materialize, materialize_counted
 _PROBE_STEPS = (4, 16, 64, 256)
 _FEWEST_HASHES = 4
 
+# A bucket's key has one byte for each of its last slots; the bits above them name its cell.
+_INNER_HASHES, _INNER_BITS, _MIDDLE_SLOTS = 3, 24, 0x808080
+_CELLS = "array<struct<cell: bigint, buckets: array<int>>>"
+
 # Scores from a matrix product that lie this close may change places once they are recomputed.
 _ROUNDING = 1e-9
 _VALUES_AT_ONCE = 1 << 20
@@ -52,7 +58,8 @@ class MultiProbe:
         ratio = self.slot_width / math.sqrt(2)
         spill = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
         same_slot = math.erf(ratio / math.sqrt(2)) - spill
-        return max(math.ceil(math.log(self.bucket_rows / max(n_rows, 1), same_slot)), _FEWEST_HASHES)
+        needed = math.log(self.bucket_rows / max(n_rows, 1), same_slot)
+        return max(math.ceil(needed), _FEWEST_HASHES)
 
 
 def nearest_neighbours(
@@ -70,12 +77,11 @@ def nearest_neighbours(
     n_hashes, n_probes = _tune(queries, rows, n_rows, k, method)
 
     def hashed(vectors: DataFrame, n_buckets: int) -> DataFrame:
-        visit = partial(_bucket_lists, method, n_hashes, n_buckets)
-        listed = materialize(vectors.withColumn("bucket", computed(visit, "array<bigint>", "vector")))
-        return listed.withColumn("bucket", F.explode("bucket"))
+        cells = computed(partial(_buckets_by_cell, method, n_hashes, n_buckets), _CELLS, "vector")
+        listed = materialize(vectors.withColumn("cells", cells))
+        return listed.select("id", "vector", F.inline("cells"))
 
-    probes = hashed(queries, n_probes)
-    found = materialize(_best_in_buckets(probes, sift(hashed(rows, 1), probes, ["bucket"]), k))
+    found = materialize(_best_in_buckets(hashed(queries, n_probes), hashed(rows, 1), k))
     served = found.where(F.col("rank") == k).select("query_id")
     short, n_short = materialize_counted(queries.join(served.toDF("id"), "id", "left_anti"))
     if not n_short:
@@ -96,7 +102,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _candidates(rows: DataFrame, k: int) -> tuple[DataFrame, int]:
     """The rows that can be in a result. Of equal vectors these are the first ``k + 1``."""
-    return materialize_counted(top_per(_usable(rows).distinct(), ["vector"], ["id"], k + 1).drop("place"))
+    contenders = top_per(_usable(rows).distinct(), ["vector"], ["id"], k + 1)
+    return materialize_counted(contenders.drop("place"))
 
 
 def _tune(
@@ -125,7 +132,9 @@ def _tune(
     return 0, 1
 
 
-def probe_sequences(method: MultiProbe, n_hashes: int, n_probes: int, vectors: pa.Array) -> np.ndarray:
+def probe_sequences(
+    method: MultiProbe, n_hashes: int, n_probes: int, vectors: pa.Array
+) -> np.ndarray:
     """For each vector and table, the keys of its likeliest buckets, beginning with its own."""
     n_probes = min(n_probes, 3**n_hashes)
     keys = np.empty((len(vectors), method.n_tables, n_probes), np.int64)
@@ -138,8 +147,15 @@ def probe_sequences(method: MultiProbe, n_hashes: int, n_probes: int, vectors: p
     return keys
 
 
-def _bucket_lists(method: MultiProbe, n_hashes: int, n_probes: int, vectors: pa.Array) -> pa.Array:
-    return list_rows(probe_sequences(method, n_hashes, n_probes, vectors).reshape(len(vectors), -1))
+def _buckets_by_cell(
+    method: MultiProbe, n_hashes: int, n_probes: int, vectors: pa.Array
+) -> pa.Array:
+    keys = np.sort(probe_sequences(method, n_hashes, n_probes, vectors).reshape(len(vectors), -1))
+    cells, buckets = np.divmod(keys.ravel(), 1 << _INNER_BITS)
+    owners = np.arange(keys.size) // keys.shape[1]
+    bounds = run_bounds(owners, cells)
+    visits = as_struct(cell=cells[bounds[:-1]], buckets=as_lists(buckets.astype(np.int32), bounds))
+    return as_lists(visits, run_bounds(owners[bounds[:-1]]))
 
 
 def _probe(method: MultiProbe, n_hashes: int, n_probes: int, units: np.ndarray) -> np.ndarray:
@@ -150,12 +166,14 @@ def _probe(method: MultiProbe, n_hashes: int, n_probes: int, units: np.ndarray)
     """
     generator = np.random.default_rng([method.seed, units.shape[1]])
     costs = np.zeros((len(units), method.n_tables, 1))
-    keys = np.broadcast_to(generator.integers(1 << 63, size=(method.n_tables, 1)), costs.shape)
-    for _ in range(n_hashes):
+    tables = generator.integers(1 << 63, size=(method.n_tables, 1)) << _INNER_BITS
+    keys = np.broadcast_to(tables + _MIDDLE_SLOTS, costs.shape)
+    steps = generator.integers(1 << 63, size=n_hashes) << _INNER_BITS
+    steps[-_INNER_HASHES:] = 256 ** np.arange(min(n_hashes, _INNER_HASHES))
+    for step in steps:
         directions = generator.standard_normal((units.shape[1], method.n_tables))
         places = units @ directions / method.slot_width + generator.random(method.n_tables)
         slots, inside = np.divmod(places[:, :, None], 1)
-        step = generator.integers(1 << 63)
         keys = keys + slots.astype(np.int64) * step
         keys = np.concatenate([keys, keys - step, keys + step], axis=2)
         costs = np.concatenate([costs, costs + inside**2, costs + (1 - inside) ** 2], axis=2)
@@ -165,17 +183,17 @@ def _probe(method: MultiProbe, n_hashes: int, n_probes: int, units: np.ndarray)
 
 
 def _best_of_all(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    by_length = (side.withColumn("bucket", F.size("vector")) for side in (queries, rows))
-    return _best_in_buckets(*by_length, k)
+    one_bucket = "*", "size(vector) AS cell", "array(0) AS buckets"
+    return _best_in_buckets(queries.selectExpr(*one_bucket), rows.selectExpr(*one_bucket), k)
 
 
 def _best_in_buckets(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """Rank each query's candidates. A tile is scored as a matrix, so pairs never become rows."""
     ship_package(rows.sparkSession)
-    cell = ["bucket", *TILE]
+    cell = ["cell", *TILE]
     asking, stored = (
-        side.groupBy(*cell).agg(F.collect_list(F.struct("id", "vector")).alias(name))
-        for side, name in zip(tile(queries, rows, ["bucket"]), ("queries", "rows"))
+        side.groupBy(*cell).agg(F.collect_list(F.struct("id", "vector", "buckets")).alias(name))
+        for side, name in zip(tile(queries, rows, ["cell"]), ("queries", "rows"))
     )
     tiles = asking.join(stored.hint("merge"), cell).select("queries", "rows")
     scored = tiles.mapInArrow(partial(_score_tiles, k), "query_id long, vec_id long, score double")
@@ -200,7 +218,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _score_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_score_tile(k, queries.values, rows.values) for queries, rows in zip(*batch.columns)]
+        found = [_score_tile(k, asking.values, held.values) for asking, held in zip(*batch.columns)]
         if found:
             best = _first_of_each_query(k, *map(np.concatenate, zip(*found)))
             yield pa.record_batch(best, ["query_id", "vec_id", "score"])
@@ -211,14 +229,24 @@ def _score_tile(k: int, queries: pa.Array, rows: pa.Array) -> list[np.ndarray]:
     query_ids, ids = (side.field("id").to_numpy() for side in (queries, rows))
     left, right = (_matrix(side.field("vector")) for side in (queries, rows))
     scales = np.outer(_norms(left), _norms(right))
-    allowed = query_ids[:, None] != ids
+    allowed = _probed(queries.field("buckets"), rows.field("buckets")) & (query_ids[:, None] != ids)
     rough = np.where(allowed, left @ right.T / scales, -np.inf)
     depth = min(k + len(ids) - len(set(ids.tolist())), len(ids))
     bar = np.partition(rough, -depth, axis=1)[:, -depth, None]
     asking, stored = np.nonzero(allowed & (rough >= bar - _ROUNDING))
-    parts = np.array_split(np.arange(len(asking)), len(asking) * left.shape[1] // _VALUES_AT_ONCE + 1)
+    n_parts = len(asking) * left.shape[1] // _VALUES_AT_ONCE + 1
+    parts = np.array_split(np.arange(len(asking)), n_parts)
     products = np.concatenate([(left[asking[p]] * right[stored[p]]).sum(axis=1) for p in parts])
-    return _first_of_each_query(k, query_ids[asking], ids[stored], products / scales[asking, stored])
+    scores = products / scales[asking, stored]
+    return _first_of_each_query(k, query_ids[asking], ids[stored], scores)
+
+
+def _probed(probes: pa.Array, homes: pa.Array) -> np.ndarray:
+    """For each query and row of a cell, whether the query probes the row's bucket."""
+    buckets, codes = np.unique(np.append(homes.flatten(), probes.flatten()), return_inverse=True)
+    visits = np.zeros((len(probes), len(buckets)), bool)
+    visits[np.repeat(np.arange(len(probes)), probes.value_lengths()), codes[len(homes) :]] = True
+    return visits[:, codes[: len(homes)]]
 
 
 def _first_of_each_query(
