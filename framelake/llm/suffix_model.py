@@ -2,8 +2,8 @@
 
 The tree of contexts is bounded and goes to every task. The counts of what follows each context
 grow with the corpus and the vocabulary, so they stay in *shards*, and tokens travel to them. All
-counts that one token needs lie in one shard: a rare symbol has one shard, and a frequent symbol,
-whose own count the tree knows, has one for each symbol before it.
+counts that one token needs lie in one shard: a symbol has one shard, unless it is so heavy
+that it has one for each symbol before it; the tree knows the overall count of such a symbol.
 
 Tokens travel as *parcels*, one row of arrays for each slice of text and shard: the distinct
 ``symbols``, the ``runs`` of entries that each has, and per entry its state and a value.
@@ -12,6 +12,8 @@ Tokens travel as *parcels*, one row of arrays for each slice of text and shard:
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ from framelake.llm.contexts import (
     symbols_of,
 )
 from framelake.llm.words import GOLDEN, mix
-from framelake.operators.joins import spread
+from framelake.operators.joins import parallelism
 from framelake.session import ship_package
 from framelake.storage.scratch import materialize
 
@@ -47,6 +49,10 @@ _REPLY = "slice bigint, doc_ids array<bigint>, texts array<smallint>, " + ", ".j
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SLICE_TEXTS = 1 << 15
 
+# A symbol is heavy if it would make up more than this share of a shard.
+_HEAVY_SHARE = 0.1
+_MERGED_BYTES, _ENTRIES_AT_ONCE = 32 << 20, 1 << 18
+
 
 @dataclass(frozen=True)
 class SuffixTreeOptions:
@@ -94,7 +100,9 @@ class SuffixModel:
     shards: DataFrame
 
 
-def train_suffix_model(docs: DataFrame, options: SuffixTreeOptions = SuffixTreeOptions()) -> SuffixModel:
+def train_suffix_model(
+    docs: DataFrame, options: SuffixTreeOptions = SuffixTreeOptions()
+) -> SuffixModel:
     """Learn from every whole ``text``; other columns are ignored and repeated rows count again.
 
     Tokens are runs of anything but ASCII white space, with A-Z in lower case, and then one end.
@@ -107,8 +115,8 @@ def train_suffix_model(docs: DataFrame, options: SuffixTreeOptions = SuffixTreeO
     tree = SuffixTree(options, contexts, max(n_shards, spark.sparkContext.defaultParallelism))
 
     shared = share(tree)
-    parcels = spread(texts.mapInArrow(partial(_count_slices, shared), _COUNTS), "shard")
-    shards = materialize(parcels.groupBy("shard").applyInArrow(_shard_builder(shared), _SHARD))
+    parcels = _dealt(texts.mapInArrow(partial(_count_slices, shared), _COUNTS), "shard", ["shard"])
+    shards = materialize(parcels.mapInArrow(partial(_build_shards, shared), _SHARD))
 
     n_followers = sum_by_place(shards, partial(_count_followers, shared), len(contexts))
     n_followers[ROOT] += (contexts.depths == 1).sum()
@@ -131,7 +139,7 @@ def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
     spark, tree = ship_package(docs.sparkSession), model.tree
     shared = spark.sparkContext.broadcast(tree)
     # Sorting makes a repeated task cut the same slices as the attempt that it replaces.
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").sortWithinPartitions("doc_id", "text")
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "text").sortWithinPartitions("doc_id", "text")
     requests = texts.mapInArrow(partial(_request_slices, shared), _REQUEST)
 
     # A shard with a very common pair of words is copied, and each copy serves some of the slices.
@@ -142,16 +150,24 @@ def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
     requests = requests.join(busy, "shard", "left").withColumn(
         "copy", F.expr("pmod(xxhash64(slice), nvl(n_copies, 1))")
     )
-    met = spread(copies.unionByName(requests, allowMissingColumns=True), "shard", "copy")
-    met = met.sortWithinPartitions("shard", "copy", F.asc_nulls_first("slice"))
+    met = copies.unionByName(requests, allowMissingColumns=True)
+    met = _dealt(met, "shard + copy", ["shard", "copy", "slice"])
     replies = met.mapInArrow(partial(_answer, shared), _REPLY)
     return replies.groupBy("slice").applyInArrow(_add_replies, _SCORES)
 
 
+def _dealt(parcels: DataFrame, place: str, order: list[str]) -> DataFrame:
+    """Deal shards out in turn, since hashing would put several of these few large keys together."""
+    n_tasks = parallelism(parcels.sparkSession)
+    in_turn = F.expr(f"int(({place}) % {n_tasks})")
+    return parcels.repartitionById(n_tasks, in_turn).sortWithinPartitions(*order)
+
+
 def _entries(parcels: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The parcels' symbols, and for each entry the place of its symbol among them and its state."""
     symbols = _flat(parcels, "symbols").view(np.uint64)
-    return symbols, np.repeat(np.arange(len(symbols)), _flat(parcels, "runs")), _flat(parcels, "states")
+    places = np.repeat(np.arange(len(symbols)), _flat(parcels, "runs"))
+    return symbols, places, _flat(parcels, "states")
 
 
 def _flat(parcels: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
@@ -173,11 +189,12 @@ def _pack(
     }
 
 
-def _route(tree: SuffixTree, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _route(tree: SuffixTree, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each token's shard, and the order that sorts the tokens by shard, symbol and state."""
     codes, distinct = pd.factorize(symbols)
-    frequent = (tree.contexts.frequent_counts(distinct) > 0)[codes]
-    shards = (mix(symbols + np.roll(symbols, 1) * GOLDEN * frequent) % tree.n_shards).astype(np.int32)
+    heavy = tree.contexts.frequent_counts(distinct) > _HEAVY_SHARE * tree.n_tokens / tree.n_shards
+    routed = mix(symbols + np.roll(symbols, 1) * GOLDEN * heavy[codes])
+    shards = (routed % tree.n_shards).astype(np.int32)
     shape = tree.n_shards, len(distinct), len(tree.contexts)
     return shards, np.argsort(np.ravel_multi_index((shards, codes, states), shape))
 
@@ -198,24 +215,39 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _shard_builder(shared: Broadcast):
-    def build(parcels: pa.Table) -> pa.Table:
-        """Merge a shard's counts, and add each to those of its context's suffixes."""
-        contexts = shared.value.contexts
-        symbols, places, states = _entries(parcels)
-        symbols, ranks = np.unique(symbols, return_inverse=True)
-        keys, counts = _summed(ranks[places] * len(contexts) + states, _flat(parcels, "counts"))
-        n_tokens = counts.sum()
-        for depth in range(contexts.depths.max(), 0, -1):
-            states = keys % len(contexts)
-            deepest = np.flatnonzero(contexts.depths[states] == depth)
-            shorter = keys[deepest] - states[deepest] + contexts.parents[states[deepest]]
-            keys, counts = _summed(np.append(keys, shorter), np.append(counts, counts[deepest]))
-        ranks, states = np.divmod(keys, len(contexts))
-        shard = np.full(len(keys), parcels["shard"][0].as_py(), np.int32)
-        return pa.table(_pack(shard, symbols[ranks], states, counts=counts) | {"n_tokens": [n_tokens]})
-
-    return build
+def _build_shards(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (
+        (batch["shard"][start].as_py(), batch[start:end])
+        for batch in slices(batches, _MERGED_BYTES)
+        for start, end in runs_of(values_of(batch, "shard"))
+    )
+    for shard, group in groupby(parts, itemgetter(0)):
+        yield _build_shard(shared.value.contexts, shard, map(itemgetter(1), group))
+
+
+def _build_shard(
+    contexts: ContextTree, shard: int, parts: Iterator[pa.RecordBatch]
+) -> pa.RecordBatch:
+    """Merge a shard's parcels as they come, and add each count to its context's suffixes."""
+    n_states = len(contexts)
+    symbols, keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    for parcels in parts:
+        arrived, places, states = _entries(parcels)
+        n_known = len(symbols)
+        symbols, ranks = np.unique(np.append(symbols, arrived), return_inverse=True)
+        keys = ranks[keys // n_states] * n_states + keys % n_states
+        keys = np.append(keys, ranks[n_known + places] * n_states + states)
+        keys, counts = _summed(keys, np.append(counts, _flat(parcels, "counts")))
+
+    n_tokens = counts.sum()
+    for depth in range(contexts.depths.max(), 0, -1):
+        states = keys % n_states
+        deepest = np.flatnonzero(contexts.depths[states] == depth)
+        shorter = keys[deepest] - states[deepest] + contexts.parents[states[deepest]]
+        keys, counts = _summed(np.append(keys, shorter), np.append(counts, counts[deepest]))
+    ranks, states = np.divmod(keys, n_states)
+    packed = _pack(np.full(len(keys), shard, np.int32), symbols[ranks], states, counts=counts)
+    return pa.record_batch(packed | {"n_tokens": [n_tokens]})
 
 
 class _Shard:
@@ -227,7 +259,9 @@ class _Shard:
         self.counts = _flat(row, "counts")
         self._index = pd.Index(self.symbols)
         keys = self.places * len(tree.contexts) + self.states
-        self._keys, self._counts = np.append(keys, np.iinfo(np.int64).max), np.append(self.counts, 0)
+        # A last key above all others keeps every search inside the arrays.
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._counts = np.append(self.counts, 0)
 
     def _count(self, places: np.ndarray, states: np.ndarray | int) -> np.ndarray:
         keys = places * len(self.tree.contexts) + states
@@ -237,13 +271,15 @@ class _Shard:
     def find(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each symbol's place in the shard (or -1) and its count in the whole corpus."""
         places = self._index.get_indexer(symbols)
-        return places, np.maximum(self._count(places, ROOT), self.tree.contexts.frequent_counts(symbols))
+        in_tree = self.tree.contexts.frequent_counts(symbols)
+        return places, np.maximum(self._count(places, ROOT), in_tree)
 
     def probabilities(
         self, places: np.ndarray, overall: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """The smoothed probability of each symbol in its state, with ``left_out`` tokens unseen."""
-        options, contexts, n_followers = self.tree.options, self.tree.contexts, self.tree.n_followers
+        options, contexts = self.tree.options, self.tree.contexts
+        n_followers = self.tree.n_followers
         chances = (overall - left_out + 1) / (self.tree.n_tokens - left_out + n_followers[ROOT] + 1)
         deep = np.flatnonzero(states != ROOT)
         if len(deep):
@@ -262,7 +298,7 @@ def _shards_in(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _count_followers(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Frequent symbols reach the root in many shards, so there only the rare ones are counted."""
+    """The tree's own symbols are left out at the root, which a heavy one reaches in many shards."""
     for shard in _shards_in(shared, batches):
         contexts = shard.tree.contexts
         rare = (contexts.frequent_counts(shard.symbols) == 0)[shard.places]
@@ -273,7 +309,8 @@ def _measure_gains(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     """For each state, how much likelier its tokens are in it than in its parent, in nats."""
     for shard in _shards_in(shared, batches):
         contexts, (_, overall) = shard.tree.contexts, shard.find(shard.symbols)
-        for part in np.array_split(np.arange(len(shard.states)), len(shard.states) // (1 << 18) + 1):
+        for start in range(0, len(shard.states), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
             places, states = shard.places[part], shard.states[part]
             own, inherited = (
                 shard.probabilities(places, overall[places], given, left_out=1)
@@ -282,7 +319,7 @@ def _measure_gains(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             yield np.bincount(states, shard.counts[part] * np.log(own / inherited), len(contexts))
 
 
-def _request_slices(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_slices(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     first_slice = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(slices(batches, COUNTED_BYTES, _SLICE_TEXTS), first_slice):
         tree, (symbols, lengths) = shared.value, symbols_of(batch["text"])
