@@ -1,5 +1,6 @@
 """Streams take late and repeated rows, and resume after a stop at any point of a batch."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     flat,
     instant,
+    plan_of,
     rows_of,
     run_sql,
     table,
@@ -97,6 +99,20 @@ def test_frames_are_stored_or_rejected_once(spark, tmp_path, deliver):
     assert rows_of(job.rejected.read(), "frame_no", "reason") == [(1, "bad_time")]
 
 
+def test_ingesting_sends_no_frame_through_python(monkeypatch, spark, tmp_path, deliver):
+    plans, write = [], OpenRun.write
+
+    def watched(run, name, rows, **options):
+        plans.append(plan_of(rows))
+        return write(run, name, rows, **options)
+
+    monkeypatch.setattr(OpenRun, "write", watched)
+    job = FrameIngest(spark, tmp_path / "out")
+    deliver(job, "frames", [frame(0, 0, RED)] * 2)
+    [storing] = plans
+    assert not re.search("Python|Arrow|Pandas", storing + plan_of(job.transform(job.stored.read())))
+
+
 def test_an_older_put_that_comes_late_does_not_undo_a_delete(spark, tmp_path, deliver):
     job = FingerprintIndex(spark, tmp_path / "out", table(spark, "images", [(1, flat(RED))]))
     assert deliver(job, "image_changes", [(1, 1, "delete", instant(5))]) == []
