@@ -25,6 +25,7 @@ VIEWS = ("content", "metadata")
 
 _WORD_BUCKETS, _METADATA_BUCKETS, _LONGEST_WORD = 96, 192, 14
 _CALIBRATION_SHARE = 4
+_SALTS = 256
 _NEWTON_STEPS, _SETTLED = 50, 1e-4
 
 # The kinds of bytes whose shares describe a text. Kind 0 is everything else.
@@ -137,8 +138,10 @@ def _confident_picks(pool: DataFrame, weights: dict, method: CoTraining) -> Data
     )
     least = float(np.log(method.confidence / (1 - method.confidence)))
     confident = opinions.where(F.col("certainty") >= least)
-    picks = top_per(confident, ["teacher", "label"], [F.desc("certainty"), "key"], method.per_round)
-    return picks.select("key", "label", "teacher")
+    # There are only four groups, so each is first reduced in many salted parts.
+    group, order = ["teacher", "label"], [F.desc("certainty"), "key"]
+    leading = top_per(confident, [*group, F.pmod("key", F.lit(_SALTS))], order, method.per_round)
+    return top_per(leading, group, order, method.per_round).select("key", "label", "teacher")
 
 
 def _metadata_view(metadata: Sequence[Column] | None) -> Column:
