@@ -2,15 +2,15 @@
 
 All of them work on whole texts in the task that reads them, so nothing is shuffled, and repeated
 rows give repeated results. A null text counts as empty. The strings of special tokens are
-ordinary text. The ids equal those of the tiktoken library, except around characters that only
-one of it and the ``regex`` package has in its version of Unicode.
+ordinary text. Letters and digits are those of Unicode 16.0, so the ids equal those of the
+tiktoken library.
 """
 
 import os
 import re
 from collections.abc import Callable
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +29,23 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PIECES = regex.compile(SPLIT_PATTERN)
 
+# The letters and digits that Unicode gained after version 16.0. The ``regex`` package knows them,
+# but tiktoken splits them like symbols.
+_LATER_CHARACTERS = r"""
+    ՘ ֋-֌ ࢏ ౜ ೜ ₏ ₝-₟ ꟎-꟏ ꟒ ꟔
+    ꟝ ꟢ ꟱ ꭬-꭭ \U000107BB-\U000107BF \U00010940-\U00010959
+    \U00010EC5-\U00010EC7 \U00010ED9-\U00010EEE \U00011B0A \U00011DB0-\U00011DDB
+    \U00011DE0-\U00011DE9 \U00011DF1 \U0001246F \U00012475-\U0001247F \U00012550-\U00012686
+    \U00016EA0-\U00016EB8 \U00016EBB-\U00016ED3 \U00016FF2-\U00016FF6 \U000187F8-\U000187FF
+    \U00018CD6-\U00018CDA \U00018D09-\U00018D20 \U00018D80-\U00018DF2 \U00018E00-\U00019191
+    \U000191A0-\U000191D2 \U0001B123-\U0001B128 \U0001B168 \U0001D6A6 \U0001DF1F-\U0001DF24
+    \U0001DF2B-\U0001DF81 \U0001DF90-\U0001DF96 \U0001DFCD-\U0001DFFF \U0001E6C0-\U0001E6DE
+    \U0001E6E0-\U0001E6E2 \U0001E6E4-\U0001E6E5 \U0001E6E7-\U0001E6ED \U0001E6F0-\U0001E6F4
+    \U0001E6FE-\U0001E6FF \U0002B73A-\U0002B73F \U0002B81E \U0002CEA2-\U0002CEAD
+    \U000323B0-\U00033479 \U0003D000-\U0003FC3F""".split()
+# The leading range lets the search pass quickly over Latin, Greek and Cyrillic text.
+_LATER = re.compile(rf"[՘-\U0010FFFF](?<=[{''.join(_LATER_CHARACTERS)}])")
+
 # A space before a visible character starts a piece, whatever lies before and after them.
 _FIRM_START = re.compile(r" (?=\S)")
 _LAST_FIRM_START = re.compile(r".*(?= \S)", re.DOTALL)
@@ -114,7 +131,12 @@ def encode_texts(rank_file: bytes, texts: pa.Array) -> pa.Array:
 
 
 def _split(text: str) -> list[str]:
-    return _PIECES.findall(text, concurrent=False)
+    """The matches of the split pattern, for which a symbol stands in for each later character."""
+    masked = text if text.isascii() else _LATER.sub("#", text)
+    pieces = _PIECES.findall(masked, concurrent=False)
+    if masked == text:
+        return pieces
+    return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
 
 @lru_cache(maxsize=1)

@@ -3,9 +3,11 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,18 +17,26 @@ from framelake.llm.prefix_bpe import PrefixEncoder, prefix_encoder
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import plan_of, rows_of, stored_rows, table
 
-FRAGMENTS = [*"aeslrtv'  \n\t.=-01é海😀 \x1c", "the", " ing", "'ll", "\r\n", "ÃÂ"]
+FRAGMENTS = [*"aeslrtv'  \n\t.=-01é海😀 \x1c", "the", " ing", "'ll", "\r\n", "ÃÂ", "\ua7ce"]
 
 
 @given(
     st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
-    | st.text(st.characters(codec="utf-8", exclude_categories=["Cn"]))
+    | st.text(st.characters(codec="utf-8"))
 )
 @settings(deadline=None, max_examples=400)
 def test_any_text_is_encoded_as_by_merging(tokenizer, merge_encode, text):
     assert encode_texts(tokenizer.rank_file, pa.array([text])).to_pylist() == [merge_encode(text)]
 
 
+def test_every_letter_and_digit_is_split_as_for_merging(tokenizer, merge_encode):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or digit, 's is one token. A symbol takes the apostrophe for itself.
+    texts = [f"{character}'s" for character in characters]
+    found = encode_texts(tokenizer.rank_file, pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != merge_encode(text)] == []
+
+
 def test_one_table_holds_the_encoding_of_every_prefix(tokenizer, merge_encode):
     encoder, word = prefix_encoder(tokenizer.rank_file), "aaaaaaaunbelievablenessssthethethe"
     whole = encoder.table(word.encode())
