@@ -54,20 +54,22 @@ class LineSimilarity:
         return f"(({size} + {other_size}) * {t}L + {99 + t}) div {100 + t}"
 
 
-def remove_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilarity()) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, method: LineSimilarity = LineSimilarity(), tally: str = "n_removed_lines"
+) -> DataFrame:
     """Take out of each ``text`` the lines that match an earlier line of any document.
 
     Lines end at line feeds and are ordered by ``doc_id`` (null first), then position. The earlier
     line counts even if it is removed itself. Words are runs of anything but ASCII white space and
     are compared as they are written. Lines without words always stay.
 
-    Every row is returned with all its columns, plus ``n_removed_lines``, which replaces a column
-    of that name. A null text stays null, and a text that loses every line becomes empty. Rows that
-    share an id are taken for copies of one document and keep the same line numbers.
+    Every row is returned with all its columns, plus its number of removed lines as ``tally``, which
+    replaces a column of that name. A null text stays null, and a text that loses every line becomes
+    empty. Rows that share an id count as copies of one document and keep the same line numbers.
     """
     novel = novel_lines(docs, method).groupBy(F.struct("doc_id").alias("key"))
     novel = novel.agg(F.collect_set("line_no").alias("novel"))
-    docs = docs.drop("n_removed_lines")
+    docs = docs.drop(tally)
     used = ("doc_id", "text")
     rows = docs.toDF(*(name if name in used else f"_{n}" for n, name in enumerate(docs.columns)))
     removed = r"""filter(
@@ -81,7 +83,7 @@ def remove_repeated_lines(docs: DataFrame, method: LineSimilarity = LineSimilari
         .withColumn("removed", F.expr(removed))
         .withColumn("text", F.expr(rf"if(size(removed) > 0, array_join({kept}, '\n'), text)"))
         .selectExpr(*rows.columns, "nvl(array_size(removed), 0)")
-        .toDF(*docs.columns, "n_removed_lines")
+        .toDF(*docs.columns, tally)
     )
 
 

@@ -66,6 +66,11 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     wordless text has no shingles and is linked with nothing. Rows that share an id are each
     judged by their own text, and a null id leads only a group that has no other.
     """
+    return judge_texts(docs, method).drop("text_hash")
+
+
+def judge_texts(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """``near_duplicates`` with each text's ``xxhash64`` as ``text_hash``, for ids that repeat."""
     sketch = computed(partial(_sketch, method), _SKETCH, "text").alias("sketch")
     texts = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS source", "text")
     sketches = materialize(texts.select("source", sketch).select("source", "sketch.*"))
@@ -91,7 +96,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     classes = materialize(grouped.join(leaders, "component").select("digest", "n_copies", "leader"))
     return (
         lookup(sketches.drop("bands"), classes, "digest", "n_copies", "left")
-        .selectExpr("source.doc_id", "n_shingles", "nvl(leader, source.doc_id) AS component_id")
+        .selectExpr("source.*", "n_shingles", "nvl(leader, source.doc_id) AS component_id")
         .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 

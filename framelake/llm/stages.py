@@ -1,4 +1,8 @@
-"""Operators as cleaning steps: each returns the documents that stay, with all their columns."""
+"""Operators as cleaning steps: each returns the documents that stay, with all their columns.
+
+In every step, texts of any length are read whole, an empty table gives an empty table, and extra
+columns pass through unchanged, whatever their names and values.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,49 +11,71 @@ from framelake.llm.batches import whole_text
 from framelake.llm.bpe import Tokenizer
 from framelake.llm.decontamination import find_contamination
 from framelake.llm.lines import remove_repeated_lines
-from framelake.llm.minhash import near_duplicates
+from framelake.llm.minhash import judge_texts
 from framelake.llm.quality import quality_scores, train_quality_model
 from framelake.operators.joins import small_side
 
 MIN_QUALITY = 0.5
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
-
-
 def keep_good(docs: DataFrame, labels: DataFrame, min_quality: float = MIN_QUALITY) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, such as those without words."""
+    """Drop the documents that the co-trained classifier scores below ``min_quality``.
+
+    Null and wordless texts go. Null metadata is a category of its own, and repeated rows stay or
+    go together. Without a usable label every other text scores 0.5, and so stays by default.
+    """
     return docs.where(quality_scores(train_quality_model(docs, labels))["combined"] >= min_quality)
 
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
-    """Remove repeated lines, correct ``n_chars``, and drop documents that lose all their words."""
-    untouched = F.col("n_removed_lines") == 0
-    edited = remove_repeated_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
+    """Remove repeated lines, correct ``n_chars``, and drop documents that lose all their words.
+
+    Of matching lines, the one in the smallest id (null first) and then the earliest stays. Null and
+    wordless texts lose nothing and stay as they are. Repeated rows are edited alike.
+    """
+    unused_name = "_" * (max(map(len, docs.columns)) + 1)
+    untouched = F.col(unused_name) == 0
+    edited = remove_repeated_lines(docs, tally=unused_name)
     if "n_chars" in docs.columns:
         n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
         edited = edited.withColumn("n_chars", n_chars)
-    return edited.drop("n_removed_lines")
+    return edited.where(untouched | F.col("text").rlike(r"\S")).drop(unused_name)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one row of a repeated id."""
-    verdicts = near_duplicates(docs).groupBy(F.col("doc_id").alias("id"))
-    verdicts = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = small_side(verdicts.where("NOT kept OR n_rows > 1").drop("n_rows"))
-    repeated = _with_ids(docs, affected.where("kept"), "left_semi").dropDuplicates(["doc_id"])
-    return _with_ids(docs, affected, "left_anti").union(repeated)
+    """Keep the smallest id of each group of near duplicates.
+
+    Null and wordless texts belong to no group and stay. Rows that share an id, or have none, are
+    each judged by their own text; of rows that are equal in both, one stays.
+    """
+    verdicts = judge_texts(docs).groupBy(F.col("doc_id").alias("id"), "text_hash", "kept").count()
+    affected = small_side(verdicts.where("NOT kept OR count > 1").drop("count"))
+
+    def among(listed: DataFrame, how: str) -> DataFrame:
+        same_text = F.xxhash64(docs["text"]) == listed["text_hash"]
+        return docs.join(listed, docs["doc_id"].eqNullSafe(listed["id"]) & same_text, how)
+
+    repeated = among(affected.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(affected, "left_anti").union(repeated)
 
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    leaks = find_contamination(docs, benchmark).where("contaminated").selectExpr("doc_id AS id")
-    return _with_ids(docs, small_side(leaks), "left_anti")
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Rows that share an
+    id, or have none, stay or go together.
+    """
+    leaks = find_contamination(docs, benchmark).where("contaminated")
+    leaks = small_side(leaks.selectExpr("doc_id AS id"))
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["id"]), "left_anti")
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``restores`` it."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether decoding ``restores`` it.
+
+    Every row stays, repeated ones too, and a null text is encoded as empty. The three new columns
+    take the place of any that have their names.
+    """
     coded = F.col("token_ids")
     added = {
         "token_ids": coded["ids"],
