@@ -27,52 +27,80 @@ def shared_members(members: DataFrame, min_overlap: float) -> DataFrame:
     ``left_id`` below ``right_id``, the sum of the two sizes as ``n_both``, and each side's value.
     All of a listed pair's shared hashes are listed, and no pair that overlaps enough is missed.
     """
-    frequencies = members.groupBy("fp").agg(F.count("*").alias("frequency"))
-    rarity = F.expr(f"frequency * {_SLICES} + pmod(xxhash64(fp), {_SLICES})")
-    ranked = materialize(members.join(frequencies, "fp").withColumn("rarity", rarity))
-    common = ranked.where("frequency > 1")
-    smaller = common.selectExpr("id AS small_id", "fp", "value AS small_value")
-    larger = common.selectExpr("id AS large_id", "fp", "value AS large_value")
-    return (
-        tiled_join(materialize(_candidates(ranked, min_overlap)), smaller, ["small_id"])
-        .join(larger, ["large_id", "fp"])
-        .selectExpr(
-            "least(small_id, large_id) AS left_id",
-            "greatest(small_id, large_id) AS right_id",
-            "n_both",
-            "if(small_id < large_id, small_value, large_value) AS left_value",
-            "if(small_id < large_id, large_value, small_value) AS right_value",
-        )
-    )
+    index = PrefixIndex(members, min_overlap)
+    return index.shared(index.pairs_among(index.entries))
 
 
-def _candidates(ranked: DataFrame, min_overlap: float) -> DataFrame:
-    """Pairs whose rarest shared hash comes early enough in both sets to leave room for the rest.
+class PrefixIndex:
+    """Each set under its rarest hashes; sets that overlap enough meet under one of them.
 
     This is prefix and position filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
     near duplicate detection", 2008). Stock footage ranks last, so it pairs no sets by itself.
+
+    The ``entries`` have ``fp``, the set's ``id`` and ``size``, the ``rest`` of its hashes from this
+    one on, and a ``party``, at first the id. Entries of one party are never paired.
     """
-    of_set = Window.partitionBy("id")
-    slices = ranked.groupBy("id", "rarity").count().select(
-        "id",
-        "rarity",
-        F.sum("count").over(of_set).alias("size"),
-        F.sum("count").over(of_set.orderBy(F.desc("rarity"))).alias("rest"),
-    )
-    early = slices.where(f"rest + {_SLACK} >= size * {min_overlap}D")
-    prefixes = materialize(ranked.where("frequency > 1").join(early, ["id", "rarity"]))
-
-    # Sets that overlap enough share at least this part of the sum of their sizes.
-    needed = f"{min_overlap / (1 + min_overlap)}D"
-    small, large = (
-        prefixes.selectExpr("fp", *(f"{name} AS {side}_{name}" for name in ("id", "size", "rest")))
-        for side in ("small", "large")
-    )
-    small = small.where(f"small_rest + {_SLACK} >= 2 * small_size * {needed}")
-    return (
-        tiled_join(small, large, ["fp"])
-        .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
-        .where(f"least(small_rest, large_rest) + {_SLACK} >= (small_size + large_size) * {needed}")
-        .selectExpr("small_id", "large_id", "small_size + large_size AS n_both")
-        .distinct()
-    )
+
+    def __init__(self, members: DataFrame, min_overlap: float):
+        frequencies = members.groupBy("fp").agg(F.count("*").alias("frequency"))
+        rarity = F.expr(f"frequency * {_SLICES} + pmod(xxhash64(fp), {_SLICES})")
+        ranked = materialize(members.join(frequencies, "fp").withColumn("rarity", rarity))
+        of_set = Window.partitionBy("id")
+        slices = ranked.groupBy("id", "rarity").count().select(
+            "id",
+            "rarity",
+            F.sum("count").over(of_set).alias("size"),
+            F.sum("count").over(of_set.orderBy(F.desc("rarity"))).alias("rest"),
+        )
+        early = slices.where(f"rest + {_SLACK} >= size * {min_overlap}D")
+        self._common, self._min_overlap = ranked.where("frequency > 1"), min_overlap
+        prefixes = self._common.join(early, ["id", "rarity"])
+        self.entries = materialize(prefixes.selectExpr("fp", "id", "size", "rest", "id AS party"))
+
+    def pairs_among(self, entries: DataFrame) -> DataFrame:
+        """The pairs of sets that these materialized entries allow to overlap enough."""
+        return self._ordered_pairs(entries, entries).distinct()
+
+    def pairs_between(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """Such pairs with one entry from either side."""
+        return self._ordered_pairs(some, others).union(self._ordered_pairs(others, some)).distinct()
+
+    def shared(self, pairs: DataFrame) -> DataFrame:
+        """The rows of ``shared_members`` for the given pairs."""
+        smaller = self._common.selectExpr("id AS small_id", "fp", "value AS small_value")
+        larger = self._common.selectExpr("id AS large_id", "fp", "value AS large_value")
+        return (
+            tiled_join(materialize(pairs), smaller, ["small_id"])
+            .join(larger, ["large_id", "fp"])
+            .selectExpr(
+                "least(small_id, large_id) AS left_id",
+                "greatest(small_id, large_id) AS right_id",
+                "n_both",
+                "if(small_id < large_id, small_value, large_value) AS left_value",
+                "if(small_id < large_id, large_value, small_value) AS right_value",
+            )
+        )
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The ``left_id`` and ``right_id`` of the pairs that do overlap enough."""
+        counted = self.shared(pairs).groupBy("left_id", "right_id", "n_both").count()
+        overlap = F.expr("count / (n_both - count)")
+        return counted.where(overlap >= self._min_overlap).select("left_id", "right_id")
+
+    def _ordered_pairs(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Pairs whose shared hash comes early enough in both sets to leave room for the rest."""
+        # Sets that overlap enough share at least this part of the sum of their sizes.
+        needed = f"{self._min_overlap / (1 + self._min_overlap)}D"
+        small, large = (
+            rows.selectExpr("fp", *(f"{name} AS {side}_{name}" for name in rows.drop("fp").columns))
+            for side, rows in (("small", smaller), ("large", larger))
+        )
+        small = small.where(f"small_rest + {_SLACK} >= 2 * small_size * {needed}")
+        return (
+            tiled_join(small, large, ["fp"])
+            .where("small_party != large_party")
+            .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
+            .withColumn("n_both", F.expr("small_size + large_size"))
+            .where(f"least(small_rest, large_rest) + {_SLACK} >= n_both * {needed}")
+            .select("small_id", "large_id", "n_both")
+        )

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash, is_blank
 from framelake.operators.frames import kept_frames
-from framelake.operators.graph import LINK, connected_components, hop_counts
+from framelake.operators.graph import LINK
 from framelake.operators.hash_sets import set_digests, shared_members
 from framelake.operators.joins import broadcast_if_small, tiled_join
+from framelake.operators.overlap_graph import OverlapGraph
 from framelake.storage.scratch import materialize
 
 MIN_OVERLAP = 0.5
@@ -33,11 +34,11 @@ class _HashSets:
         self.nodes = materialize(
             digests.join(firsts, "digest").selectExpr("id", "node", "digest[0] AS size")
         )
-        self._members = members.join(self.nodes.where("id != node"), "id", "left_anti")
+        self.members = members.join(self.nodes.where("id != node"), "id", "left_anti")
 
     def votes(self, min_overlap: float) -> DataFrame:
         """For pairs of nodes that may be copies, how many shared hashes show each time shift."""
-        shared = shared_members(self._members, min_overlap)
+        shared = shared_members(self.members, min_overlap)
         shift = F.expr("right_value - left_value AS offset_us")
         return shared.groupBy(*LINK, "n_both", shift).agg(F.count("*").alias("votes"))
 
@@ -103,16 +104,17 @@ def video_families(
 ) -> DataFrame:
     """Each catalogued video's family of copies of copies: its original, size and distance.
 
-    The original is the member that was added first. Twins are never paired with each other.
+    The original is the member that was added first. Twins are never paired with each other, and a
+    crowd of merely similar videos is settled from few of its pairs.
     """
     catalogued = broadcast_if_small(videos.select("video_id"))
     sets = _HashSets(kept_frames(frames, fp=average_hash()).join(catalogued, "video_id"))
-    links = materialize(_copies(sets.votes(min_overlap), min_overlap).select(*LINK))
+    graph = OverlapGraph(sets.members, min_overlap)
     members = (
         videos.selectExpr("video_id AS id", "added_at")
         .join(sets.nodes, "id", "left")
         .selectExpr("id", "added_at", "nvl(node, id) AS node")
-        .join(connected_components(links).withColumnRenamed("id", "node"), "node", "left")
+        .join(graph.components().withColumnRenamed("id", "node"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     families = members.groupBy("component").agg(
@@ -121,8 +123,7 @@ def video_families(
     )
     members = materialize(members.join(families, "component"))
 
-    roots = members.selectExpr("id AS left_id", "original.node AS root")
-    distances = hop_counts(materialize(links.join(roots, "left_id")))
+    distances = graph.hops(members.where("id = node").selectExpr("id", "original.node AS root"))
     return members.join(distances.withColumnRenamed("id", "node"), "node", "left").selectExpr(
         "id AS video_id",
         "original.id AS original_id",
