@@ -2,7 +2,8 @@
 decontamination and byte-level BPE.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the tables
-``documents``, ``labels`` and ``benchmark``.
+``documents``, ``labels`` and ``benchmark``. Every stage reads texts whole, passes extra columns on
+and accepts an empty table; ``framelake.llm.stages`` has the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,27 @@ from framelake.storage.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained quality classifier rejects."""
+    """Drop what the co-trained quality classifier rejects, null and wordless texts included."""
     return stages.keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier line."""
+    """Remove the lines that nearly repeat an earlier line. Null and wordless texts stay."""
     return stages.keep_first_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates, and one of any repeated rows."""
     return stages.keep_one_of_each_group(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage. Null and empty texts stay."""
     return stages.keep_uncontaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and check that its ids decode to it again."""
+    """Encode every text, a null one as empty, and check that its ids decode to it again."""
     return stages.with_token_ids(docs, Tokenizer())
 
 
