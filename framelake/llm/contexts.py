@@ -1,4 +1,4 @@
-"""The frequent contexts of a corpus, arranged as a suffix tree.
+"""The contexts of a corpus, arranged as a suffix tree.
 
 A token's context of depth ``d`` is the ``d`` symbols before it, and its parent lacks the oldest of
 them. One boundary symbol ends each text and also precedes it; no context reaches further back.
@@ -33,11 +33,16 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], _BOUNDARY), words.counts + 1
 
 
-def context_keys(symbols: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
+def grams_of(symbols: np.ndarray, max_depth: int) -> np.ndarray:
+    """One row for each token: its symbol, and then those before it, the nearest first."""
+    padded = np.append(np.full(max_depth, _BOUNDARY), symbols)
+    return np.lib.stride_tricks.sliding_window_view(padded, max_depth + 1)[:, ::-1]
+
+
+def context_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
     """For depth 1 and up, the hash of every token's context, or 0 where its text is too short."""
-    keys, reachable = np.zeros_like(symbols), np.ones(len(symbols), bool)
-    for depth in range(1, max_depth + 1):
-        oldest = np.roll(symbols, depth)
+    keys, reachable = np.zeros(len(grams), np.uint64), np.ones(len(grams), bool)
+    for oldest in grams.T[1:]:
         keys = mix(keys * GOLDEN + oldest) * reachable
         yield keys.view(np.int64)
         reachable &= oldest != _BOUNDARY
@@ -59,19 +64,43 @@ class ContextTree:
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def longest_states(self, symbols: np.ndarray) -> np.ndarray:
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The state of each context's hash, or -1."""
+        return self._index.get_indexer(keys)
+
+    def longest_states(self, grams: np.ndarray) -> np.ndarray:
         """For each token the deepest state that is a suffix of what precedes it."""
-        states = np.full(len(symbols), ROOT, np.int32)
-        deeper = np.arange(len(symbols))
-        for keys in context_keys(symbols, self.depths.max()):
-            found = self._index.get_indexer(keys[deeper])
+        states = np.full(len(grams), ROOT, np.int32)
+        deeper = np.arange(len(grams))
+        for keys in context_keys(grams):
+            found = self.find(keys[deeper])
             deeper = deeper[found > ROOT]
             states[deeper] = found[found > ROOT]
         return states
 
-    def frequent_counts(self, symbols: np.ndarray) -> np.ndarray:
-        """The count of each symbol that is a context itself, and 0 for the rarer ones."""
-        return np.append(self.totals, 0)[self._index.get_indexer(mix(symbols).view(np.int64))]
+    def extended(self, *columns: np.ndarray) -> "ContextTree":
+        """This tree and further states, given as their keys, parents, depths and totals."""
+        own = self.keys, self.parents, self.depths, self.totals
+        return ContextTree(*map(np.append, own, columns))
+
+    def grown(
+        self, grams: np.ndarray, counts: np.ndarray, min_count: int
+    ) -> tuple["ContextTree", np.ndarray]:
+        """This tree and all other contexts of ``min_count`` tokens; and each gram's state in it."""
+        tree, states, deeper = self, np.full(len(grams), ROOT, np.int32), np.arange(len(grams))
+        for depth, keys in enumerate(context_keys(grams), 1):
+            codes, distinct = pd.factorize(keys[deeper])
+            totals = np.bincount(codes, counts[deeper]).astype(np.int64)
+            parents = np.empty(len(distinct), np.int32)
+            parents[codes] = states[deeper]
+            found = self.find(distinct)
+            new = np.flatnonzero((found < 0) & (totals >= min_count))
+            found[new] = len(tree) + np.arange(len(new))
+            tree = tree.extended(distinct[new], parents[new], np.full(len(new), depth), totals[new])
+            found = found[codes]
+            deeper = deeper[found > ROOT]
+            states[deeper] = found[found > ROOT]
+        return tree, states
 
 
 def frequent_contexts(
@@ -117,7 +146,7 @@ def _nominate(max_depth: int, share: float, batches) -> Iterator[pa.RecordBatch]
         symbols, _ = symbols_of(batch["text"])
         yield pa.record_batch({"key": [0], "parent": [0], "depth": [0], "n": [len(symbols)]})
         parents = np.zeros(len(symbols), np.int64)
-        for depth, keys in enumerate(context_keys(symbols, max_depth), 1):
+        for depth, keys in enumerate(context_keys(grams_of(symbols, max_depth)), 1):
             distinct, counts = np.unique(keys, return_counts=True)
             common = (counts > share * len(keys)) & (distinct != 0)
             parent_of = np.empty(common.sum() + 1, np.int64)
@@ -131,5 +160,5 @@ def _nominate(max_depth: int, share: float, batches) -> Iterator[pa.RecordBatch]
 def _count_nominees(wanted: Broadcast, max_depth: int, batches) -> Iterator[np.ndarray]:
     for batch in slices(batches, COUNTED_BYTES):
         index = pd.Index(wanted.value)
-        for keys in context_keys(symbols_of(batch["text"])[0], max_depth):
+        for keys in context_keys(grams_of(symbols_of(batch["text"])[0], max_depth)):
             yield np.bincount(index.get_indexer(keys) + 1, minlength=len(index) + 1)[1:]

@@ -1,19 +1,18 @@
 """A language model over words: a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The tree of contexts is bounded and goes to every task. The counts of what follows each context
-grow with the corpus and the vocabulary, so they stay in *shards*, and tokens travel to them. All
-counts that one token needs lie in one shard: a symbol has one shard, unless it is so heavy
-that it has one for each symbol before it; the tree knows the overall count of such a symbol.
-
-Tokens travel as *parcels*, one row of arrays for each slice of text and shard: the distinct
-``symbols``, the ``runs`` of entries that each has, and per entry its state and a value.
+The tree grows with the corpus, so it stays in *shards*, and tokens travel to them in parcels. Only
+the few *hot* contexts, which would overfill a shard, are known to every task; the root is one. A
+token goes to the shard of its shortest context that is not hot, which holds the whole subtree from
+there on with all its counts. Which contexts are hot decides where counts lie, and never a score.
+
+The tokens of a hot context are spread over the shards, so its counts are added up in *hot shards*,
+by next symbol. Each shard gets the sums back for the symbols that it has seen there. It passes any
+other token on to the hot shard of its symbol.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,43 +22,60 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelake.functions.arrow import values_of
-from framelake.llm.batches import as_lists, bounds_of, run_bounds, runs_of, slices
+from framelake.llm.batches import run_bounds, slices
 from framelake.llm.contexts import (
     COUNTED_BYTES,
     ROOT,
     ContextTree,
+    context_keys,
     frequent_contexts,
+    grams_of,
     sum_by_place,
     symbols_of,
 )
-from framelake.llm.words import GOLDEN, mix
-from framelake.operators.joins import parallelism
+from framelake.llm.parcels import (
+    PARCEL,
+    Arrays,
+    map_shards,
+    map_to_rows,
+    pack,
+    rows_in,
+    split,
+    unpack,
+)
+from framelake.llm.words import mix
 from framelake.session import ship_package
 from framelake.storage.scratch import materialize
 
-_PARCEL = "shard int, symbols array<bigint>, runs array<int>, states array<int>"
-_COUNTS = f"{_PARCEL}, counts array<int>"
-_SHARD = f"{_PARCEL}, counts array<bigint>, n_tokens bigint"
-_REQUEST = f"{_PARCEL}, texts array<smallint>, slice bigint, doc_ids array<bigint>"
-_SUMS = {"n_tokens": "int", "n_known": "int", "base_score": "double", "score": "double"}
-_REPLY = "slice bigint, doc_ids array<bigint>, texts array<smallint>, " + ", ".join(
-    f"{name} array<{kind}>" for name, kind in _SUMS.items()
-)
+_DRAFT = f"{PARCEL}, n_tokens bigint"
+_HOT_SUMS = f"{PARCEL}, returned boolean"
+_SHARD = f"{_DRAFT}, n_considered bigint, n_kept bigint, gains array<double>, needed array<int>"
+_MESSAGE = f"{PARCEL}, size int, is_request boolean, slice bigint, doc_ids array<bigint>"
+_SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": float, "score": float}
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SLICE_TEXTS = 1 << 15
 
-# A symbol is heavy if it would make up more than this share of a shard.
-_HEAVY_SHARE = 0.1
-_MERGED_BYTES, _ENTRIES_AT_ONCE = 32 << 20, 1 << 18
+# A shard's parcel holds its own contexts, whose states follow the hot ones, its distinct next
+# symbols, and its entries: the count of the symbol at a place in a state, sorted by these two.
+_CONTEXT_COLUMNS = "keys", "parents", "depths", "totals"
+_SHARD_COLUMNS = *_CONTEXT_COLUMNS, "symbols", "places", "states", "counts"
+
+# A context is hot if it precedes these shares both of a full shard and of the whole corpus.
+# That only balances the shards, so it is judged on a sample of the texts.
+_HOT_IN_SHARD, _HOT_IN_CORPUS, _SAMPLED = 0.1, 2e-5, 1 / 16
+
+# Tokens with their contexts outweigh their text, so they travel in waves, and each wave's shuffle
+# files are released before the next.
+_TRAINING_WAVES, _SCORING_WAVES = 2, 4
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
 class SuffixTreeOptions:
     """Which contexts the model keeps, and how it smooths.
 
-    A context of up to ``max_depth`` symbols is considered if it precedes ``min_share`` of all
-    tokens and ``min_count`` at least. It is kept, with its suffixes, if its next symbols diverge
+    Every context of up to ``max_depth`` symbols that precedes ``min_count`` tokens is considered,
+    however large the corpus is. It is kept, with its suffixes, if its next symbols diverge
     from its parent's by ``min_divergence`` nats (Kullback-Leibler). Each token is left out of the
     counts that judge it, since sparse counts would otherwise always seem to diverge.
 
@@ -68,7 +84,6 @@ class SuffixTreeOptions:
     """
 
     max_depth: int = 3
-    min_share: float = 2e-5
     min_count: int = 4
     min_divergence: float = 0.01
     discount: float = 0.9
@@ -78,10 +93,10 @@ class SuffixTreeOptions:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The bounded part of a model. ``n_followers`` counts each state's distinct next symbols."""
+    """What every task knows. ``n_followers`` counts each hot state's distinct next symbols."""
 
     options: SuffixTreeOptions
-    contexts: ContextTree
+    hot: ContextTree
     n_shards: int
     n_followers: np.ndarray | None = None
     kept: np.ndarray | None = None
@@ -89,15 +104,21 @@ class SuffixTree:
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
-        return int(self.contexts.totals[ROOT])
+        return int(self.hot.totals[ROOT])
 
 
 @dataclass(frozen=True)
 class SuffixModel:
-    """A tree and its shards of counts."""
+    """The hot top of a tree, the shards with the rest of it, and the hot contexts' counts."""
 
     tree: SuffixTree
     shards: DataFrame
+    hot_shards: DataFrame
+
+    def count_contexts(self) -> tuple[int, int]:
+        """How many contexts were considered and how many are kept, both with the root."""
+        sums = self.shards.selectExpr("nvl(sum(n_considered), 0)", "nvl(sum(n_kept), 0)").first()
+        return len(self.tree.hot) + sums[0], int(self.tree.kept.sum()) + sums[1]
 
 
 def train_suffix_model(
@@ -110,23 +131,25 @@ def train_suffix_model(
     """
     spark, texts = ship_package(docs.sparkSession), docs.select("text")
     share = spark.sparkContext.broadcast
-    contexts = frequent_contexts(texts, options.max_depth, options.min_share, options.min_count)
-    n_shards = int(-(-contexts.totals[ROOT] // options.shard_tokens))
-    tree = SuffixTree(options, contexts, max(n_shards, spark.sparkContext.defaultParallelism))
+    tree = _lay_out(texts, options)
 
     shared = share(tree)
-    parcels = _dealt(texts.mapInArrow(partial(_count_slices, shared), _COUNTS), "shard", ["shard"])
-    shards = materialize(parcels.mapInArrow(partial(_build_shards, shared), _SHARD))
-
-    n_followers = sum_by_place(shards, partial(_count_followers, shared), len(contexts))
-    n_followers[ROOT] += (contexts.depths == 1).sum()
-    tree = replace(tree, n_followers=n_followers)
-    gains = sum_by_place(shards, partial(_measure_gains, share(tree)), len(contexts))
-    kept = gains >= options.min_divergence * contexts.totals
-    for _ in range(options.max_depth):
-        kept[contexts.parents[kept]] = True
-    kept[ROOT] = True
-    return SuffixModel(replace(tree, kept=kept), shards)
+    drafts = _in_waves(partial(_draft_wave, shared, texts), _TRAINING_WAVES)
+    parts = map_to_rows(drafts, partial(_send_hot_counts, shared), PARCEL)
+    sums = materialize(map_shards(parts, partial(_sum_hot_counts, shared), _HOT_SUMS))
+    hot_shards = sums.where("NOT returned").drop("returned")
+    tallies = sum_by_place(hot_shards, partial(_tally_states, len(tree.hot)), 2 * len(tree.hot))
+    totals, n_followers = tallies.astype(np.int64).reshape(2, -1)
+    hot = replace(tree.hot, totals=totals)
+    tree = replace(tree, hot=hot, n_followers=n_followers)
+
+    met = drafts.unionByName(sums.where("returned"), allowMissingColumns=True)
+    shards = materialize(map_shards(met, partial(_prune_shard, share(tree)), _SHARD, ["returned"]))
+    gains, needed = (
+        sum_by_place(shards.select(name), _vectors, len(hot)) for name in ("gains", "needed")
+    )
+    kept = _with_suffixes(hot, (gains >= options.min_divergence * hot.totals) | (needed > 0))
+    return SuffixModel(replace(tree, kept=kept), shards.drop("gains", "needed"), hot_shards)
 
 
 def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
@@ -136,244 +159,362 @@ def score_texts(docs: DataFrame, model: SuffixModel) -> DataFrame:
     ``base_score`` (by the root alone) and ``score``, also if its id is null or repeated. A null
     text is empty and has just its end. Other columns are ignored.
     """
-    spark, tree = ship_package(docs.sparkSession), model.tree
-    shared = spark.sparkContext.broadcast(tree)
-    # Sorting makes a repeated task cut the same slices as the attempt that it replaces.
-    texts = docs.selectExpr("bigint(doc_id) doc_id", "text").sortWithinPartitions("doc_id", "text")
-    requests = texts.mapInArrow(partial(_request_slices, shared), _REQUEST)
+    shared = ship_package(docs.sparkSession).sparkContext.broadcast(model.tree)
+    texts = docs.selectExpr("bigint(doc_id) doc_id", "text")
+    answers = _in_waves(partial(_answer_wave, shared, model, texts), _SCORING_WAVES)
 
-    # A shard with a very common pair of words is copied, and each copy serves some of the slices.
-    n_copies = f"int(n_tokens div {2 * tree.n_tokens // tree.n_shards + 1}L) + 1 AS n_copies"
-    shards = model.shards.selectExpr("*", n_copies).drop("n_tokens")
-    copies = shards.withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))"))
-    busy = F.broadcast(shards.select("shard", "n_copies").where("n_copies > 1"))
-    requests = requests.join(busy, "shard", "left").withColumn(
-        "copy", F.expr("pmod(xxhash64(slice), nvl(n_copies, 1))")
-    )
-    met = copies.unionByName(requests, allowMissingColumns=True)
-    met = _dealt(met, "shard + copy", ["shard", "copy", "slice"])
-    replies = met.mapInArrow(partial(_answer, shared), _REPLY)
+    met = model.hot_shards.unionByName(answers.where("is_request"), allowMissingColumns=True)
+    late = map_shards(met, partial(_serve, shared, _answer_hot), _MESSAGE, ["is_request"])
+    replies = answers.where("NOT is_request").union(late).select("slice", "doc_ids", "parcel")
     return replies.groupBy("slice").applyInArrow(_add_replies, _SCORES)
 
 
-def _dealt(parcels: DataFrame, place: str, order: list[str]) -> DataFrame:
-    """Deal shards out in turn, since hashing would put several of these few large keys together."""
-    n_tasks = parallelism(parcels.sparkSession)
-    in_turn = F.expr(f"int(({place}) % {n_tasks})")
-    return parcels.repartitionById(n_tasks, in_turn).sortWithinPartitions(*order)
+def _lay_out(texts: DataFrame, options: SuffixTreeOptions) -> SuffixTree:
+    """Choose the hot contexts and the number of shards. The totals are still the sample's."""
+    hot_count = max(int(_SAMPLED * _HOT_IN_SHARD * options.shard_tokens), options.min_count)
+    hot = frequent_contexts(texts.sample(_SAMPLED, 0), options.max_depth, _HOT_IN_CORPUS, hot_count)
+    n_shards = int(-(-hot.totals[ROOT] // (_SAMPLED * options.shard_tokens)))
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    return SuffixTree(options, hot, max(n_shards, _TRAINING_WAVES * n_cores))
 
 
-def _entries(parcels: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parcels' symbols, and for each entry the place of its symbol among them and its state."""
-    symbols = _flat(parcels, "symbols").view(np.uint64)
-    places = np.repeat(np.arange(len(symbols)), _flat(parcels, "runs"))
-    return symbols, places, _flat(parcels, "states")
+def _in_waves(wave: Callable[[int], DataFrame], n_waves: int) -> DataFrame:
+    return reduce(DataFrame.union, (materialize(wave(number)) for number in range(n_waves)))
 
 
-def _flat(parcels: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(parcels[name]).to_numpy()
+def _draft_wave(shared: Broadcast, texts: DataFrame, wave: int) -> DataFrame:
+    """Draft some of the shards, from all texts."""
+    grams = map_to_rows(texts, partial(_count_slices, shared, wave), PARCEL)
+    place = f"shard div {_TRAINING_WAVES}"
+    return map_shards(grams, partial(_draft_shard, shared), _DRAFT, place=place)
 
 
-def _pack(
-    shards: np.ndarray, symbols: np.ndarray, states: np.ndarray, **values: np.ndarray
-) -> dict[str, pa.Array]:
-    """The columns of the parcels for entries that are sorted by shard and symbol."""
-    parcels, runs = run_bounds(shards), run_bounds(shards, symbols)
-    first_runs = np.searchsorted(runs, parcels)
-    return {
-        "shard": pa.array(shards[parcels[:-1]], pa.int32()),
-        "symbols": as_lists(symbols[runs[:-1]].view(np.int64), first_runs),
-        "runs": as_lists(np.diff(runs).astype(np.int32), first_runs),
-        "states": as_lists(states.astype(np.int32), parcels),
-        **{name: as_lists(column, parcels) for name, column in values.items()},
-    }
+def _answer_wave(shared: Broadcast, model: SuffixModel, texts: DataFrame, wave: int) -> DataFrame:
+    """Bring some of the texts to all shards."""
+    tree, texts = model.tree, texts.where(f"pmod(hash(doc_id, text), {_SCORING_WAVES}) = {wave}")
+    # Sorting makes a repeated task cut the same slices as the attempt that it replaces.
+    texts = texts.sortWithinPartitions("doc_id", "text")
+    requests = map_to_rows(texts, partial(_request_slices, shared, wave), _MESSAGE)
 
+    # A shard with a very common run of words is copied, and each copy serves some of the slices.
+    n_copies = f"int(n_tokens div {2 * tree.n_tokens // tree.n_shards + 1}L) + 1 AS n_copies"
+    shards = model.shards.selectExpr("shard", "parcel", n_copies)
+    copies = shards.withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))"))
+    busy = F.broadcast(shards.select("shard", "n_copies").where("n_copies > 1"))
+    requests = requests.join(busy, "shard", "left").withColumn(
+        "copy", F.expr("pmod(xxhash64(slice), nvl(n_copies, 1))")
+    )
+    met = copies.unionByName(requests, allowMissingColumns=True)
+    answer = partial(_serve, shared, _answer)
+    return map_shards(met, answer, _MESSAGE, ["copy", "slice"], "shard + copy")
 
-def _route(tree: SuffixTree, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each token's shard, and the order that sorts the tokens by shard, symbol and state."""
-    codes, distinct = pd.factorize(symbols)
-    heavy = tree.contexts.frequent_counts(distinct) > _HEAVY_SHARE * tree.n_tokens / tree.n_shards
-    routed = mix(symbols + np.roll(symbols, 1) * GOLDEN * heavy[codes])
-    shards = (routed % tree.n_shards).astype(np.int32)
-    shape = tree.n_shards, len(distinct), len(tree.contexts)
-    return shards, np.argsort(np.ravel_multi_index((shards, codes, states), shape))
 
+def _route(tree: SuffixTree, grams: np.ndarray, wave: int | None = None) -> tuple[np.ndarray, ...]:
+    """Each token's shard, and an order by shard and symbol that brings equal grams together.
 
-def _count_slices(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tokens that have only hot contexts are spread by their symbol. With a training ``wave``, the
+    order lists the tokens of that wave's shards.
+    """
+    keys, homes = np.zeros((2, len(grams)), np.int64)
+    is_hot = np.ones(len(grams), bool)
+    for keys in context_keys(grams):
+        deeper = np.flatnonzero(is_hot & (keys != 0))
+        homes[deeper] = keys[deeper]
+        is_hot[deeper] = tree.hot.find(keys[deeper]) > ROOT
+    shards = mix(homes.view(np.uint64) + grams[:, 0] * is_hot) % tree.n_shards
+    ranks = shards << 40 | grams[:, 0] >> 44 << 20 | keys.view(np.uint64) >> 44
+    if wave is None:
+        return shards, np.argsort(ranks)
+    due = np.flatnonzero(shards % _TRAINING_WAVES == wave)
+    return shards, due[np.argsort(ranks[due])]
+
+
+def _count_slices(shared: Broadcast, wave: int, batches) -> Iterator[list[dict]]:
     for batch in slices(batches, COUNTED_BYTES):
-        symbols, _ = symbols_of(batch["text"])
-        states = shared.value.contexts.longest_states(symbols)
-        shards, order = _route(shared.value, symbols, states)
-        bounds = run_bounds(shards[order], symbols[order], states[order])
+        grams = grams_of(symbols_of(batch["text"])[0], shared.value.options.max_depth)
+        shards, order = _route(shared.value, grams, wave)
+        bounds = run_bounds(*(column[order] for column in grams.T))
         firsts, counts = order[bounds[:-1]], np.diff(bounds).astype(np.int32)
-        yield pa.record_batch(_pack(shards[firsts], symbols[firsts], states[firsts], counts=counts))
+        yield split("shard", shards[firsts], grams=grams[firsts], counts=counts)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
+def _summed(keys: np.ndarray, counts: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind=kind)
     firsts = run_bounds(keys[order])[:-1]
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _build_shards(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (
-        (batch["shard"][start].as_py(), batch[start:end])
-        for batch in slices(batches, _MERGED_BYTES)
-        for start, end in runs_of(values_of(batch, "shard"))
-    )
-    for shard, group in groupby(parts, itemgetter(0)):
-        yield _build_shard(shared.value.contexts, shard, map(itemgetter(1), group))
-
-
-def _build_shard(
-    contexts: ContextTree, shard: int, parts: Iterator[pa.RecordBatch]
-) -> pa.RecordBatch:
-    """Merge a shard's parcels as they come, and add each count to its context's suffixes."""
-    n_states = len(contexts)
-    symbols, keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    for parcels in parts:
-        arrived, places, states = _entries(parcels)
-        n_known = len(symbols)
-        symbols, ranks = np.unique(np.append(symbols, arrived), return_inverse=True)
-        keys = ranks[keys // n_states] * n_states + keys % n_states
-        keys = np.append(keys, ranks[n_known + places] * n_states + states)
-        keys, counts = _summed(keys, np.append(counts, _flat(parcels, "counts")))
-
-    n_tokens = counts.sum()
+def _entries(keys: np.ndarray, counts: np.ndarray, n_states: int) -> Arrays:
+    places, states = np.divmod(keys, n_states)
+    return {"places": places.astype(np.int32), "states": states.astype(np.int32), "counts": counts}
+
+
+def _draft_shard(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Find a shard's own contexts, and count each gram in its state and that state's suffixes."""
+    tree, arrived = shared.value, unpack(rows)
+    grams, counts = arrived.pop("grams").reshape(-1, tree.options.max_depth + 1), arrived["counts"]
+    contexts, states = tree.hot.grown(grams, counts, tree.options.min_count)
+    places, symbols = pd.factorize(grams[:, 0], sort=True)
+    n_states, n_tokens = len(contexts), int(counts.sum())
+    del grams
+
+    keys, counts = _summed(places * n_states + states, counts, "quicksort")
     for depth in range(contexts.depths.max(), 0, -1):
         states = keys % n_states
         deepest = np.flatnonzero(contexts.depths[states] == depth)
         shorter = keys[deepest] - states[deepest] + contexts.parents[states[deepest]]
-        keys, counts = _summed(np.append(keys, shorter), np.append(counts, counts[deepest]))
-    ranks, states = np.divmod(keys, n_states)
-    packed = _pack(np.full(len(keys), shard, np.int32), symbols[ranks], states, counts=counts)
-    return pa.record_batch(packed | {"n_tokens": [n_tokens]})
+        keys, counts = np.append(keys, shorter), np.append(counts, counts[deepest])
+        keys, counts = _summed(keys, counts, "stable")
+    own = {name: getattr(contexts, name)[len(tree.hot) :] for name in _CONTEXT_COLUMNS}
+    parcel = pack(**own, symbols=symbols, **_entries(keys, counts, n_states))
+    yield [{"shard": number, "parcel": parcel, "n_tokens": n_tokens}]
+
+
+def _to_hot_shards(tree: SuffixTree, symbols: np.ndarray, **arrays: np.ndarray) -> list[dict]:
+    return split("shard", mix(symbols) % tree.n_shards, symbols=symbols, **arrays)
+
+
+def _send_hot_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for row in rows_in(batches):
+        draft = unpack([row])
+        entries = np.flatnonzero(draft["states"] < len(shared.value.hot)).astype(np.int32)
+        yield _to_hot_shards(
+            shared.value,
+            draft["symbols"][draft["places"][entries]],
+            states=draft["states"][entries],
+            counts=draft["counts"][entries],
+            entries=entries,
+            senders=np.full(len(entries), row["shard"], np.int32),
+        )
+
+
+def _sum_hot_counts(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Make a hot shard, and return to every sender the sums of the entries that it sent."""
+    parts, n_states = unpack(rows), len(shared.value.hot)
+    places, symbols = pd.factorize(parts["symbols"], sort=True)
+    keys, ranks = np.unique(places * n_states + parts["states"], return_inverse=True)
+    counts = np.bincount(ranks, parts["counts"]).astype(np.int64)
+    parcel = pack(symbols=symbols, **_entries(keys, counts, n_states))
+    yield [{"shard": number, "parcel": parcel, "returned": False}]
+    returns = split("shard", parts["senders"], entries=parts["entries"], counts=counts[ranks])
+    yield [row | {"returned": True} for row in returns]
+
+
+def _tally_states(n_states: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """For each hot shard, the tokens of every state, and then its distinct next symbols."""
+    for row in rows_in(batches):
+        shard = unpack([row])
+        totals = np.bincount(shard["states"], shard["counts"], n_states)
+        yield np.append(totals, np.bincount(shard["states"], minlength=n_states))
 
 
 class _Shard:
-    """One shard's counts, ready to be looked up."""
-
-    def __init__(self, tree: SuffixTree, row: pa.RecordBatch):
-        self.tree = tree
-        self.symbols, self.places, self.states = _entries(row)
-        self.counts = _flat(row, "counts")
+    """One shard's contexts and counts, ready to be looked up. Missing arrays are empty."""
+
+    def __init__(self, tree: SuffixTree, arrays: Arrays):
+        columns = (arrays.get(name, np.empty(0, np.int64)) for name in _SHARD_COLUMNS)
+        *own, symbols, self.places, self.states, counts = columns
+        self.tree, self.contexts = tree, tree.hot.extended(*own)
+        self.symbols = symbols.view(np.uint64)
+        self._n_followers = np.bincount(self.states, minlength=len(self.contexts))
+        self._n_followers[: len(tree.hot)] = tree.n_followers
         self._index = pd.Index(self.symbols)
-        keys = self.places * len(tree.contexts) + self.states
+        keys = self.places.astype(np.int64) * len(self.contexts) + self.states
         # A last key above all others keeps every search inside the arrays.
         self._keys = np.append(keys, np.iinfo(np.int64).max)
-        self._counts = np.append(self.counts, 0)
+        self._counts = np.append(counts, 0)
+        self._overall = np.append(counts[self.states == ROOT], 0)
 
-    def _count(self, places: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        keys = places * len(self.tree.contexts) + states
+    def count(self, places: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+        """How often each symbol follows its state in the corpus; 0 if it never does here."""
+        keys = places.astype(np.int64) * len(self.contexts) + states
         found = np.searchsorted(self._keys, keys)
         return self._counts[found] * (self._keys[found] == keys)
 
     def find(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's place in the shard (or -1) and its count in the whole corpus."""
+        """Each symbol's place in the shard (or -1) and its count at the root."""
         places = self._index.get_indexer(symbols)
-        in_tree = self.tree.contexts.frequent_counts(symbols)
-        return places, np.maximum(self._count(places, ROOT), in_tree)
+        return places, self._overall[places]
 
     def probabilities(
         self, places: np.ndarray, overall: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """The smoothed probability of each symbol in its state, with ``left_out`` tokens unseen."""
-        options, contexts = self.tree.options, self.tree.contexts
-        n_followers = self.tree.n_followers
+        contexts, n_followers = self.contexts, self._n_followers
         chances = (overall - left_out + 1) / (self.tree.n_tokens - left_out + n_followers[ROOT] + 1)
         deep = np.flatnonzero(states != ROOT)
         if len(deep):
             places, states = places[deep], states[deep]
             shorter = self.probabilities(places, overall[deep], contexts.parents[states], left_out)
-            counts = self._count(places, states) - left_out
-            n_distinct = n_followers[states] - left_out * (counts == 0)
-            mass = np.maximum(counts - options.discount, 0)
-            mass += (options.strength + options.discount * n_distinct) * shorter
-            chances[deep] = mass / (contexts.totals[states] - left_out + options.strength)
+            chances[deep] = self._smoothed(self.count(places, states), states, shorter, left_out)
         return chances
 
+    def _smoothed(
+        self, counts: np.ndarray, states: np.ndarray, shorter: np.ndarray, left_out: int
+    ) -> np.ndarray:
+        options, counts = self.tree.options, counts - left_out
+        n_distinct = self._n_followers[states] - left_out * (counts == 0)
+        mass = np.maximum(counts - options.discount, 0)
+        mass += (options.strength + options.discount * n_distinct) * shorter
+        return mass / (self.contexts.totals[states] - left_out + options.strength)
+
+    def gains(self, n_tokens: np.ndarray) -> np.ndarray:
+        """For each state, how much likelier than in its parent its entries' tokens are, in nats."""
+        gains = np.zeros(len(self.contexts))
+        for start in range(0, len(self.states), _ENTRIES_AT_ONCE):
+            part = start + np.flatnonzero(self.states[start : start + _ENTRIES_AT_ONCE] != ROOT)
+            places, states = self.places[part], self.states[part]
+            parents = self.contexts.parents[states]
+            inherited = self.probabilities(places, self._overall[places], parents, left_out=1)
+            own = self._smoothed(self._counts[part], states, inherited, left_out=1)
+            gains += np.bincount(states, n_tokens[part] * np.log(own / inherited), len(gains))
+        return gains
+
+    def hot_suffixes(self, states: np.ndarray) -> np.ndarray:
+        """Each state's longest suffix that is both hot and kept."""
+        states, kept = states.copy(), np.append(self.tree.kept, False)
+        longer = np.arange(len(states))
+        while len(longer := longer[~kept.take(states[longer], mode="clip")]):
+            states[longer] = self.contexts.parents[states[longer]]
+        return states
+
+
+def _with_suffixes(contexts: ContextTree, kept: np.ndarray) -> np.ndarray:
+    for _ in range(contexts.depths.max()):
+        kept[contexts.parents[kept]] = True
+    kept[ROOT] = True
+    return kept
+
 
-def _shards_in(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
-    return (_Shard(shared.value, batch.slice(n, 1)) for batch in batches for n in range(len(batch)))
+def _prune_shard(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Give a draft, which is the first row, its hot sums, and drop what does not diverge.
 
+    Hot states are judged by all shards together, so each reports its part of their ``gains``, and
+    which of them are ``needed`` as suffixes of its own kept contexts.
+    """
+    first, tree = next(rows), shared.value
+    draft, sums, n_hot = unpack([first]), unpack(rows), len(tree.hot)
+    counts = draft["counts"].copy()
+    counts[sums["entries"]] = sums["counts"]
+    shard = _Shard(tree, draft | {"counts": counts})
+    gains = shard.gains(draft["counts"])
+    diverging = gains >= tree.options.min_divergence * shard.contexts.totals
+    diverging[:n_hot] = False
+    kept = _with_suffixes(shard.contexts, diverging)
+    report = {
+        "n_considered": len(kept) - n_hot,
+        "n_kept": int(kept[n_hot:].sum()),
+        "gains": gains[:n_hot],
+        "needed": kept[:n_hot].astype(np.int32),
+    }
 
-def _count_followers(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The tree's own symbols are left out at the root, which a heavy one reaches in many shards."""
-    for shard in _shards_in(shared, batches):
-        contexts = shard.tree.contexts
-        rare = (contexts.frequent_counts(shard.symbols) == 0)[shard.places]
-        yield np.bincount(shard.states[rare | (shard.states != ROOT)], minlength=len(contexts))
+    kept[:n_hot] = True
+    renumbered, staying = np.cumsum(kept, dtype=np.int32) - 1, kept[shard.states]
+    own = {name: draft[name][kept[n_hot:]] for name in _CONTEXT_COLUMNS}
+    own["parents"] = renumbered[own["parents"]]
+    entries = {"places": shard.places, "states": renumbered[shard.states], "counts": counts}
+    parcel = pack(**own, symbols=shard.symbols, **{n: a[staying] for n, a in entries.items()})
+    yield [report | {"shard": number, "parcel": parcel, "n_tokens": first["n_tokens"]}]
 
 
-def _measure_gains(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """For each state, how much likelier its tokens are in it than in its parent, in nats."""
-    for shard in _shards_in(shared, batches):
-        contexts, (_, overall) = shard.tree.contexts, shard.find(shard.symbols)
-        for start in range(0, len(shard.states), _ENTRIES_AT_ONCE):
-            part = slice(start, start + _ENTRIES_AT_ONCE)
-            places, states = shard.places[part], shard.states[part]
-            own, inherited = (
-                shard.probabilities(places, overall[places], given, left_out=1)
-                for given in (states, contexts.parents[states])
-            )
-            yield np.bincount(states, shard.counts[part] * np.log(own / inherited), len(contexts))
+def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (vector.values.to_numpy() for batch in batches for vector in batch[0])
 
 
-def _request_slices(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    first_slice = TaskContext.get().partitionId() << 32
+def _request_slices(shared: Broadcast, wave: int, batches) -> Iterator[list[dict]]:
+    first_slice = (TaskContext.get().partitionId() * _SCORING_WAVES + wave) << 32
     for number, batch in enumerate(slices(batches, COUNTED_BYTES, _SLICE_TEXTS), first_slice):
-        tree, (symbols, lengths) = shared.value, symbols_of(batch["text"])
-        longest_kept = np.arange(len(tree.contexts), dtype=np.int32)
-        while not (kept := tree.kept[longest_kept]).all():
-            longest_kept[~kept] = tree.contexts.parents[longest_kept[~kept]]
-        states = longest_kept[tree.contexts.longest_states(symbols)]
-        shards, order = _route(tree, symbols, states)
-        texts = np.repeat(np.arange(len(batch), dtype=np.int16), lengths)[order]
-        parcels = _pack(shards[order], symbols[order], states[order], texts=texts)
-        n_parcels = len(parcels["shard"])
+        symbols, lengths = symbols_of(batch["text"])
+        grams = grams_of(symbols, shared.value.options.max_depth)
+        shards, order = _route(shared.value, grams)
+        texts = np.repeat(np.arange(len(batch), dtype=np.int16), lengths)
+        rows = split("shard", shards[order], grams=grams[order], texts=texts[order])
         # The slice's ids travel with its first parcel only.
-        doc_ids = as_lists(batch["doc_id"], bounds_of([len(batch)] + [0] * (n_parcels - 1)))
-        yield pa.record_batch(parcels | {"slice": np.full(n_parcels, number), "doc_ids": doc_ids})
-
-
-def _answer(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the requests past their shard, which comes just before them unless it is empty."""
-    loaded = shard = None
-    for batch in slices(batches):
-        numbers, is_request = values_of(batch, "shard"), np.array(batch["slice"].is_valid())
-        for start, end in runs_of(numbers, is_request):
-            if numbers[start] != loaded:
-                row = batch.slice(start, 0 if is_request[start] else 1)
-                loaded, shard = numbers[start], _Shard(shared.value, row)
-            if is_request[start]:
-                yield _reply(shard, batch[start:end])
-
-
-def _reply(shard: _Shard, requests: pa.RecordBatch) -> pa.RecordBatch:
-    """For each request, the sums over the tokens that each of its texts has in this shard."""
-    symbols, entries, states = _entries(requests)
-    places, overall = shard.find(symbols)
-    base = shard.probabilities(places, overall, np.full(len(symbols), ROOT))
-    terms = {
-        "n_tokens": None,
-        "n_known": overall[entries] > 0,
-        "base_score": np.log10(base)[entries],
-        "score": np.log10(shard.probabilities(places[entries], overall[entries], states)),
+        rows[0]["doc_ids"] = batch["doc_id"].to_pylist()
+        yield [row | {"is_request": True, "slice": number} for row in rows]
+
+
+def _serve(
+    shared: Broadcast, answer: Callable, _number: int, rows: Iterator[dict]
+) -> Iterator[list[dict]]:
+    """Stream the requests in batches past their shard, which precedes them unless it is empty."""
+    shard, waiting, n_tokens = _Shard(shared.value, {}), [], 0
+    for row in rows:
+        if not row["is_request"]:
+            shard = _Shard(shared.value, unpack([row]))
+            continue
+        waiting.append(row)
+        n_tokens += row["size"]
+        if n_tokens > _ENTRIES_AT_ONCE:
+            yield answer(shard, waiting)
+            waiting, n_tokens = [], 0
+    if waiting:
+        yield answer(shard, waiting)
+
+
+def _answer(shard: _Shard, requests: list[dict]) -> list[dict]:
+    """Score tokens, and pass on those whose symbol never follows their hot state in this shard.
+
+    Such a symbol follows none of the token's longer contexts either. They only scale its
+    probability in the hot state, and that factor is scored here.
+    """
+    tokens = unpack(requests)
+    slice_of = np.repeat([row["slice"] for row in requests], [row["size"] for row in requests])
+    grams = tokens["grams"].reshape(len(slice_of), -1)
+    states = shard.contexts.longest_states(grams)
+    hot_states = shard.hot_suffixes(states)
+    states = np.where(states < len(shard.tree.hot), hot_states, states)
+    places, overall = shard.find(grams[:, 0])
+    terms = _terms(shard, places, overall, states)
+
+    seen, deep = overall > 0, np.flatnonzero(hot_states != ROOT)
+    seen[deep] = shard.count(places[deep], hot_states[deep]) > 0
+    unseen = np.flatnonzero(~seen)
+    for name, term in _terms(shard, places[unseen], overall[unseen], hot_states[unseen]).items():
+        terms[name][unseen] -= term
+    passed_on = _to_hot_shards(
+        shard.tree,
+        grams[unseen, 0],
+        states=hot_states[unseen],
+        slices=slice_of[unseen],
+        texts=tokens["texts"][unseen],
+    )
+    doc_ids = {row["slice"]: row["doc_ids"] for row in requests}
+    replies = _replies(slice_of, tokens["texts"], terms)
+    return [
+        *(row | {"doc_ids": doc_ids[row["slice"]]} for row in replies),
+        *(row | {"is_request": True} for row in passed_on),
+    ]
+
+
+def _answer_hot(shard: _Shard, requests: list[dict]) -> list[dict]:
+    tokens = unpack(requests)
+    terms = _terms(shard, *shard.find(tokens["symbols"]), tokens["states"])
+    return _replies(tokens["slices"], tokens["texts"], terms)
+
+
+def _terms(shard: _Shard, places: np.ndarray, overall: np.ndarray, states: np.ndarray) -> Arrays:
+    return {
+        "n_tokens": np.ones(len(places)),
+        "n_known": np.sign(overall),
+        "base_score": np.log10(shard.probabilities(places, overall, np.full(len(places), ROOT))),
+        "score": np.log10(shard.probabilities(places, overall, states)),
     }
-    rows = np.repeat(np.arange(len(requests)), requests["texts"].value_lengths())
-    cells, distinct = pd.factorize(rows * _SLICE_TEXTS + _flat(requests, "texts"), sort=True)
-    bounds = run_bounds(distinct // _SLICE_TEXTS)
-    reply = {"slice": requests["slice"], "doc_ids": requests["doc_ids"]}
-    reply["texts"] = as_lists((distinct % _SLICE_TEXTS).astype(np.int16), bounds)
-    for name, kind in _SUMS.items():
-        sums = np.bincount(cells, terms[name])
-        reply[name] = as_lists(sums.astype(np.int32) if kind == "int" else sums, bounds)
-    return pa.record_batch(reply)
+
+
+def _replies(slice_of: np.ndarray, texts: np.ndarray, terms: Arrays) -> list[dict]:
+    """For each slice, the sums of the terms over the tokens that each of its texts has here."""
+    codes, numbers = pd.factorize(slice_of)
+    cells, distinct = pd.factorize(codes * _SLICE_TEXTS + texts, sort=True)
+    sums = {name: np.bincount(cells, terms[name]).astype(kind) for name, kind in _SUMS.items()}
+    codes, texts = np.divmod(distinct, _SLICE_TEXTS)
+    rows = split("slice", numbers[codes], texts=texts.astype(np.int16), **sums)
+    return [row | {"is_request": False} for row in rows]
 
 
 def _add_replies(replies: pa.Table) -> pa.Table:
+    sums = unpack(replies.select(["parcel"]).to_pylist())
     scores = {"doc_id": pc.list_flatten(replies["doc_ids"])}
     for name, kind in _SUMS.items():
-        sums = np.bincount(_flat(replies, "texts"), _flat(replies, name))
-        scores[name] = sums.astype(np.int64) if kind == "int" else sums
+        scores[name] = np.bincount(sums["texts"], sums[name]).astype(kind)
     return pa.table(scores)

@@ -23,7 +23,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.followers[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.followers.items()}
-        least = max(options.min_count, options.min_share * self.totals[()])
+        least = options.min_count
         self.frequent = [c for c, total in self.totals.items() if c and total >= least]
         passing = [c for c in self.frequent if self.divergence(c) >= options.min_divergence]
         self.kept = {(), *(c[start:] for c in passing for start in range(len(c)))}
@@ -68,7 +68,8 @@ def assert_close(found: list[tuple], expected: list[tuple]) -> None:
         assert row[2:] == pytest.approx(wanted[2:], rel=1e-10)
 
 
-def test_scores_equal_those_of_a_plain_tree(spark, configured):
+@pytest.mark.parametrize("shard_tokens", [1000, 3_000_000])
+def test_scores_equal_those_of_a_plain_tree(spark, configured, shard_tokens):
     generator = random.Random(0)
     phrases = ["a b c x", "d b c y", "e c z", "Hot pair " * 6]
 
@@ -76,7 +77,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, configured):
         return " ".join(f"{word} {generator.choice(phrases)}" for word in prose(generator, 12))
 
     training = [*(text() for _ in range(300)), *ODD_TEXTS]
-    options = SuffixTreeOptions(min_share=5e-4, shard_tokens=1000)
+    options = SuffixTreeOptions(shard_tokens=shard_tokens)
     plain = PlainTree(training, options)
     scored = [*training[-40:], *(text() for _ in range(40))]
     rows = [(None, text()), *enumerate(scored), (99, "a"), (99, "a")]
@@ -85,14 +86,25 @@ def test_scores_equal_those_of_a_plain_tree(spark, configured):
         found = rows_of(score_texts(documents(spark, rows), model), *COLUMNS)
 
     assert {len(context) for context in plain.kept} == {0, 1, 2, 3}
-    assert len(model.tree.contexts) - 1 == len(plain.frequent) > len(plain.kept)
-    assert model.tree.kept.sum() == len(plain.kept)
+    n_considered, n_kept = model.count_contexts()
+    assert n_considered - 1 == len(plain.frequent) > len(plain.kept)
+    assert n_kept == len(plain.kept)
     assert_close(found, [(n, *plain.describe(text)) for n, text in rows])
     for context in sorted(plain.kept, key=str)[::10]:
         chances = (plain.chance(context, token) for token in [*plain.followers[()], b"unknown"])
         assert sum(chances) == pytest.approx(1)
 
 
+def test_a_telling_context_is_kept_however_small_its_share_of_the_corpus(spark):
+    training = [*["filler " * 4000] * 100, *["open sesame"] * 4]
+    scored = ["open sesame", "open filler", "filler filler filler sesame", "unknown"]
+    plain = PlainTree(training, SuffixTreeOptions())
+    model = train_suffix_model(documents(spark, enumerate(training)))
+    found = rows_of(score_texts(documents(spark, enumerate(scored)), model), *COLUMNS)
+    assert (b"open",) in plain.kept
+    assert_close(found, [(n, *plain.describe(text)) for n, text in enumerate(scored)])
+
+
 def test_a_context_that_is_rare_in_most_slices_is_still_counted_exactly(spark, configured):
     texts = [" ".join(prose(random.Random(n), 300, 10**9)) + " seldom" for n in range(20)]
     texts[0] += " seldom" * 119
