@@ -1,71 +1,101 @@
 """The main text of web pages, found where most pages of the same host have theirs.
 
 A single page can mislead: its comments may be longer than its article. So each page only votes for
-the path of its best container, and is then read again at the paths that won on its host.
+the path of its best container, and is then read at the best-voted path of its host that it has.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelake.llm.batches import computed, whole_text
 from framelake.llm.page_outline import Outline
-from framelake.operators.joins import lookup
-from framelake.operators.ordered import top_per
+from framelake.operators.joins import lookup, sift
 from framelake.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
+# One page alone is no consensus, and must not overrule another.
+_MIN_VOTES = 2
+
 
 def host_of(url: str) -> Column:
     """The URL's host in lower case; empty if it has none."""
     return F.coalesce(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
-def host_paths(pages: DataFrame, max_paths: int = 4, min_votes: int = 2) -> DataFrame:
-    """For each ``host``, its winning ``paths``, best first, and their ``n_votes`` together.
+def host_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    """Every ``host`` and ``path`` on which ``min_votes`` pages agree, with its ``n_votes``.
 
-    A host may use several templates, so a path also wins with a tenth of the best one's votes.
-    Ties go to the path with the lower hash. Pages without a host or without prose do not vote.
+    A host may use any number of templates. Pages without a host or without prose do not vote.
     """
-    vote = computed(_best_paths, "bigint", whole_text("html"))
-    ballots = pages.select(host_of("url").alias("host"), vote.alias("path"))
-    votes = ballots.where("host != '' AND path IS NOT NULL").groupBy("host", "path").count()
-    leading = top_per(
-        votes.where(F.col("count") >= min_votes), ["host"], [F.desc("count"), "path"], max_paths
-    )
-    most = F.max("count").over(Window.partitionBy("host"))
-    winners = leading.withColumn("most", most).where("10 * count >= most").groupBy("host")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))
-    return winners.agg(in_order["path"].alias("paths"), F.sum("count").alias("n_votes"))
+    return _count_votes(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``) as one line of ``text``.
 
-    ``paths`` may come from an earlier ``host_paths``. A page that has none of its host's paths, or
-    no host, is read at its own best container. Character references are decoded, and all white
-    space becomes single spaces.
+    ``paths`` may come from an earlier ``host_paths``. Equal votes go to the path with the lower
+    hash. A page that has none of its host's paths, or no host, is read at its own best container.
+    Character references are decoded, and all white space becomes single spaces.
 
     Every row gives one row of ``page_id``, ``url``, ``text`` and ``n_chars``; other columns are
     ignored and repeated rows vote repeatedly. A null page, or one without prose, has an empty text.
     """
-    paths = materialize(host_paths(pages) if paths is None else paths)
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    text = computed(_main_texts, "string", whole_text("html"), "paths")
-    extracted = lookup(hosted, paths, "host", "n_votes", "left").withColumn("text", text)
+    ballots = materialize(_ballots(pages))
+    paths = _count_votes(ballots, _MIN_VOTES) if paths is None else paths
+    overruled = materialize(_overruled(ballots, paths))
+
+    # Pages are large, so only those that their host overrules are moved to meet their path.
+    keyed = pages.select("page_id", "url", "html", _digest())
+    staying = sift(keyed, overruled, ["digest"], "left_anti")
+    moved = lookup(sift(keyed, overruled, ["digest"]), overruled, "digest", "n_pages", "left")
+    text = computed(_main_texts, "string", whole_text("html"), "path")
+    extracted = moved.unionByName(staying, allowMissingColumns=True).withColumn("text", text)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
-def _best_paths(htmls: pa.Array) -> pa.Array:
-    return pa.array([Outline(html).best_path() for html in htmls.to_pylist()], pa.int64())
+def _digest() -> Column:
+    """Identifies a page by its host and content, since ids may be null or repeated."""
+    return F.unhex(F.sha2(F.concat_ws("/", host_of("url"), "html"), 256)).alias("digest")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each distinct page of a host: its ``best`` path, all its ``paths``, and its ``n_pages``."""
+    ballot = computed(_read_paths, "struct<best: bigint, paths: array<bigint>>", whole_text("html"))
+    hosted = pages.select("url", "html", host_of("url").alias("host")).where("host != ''")
+    read = hosted.select(_digest(), "host", ballot.alias("ballot"))
+    distinct = read.groupBy("digest", "host", "ballot.best", "ballot.paths")
+    return distinct.agg(F.count("*").alias("n_pages"))
+
+
+def _count_votes(ballots: DataFrame, min_votes: int) -> DataFrame:
+    cast = ballots.where("best IS NOT NULL").groupBy("host", F.col("best").alias("path"))
+    return cast.agg(F.sum("n_pages").alias("n_votes")).where(F.col("n_votes") >= min_votes)
+
+
+def _overruled(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """The distinct pages whose best-voted ``path`` is not that of their own best container."""
+    key = F.struct("host", "path").alias("key")
+    candidates = ballots.withColumn("path", F.explode("paths"))
+    candidates = candidates.select(key, "digest", "best", "n_pages")
+    votes = candidates.groupBy("key").count().join(paths.select(key, "n_votes"), "key", "left")
+    voted = lookup(candidates, materialize(votes), "key", "count").where("n_votes IS NOT NULL")
+    winner = F.min(F.struct(-F.col("n_votes"), "key.path"))["path"].alias("path")
+    chosen = voted.groupBy("digest", "best", "n_pages").agg(winner)
+    return chosen.where("NOT path <=> best").drop("best")
+
+
+def _read_paths(htmls: pa.Array) -> pa.Array:
+    outlines = map(Outline, htmls.to_pylist())
+    ballot = pa.struct({"best": pa.int64(), "paths": pa.list_(pa.int64())})
+    return pa.array([(outline.best_path(), outline.paths()) for outline in outlines], ballot)
 
 
 def _main_texts(htmls: pa.Array, paths: pa.Array) -> pa.Array:
     return pa.array(list(map(_main_text, htmls.to_pylist(), paths.to_pylist())), pa.string())
 
 
-def _main_text(html: str, winning_paths: list[int] | None) -> str:
+def _main_text(html: str, path: int | None) -> str:
     outline = Outline(html)
-    texts = map(outline.text_at, [*(winning_paths or ()), outline.best_path()])
-    return next((text for text in texts if text is not None), "")
+    return outline.text_at(outline.best_path() if path is None else path) or ""

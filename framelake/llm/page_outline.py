@@ -132,6 +132,10 @@ class Outline(HTMLParser):
         best = max(self.containers, key=lambda element: element.score)
         return best.path if best.score else None
 
+    def paths(self) -> list[int]:
+        """All paths at which the page can be read, in ascending order."""
+        return sorted({each.path for each in self.containers if not each.boilerplate})
+
     def text_at(self, path: int) -> str | None:
         """The text at a path, without the boilerplate in it; None if the page lacks the path.
 

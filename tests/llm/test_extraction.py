@@ -6,7 +6,7 @@ import re
 import pytest
 
 from framelake.llm import jobs
-from framelake.llm.extraction import extract_main_text
+from framelake.llm.extraction import extract_main_text, host_paths
 from framelake.llm.page_outline import Outline
 from framelake.operators import joins
 from tests.llm.corpus import with_clashes
@@ -76,6 +76,20 @@ def test_a_host_outvotes_its_misleading_pages_and_odd_rows_survive(monkeypatch,
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("votes", [[2] * 7, [30, 2]], ids=["many templates", "a rare template"])
+def test_every_template_of_a_host_outvotes_its_misleading_page(spark, votes):
+    cases = [
+        (blog_page(n, article, remarks).replace("k7", f"k{t}").replace("z2", f"z{t}"), article)
+        for t, n_votes in enumerate(votes)
+        for n, (article, remarks) in enumerate([*[(LONG, "Hi")] * n_votes, ("Brief.", LONG)])
+    ]
+    rows = [(n, f"//a.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    pages = table(spark, PAGES, rows)
+    expected = [(n, article.strip()) for n, (_, article) in enumerate(cases)]
+    for paths in (None, host_paths(pages)):
+        assert rows_of(extract_main_text(pages, paths), "page_id", "text") == expected
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_library):
     def article(page):
         marked_up = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
