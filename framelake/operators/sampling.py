@@ -26,16 +26,20 @@ def sample_frames(
     moments = F.sort_array(F.collect_list(F.struct("ts_us", "frame_no"))).alias("moments")
     slots = kept.groupBy("video_id", slot_start(slot_us).alias("start_us")).agg(moments)
     catalogued = slots.join(videos.select("video_id", "duration_us"), "video_id")
-    is_due = f"moment.ts_us - element_at(taken, -1).ts_us >= {max(step_us, 1):d}L"
-    chain = f"""aggregate(moments, slice(moments, 1, 1),
-        (taken, moment) -> if({is_due}, concat(taken, array(moment)), taken))"""
     return (
         catalogued.where("start_us < duration_us")
-        .selectExpr(*SLOT, f"posexplode({chain}) AS (sample_no, sample)")
+        .selectExpr(*SLOT, f"posexplode({due_moments(step_us)}) AS (sample_no, sample)")
         .select(*SLOT, "sample_no", "sample.*")
     )
 
 
+def due_moments(step_us: int = STEP_US) -> str:
+    """In SQL, the samples among a slot's ``moments``, which are structs sorted by ``ts_us``."""
+    is_due = f"moment.ts_us - element_at(taken, -1).ts_us >= {max(step_us, 1):d}L"
+    return f"""aggregate(moments, slice(moments, 1, 1),
+        (taken, moment) -> if({is_due}, concat(taken, array(moment)), taken))"""
+
+
 def describe_samples(
     frames: DataFrame,
     videos: DataFrame,

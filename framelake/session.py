@@ -24,6 +24,8 @@ DEFAULTS = {
     # A single frame can be megabytes, so Parquet must not buffer rows by the hundred or thousand.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
     "parquet.page.size.row.check.min": "4",
+    # A Python worker's arrays are many times as large as the batch of pixels that they describe.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams remember keys for good, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

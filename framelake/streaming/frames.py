@@ -1,12 +1,7 @@
 """Jobs over the stream of frames that decoders deliver, late and repeated ones included."""
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from framelake import schemas
 from framelake.functions.hashes import HEAVY_EDIT, average_hash
@@ -16,7 +11,7 @@ from framelake.operators.frames import FRAME, MOMENT, frame_fault, showable_fram
 from framelake.operators.joins import sift
 from framelake.operators.ordered import first_per, merge_intervals
 from framelake.operators.queries import Queries
-from framelake.operators.sampling import STEP_US
+from framelake.operators.sampling import due_moments
 from framelake.operators.search import (
     APPEARANCE_GAP_US,
     SEARCH,
@@ -148,6 +143,8 @@ class RunningSearch(StreamJob):
     batch samples again only the slots that it touches.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, out: str | None, videos: DataFrame, queries: Queries):
         super().__init__(spark, out)
         self.pin("queries", queries.digest())
@@ -156,24 +153,14 @@ class RunningSearch(StreamJob):
         self._by_video = self.keyed_table("matches", _MATCH, "video_id", "query_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        scored = _scored(stream, self._queries, "frame_no", slot_start().alias("start_us"))
-        scored = in_catalogued_slots(scored, self._videos)
-        # The state passes the scores through unread, so it holds them as opaque text.
-        return (
-            thinned(scored, MOMENT, rank="frame_no")
-            .withColumn("colours", F.to_json("colours"))
-            .groupBy(*SLOT)
-            .applyInPandasWithState(
-                _sample_again,
-                "video_id bigint, start_us bigint, ts_us bigint, colours string",
-                "ts_us array<bigint>, frame_no array<bigint>, colours array<string>",
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
+        colours = self._queries.colours(histogram())
+        scored = thinned(showable_frames(stream), MOMENT, rank="frame_no", colours=colours)
+        scored = in_catalogued_slots(scored.withColumn("start_us", slot_start()), self._videos)
+        moments = F.collect_set(F.struct("ts_us", "frame_no", "colours"))
+        return scored.groupBy(*SLOT).agg(F.sort_array(moments).alias("moments"))
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
-        samples = batch.withColumn("colours", F.from_json("colours", self._queries.colours_type))
+        samples = batch.selectExpr(*SLOT, f"inline({due_moments()})").drop("frame_no")
         samples = run.write("samples", samples)
         fallbacks = self._queries.pair(samples.selectExpr(*SLOT, "0L AS ts_us").distinct())
         scores = self._queries.pair(samples)
@@ -184,20 +171,3 @@ class RunningSearch(StreamJob):
 
     def result(self) -> DataFrame:
         return self._by_video.read().drop("start_us")
-
-
-def _sample_again(
-    slot: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add arriving frames to a slot's kept frames, and give all of the slot's samples."""
-    kept = {frame[0]: frame for frame in zip(*state.get)} if state.exists else {}
-    for rows in arrivals:
-        for frame in zip(*(rows[name].tolist() for name in ("ts_us", "frame_no", "colours"))):
-            kept[frame[0]] = min(frame, kept.get(frame[0], frame))
-    times, frame_nos, colours = map(list, zip(*sorted(kept.values())))
-    state.update((times, frame_nos, colours))
-    samples, row = [], 0
-    while row < len(times):
-        samples.append((*slot, times[row], colours[row]))
-        row = bisect_left(times, times[row] + STEP_US)
-    yield pd.DataFrame(samples, columns=[*SLOT, "ts_us", "colours"])

@@ -31,6 +31,8 @@ class StreamJob(ABC):
 
     # How many runs the job writes by itself before its first batch.
     initial_runs = 0
+    # With ``update``, a batch holds the groups that it changes in an aggregating ``transform``.
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out: str | None):
         self.spark = prepare(spark)
@@ -69,7 +71,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with a ``DataStreamWriter.trigger``; by default, run until all input is done."""
         writer = self.transform(stream).writeStream.foreachBatch(self.process)
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
+        writer = writer.outputMode(self.output_mode).trigger(**(trigger or {"availableNow": True}))
         return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
     def backfill(self, table: str, schema: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:

@@ -1,29 +1,36 @@
 """Dropping repeated rows from a stream of narrow rows without sending a hot key to one task."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 
+from framelake.functions.arrow import vectorized
 
-def thinned(stream: DataFrame, key: Sequence[str], rank: str | None = None) -> DataFrame:
+
+def thinned(
+    stream: DataFrame, key: Sequence[str], rank: str | None = None, **features: Column
+) -> DataFrame:
     """Keep one row per key of each Arrow batch, the one with the lowest ``rank``.
 
-    Spark's stateful operators shuffle every row; this cuts a hot key's share some thousandfold.
+    Spark's stateful operators shuffle every row; this cuts a hot key's share to a row per batch.
+    ``features`` are added in the same pass, so that a task needs a single Python worker.
     """
-    return stream.mapInArrow(partial(_thin, key=list(key), rank=rank), stream.schema)
+    names = [*key, rank] if rank else list(key)
+
+    def is_first(*columns: pa.Array) -> pa.Array:
+        rows = pa.table([*columns, np.arange(len(columns[0]))], [*names, "_row"])
+        groups = (rows.sort_by(rank) if rank else rows).group_by(list(key), use_threads=False)
+        firsts = np.zeros(len(rows), bool)
+        firsts[groups.aggregate([("_row", "first")])["_row_first"].to_numpy()] = True
+        return pa.array(firsts)
+
+    first = vectorized(is_first, T.BooleanType())(*names)
+    return stream.withColumns(features | {"_first": first}).where("_first").drop("_first")
 
 
 def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's first row only, however late the next one comes."""
     return thinned(stream, key).dropDuplicates(list(key))
-
-
-def _thin(batches, key: list[str], rank: str | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by(rank) if rank else batch
-        keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].to_numpy())

@@ -4,10 +4,13 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import LongType
 
-from framelake import schemas
+from framelake import Library, schemas
+from framelake.functions.arrow import vectorized
 from framelake.operators.queries import load_queries
 from framelake.plans import streams, streams_sql
 from framelake.storage.runs import OpenRun, superseded_runs
@@ -60,6 +63,32 @@ def test_thinning_keeps_the_lowest_rank_of_every_key_and_little_else(spark, conf
     assert found[::6] == [(0, 0), (1, 1), (2, 1)]
 
 
+def python_steps(job: StreamJob, name: str, library: str) -> list[str]:
+    """The steps of a job's stream over a table that each occupy a Python worker."""
+    plan = plan_of(job.transform(Library(job.spark, library)[name]))
+    return re.findall(r"^\(\d+\) (\w*(?:Python|Arrow|Pandas)\w*)", plan, re.M)
+
+
+def test_pixels_reach_python_in_small_batches(spark):
+    def batch_bytes(data: pa.Array) -> pa.Array:
+        return pa.repeat(data.nbytes, len(data))
+
+    rows = spark.range(200, numPartitions=1).selectExpr("binary(rpad(id, 100000, 'x')) AS data")
+    assert max(rows_of(rows.select(vectorized(batch_bytes, LongType())("data"))))[0] < 5 << 20
+
+
+def test_a_running_search_sends_only_pixels_through_python(spark, awkward, tmp_path, red_query):
+    job = RunningSearch(spark, tmp_path, Library(spark, awkward)["videos"], red_query)
+    assert python_steps(job, "frames", awkward) == ["ArrowEvalPython"]
+
+
+def test_a_late_frame_with_a_lower_number_takes_over_its_time(spark, tmp_path, deliver, red_query):
+    videos = table(spark, "videos", [(1, "v", 30 * SECOND)])
+    job = RunningSearch(spark, tmp_path / "out", videos, red_query)
+    assert deliver(job, "frames", [frame(5, 1, BLUE)]) == [(9, 1, 0, 0.0, 1)]
+    assert deliver(job, "frames", [frame(4, 1, RED), frame(6, 1, BLUE)]) == [(9, 1, SECOND, 1.0, 1)]
+
+
 def test_a_late_frame_withdraws_the_best_match(spark, tmp_path, deliver, red_query):
     videos = table(spark, "videos", [(1, "v", 30 * SECOND)])
     job = RunningSearch(spark, tmp_path / "out", videos, red_query)
