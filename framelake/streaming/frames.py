@@ -23,7 +23,7 @@ from framelake.operators.slots import SLOT, in_catalogued_slots, slot_start
 from framelake.storage.runs import OpenRun
 from framelake.storage.scratch import materialize
 from framelake.streaming.job import StreamJob
-from framelake.streaming.repeats import thinned, without_repeats
+from framelake.streaming.repeats import thinned
 
 _TALLY = "hour_start timestamp, video_id bigint, n_stored bigint, n_rejected bigint"
 _SEARCH = "query_id bigint, video_id bigint"
@@ -32,11 +32,6 @@ _APPEARANCE = f"{_SEARCH}, first_ts_us bigint, last_ts_us bigint, n_hits bigint"
 _MATCH = f"{_SEARCH}, start_us bigint, ts_us bigint, similarity double, n_samples bigint"
 
 
-def _scored(frames: DataFrame, queries: Queries, *columns) -> DataFrame:
-    colours = queries.colours(histogram()).alias("colours")
-    return showable_frames(frames).select(*MOMENT, *columns, colours)
-
-
 class FrameIngest(StreamJob):
     """Stores each showable frame once, quarantines the others, and counts both by the hour.
 
@@ -94,12 +89,12 @@ class MatchAlerts(StreamJob):
         self._alerts = self.appended_table("alerts", _ALERT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        compared = self._queries.pair(
-            _scored(stream, self._queries, "frame_no", average_hash().alias("fp"))
-        )
+        features = {"colours": self._queries.colours(histogram()), "fp": average_hash()}
+        described = thinned(showable_frames(stream), FRAME, **features)
+        compared = self._queries.pair(described.select(*MOMENT, "frame_no", *features))
         # Repeats are dropped last, so the state holds the keys of alerts and not of all frames.
         alerts = compared.where(reaches(STRONG_MATCH) & (F.col("distance") <= HEAVY_EDIT))
-        return without_repeats(alerts, ["query_id", *FRAME])
+        return alerts.dropDuplicates(["query_id", *FRAME])
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         self._alerts.append(run, batch)
@@ -117,14 +112,22 @@ class AppearanceLog(StreamJob):
         self._queries = queries
         key = "video_id", "query_id", "first_ts_us"
         self._log = self.keyed_table("appearances", _APPEARANCE, *key)
+        self._hits = self.keyed_table("hits", f"{_SEARCH}, ts_us bigint", *MOMENT, "query_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hits = self._queries.pair(_scored(stream, self._queries)).where(reaches(STRONG_MATCH))
-        return without_repeats(hits.drop("similarity"), [*SEARCH, "ts_us"])
+        colours = self._queries.colours(histogram()).alias("colours")
+        scores = self._queries.pair(showable_frames(stream).select(*MOMENT, colours))
+        return scores.where(reaches(STRONG_MATCH)).drop("similarity")
+
+    def _new_hits(self, batch: DataFrame, run: OpenRun) -> DataFrame:
+        arrived = materialize(batch.distinct())
+        new = materialize(arrived.subtract(self._hits.read(only=arrived).select(arrived.columns)))
+        self._hits.upsert(run, new)
+        return new
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         alone = "ts_us AS first_ts_us", "ts_us AS last_ts_us", "1L AS n_hits"
-        new = run.write("hits", batch).selectExpr(*SEARCH, *alone)
+        new = self._new_hits(batch, run).selectExpr(*SEARCH, *alone)
         known = materialize(self._log.read(only=new))
         merged = merge_intervals(
             known.unionByName(new), SEARCH, "first_ts_us", "last_ts_us", "n_hits", APPEARANCE_GAP_US

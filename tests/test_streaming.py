@@ -15,7 +15,7 @@ from framelake.operators.queries import load_queries
 from framelake.plans import streams, streams_sql
 from framelake.storage.runs import OpenRun, superseded_runs
 from framelake.storage.versions import committed_versions
-from framelake.streaming.frames import AppearanceLog, FrameIngest, RunningSearch
+from framelake.streaming.frames import AppearanceLog, FrameIngest, MatchAlerts, RunningSearch
 from framelake.streaming.hashes import FingerprintIndex
 from framelake.streaming.job import StreamJob, follow
 from framelake.streaming.repeats import thinned
@@ -120,6 +120,12 @@ def test_a_late_frame_joins_two_appearances(spark, tmp_path, deliver, red_query)
     assert joined == [(9, 1, 27 * SECOND, 33 * SECOND, 3)]
 
 
+@pytest.mark.parametrize("job_type", [AppearanceLog, MatchAlerts])
+def test_watching_takes_one_python_worker_per_task(spark, awkward, tmp_path, red_query, job_type):
+    job = job_type(spark, tmp_path, red_query)
+    assert python_steps(job, "frames", awkward) == ["ArrowEvalPython"]
+
+
 def test_frames_are_stored_or_rejected_once(spark, tmp_path, deliver):
     job = FrameIngest(spark, tmp_path / "out")
     deliver(job, "frames", [frame(0, 0, RED)])
