@@ -99,7 +99,10 @@ def _gray_table() -> np.ndarray:
     blues, greens, reds = np.outer(LUMINANCE_SHARES, np.rint(65535 * linear)).astype(np.int32)
     per_level = sum(LUMINANCE_SHARES) * 65535 // 255
     without_red = np.add.outer(greens, blues).ravel() + per_level // 2
-    return np.concatenate([((without_red + red) // per_level).astype(np.uint8) for red in reds])
+    table = np.empty((len(reds), len(without_red)), np.uint8)
+    for levels, red in zip(table, reds):
+        levels[:] = (without_red + red) // per_level
+    return table.ravel()
 
 
 def gray(stack: np.ndarray) -> np.ndarray:

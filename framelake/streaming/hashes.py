@@ -67,14 +67,13 @@ class FingerprintIndex(StreamJob):
         is_put, is_delete = (F.col("change_kind").eqNullSafe(kind) for kind in ("put", "delete"))
         reason = F.when(is_put, image_fault()).when(~is_delete, "unknown_kind")
         counts = F.isnull("reason")
-        changes = stream.withColumn("reason", reason).withColumns(
-            {
-                "fp": F.when(is_put, average_hash()),
-                "image": F.when(~counts, F.col("image")),
-                "verdict": F.when(counts, "accepted").otherwise("rejected"),
-            }
+        return without_repeats(
+            stream.withColumn("reason", reason),
+            ["change_id"],
+            fp=F.when(is_put, average_hash()),
+            image=F.when(~counts, F.col("image")),
+            verdict=F.when(counts, "accepted").otherwise("rejected"),
         )
-        return without_repeats(changes, ["change_id"])
 
     def apply(self, batch: DataFrame, run: OpenRun) -> None:
         changes = run.write("changes", batch, partition_by="verdict").where("reason IS NULL")

@@ -31,6 +31,6 @@ def thinned(
     return stream.withColumns(features | {"_first": first}).where("_first").drop("_first")
 
 
-def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row only, however late the next one comes."""
-    return thinned(stream, key).dropDuplicates(list(key))
+def without_repeats(stream: DataFrame, key: Sequence[str], **features: Column) -> DataFrame:
+    """Each key's first row only, however late the next one comes, with ``features`` added."""
+    return thinned(stream, key, **features).dropDuplicates(list(key))

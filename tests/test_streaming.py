@@ -157,6 +157,11 @@ def test_an_older_put_that_comes_late_does_not_undo_a_delete(spark, tmp_path, de
     assert reasons == [(3, "no_image"), (4, "unknown_kind")]
 
 
+def test_refreshing_the_index_takes_one_python_worker_per_task(spark, awkward, tmp_path):
+    job = FingerprintIndex(spark, tmp_path, table(spark, "images", []))
+    assert python_steps(job, "image_changes", awkward) == ["ArrowEvalPython"]
+
+
 RESUMED = {
     streams.stream_ingest_frames: streams_sql.HOURLY_FRAME_COUNTS,
     streams.stream_search_videos: streams_sql.RUNNING_MATCHES,
