@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from framelake.functions.hashes import average_hash, is_blank
 from framelake.operators.frames import VIDEO, kept_frames
+from framelake.operators.joins import small_side
 from framelake.operators.ordered import first_per, time_block, with_sum_before
 from framelake.storage.scratch import materialize
 
@@ -68,8 +69,10 @@ def _extended(windows: DataFrame, sequels: DataFrame) -> DataFrame:
 def _on_both_sides(windows: DataFrame) -> DataFrame:
     windows = materialize(windows)
     sides = windows.groupBy("name").agg((F.min("uploaded") < F.max("uploaded")).alias("shared"))
-    shared = windows.join(materialize(sides.where("shared")), "name", "left_semi")
-    return materialize(shared.select(windows.columns))
+    shared = windows.join(small_side(sides.where("shared")), "name", "left_semi")
+    # The library's few full partitions lie beside many light ones of the uploads. Left like that,
+    # a join that turns into a broadcast merges neighbours by number, and all full ones meet.
+    return materialize(shared.select(windows.columns).hint("rebalance", "owner", "start"))
 
 
 def _longest_of_each_file(windows: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from framelake import Library
 from framelake.functions.hashes import is_blank
-from framelake.operators import cutting, search
+from framelake.operators import cutting, passages, search
 from framelake.operators import frames as frame_rules
 from framelake.operators.queries import load_queries
 from framelake.operators.stored_hashes import accepted_records
@@ -89,3 +90,15 @@ def test_samples_are_never_shuffled_by_video_alone(spark, awkward, job):
 def test_a_filter_on_imported_hashes_does_not_parse_them_again(spark, awkward):
     accepted = accepted_records(Library(spark, awkward)["stored_hashes"])
     assert plan_of(accepted.where(~is_blank())).count("regexp_replace(hash_text") == 1
+
+
+def test_a_library_beside_many_light_partitions_of_uploads_stays_spread(spark):
+    def windows(uploaded: bool, n_rows: int, n_partitions: int):
+        columns = f"{uploaded} AS uploaded", "id div 100 AS owner", "id % 100 AS start"
+        name = "struct(xxhash64(id % 100) AS a) AS name"
+        return spark.range(n_rows, numPartitions=n_partitions).selectExpr(*columns, name)
+
+    shared = passages._on_both_sides(windows(False, 200_000, 4).union(windows(True, 100, 40)))
+    sizes = [n for (n,) in rows_of(shared.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 200_100
+    assert max(sizes) < 0.6 * sum(sizes)
