@@ -11,9 +11,13 @@ from pyspark.sql import types as T
 
 from framelake.functions.arrow import list_rows, vectorized
 from framelake.functions.histograms import PROFILE_SIZE
+from framelake.storage.scratch import materialize
 
 N_MOODS = 8
 
+# The most profiles in one task; k-means caches about 30 MB for them and reads that in every pass.
+TASK_PROFILES = 50_000
+
 # The clusters are settled once at most this share of rows is nearer to another cluster's mean.
 _SETTLED = 0.02
 # A squared distance below this is float noise.
@@ -45,6 +49,7 @@ def learn_moods(rows: DataFrame, n_moods: int = N_MOODS) -> tuple[DataFrame, np.
     """
     if rows.isEmpty():
         return assign_moods(rows, np.zeros((1, PROFILE_SIZE))), np.zeros((0, PROFILE_SIZE))
+    rows = _in_bounded_tasks(rows)
     points = rows.select(array_to_vector("profile").alias("features"))
     centres = np.array(KMeans(k=n_moods, seed=0, tol=0.01).fit(points).clusterCenters())
     while True:
@@ -62,6 +67,16 @@ def learn_moods(rows: DataFrame, n_moods: int = N_MOODS) -> tuple[DataFrame, np.
         centres = means
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Deal rows out anew if a partition is too long, as when it was sized for sparse histograms."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    n_rows, longest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if longest <= TASK_PROFILES:
+        return rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(max(n_rows // TASK_PROFILES + 1, n_cores)))
+
+
 def _means_and_worst_fit(assigned: DataFrame) -> tuple[np.ndarray, Row]:
     """The mean profile of each cluster in use, and the row farthest from its centre."""
     mean = Summarizer.mean(array_to_vector("profile"))

@@ -148,3 +148,13 @@ def test_the_projection_keeps_nearly_the_most_variance(spark, mixed_library, tmp
     assert (np.diff(coordinates.var(axis=0)) <= 0).all()
     most = (np.linalg.svd(centred, compute_uv=False)[:8] ** 2).sum()
     assert (coordinates**2).sum() >= 0.99 * most
+
+
+def test_moods_are_learned_in_tasks_of_bounded_size(monkeypatch, spark):
+    monkeypatch.setattr(moods, "TASK_PROFILES", 50)
+    profile = "transform(sequence(0, 59), entry -> double(entry = id % 8)) AS profile"
+    assigned, _ = moods.learn_moods(spark.range(600, numPartitions=1).selectExpr("id", profile))
+    found = rows_of(assigned.selectExpr("spark_partition_id()", "id % 8", "cluster_no"))
+    assert len(found) == 600
+    assert max(Counter(task for task, *_ in found).values()) <= 50
+    assert len({row[1:] for row in found}) == len({row[2] for row in found}) == 8
