@@ -85,16 +85,18 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *key)
 
 
-def tile(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Cut the hot keys of a many-to-many match into a grid of bounded tiles.
+def tile(
+    left: DataFrame, right: DataFrame, key: Sequence[str], scale: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the hot keys of a many-to-many match into tiles of ``scale`` times ``TILE_ROWS``.
 
     Both sides gain the ``TILE`` columns and are spread by key and tile. Two rows with equal keys
     share exactly one tile. Each side is evaluated twice, so pass materialized rows.
     """
     sides = left.select(*key, F.lit(True).alias("on_left")).union(right.select(*key, F.lit(False)))
     grids = sides.groupBy(*key).agg(
-        F.expr(f"ceil(count_if(on_left) / {TILE_ROWS}) AS left_tiles"),
-        F.expr(f"ceil(count_if(NOT on_left) / {TILE_ROWS}) AS right_tiles"),
+        F.expr(f"ceil(count_if(on_left) / {scale * TILE_ROWS}) AS left_tiles"),
+        F.expr(f"ceil(count_if(NOT on_left) / {scale * TILE_ROWS}) AS right_tiles"),
     )
     hot = small_side(grids.where("greatest(left_tiles, right_tiles) > 1"))
 

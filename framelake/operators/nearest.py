@@ -4,10 +4,14 @@ The candidates are clustered into cells by spherical k-means. A probe is scored,
 all candidates of the few cells whose centres match it best. The number of cells grows with the
 square root of the candidates, up to what can be broadcast. Cells that are still too large are
 split again around centres that stay in a table, so a probe's work is bounded at any size.
+
+The centres are fitted on a random sample of ``FITTED_PER_CELL`` candidates for each cell. Every
+candidate is then placed in a cell.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import types as T
 from framelake.functions.arrow import list_rows, values_of, vectorized
 from framelake.functions.histograms import N_BINS, Histograms, grade
 from framelake.operators.colour import bin_counts
-from framelake.operators.joins import TILE, tile
+from framelake.operators.joins import TILE, broadcast_if_small, tile
 from framelake.operators.ordered import top_per
 from framelake.storage.scratch import materialize, materialize_counted
 
@@ -26,9 +30,12 @@ from framelake.storage.scratch import materialize, materialize_counted
 MAX_CELLS = 4096
 # A cell with more candidates is split into parts of about a quarter of that, at most so many.
 CELL_ROWS, _MAX_PARTS = 4096, 1000
+FITTED_PER_CELL = 128
 _REFINEMENTS = 2
-# How many rows are held against all centres at a time.
-_PORTION = 2048
+# A whole cell fits a tile of this scale, so a probe is sent to it only once.
+_TILE_SCALE = 4
+# How many rows of a side are scored at a time. The centres of a cell's parts fit one portion.
+_PORTION = 1024
 
 
 def nearest_by_colour(
@@ -44,65 +51,100 @@ def nearest_by_colour(
     # Candidates whose colours come in the same proportions tie everywhere, so only the k lowest
     # ids among them can ever be chosen.
     proportions = F.expr("transform(histogram.counts, n -> n / histogram.counts[0])")
-    contenders = top_per(candidates, ["histogram.bins", proportions], candidate_key, k)
-    members = _in_cells(contenders.drop("place"), candidate_key)
-    visits = probes.withColumn("cell", F.explode(_nearest_cells(members, cells_per_probe)))
-    visits, largest = materialize(visits), math.inf
+    shape = [F.xxhash64(F.lit(half), "histogram.bins", proportions) for half in "ab"]
+    # The first bins lead the key, so that like colours lie together and are scored in fewer bins.
+    contenders = top_per(candidates, [F.slice("histogram.bins", 1, 4), *shape], candidate_key, k)
+    members, fitted = _in_cells(contenders.drop("place"), candidate_key)
+    probes = materialize(probes.withColumn("cells", _nearest_cells(fitted, cells_per_probe)))
+    settled, largest = [], math.inf
     while True:
         sizes = materialize(members.groupBy("cell").count().where(f"count > {CELL_ROWS}"))
         before, (largest,) = largest, sizes.agg(F.max("count")).first()
         # Candidates that score alike against every centre cannot be parted; tiles then bound them.
         if largest in (None, before):
-            return _best_in_cells(visits, members, k)
+            members = reduce(DataFrame.unionByName, settled, members)
+            return _best_in_cells(_visits(probes), members, k)
+        sizes = broadcast_if_small(sizes)
         centres = _part_centres(members, sizes, candidate_key)
-        members = _into_parts(members, sizes, centres, 1)
-        visits = _into_parts(visits, sizes, centres, cells_per_probe)
+        settled.append(members.join(sizes, "cell", "left_anti"))
+        moved = _best_in_tiles(members.join(sizes, "cell", "left_semi"), centres, 1, "histogram")
+        members = materialize(moved.selectExpr(*candidate_key, "histogram", "part AS cell"))
+        probes = _into_parts(probes, sizes, centres, cells_per_probe)
+
+
+def _visits(probes: DataFrame) -> DataFrame:
+    return probes.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _lot(*key: str) -> Column:
+    return F.xxhash64(*key) / 2.0**64 + 0.5
 
 
 def _part_centres(members: DataFrame, sizes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Random members of each large cell, as the centres of its parts."""
-    drawn = top_per(members.join(sizes, "cell"), ["cell"], [F.xxhash64("cell", *key)], _MAX_PARTS)
+    lot = _lot("cell", *key)
+    # Only ten times as many as will be drawn are shuffled.
+    likely = members.where(lot < 40 / CELL_ROWS).join(sizes, "cell")
+    drawn = top_per(likely, ["cell"], [lot], _MAX_PARTS)
     drawn = drawn.where(f"place <= 4 * count / {CELL_ROWS}")
     return materialize(drawn.selectExpr("cell", "histogram", "xxhash64(cell, place) AS part"))
 
 
-def _into_parts(rows: DataFrame, sizes: DataFrame, centres: DataFrame, n: int) -> DataFrame:
-    """Move the rows of large cells to the ``n`` parts of those cells that match them best."""
-    key = rows.drop("histogram", "cell").columns
-    moving = rows.join(sizes, "cell", "left_semi")
-    parts = _best_in_cells(moving, centres, n).selectExpr(*key, "part AS cell")
-    moved = moving.drop("cell").dropDuplicates(key).join(parts, key)
-    return materialize(rows.join(sizes, "cell", "left_anti").unionByName(moved))
+def _into_parts(probes: DataFrame, sizes: DataFrame, centres: DataFrame, n: int) -> DataFrame:
+    """Replace the large ones of each probe's ``cells`` by their ``n`` parts that match it best."""
+    probe = F.struct(*probes.drop("histogram", "cells").columns).alias("_probe")
+    moving = _visits(probes).join(sizes, "cell", "left_semi")
+    parts = _best_in_cells(moving, centres, n).select(probe, "part")
+    staying = _visits(probes).join(sizes, "cell", "left_anti").select(probe, "cell")
+    cells = staying.union(parts).groupBy("_probe").agg(F.collect_set("cell").alias("cells"))
+    return materialize(probes.drop("cells").select("*", probe).join(cells, "_probe").drop("_probe"))
 
 
 def _best_in_cells(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each probe's ``k`` best candidates among those that share a ``cell`` with it."""
     probe_key, candidate_key = (s.drop("histogram", "cell").columns for s in (probes, candidates))
+    found = _best_in_tiles(probes, candidates, k)
+    return top_per(found, probe_key, [grade().desc(), *candidate_key], k)
+
+
+def _best_in_tiles(probes: DataFrame, candidates: DataFrame, k: int, *carried: str) -> DataFrame:
+    """Each probe, with its ``carried`` columns, and the ``k`` best of every portion of its cell."""
+    probe_key, candidate_key = (s.drop("histogram", "cell").columns for s in (probes, candidates))
 
     def best_of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _best_pairs(left, right, probe_key, candidate_key, k)
+        return pa.concat_tables(
+            _best_pairs(some, others, [*probe_key, *carried], candidate_key, k)
+            for some in _portions(left)
+            for others in _portions(right)
+        )
 
     # Renaming gives each side columns of its own, even if both come from the same table.
     visits, members = (
         side.toDF(*side.columns).groupBy("cell", *TILE)
-        for side in tile(probes, candidates, ["cell"])
+        for side in tile(probes, candidates, ["cell"], _TILE_SCALE)
     )
-    ids = [*probes.select(*probe_key).schema, *candidates.select(*candidate_key).schema]
-    schema = T.StructType(ids).add("similarity", T.DoubleType())
-    found = visits.cogroup(members).applyInArrow(best_of_tile, schema)
-    return top_per(found, probe_key, [grade().desc(), *candidate_key], k)
+    fields = [*probes.select(*probe_key, *carried).schema, *candidates.select(candidate_key).schema]
+    schema = T.StructType(fields).add("similarity", T.DoubleType())
+    return visits.cogroup(members).applyInArrow(best_of_tile, schema)
+
+
+def _portions(rows: pa.Table | pa.Array) -> list:
+    return [rows.slice(at, _PORTION) for at in range(0, max(len(rows), 1), _PORTION)]
 
 
-def _in_cells(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The candidates, materialized with their ``cell``; the cells start from random candidates."""
+def _in_cells(candidates: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The candidates, materialized with their ``cell``, and those that the cells are fitted on."""
     candidates, n_candidates = materialize_counted(candidates)
     n_cells = min(MAX_CELLS, 2 * math.isqrt(n_candidates))
-    lot = F.xxhash64(*key) / 2.0**64 + 0.5
+    lot = _lot(*key)
+    is_fitted = lot * n_candidates < FITTED_PER_CELL * n_cells
     seeds = candidates.where(lot * n_candidates < 2 * n_cells).orderBy(lot).limit(n_cells)
-    members = seeds.withColumn("cell", F.xxhash64("histogram"))
+    fitted = seeds.withColumn("cell", F.xxhash64("histogram"))
     for _ in range(_REFINEMENTS):
-        members = candidates.withColumn("cell", F.explode(_nearest_cells(members, 1)))
-    return materialize(members)
+        cell = F.explode(_nearest_cells(fitted, 1))
+        fitted = candidates.where(is_fitted).withColumn("cell", cell)
+    members = materialize(candidates.withColumn("cell", cell))
+    return members, members.where(is_fitted)
 
 
 def _nearest_cells(members: DataFrame, n: int) -> Column:
@@ -119,11 +161,10 @@ def _nearest_cells(members: DataFrame, n: int) -> Column:
     centres[rows, values_of(sums, "bin")] = values_of(sums, "weight")
     centres -= centres.mean(axis=1, keepdims=True)
     centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    shared = members.sparkSession.sparkContext.broadcast(centres)
+    shared = members.sparkSession.sparkContext.broadcast(np.asfortranarray(centres))
 
     def nearest(histograms: pa.Array) -> pa.Array:
-        portions = (histograms[at : at + _PORTION] for at in range(0, len(histograms), _PORTION))
-        best = [_highest(Histograms(rows).dot(shared.value), n) for rows in portions]
+        best = [_highest(Histograms(rows).dot(shared.value), n) for rows in _portions(histograms)]
         return list_rows(cells[np.vstack(best)])
 
     return vectorized(nearest, T.ArrayType(T.LongType()))("histogram")

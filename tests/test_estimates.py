@@ -62,6 +62,27 @@ def test_stills_find_nearly_their_best_sample(monkeypatch, spark, mixed_library,
     assert n_close >= 0.95 * sum(row.max() >= 0.9 for row in scores.values())
 
 
+def test_splitting_cells_stores_one_histogram_per_probe_and_loses_no_candidate(monkeypatch, spark):
+    stored, materialize = [], nearest.materialize
+
+    def watched(rows):
+        rows = materialize(rows)
+        if "probe_id" in rows.columns:
+            stored.append(rows.count())
+        return rows
+
+    for name, value in {"MAX_CELLS": 3, "CELL_ROWS": 120, "FITTED_PER_CELL": 20}.items():
+        monkeypatch.setattr(nearest, name, value)
+    monkeypatch.setattr(nearest, "materialize", watched)
+    counts = np.random.default_rng(0).integers(1, 1000, (400, 6)).tolist()
+    schema = "id bigint, histogram struct<bins: array<int>, counts: array<bigint>>"
+    rows = table(spark, schema, [(n, ([*range(6)], row)) for n, row in enumerate(counts)])
+    found = nearest.nearest_by_colour(rows.withColumnRenamed("id", "probe_id"), rows, 1, 12)
+    assert rows_of(found, "probe_id", "id") == [(n, n) for n in range(400)]
+    assert len(stored) > 1
+    assert set(stored) == {400}
+
+
 def test_score_quantiles_are_scores_at_nearly_the_right_rank(spark, mixed_library):
     scores = defaultdict(list)
     for query, *_, score in rows_of(run_sql(search_sql.SAMPLE_SCORES, mixed_library)):
