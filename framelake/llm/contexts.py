@@ -35,16 +35,26 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def grams_of(symbols: np.ndarray, max_depth: int) -> np.ndarray:
     """One row for each token: its symbol, and then those before it, the nearest first."""
-    padded = np.append(np.full(max_depth, _BOUNDARY), symbols)
-    return np.lib.stride_tricks.sliding_window_view(padded, max_depth + 1)[:, ::-1]
+    backwards = np.append(symbols[::-1], np.full(max_depth, _BOUNDARY))
+    return np.lib.stride_tricks.sliding_window_view(backwards, max_depth + 1)[::-1]
+
+
+def take_grams(grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows of ``grams_of``. Each is copied as one value, which is several times as quick."""
+    return grams.view(f"V{grams.itemsize * grams.shape[1]}")[:, 0][rows, None].view(grams.dtype)
+
+
+def longer_keys(keys: np.ndarray, oldest: np.ndarray) -> np.ndarray:
+    """The hashes of contexts that reach one symbol further back."""
+    return mix(keys.view(np.uint64) * GOLDEN + oldest).view(np.int64)
 
 
 def context_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
     """For depth 1 and up, the hash of every token's context, or 0 where its text is too short."""
-    keys, reachable = np.zeros(len(grams), np.uint64), np.ones(len(grams), bool)
+    keys, reachable = np.zeros(len(grams), np.int64), np.ones(len(grams), bool)
     for oldest in grams.T[1:]:
-        keys = mix(keys * GOLDEN + oldest) * reachable
-        yield keys.view(np.int64)
+        keys = longer_keys(keys, oldest) * reachable
+        yield keys
         reachable &= oldest != _BOUNDARY
 
 
@@ -68,14 +78,23 @@ class ContextTree:
         """The state of each context's hash, or -1."""
         return self._index.get_indexer(keys)
 
+    def descend(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For depth 1 and up, the tokens that get so far, their context's hash, its state or -1."""
+        tokens, keys = np.arange(len(grams)), np.zeros(1, np.int64)
+        for column in grams.T[1:]:
+            oldest = column[tokens] if len(tokens) < len(grams) else column
+            keys = longer_keys(keys, oldest)
+            found = self.find(keys)
+            yield tokens, keys, found
+            onward = np.flatnonzero((found > ROOT) & (oldest != _BOUNDARY))
+            tokens, keys = tokens[onward], keys[onward]
+
     def longest_states(self, grams: np.ndarray) -> np.ndarray:
         """For each token the deepest state that is a suffix of what precedes it."""
         states = np.full(len(grams), ROOT, np.int32)
-        deeper = np.arange(len(grams))
-        for keys in context_keys(grams):
-            found = self.find(keys[deeper])
-            deeper = deeper[found > ROOT]
-            states[deeper] = found[found > ROOT]
+        for tokens, _, found in self.descend(grams):
+            known = np.flatnonzero(found > ROOT)
+            states[tokens[known]] = found[known]
         return states
 
     def extended(self, *columns: np.ndarray) -> "ContextTree":

@@ -18,10 +18,33 @@ PARCEL = "shard int, parcel binary"
 
 Arrays = dict[str, np.ndarray]
 
+# Shorter arrays are not worth narrowing.
+_NARROWED_FROM = 4096
+
+
+def _narrowed(array: np.ndarray) -> tuple[np.ndarray, str]:
+    """Whole numbers in their narrowest type, rising ones as steps; and how to restore them."""
+    if array.dtype.kind != "i" or len(array) < _NARROWED_FROM or array.min() < 0:
+        return array, f"={array.dtype.str}"
+    rising = (array[1:] >= array[:-1]).all()
+    values = np.diff(array, prepend=array.dtype.type(0)) if rising else array
+    coding = f"{'+' if rising else '='}{array.dtype.str}"
+    return values.astype(np.min_scalar_type(values.max())), coding
+
+
+def _restored(part: pa.RecordBatch, name: str) -> np.ndarray:
+    values, coding = part[name].values.to_numpy(), part.schema.metadata[name.encode()].decode()
+    values = values.astype(coding[1:], copy=False)
+    return values.cumsum(dtype=values.dtype) if coding[0] == "+" else values
+
 
 def pack(**arrays: np.ndarray) -> bytes:
     """One parcel. The arrays may differ in length, and a matrix is laid out row by row."""
-    row = pa.record_batch({name: as_lists(a.ravel(), [0, a.size]) for name, a in arrays.items()})
+    columns, codings = {}, {}
+    for name, array in arrays.items():
+        values, codings[name] = _narrowed(array.ravel())
+        columns[name] = as_lists(values, [0, len(values)])
+    row = pa.record_batch(columns, metadata=codings)
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
@@ -37,7 +60,7 @@ def unpack(rows: Iterable[dict]) -> Arrays:
         for row in rows
     ]
     return {
-        name: np.concatenate([part[name].values.to_numpy() for part in parts])
+        name: np.concatenate([_restored(part, name) for part in parts])
         for name in parts[0].column_names
     }
 

@@ -27,11 +27,11 @@ from framelake.llm.contexts import (
     COUNTED_BYTES,
     ROOT,
     ContextTree,
-    context_keys,
     frequent_contexts,
     grams_of,
     sum_by_place,
     symbols_of,
+    take_grams,
 )
 from framelake.llm.parcels import (
     PARCEL,
@@ -45,7 +45,8 @@ from framelake.llm.parcels import (
 )
 from framelake.llm.words import mix
 from framelake.session import ship_package
-from framelake.storage.scratch import materialize
+from framelake.storage import files
+from framelake.storage.scratch import materialize, scratch_folder
 
 _DRAFT = f"{PARCEL}, n_tokens bigint"
 _HOT_SUMS = f"{PARCEL}, returned boolean"
@@ -130,12 +131,17 @@ def train_suffix_model(
     A null text is empty. Without rows, the model gives every token the probability 1.
     """
     spark, texts = ship_package(docs.sparkSession), docs.select("text")
-    share = spark.sparkContext.broadcast
-    tree = _lay_out(texts, options)
+    shared = spark.sparkContext.broadcast(_lay_out(texts, options))
+    # The drafts outweigh the finished model, so they leave the disk as soon as they are pruned.
+    with files.fresh_folder(scratch_folder(spark, "tree"), "drafts", keep=False) as folder:
+        drafts = _in_waves(partial(_draft_wave, shared, folder, texts), _TRAINING_WAVES)
+        return _pruned(shared, folder, drafts)
 
-    shared = share(tree)
-    drafts = _in_waves(partial(_draft_wave, shared, texts), _TRAINING_WAVES)
-    parts = map_to_rows(drafts, partial(_send_hot_counts, shared), PARCEL)
+
+def _pruned(shared: Broadcast, folder: str, drafts: DataFrame) -> SuffixModel:
+    """Add up the hot counts of the drafts, whose parcels lie in ``folder``, and prune them."""
+    tree, share = shared.value, drafts.sparkSession.sparkContext.broadcast
+    parts = map_to_rows(drafts, partial(_send_hot_counts, shared, folder), PARCEL)
     sums = materialize(map_shards(parts, partial(_sum_hot_counts, shared), _HOT_SUMS))
     hot_shards = sums.where("NOT returned").drop("returned")
     tallies = sum_by_place(hot_shards, partial(_tally_states, len(tree.hot)), 2 * len(tree.hot))
@@ -144,11 +150,12 @@ def train_suffix_model(
     tree = replace(tree, hot=hot, n_followers=n_followers)
 
     met = drafts.unionByName(sums.where("returned"), allowMissingColumns=True)
-    shards = materialize(map_shards(met, partial(_prune_shard, share(tree)), _SHARD, ["returned"]))
+    prune = partial(_prune_shard, share(tree), folder)
+    shards = materialize(map_shards(met, prune, _SHARD, ["returned"]))
     gains, needed = (
         sum_by_place(shards.select(name), _vectors, len(hot)) for name in ("gains", "needed")
     )
-    kept = _with_suffixes(hot, (gains >= options.min_divergence * hot.totals) | (needed > 0))
+    kept = _with_suffixes(hot, (gains >= tree.options.min_divergence * hot.totals) | (needed > 0))
     return SuffixModel(replace(tree, kept=kept), shards.drop("gains", "needed"), hot_shards)
 
 
@@ -182,11 +189,11 @@ def _in_waves(wave: Callable[[int], DataFrame], n_waves: int) -> DataFrame:
     return reduce(DataFrame.union, (materialize(wave(number)) for number in range(n_waves)))
 
 
-def _draft_wave(shared: Broadcast, texts: DataFrame, wave: int) -> DataFrame:
+def _draft_wave(shared: Broadcast, folder: str, texts: DataFrame, wave: int) -> DataFrame:
     """Draft some of the shards, from all texts."""
     grams = map_to_rows(texts, partial(_count_slices, shared, wave), PARCEL)
     place = f"shard div {_TRAINING_WAVES}"
-    return map_shards(grams, partial(_draft_shard, shared), _DRAFT, place=place)
+    return map_shards(grams, partial(_draft_shard, shared, folder), _DRAFT, place=place)
 
 
 def _answer_wave(shared: Broadcast, model: SuffixModel, texts: DataFrame, wave: int) -> DataFrame:
@@ -215,27 +222,34 @@ def _route(tree: SuffixTree, grams: np.ndarray, wave: int | None = None) -> tupl
     Tokens that have only hot contexts are spread by their symbol. With a training ``wave``, the
     order lists the tokens of that wave's shards.
     """
-    keys, homes = np.zeros((2, len(grams)), np.int64)
-    is_hot = np.ones(len(grams), bool)
-    for keys in context_keys(grams):
-        deeper = np.flatnonzero(is_hot & (keys != 0))
-        homes[deeper] = keys[deeper]
-        is_hot[deeper] = tree.hot.find(keys[deeper]) > ROOT
-    shards = mix(homes.view(np.uint64) + grams[:, 0] * is_hot) % tree.n_shards
-    ranks = shards << 40 | grams[:, 0] >> 44 << 20 | keys.view(np.uint64) >> 44
+    homes = grams[:, 0].view(np.int64).copy()
+    for tokens, keys, found in tree.hot.descend(grams):
+        tokens = tokens if len(tokens) < len(grams) else slice(None)
+        homes[tokens] = keys + grams[tokens, 0].view(np.int64) * (found > ROOT)
+    shards = (homes.view(np.uint64) >> 32) * tree.n_shards >> 32
+    digests = grams[:, 0] >> 46 << 46
+    for depth, column in enumerate(grams.T[1:]):
+        digests ^= column >> 18 + depth
     if wave is None:
-        return shards, np.argsort(ranks)
-    due = np.flatnonzero(shards % _TRAINING_WAVES == wave)
-    return shards, due[np.argsort(ranks[due])]
+        due = np.arange(len(grams))
+    else:
+        due = np.flatnonzero(shards.astype(np.uint32) % _TRAINING_WAVES == wave)
+    # With the row numbers in the lowest bits a plain sort gives the order, quicker than argsort.
+    shard_bits, row_bits = tree.n_shards.bit_length(), len(grams).bit_length()
+    ranks = (shards[due] << 64 - shard_bits | digests[due] >> shard_bits) >> row_bits << row_bits
+    ranks |= due.view(np.uint64)
+    ranks.sort()
+    return shards, ranks.view(np.int64) & (1 << row_bits) - 1
 
 
 def _count_slices(shared: Broadcast, wave: int, batches) -> Iterator[list[dict]]:
     for batch in slices(batches, COUNTED_BYTES):
         grams = grams_of(symbols_of(batch["text"])[0], shared.value.options.max_depth)
         shards, order = _route(shared.value, grams, wave)
-        bounds = run_bounds(*(column[order] for column in grams.T))
-        firsts, counts = order[bounds[:-1]], np.diff(bounds).astype(np.int32)
-        yield split("shard", shards[firsts], grams=grams[firsts], counts=counts)
+        grams = take_grams(grams, order)
+        bounds = run_bounds(*grams.T)
+        firsts, counts = bounds[:-1], np.diff(bounds).astype(np.int32)
+        yield split("shard", shards[order[firsts]], grams=grams.take(firsts, 0), counts=counts)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +263,9 @@ def _entries(keys: np.ndarray, counts: np.ndarray, n_states: int) -> Arrays:
     return {"places": places.astype(np.int32), "states": states.astype(np.int32), "counts": counts}
 
 
-def _draft_shard(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
+def _draft_shard(
+    shared: Broadcast, folder: str, number: int, rows: Iterator[dict]
+) -> Iterator[list[dict]]:
     """Find a shard's own contexts, and count each gram in its state and that state's suffixes."""
     tree, arrived = shared.value, unpack(rows)
     grams, counts = arrived.pop("grams").reshape(-1, tree.options.max_depth + 1), arrived["counts"]
@@ -267,16 +283,21 @@ def _draft_shard(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterat
         keys, counts = _summed(keys, counts, "stable")
     own = {name: getattr(contexts, name)[len(tree.hot) :] for name in _CONTEXT_COLUMNS}
     parcel = pack(**own, symbols=symbols, **_entries(keys, counts, n_states))
-    yield [{"shard": number, "parcel": parcel, "n_tokens": n_tokens}]
+    files.write_bytes(f"{folder}/{number}", parcel)
+    yield [{"shard": number, "n_tokens": n_tokens}]
+
+
+def _read_draft(folder: str, number: int) -> Arrays:
+    return unpack([{"parcel": files.read_bytes(f"{folder}/{number}")}])
 
 
 def _to_hot_shards(tree: SuffixTree, symbols: np.ndarray, **arrays: np.ndarray) -> list[dict]:
     return split("shard", mix(symbols) % tree.n_shards, symbols=symbols, **arrays)
 
 
-def _send_hot_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+def _send_hot_counts(shared: Broadcast, folder: str, batches) -> Iterator[list[dict]]:
     for row in rows_in(batches):
-        draft = unpack([row])
+        draft = _read_draft(folder, row["shard"])
         entries = np.flatnonzero(draft["states"] < len(shared.value.hot)).astype(np.int32)
         yield _to_hot_shards(
             shared.value,
@@ -386,14 +407,16 @@ def _with_suffixes(contexts: ContextTree, kept: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _prune_shard(shared: Broadcast, number: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
-    """Give a draft, which is the first row, its hot sums, and drop what does not diverge.
+def _prune_shard(
+    shared: Broadcast, folder: str, number: int, rows: Iterator[dict]
+) -> Iterator[list[dict]]:
+    """Give a draft, which the first row lists, its hot sums, and drop what does not diverge.
 
     Hot states are judged by all shards together, so each reports its part of their ``gains``, and
     which of them are ``needed`` as suffixes of its own kept contexts.
     """
     first, tree = next(rows), shared.value
-    draft, sums, n_hot = unpack([first]), unpack(rows), len(tree.hot)
+    draft, sums, n_hot = _read_draft(folder, number), unpack(rows), len(tree.hot)
     counts = draft["counts"].copy()
     counts[sums["entries"]] = sums["counts"]
     shard = _Shard(tree, draft | {"counts": counts})
@@ -428,7 +451,7 @@ def _request_slices(shared: Broadcast, wave: int, batches) -> Iterator[list[dict
         grams = grams_of(symbols, shared.value.options.max_depth)
         shards, order = _route(shared.value, grams)
         texts = np.repeat(np.arange(len(batch), dtype=np.int16), lengths)
-        rows = split("shard", shards[order], grams=grams[order], texts=texts[order])
+        rows = split("shard", shards[order], grams=take_grams(grams, order), texts=texts[order])
         # The slice's ids travel with its first parcel only.
         rows[0]["doc_ids"] = batch["doc_id"].to_pylist()
         yield [row | {"is_request": True, "slice": number} for row in rows]

@@ -4,12 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from framelake.llm import contexts, jobs, jobs_sql
+from framelake.llm import contexts, jobs, jobs_sql, parcels
 from framelake.llm.suffix_model import SuffixTreeOptions, score_texts, train_suffix_model
+from framelake.storage import files
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, run_sql
 from tests.support import rows_of, stored_rows
 
@@ -132,3 +135,37 @@ def test_empty_tables_train_and_score(spark):
     model = train_suffix_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
     assert score_texts(documents(spark, []), model).isEmpty()
+
+
+def test_parcels_hold_rising_numbers_in_few_bytes_and_give_every_array_back():
+    generator = np.random.default_rng(0)
+    arrays = {
+        "places": generator.integers(0, 2, 100_000).cumsum(dtype=np.int32),
+        "counts": generator.integers(0, 70_000, 5000),
+        "totals": np.arange(5000) << 50,
+        "keys": generator.integers(-(2**63), 2**63 - 1, 5000),
+        "scores": generator.random(5000),
+        "none": np.empty(0, np.int16),
+    }
+    assert len(parcels.pack(places=arrays["places"])) < 30_000
+    found = parcels.unpack([{"parcel": parcels.pack(**arrays)}] * 2)
+    for name, array in arrays.items():
+        np.testing.assert_array_equal(found[name], np.tile(array, 2), strict=True)
+
+
+def test_drafts_leave_the_disk_before_scoring(monkeypatch, spark):
+    held, fresh_folder = {}, files.fresh_folder
+
+    @contextmanager
+    def watched(*arguments, **options):
+        with fresh_folder(*arguments, **options) as folder:
+            yield folder
+            held[folder] = files.names_in(folder)
+
+    monkeypatch.setattr(files, "fresh_folder", watched)
+    docs = documents(spark, [(1, "a b a b")])
+    model = train_suffix_model(docs)
+    [(folder, drafts)] = held.items()
+    assert drafts
+    assert not files.exists(folder)
+    assert rows_of(score_texts(docs, model), "n_tokens", "n_known") == [(5, 5)]
