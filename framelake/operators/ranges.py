@@ -38,6 +38,9 @@ DEFAULT_END_US = 35_000_000
 # Spans meet their frames in pages of this many positions.
 _PAGE = 64
 
+# Ranges meet an interleaved timeline in stretches of this much of its clock.
+_STRETCH_US = 8_000_000
+
 # Widths, in frames, of the nodes whose best rows ``LocatedRanges.best`` shares between ranges.
 _NODE_WIDTHS = (1, 32, 32**2, 32**3, 32**4)
 
@@ -206,33 +209,34 @@ def interleave(kept: DataFrame, audio_frames: DataFrame) -> DataFrame:
     """Kept frames (with ``seq``) and timed audio rows in decode order, without their bytes.
 
     Sound may run ahead of the pictures or behind them, so time need not rise in this order.
-    ``clock_us``, the latest time met so far, does; ``advances`` flags the rows that move it.
+    ``clock_us``, the latest time met so far, does; ``before_us`` is the clock before the row.
     """
     pictures = kept.selectExpr(*MOMENT, "seq", "false AS is_audio", "frame_no AS row_no")
     sounds = audible(audio_frames).selectExpr(*MOMENT, "seq", "true AS is_audio", "seq AS row_no")
     rows = materialize(pictures.unionByName(sounds.distinct()))
     timed = with_max_before(rows, "before_us", "ts_us", VIDEO, DECODE_ORDER, decode_block())
-    return timed.selectExpr(
-        *rows.columns,
-        "greatest(ts_us, before_us) AS clock_us",
-        "(ts_us > before_us) IS NOT FALSE AS advances",
-    )
+    return timed.withColumn("clock_us", F.greatest("ts_us", "before_us"))
 
 
 def assign_interleaved(timeline: DataFrame, ranges: DataFrame, closing: bool = True) -> DataFrame:
     """One row per range and row of a materialized ``interleave`` timeline that it holds.
 
     A range holds the rows timed from its start on, through the first row of either kind at or
-    past its end; nothing later in decode order enters. The rows that advance the clock rise in
-    time like kept frames do, so ranges are assigned to them and the others follow their clock.
-    One far-future time gives all later rows the same clock, so they are joined block by block.
+    past its end; nothing later in decode order enters. The last clocks of the timeline's stretches
+    rise like the times of kept frames, so ranges are assigned to those few, and the rows themselves
+    are shuffled only once. One far-future time puts all later rows into the same stretch, so they
+    are joined block by block.
     """
-    ticks = assign_ranges(timeline.where("advances").select(*MOMENT), ranges, closing)
-    rows, clock = timeline.withColumn("block", decode_block()), ["video_id", "clock_us"]
+    stretch, piece = [*VIDEO, "stretch"], [*VIDEO, "stretch", "block"]
+    places = {"stretch": F.expr(f"clock_us div {_STRETCH_US}"), "block": decode_block()}
+    rows = timeline.withColumns(places)
+    summary = F.max("clock_us").alias("ts_us"), F.collect_set("block").alias("blocks")
+    met = assign_ranges(rows.groupBy(*stretch).agg(*summary), ranges)
+    met = materialize(met.select(*ranges.columns, "stretch", F.explode("blocks").alias("block")))
+    reached = "before_us" if closing else "clock_us"
     return (
-        ticks.withColumnRenamed("ts_us", "clock_us")
-        .join(rows.select(*clock, "block").distinct(), clock)
-        .join(rows, [*clock, "block"])
-        .where("ts_us >= start_us AND (advances OR NOT closing)")
-        .drop("clock_us", "advances", "block", "offset")
+        tiled_join(met, sift(rows, met, piece), piece)
+        .where(f"ts_us >= start_us AND ({reached} < end_us) IS NOT FALSE")
+        .withColumn("closing", F.expr("clock_us >= end_us"))
+        .drop("clock_us", "before_us", *places)
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from framelake import Library
 from framelake.functions.hashes import is_blank
-from framelake.operators import cutting, passages, search
+from framelake.operators import cutting, passages, ranges, search
 from framelake.operators import frames as frame_rules
 from framelake.operators.queries import load_queries
 from framelake.operators.stored_hashes import accepted_records
 from framelake.plans import fingerprints, pictures, timeline
 from framelake.plans import search as search_jobs
-from tests.support import RED, flat, plan_of, shuffled_rows, table
+from framelake.storage.scratch import materialize
+from tests.support import RED, flat, plan_of, rows_of, shuffled_rows, table
 
 
 def steps(rows, operator: str) -> list[str]:
@@ -102,3 +103,20 @@ def test_a_library_beside_many_light_partitions_of_uploads_stays_spread(spark):
     sizes = [n for (n,) in rows_of(shared.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 200_100
     assert max(sizes) < 0.6 * sum(sizes)
+
+
+def test_clips_are_located_among_stretches_instead_of_all_rows(monkeypatch, spark):
+    located, assign = [], ranges.assign_ranges
+
+    def watched(kept, *arguments):
+        located.append(kept.count())
+        return assign(kept, *arguments)
+
+    monkeypatch.setattr(ranges, "assign_ranges", watched)
+    kept = spark.range(1000).selectExpr("1L video_id", "id * 40000 ts_us", "id frame_no", "id seq")
+    rows = materialize(ranges.interleave(kept, table(spark, "audio_frames", [])))
+    requests = table(spark, "clip_requests", [(1, 1, 7_900_000, 15_970_000)])
+    for closing, last in ((True, 400), (False, 399)):
+        members = ranges.assign_interleaved(rows, requests, closing)
+        assert rows_of(members, "row_no") == [(n,) for n in range(198, last + 1)]
+    assert located == [5, 5]
